@@ -1,0 +1,127 @@
+"""Unsupervised anomaly scores: local outlier factors, and their blend with isolation scores."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossrun.columns import ANOMALY_NUMBERS
+from lossrun.functions.numbers import or_zero
+from lossrun.models.isolation import IsolationForest
+from lossrun.models.preparation import fit_scalers, standardised
+from lossrun.operators.joins import join_lookup
+from lossrun.operators.neighbours import nearest_neighbours
+from lossrun.operators.quantiles import quantile_values
+from lossrun.operators.reshape import named
+from lossrun.runtime import in_parallel, materialise
+from lossrun.settings import Anomaly
+
+# Keeps the local density finite where all neighbours coincide.
+MIN_MEAN_REACH = 1e-10
+# The share of the sure search radius that the approximate neighbour search covers.
+APPROXIMATE_REACH = 0.4
+
+
+def anomaly_features(claimants: DataFrame, key: str = "id_pol") -> DataFrame:
+    """The key and the nine filled, standardised features on which anomalies are judged."""
+    return claimants.select(key, *named(standardised(fit_scalers(claimants, ANOMALY_NUMBERS))))
+
+
+def isolation_scores(
+    points: DataFrame, key: str, size: Anomaly = Anomaly(), seed: int = 42
+) -> DataFrame:
+    """The ``iso_score`` of every row; all columns but the key are features."""
+    points = materialise(points)
+    forest = IsolationForest.fit(points, key, points.drop(key).columns, size, seed)
+    return points.select(key, forest.score().alias("iso_score"))
+
+
+def local_outlier_factors(
+    points: DataFrame, key: str, neighbours: int = Anomaly.neighbours, reach: float = 1.0
+) -> DataFrame:
+    """How much sparser each row's surroundings are than its neighbours' (Breunig et al., 2000).
+
+    All columns but the key are features. The result has ``neighbour_ids``, ``k_distance``,
+    ``local_density`` and ``lof``; it is empty for fewer than two rows.
+
+    Ties go to the lower key, so among many equal rows only the first ``k + 1`` can be anyone's
+    neighbour. Only these enter the search, and the others take the results of the last of them.
+    """
+    features = points.drop(key).columns
+    points = materialise(points)
+    k = max(1, min(neighbours, points.count() - 1))
+    copy_no = F.row_number().over(Window.partitionBy(features).orderBy(key))
+    searched = materialise(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+    edges = materialise(nearest_neighbours(searched, key, features, k, reach))
+
+    last_searched = searched.where(F.col("copy_no") == k + 1)
+    stand_ins = last_searched.select(*features, F.col(key).alias("stand_in"))
+    represented = join_lookup(points, stand_ins, features, [key]).select(
+        key, F.least(key, "stand_in").alias("stand_in")
+    )
+    factors = _factors(edges, key, k).withColumnRenamed(key, "stand_in")
+    return join_lookup(represented, factors, ["stand_in"], [key], "inner").drop("stand_in")
+
+
+def combined_anomaly_scores(
+    points: DataFrame, key: str, size: Anomaly = Anomaly(), seed: int = 42
+) -> DataFrame:
+    """Both detectors' scores and ``anomaly_score``, their mean after scaling each to [0, 1]."""
+    points = materialise(points)
+    isolation, density = in_parallel(
+        points.sparkSession,
+        [
+            lambda: materialise(isolation_scores(points, key, size, seed)),
+            lambda: local_outlier_factors(points, key, size.neighbours).select(key, "lof"),
+        ],
+    )
+    both = materialise(isolation.join(density, key, "left").fillna({"lof": 1.0}))
+    return both.withColumn("anomaly_score", _mean_of_scaled(both, ["iso_score", "lof"]))
+
+
+def with_flag(scores: DataFrame, score: str, share: float, margin: float = 0.0) -> DataFrame:
+    """Add ``flagged``: the score exceeds, by over ``margin``, the limit of the top ``share``."""
+    scores = materialise(scores)
+    (limit,) = quantile_values(scores, score, [1 - share])
+    return scores.withColumn("flagged", F.col(score) - F.lit(limit) > margin)
+
+
+def with_top_rank(scores: DataFrame, key: str, score: str, top: int = 10) -> DataFrame:
+    """Add ``top_rank`` for the highest scores, ties by lowest key; null for all other rows."""
+    leaders = [row[key] for row in scores.orderBy(F.desc(score), key).take(top)]
+    place = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col(key))
+    return scores.withColumn("top_rank", F.nullifzero(place).cast("int"))
+
+
+def _factors(edges: DataFrame, key: str, k: int) -> DataFrame:
+    def from_neighbour(rows: DataFrame, value: str) -> DataFrame:
+        """The edges with their neighbour's value as ``theirs``."""
+        values = rows.select(F.col(key).alias("neighbour"), F.col(value).alias("theirs"))
+        return edges.join(values, "neighbour")
+
+    is_last = F.col("rank") == k
+    mean_reach = F.avg(F.greatest("distance", "theirs"))
+    densities = materialise(
+        from_neighbour(edges.where(is_last), "distance")
+        .groupBy(key)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", "neighbour")))["neighbour"].alias(
+                "neighbour_ids"
+            ),
+            F.max(F.when(is_last, F.col("distance"))).alias("k_distance"),
+            (1 / (mean_reach + MIN_MEAN_REACH)).alias("local_density"),
+        )
+    )
+    around = from_neighbour(densities, "local_density").groupBy(key).agg(F.avg("theirs").alias("lof"))
+    return densities.join(around, key).withColumn("lof", F.col("lof") / F.col("local_density"))
+
+
+def _mean_of_scaled(rows: DataFrame, scores: Sequence[str]) -> Column:
+    ranges = rows.agg(*(F.array(F.min(score), F.max(score)) for score in scores)).first()
+    scaled = [
+        or_zero(F.try_divide(F.col(score) - low, F.lit(high).cast("double") - low))
+        for score, (low, high) in zip(scores, ranges)
+    ]
+    return sum(scaled) / len(scaled)

@@ -1,0 +1,156 @@
+"""Features as small bin numbers, and the search for the best split in their histograms."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lossrun.functions.bins import whole_division
+from lossrun.models.blocks import numbers
+from lossrun.models.trees import Split, category_places
+from lossrun.operators.quantiles import column_distributions
+from lossrun.operators.reshape import long_form
+from lossrun.runtime import in_parallel
+
+NUMERIC_BINS = 32
+# The most frequent categories get a bin each. All others share bin 0 with the missing value.
+CATEGORY_BINS = 255
+
+
+class BinSplit(NamedTuple):
+    """A split on bin numbers: true above a bin for numbers, by a mask of bins for categories."""
+
+    feature: int
+    rule: int | np.ndarray
+
+    def outcome(self, bins: np.ndarray) -> np.ndarray:
+        own = bins[self.feature]
+        return own > self.rule if isinstance(self.rule, int) else self.rule.take(own)
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Borders of the numeric features, then the binned categories of the categorical ones."""
+
+    borders: dict[str, list[float]]
+    categories: dict[str, list[str]]
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each feature's bins begin in a joint histogram, and where the last ones end."""
+        cuts = [*self.borders.values(), *self.categories.values()]
+        return np.cumsum([0, *(len(values) + 1 for values in cuts)])
+
+    def encode(self, table: pa.Table) -> np.ndarray:
+        """Bin numbers by feature and row. A missing number is below every border."""
+        binned = [
+            np.searchsorted(borders, np.fmax(numbers(table, name), -math.inf))
+            for name, borders in self.borders.items()
+        ]
+        binned += [category_places(table[name], texts) for name, texts in self.categories.items()]
+        return np.array(binned, dtype=np.uint8)
+
+    def on_values(self, split: BinSplit) -> Split:
+        """The same split, stated on the feature's own values."""
+        name = [*self.borders, *self.categories][split.feature]
+        if name in self.borders:
+            return Split(name, threshold=self.borders[name][split.rule])
+        members = (text for text, inside in zip(self.categories[name], split.rule[1:]) if inside)
+        return Split(name, categories=tuple(members))
+
+
+def fit_binning(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Binning:
+    """Bins for columns of doubles and of text."""
+    fits = [lambda: _borders(rows, numeric), lambda: _frequent_categories(rows, categorical)]
+    return Binning(*in_parallel(rows.sparkSession, fits))
+
+
+class SplitSearch:
+    """Finds the one split that, applied to all leaves, lowers the penalised loss the most."""
+
+    def __init__(self, binning: Binning) -> None:
+        self._starts = binning.starts
+        self._sizes = np.diff(self._starts)
+        self._feature = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        self._n_numeric = len(binning.borders)
+
+    def best(self, histogram: np.ndarray, penalty: float) -> tuple[BinSplit | None, np.ndarray]:
+        """The best split, if any helps, and the gradient and curvature sums of the leaves after it.
+
+        ``histogram`` holds those two sums by bin and leaf.
+        """
+        leaves = histogram[:, : self._starts[1]].sum(axis=1, dtype=float)
+        order = self._bin_order(histogram, leaves, penalty)
+        running = histogram[:, order].cumsum(axis=1, dtype=float)
+        at_ends = running[:, self._starts[1:] - 1]
+        at_starts = np.concatenate([np.zeros_like(leaves[:, None]), at_ends[:, :-1]], axis=1)
+        lower = running - np.repeat(at_starts, self._sizes, axis=1)
+        upper = np.repeat(at_ends, self._sizes, axis=1) - running
+        merits = _merit(lower, penalty) + _merit(upper, penalty)
+        merits[self._starts[1:] - 1] = -math.inf
+        place = int(merits.argmax())
+        if merits[place] <= _merit(leaves, penalty) * (1 + 1e-6):
+            return None, leaves
+
+        feature = int(self._feature[place])
+        first, end = self._starts[feature : feature + 2]
+        sides = [lower[:, place], upper[:, place]]
+        if feature < self._n_numeric:
+            return BinSplit(feature, int(place - first)), np.hstack(sides)
+        mask = np.zeros(end - first, bool)
+        mask[order[place + 1 : end] - first] = True
+        # Missing and unseen categories must come out false, so bin 0 decides which side is true.
+        if mask[0]:
+            mask, sides = ~mask, sides[::-1]
+        return BinSplit(feature, mask), np.hstack(sides)
+
+    def _bin_order(self, histogram: np.ndarray, leaves: np.ndarray, penalty: float) -> np.ndarray:
+        """Numbers keep their order; categories line up by the effect that the leaves leave over."""
+        gradient, curvature = histogram
+        left_over = gradient.sum(axis=1) - curvature @ (leaves[0] / (leaves[1] + penalty))
+        effect = left_over / (curvature.sum(axis=1) + penalty)
+        return np.lexsort((np.where(self._feature < self._n_numeric, 0, effect), self._feature))
+
+
+def _merit(sums: np.ndarray, penalty: float) -> np.ndarray:
+    gradient, curvature = sums
+    return (gradient * gradient / (curvature + penalty)).sum(axis=-1)
+
+
+def _borders(rows: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
+    """Exact quantiles as borders, after one at minus infinity that sets missing values apart."""
+    borders = {name: [-math.inf] for name in names}
+    if names:
+        spread = column_distributions(rows, {name: name for name in names}).where(F.col("n") > 0)
+        before, after = (
+            whole_division(NUMERIC_BINS * count, "n_total")
+            for count in (F.col("n_up_to") - F.col("n"), F.col("n_up_to"))
+        )
+        closing = spread.where((before < after) & (after < NUMERIC_BINS))
+        for name, value in sorted(closing.select("column_name", "value").collect()):
+            borders[name].append(value)
+    return borders
+
+
+def _frequent_categories(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    categories = {name: [] for name in names}
+    if names:
+        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "value")
+        frequent = (
+            long_form(rows, {name: name for name in names})
+            .where(F.isnotnull("value"))
+            .groupBy("column_name", "value")
+            .count()
+            .withColumn("place", F.row_number().over(by_frequency))
+            .where(F.col("place") <= CATEGORY_BINS)
+        )
+        for name, text in sorted(frequent.select("column_name", "value").collect()):
+            categories[name].append(text)
+    return categories

@@ -1,0 +1,117 @@
+"""Training rows cached as NumPy blocks, for fits that make many passes over the data.
+
+A pass sends the current parameters to the tasks, each task adds up fixed-size statistics over
+its blocks, and the partial sums are merged in a tree. Only the final sum leaves the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from lossrun.runtime import checkpoint, size_limit
+
+# A block should fit the processor's cache, and a task should have enough rows to be worth starting.
+BLOCK_ROWS = 50_000
+MIN_TASK_ROWS = 40_000
+
+Block = dict[str, Any]
+Sums = Sequence[np.ndarray | float]
+
+_PACKED = StructType([StructField("packed", BinaryType())])
+
+
+class RowBlocks:
+    """Cached blocks. Use it as a context manager, or call ``release``, to free the cache."""
+
+    def __init__(self, packed: DataFrame, n_tasks: int) -> None:
+        self._packed = packed.persist()
+        self._n_tasks = n_tasks
+        self._partials_per_merge = size_limit(packed.sparkSession, "partialsPerMerge")
+
+    @classmethod
+    def pack(cls, rows: DataFrame, n_rows: int, to_block: Callable[[pa.Table], Block]) -> RowBlocks:
+        """Spread ``n_rows`` rows evenly over tasks and convert them once.
+
+        The blocks are checkpointed, so a lost executor costs a read and not the preparation.
+        """
+        spark = rows.sparkSession
+        worth_starting = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
+        needed = math.ceil(n_rows / size_limit(spark, "rowsPerTrainingTask"))
+        n_tasks = max(2, worth_starting, needed)
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(to_block(table)) for table in _in_blocks(batches))
+
+        return cls(checkpoint(rows.repartition(n_tasks).mapInArrow(convert, _PACKED)), n_tasks)
+
+    def map(self, change: Callable[[Block], Block]) -> RowBlocks:
+        """Changed blocks, cached on their own."""
+
+        def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(change(block)) for block in _unpack(batches))
+
+        return RowBlocks(self._packed.mapInArrow(change_all, _PACKED), self._n_tasks)
+
+    def total(self, measure: Callable[[Block], Sums]) -> Sums:
+        """One pass: the element-wise sum of ``measure`` over all blocks."""
+        partials, n_partials = self._packed.mapInArrow(_adding_up(measure), _PACKED), self._n_tasks
+        while n_partials > self._partials_per_merge:
+            n_partials = math.ceil(n_partials / self._partials_per_merge)
+            partials = partials.repartition(n_partials).mapInArrow(_adding_up(list), _PACKED)
+        return reduce(_add, (pickle.loads(row.packed) for row in partials.collect()))
+
+    def release(self) -> None:
+        self._packed.unpersist()
+
+    def __enter__(self) -> RowBlocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+
+def numbers(table: pa.Table, name: str) -> np.ndarray:
+    """A numeric column as doubles, with NaN for null."""
+    return np.asarray(table[name].to_numpy(zero_copy_only=False), dtype=float)
+
+
+def _adding_up(measure: Callable[[Any], Sums]) -> Callable:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = map(measure, _unpack(batches))
+        first = next(measured, None)
+        if first is not None:
+            yield _pack(reduce(_add, measured, first))
+
+    return add_up
+
+
+def _add(these: Sums, those: Sums) -> Sums:
+    return [this + that for this, that in zip(these, those, strict=True)]
+
+
+def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    gathered: list[pa.RecordBatch] = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def _pack(value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"packed": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))

@@ -1,0 +1,311 @@
+"""Data-parallel gradient boosting of symmetric trees.
+
+Spark ML's boosted trees offer no Poisson or pinball loss, no leaf penalty and no patience, and
+they pass over the data once per level of every tree. Here tasks sum gradient histograms over all
+rows, and the levels are pipelined: one pass deepens each of ``depth`` unfinished trees by a level,
+so every pass finishes a tree. A tree's upper splits are thus chosen a few trees early, while its
+last split and its leaf values always come from up-to-date gradients.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossrun.functions.features import category_texts
+from lossrun.models.binning import Binning, BinSplit, SplitSearch, fit_binning
+from lossrun.models.blocks import Block, RowBlocks, numbers
+from lossrun.models.losses import Loss, predicted_value
+from lossrun.models.preparation import filled_with
+from lossrun.models.trees import Ensemble, Tree, leaf_numbers, load_ensembles
+from lossrun.operators.reshape import named
+from lossrun.runtime import local_table, materialise
+from lossrun.settings import Boosting
+from lossrun.sources.store import Store
+
+# Margins are cached after this many trees; until then every pass replays the newer trees.
+TREES_PER_REFRESH = 40
+# Classifiers stop on the AUC of the held-aside rows, counted in this many bins of the margin.
+STOPPING_BINS = 4096
+
+_MODEL_NAME = "boosted"
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """What a boosted model reads. Missing numbers stay missing unless ``fills`` has a value."""
+
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    fills: Mapping[str, float | None] = field(default_factory=dict)
+
+    def inputs(self) -> dict[str, Column]:
+        fills = {name: self.fills.get(name) for name in self.numeric}
+        return filled_with(fills) | category_texts(self.categorical)
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    features: FeatureSet
+    ensemble: Ensemble
+    link: str
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees kept, without the constant that the ensemble starts with."""
+        return len(self.ensemble.trees) - 1
+
+    def prediction(self) -> Column:
+        return predicted_value(self.link, self.ensemble.margin(self.features.inputs()))
+
+    def explanation(self) -> Column:
+        return self.ensemble.explanation(self.features.inputs())
+
+    def save(self, store: Store) -> None:
+        features = self.features
+        description = local_table(
+            store.spark,
+            [(self.link, features.numeric, features.categorical, list(features.fills.items()))],
+            "link string, numeric array<string>, categorical array<string>, fills map<string,double>",
+        )
+        store.write_all(
+            {
+                "features": lambda: description,
+                "trees": lambda: self.ensemble.to_table(store.spark, _MODEL_NAME).coalesce(1),
+            }
+        )
+
+    @classmethod
+    def load(cls, store: Store) -> BoostedModel:
+        link, numeric, categorical, fills = store.read("features").first()
+        (ensemble,) = load_ensembles(store.read("trees"), _MODEL_NAME)
+        return cls(FeatureSet(tuple(numeric), tuple(categorical), fills), ensemble, link)
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """One model to train. ``start`` is the first guess for every row; by default the mean."""
+
+    loss: Loss
+    size: Boosting
+    start: float | None = None
+
+
+class TrainingSet:
+    """Binned and cached rows on which any number of models can be trained.
+
+    Rows where ``held_aside`` is true decide when to stop and are not fitted. Use it as a context
+    manager to free the cache afterwards.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: FeatureSet,
+        target: Column,
+        held_aside: Column,
+        weight: Column | None = None,
+    ) -> None:
+        roles = {
+            "_target": target.cast("double"),
+            "_weight": F.lit(1.0) if weight is None else weight.cast("double"),
+            "_held_aside": held_aside,
+        }
+        examples = materialise(rows.select(*named(features.inputs() | roles)))
+        self.n_rows, self._mean = examples.agg(
+            F.count("*"), F.try_divide(F.sum(F.col("_weight") * F.col("_target")), F.sum("_weight"))
+        ).first()
+        if not self.n_rows:
+            raise ValueError("there are no rows to train on")
+        self._features = features
+        fitted = examples.where(~F.col("_held_aside"))
+        self._binning = fit_binning(fitted, features.numeric, features.categorical)
+        self._blocks = RowBlocks.pack(examples, self.n_rows, partial(_to_block, self._binning))
+
+    def __enter__(self) -> TrainingSet:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.release()
+
+    def train(self, *recipes: Recipe) -> list[BoostedModel]:
+        """One model per recipe; they share their passes over the rows."""
+        search = SplitSearch(self._binning)
+        runs = [_Run(number, recipe, self._mean, search) for number, recipe in enumerate(recipes)]
+        blocks = self._blocks
+        try:
+            while active := [run for run in runs if not run.done]:
+                if len(active[0].finished) - active[0].n_cached >= TREES_PER_REFRESH:
+                    self._release_margins(blocks)
+                    from_scratch = [run.refresh() for run in active]
+                    blocks = self._blocks.map(partial(_with_margins, from_scratch))
+                requests = [run.request() for run in active]
+                sums = iter(blocks.total(partial(_measure, requests, self._binning.starts)))
+                for run in active:
+                    run.advance(next(sums), [next(sums) for _ in run.drafts])
+        finally:
+            self._release_margins(blocks)
+        return [self._model(run) for run in runs]
+
+    def _release_margins(self, blocks: RowBlocks) -> None:
+        if blocks is not self._blocks:
+            blocks.release()
+
+    def _model(self, run: _Run) -> BoostedModel:
+        kept = [_BinTree((), np.array([run.start])), *run.finished[: run.best_length]]
+        weights = self._blocks.total(partial(_leaf_weights, kept))
+        trees = [
+            Tree(
+                tuple(map(self._binning.on_values, tree.splits)),
+                tree.leaf_values,
+                np.maximum(np.rint(weight), 1).astype(np.int64),
+            )
+            for tree, weight in zip(kept, weights)
+        ]
+        return BoostedModel(self._features, Ensemble(trees), run.recipe.loss.link)
+
+
+class _BinTree(NamedTuple):
+    splits: tuple[BinSplit, ...]
+    leaf_values: np.ndarray
+
+
+class _Request(NamedTuple):
+    """What tasks must know of a run: the trees since its cached margins, and its drafts."""
+
+    run: int
+    loss: Loss
+    start: float
+    recent: Sequence[_BinTree]
+    drafts: Sequence[tuple[BinSplit, ...]]
+
+
+class _Run:
+    """One model in training: finished trees, and unfinished drafts with the oldest first."""
+
+    def __init__(self, number: int, recipe: Recipe, mean: float, search: SplitSearch) -> None:
+        self.number, self.recipe, self._search = number, recipe, search
+        self.start = recipe.loss.margin_of(mean if recipe.start is None else recipe.start)
+        self.finished: list[_BinTree] = []
+        self.drafts: list[tuple[BinSplit, ...]] = [()]
+        self.n_cached = 0
+        self.best_length, self._best_error = 1, math.inf
+        self.done = False
+
+    def request(self) -> _Request:
+        recent = self.finished[self.n_cached :]
+        return _Request(self.number, self.recipe.loss, self.start, recent, self.drafts)
+
+    def refresh(self) -> _Request:
+        """A request for the margins of all finished trees, which count as cached from now on."""
+        self.n_cached = len(self.finished)
+        return self.request()._replace(recent=list(self.finished))
+
+    def advance(self, stopping_sums: np.ndarray, histograms: Sequence[np.ndarray]) -> None:
+        size, length = self.recipe.size, len(self.finished)
+        error = _stopping_error(stopping_sums)
+        if length and (error is None or error < self._best_error):
+            self.best_length, self._best_error = length, error
+        if length >= size.trees or length - self.best_length >= size.patience:
+            self.done = True
+            return
+        found = [self._search.best(histogram, size.leaf_penalty) for histogram in histograms]
+        self.drafts = [
+            draft if split is None else (*draft, split)
+            for draft, (split, _) in zip(self.drafts, found)
+        ]
+        if len(self.drafts) == size.depth:
+            gradient, curvature = found[0][1]
+            limit = self.recipe.loss.max_step
+            step = np.clip(-gradient / (curvature + size.leaf_penalty), -limit, limit)
+            self.finished.append(_BinTree(self.drafts.pop(0), size.rate * step))
+        self.drafts.append(())
+
+
+def _to_block(binning: Binning, table: pa.Table) -> Block:
+    """The rows as arrays, those to fit first and those held aside after them."""
+    table = table.sort_by("_held_aside")
+    return {
+        "bins": binning.encode(table),
+        "target": numbers(table, "_target"),
+        "weight": numbers(table, "_weight"),
+        "n_fitted": len(table) - int(numbers(table, "_held_aside").sum()),
+        "margins": {},
+    }
+
+
+def _leaves(splits: Sequence[BinSplit], bins: np.ndarray) -> np.ndarray:
+    return leaf_numbers([split.outcome(bins) for split in splits], bins.shape[1])
+
+
+def _margin(request: _Request, block: Block) -> np.ndarray:
+    margin = np.zeros(len(block["target"])) + block["margins"].get(request.run, request.start)
+    for tree in request.recent:
+        margin += tree.leaf_values.take(_leaves(tree.splits, block["bins"]))
+    return margin
+
+
+def _with_margins(requests: Sequence[_Request], block: Block) -> Block:
+    return {**block, "margins": {request.run: _margin(request, block) for request in requests}}
+
+
+def _measure(requests: Sequence[_Request], starts: np.ndarray, block: Block) -> list[np.ndarray]:
+    """For each request: the sums that decide on stopping, then one histogram per draft."""
+    fitted, aside = slice(block["n_fitted"]), slice(block["n_fitted"], None)
+    bins, target, weight = block["bins"][:, fitted], block["target"], block["weight"]
+    sums = []
+    for request in requests:
+        margin = _margin(request, block)
+        sums.append(_stopping_sums(request.loss, margin[aside], target[aside], weight[aside]))
+        gradient, curvature = request.loss.slopes(margin[fitted], target[fitted])
+        # As the two parts of a complex number, both are summed by one indexed addition.
+        both = weight[fitted] * (gradient + 1j * curvature)
+        sums += [_histogram(bins, starts, draft, both) for draft in request.drafts]
+    return sums
+
+
+def _histogram(
+    bins: np.ndarray, starts: np.ndarray, draft: Sequence[BinSplit], both: np.ndarray
+) -> np.ndarray:
+    """Gradient and curvature sums by bin and leaf."""
+    n_bins = starts[-1]
+    cells = np.zeros(2 ** len(draft) * n_bins, complex)
+    leaf_start = _leaves(draft, bins) * n_bins
+    for feature_start, feature_bins in zip(starts, bins):
+        np.add.at(cells[feature_start:], leaf_start + feature_bins, both)
+    by_bin = cells.reshape(-1, n_bins).T
+    return np.array([by_bin.real, by_bin.imag], dtype=np.float32, order="C")
+
+
+def _stopping_sums(
+    loss: Loss, margin: np.ndarray, target: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """Weight and loss of the rows held aside; for a classifier also its classes by margin bin."""
+    sums = np.array([weight.sum(), weight @ loss.values(margin, target)])
+    if loss.link != "logit":
+        return sums
+    place = ((1 + margin / (1 + np.abs(margin))) / 2 * STOPPING_BINS).astype(np.intp)
+    counts = np.bincount(place + STOPPING_BINS * (target > 0), minlength=2 * STOPPING_BINS)
+    return np.concatenate([sums, counts])
+
+
+def _stopping_error(sums: np.ndarray) -> float | None:
+    """One minus the AUC where it is defined, else the mean loss; None without held-aside rows."""
+    (weight, loss), (negatives, positives) = sums[:2], np.split(sums[2:], 2)
+    pairs = negatives.sum() * positives.sum()
+    if pairs:
+        return 1 - positives @ (negatives.cumsum() - negatives / 2) / pairs
+    return loss / weight if weight else None
+
+
+def _leaf_weights(trees: Sequence[_BinTree], block: Block) -> list[np.ndarray]:
+    bins, weight = block["bins"][:, : block["n_fitted"]], block["weight"][: block["n_fitted"]]
+    return [np.bincount(_leaves(splits, bins), weight, len(values)) for splits, values in trees]

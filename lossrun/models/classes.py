@@ -1,0 +1,46 @@
+"""The balance of a 0/1 label and the row weights that even it out."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lossrun.functions.outcomes import checked_label
+
+
+class MissingClassError(ValueError):
+    """Rows that must hold both classes hold at most one."""
+
+
+@dataclass(frozen=True)
+class ClassBalance:
+    label: str
+    positives: int
+    negatives: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> ClassBalance:
+        value = checked_label(label)
+        return cls(label, *rows.agg(F.count_if(value == 1), F.count_if(value == 0)).first())
+
+    def require_both(self, rows_name: str = "train") -> ClassBalance:
+        """Fail if a class is absent, since nothing could be learnt or measured."""
+        if not (self.positives and self.negatives):
+            raise MissingClassError(
+                f"the {rows_name} rows lack a class of {self.label}: "
+                f"{self.positives} positives and {self.negatives} negatives"
+            )
+        return self
+
+    @property
+    def positive_weight(self) -> float:
+        """The weight at which the positives together weigh as much as the negatives."""
+        return self.negatives / max(self.positives, 1)
+
+    def balanced_weight(self) -> Column:
+        """Row weights that average 1 and give both classes the same total."""
+        half = (self.positives + self.negatives) / 2
+        own_class = F.when(F.col(self.label) == 1, self.positives).otherwise(self.negatives)
+        return F.try_divide(F.lit(half), own_class)

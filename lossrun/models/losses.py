@@ -1,0 +1,127 @@
+"""The losses that linear and boosted models minimise, as functions of the model's margin."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from statistics import NormalDist
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lossrun.functions.numbers import at_least, logistic
+
+# Exponentials are capped here, so that a wild trial step cannot overflow.
+_MAX_EXPONENT = 200.0
+
+
+def predicted_value(link: str, margin: Column) -> Column:
+    """Turn a margin into a prediction on the scale of the target."""
+    inverses = {
+        "identity": lambda value: value,
+        "logit": logistic,
+        "log": F.exp,
+        "log1p": lambda value: at_least(F.expm1(value), 0.0),
+    }
+    return inverses[link](margin)
+
+
+class Loss:
+    """A loss per row. ``max_step`` bounds a leaf's Newton step where curvature can be tiny."""
+
+    link = "identity"
+    max_step = math.inf
+
+    def margin_of(self, value: float) -> float:
+        """The margin that predicts ``value``."""
+        if self.link == "logit":
+            return math.log(value / (1 - value))
+        return math.log(max(value, math.exp(-_MAX_EXPONENT))) if self.link == "log" else value
+
+    def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and second derivative by the margin."""
+        raise NotImplementedError
+
+
+class SquaredLoss(Loss):
+    def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return (margin - target) ** 2 / 2
+
+    def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return margin - target, np.ones_like(margin)
+
+
+class LogLoss(Loss):
+    """For a 0/1 target, or a share of positives with the row count as its weight."""
+
+    link = "logit"
+    max_step = 4.0
+
+    def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin))) - target * margin
+
+    def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        odds_against = _exp(-margin)
+        probability = 1 / (1 + odds_against)
+        return probability - target, probability * probability * odds_against
+
+
+class PoissonLoss(Loss):
+    link = "log"
+    max_step = 1.0
+
+    def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return _exp(margin) - target * margin
+
+    def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        expected = _exp(margin)
+        return expected - target, expected
+
+
+class GammaLoss(Loss):
+    link = "log"
+    max_step = 1.0
+
+    def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return target * _exp(-margin) + margin
+
+    def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        relative = target * _exp(-margin)
+        return 1 - relative, relative
+
+
+@dataclass(frozen=True)
+class PinballLoss(Loss):
+    """Pinball loss at ``level`` for a positive target, whose quantile is ``exp(margin)``.
+
+    The loss is piecewise linear, so Newton steps use its expected curvature: the density at the
+    quantile of a log-normal target with deviation ``log_spread``. That sets the length of the
+    steps only; they come to rest where the share of covered rows equals the level. Losses are
+    stated in units of ``typical``, the overall quantile.
+    """
+
+    level: float
+    typical: float
+    log_spread: float
+
+    link = "log"
+    max_step = 1.0
+
+    def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
+        shortfall = (target - _exp(margin)) / self.typical
+        return np.maximum(self.level * shortfall, (self.level - 1) * shortfall)
+
+    def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        normal = NormalDist()
+        inverse_density = self.log_spread / normal.pdf(normal.inv_cdf(self.level))
+        estimate = _exp(margin)
+        size = estimate / self.typical
+        return size * inverse_density * ((target <= estimate) - self.level), size
+
+
+def _exp(exponent: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(exponent, _MAX_EXPONENT))

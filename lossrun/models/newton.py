@@ -1,0 +1,147 @@
+"""Newton's method for penalised linear models, many of them in the same passes over the data.
+
+Tasks sum the loss, gradient and Hessian of every open problem; the step is then a small linear
+solve. About eight passes reach the optimum to rounding, where quasi-Newton methods take a hundred.
+"""
+
+from __future__ import annotations
+
+import warnings
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+
+from lossrun.models.blocks import Block, RowBlocks
+from lossrun.models.losses import Loss
+
+MAX_PASSES = 200
+# A fit ends when the next step would change the margins by less than this, in root mean square.
+TOLERANCE = 1e-6
+
+_ROUNDING = 1e-12
+
+
+class Design(NamedTuple):
+    """A problem's view of one block: margins are ``features @ coefficients + offset``."""
+
+    features: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray | float = 1.0
+    offset: np.ndarray | float = 0.0
+
+
+@dataclass(frozen=True)
+class Problem:
+    """Minimise the summed loss plus ``l1 @ abs(c) + l2 @ c**2 / 2`` over the coefficients c."""
+
+    design: Callable[[Block], Design]
+    loss: Loss
+    start: np.ndarray
+    l1: np.ndarray | float = 0.0
+    l2: np.ndarray | float = 0.0
+    non_negative: np.ndarray | bool = False
+
+
+def minimise(blocks: RowBlocks, problems: Sequence[Problem]) -> list[np.ndarray]:
+    """The optimal coefficients of each problem."""
+    searches = [_Search(problem) for problem in problems]
+    for _ in range(MAX_PASSES):
+        active = [search for search in searches if not search.done]
+        if not active:
+            return [search.trial for search in searches]
+        trials = [(search.problem, search.trial) for search in active]
+        sums = blocks.total(partial(_measure, trials))
+        for number, search in enumerate(active):
+            search.advance(*sums[4 * number : 4 * number + 4])
+    warnings.warn(f"a linear model did not converge in {MAX_PASSES} passes", stacklevel=2)
+    return [search.trial if search.done else search.best for search in searches]
+
+
+def _measure(trials: Sequence[tuple[Problem, np.ndarray]], block: Block) -> list:
+    """For each trial: summed loss, summed curvature, gradient and Hessian."""
+    sums = []
+    for problem, coefficients in trials:
+        features, target, weight, offset = problem.design(block)
+        margin = features @ coefficients + offset
+        slope, curvature = (weight * part for part in problem.loss.slopes(margin, target))
+        loss = np.sum(weight * problem.loss.values(margin, target))
+        sums += [loss, curvature.sum(), slope @ features, (features.T * curvature) @ features]
+    return sums
+
+
+class _Search:
+    """One problem's progress: the best point so far and the point to measure next."""
+
+    def __init__(self, problem: Problem) -> None:
+        self.problem = problem
+        self.best = self.trial = np.asarray(problem.start, dtype=float)
+        self.lowest = np.inf
+        self.done = False
+
+    def advance(
+        self, loss: float, curvature: float, gradient: np.ndarray, hessian: np.ndarray
+    ) -> None:
+        at = self.trial
+        l1, l2 = (np.broadcast_to(part, at.shape) for part in (self.problem.l1, self.problem.l2))
+        objective = loss + l1 @ np.abs(at) + l2 @ at**2 / 2
+        if not objective <= self.lowest + _ROUNDING * abs(self.lowest):
+            self.trial = (at + self.best) / 2
+            return
+        gradient, hessian = gradient + l2 * at, hessian + np.diag(l2)
+        downward_cost = np.where(self.problem.non_negative, np.inf, l1)
+        self.trial = _quadratic_optimum(at, gradient, hessian, l1, downward_cost)
+        step = self.trial - at
+        has_stalled = objective >= self.lowest
+        self.done = has_stalled or step @ hessian @ step <= TOLERANCE**2 * curvature
+        self.best, self.lowest = at, objective
+        if has_stalled:
+            self.trial = at
+
+
+def _quadratic_optimum(
+    at: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    upward_cost: np.ndarray,
+    downward_cost: np.ndarray,
+) -> np.ndarray:
+    """Minimise the quadratic model around ``at`` plus a linear cost on either side of zero.
+
+    That cost is the lasso penalty, or infinite below zero for a bounded coefficient. An active
+    set handles both: coefficients are pinned when they reach zero and released when the model
+    pulls on them harder than the cost holds them.
+    """
+    point, sign = at.copy(), np.sign(at)
+    has_kink = (upward_cost > 0) | (downward_cost > 0)
+    for _ in range(20 * len(at)):
+        free = (sign != 0) | ~has_kink
+        cost = np.select([sign > 0, sign < 0], [upward_cost, -downward_cost])
+        slope = gradient + hessian @ (point - at)
+        move = np.zeros_like(point)
+        move[free] = -_solve(hessian[np.ix_(free, free)], (slope + cost)[free])
+
+        crossing = np.flatnonzero(has_kink & (sign * (point + move) < 0))
+        if crossing.size:
+            distances = -point[crossing] / move[crossing]
+            first = crossing[distances.argmin()]
+            point += distances.min() * move
+            point[first] = sign[first] = 0.0
+            continue
+        point += move
+        slope = gradient + hessian @ (point - at)
+        pull = np.where(free, 0.0, np.maximum(-slope - upward_cost, slope - downward_cost))
+        strongest = pull.argmax()
+        if pull[strongest] <= _ROUNDING * np.abs(gradient).max():
+            break
+        sign[strongest] = -np.sign(slope[strongest])
+    return point
+
+
+def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system whatever the scales of its unknowns, even if it is singular."""
+    scale = np.sqrt(np.diag(matrix))
+    scale[scale == 0] = 1.0
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale)[0] / scale

@@ -1,0 +1,188 @@
+"""Ensembles of symmetric trees: their stored form, batch scoring and Shapley contributions.
+
+In a symmetric tree every row takes the same splits, and its leaf is the number whose bits are the
+outcomes. Scoring is therefore a few whole-column comparisons per tree. It runs on Arrow batches,
+because a thousand splits in one SQL expression are more than the JVM will compile.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from lossrun.operators.reshape import named
+from lossrun.runtime import collect_bounded, local_table
+from lossrun.sources.tables import SCHEMAS
+
+# Saved trees travel to every task, so their number is checked when they are loaded.
+MAX_SAVED_TREES = 100_000
+
+
+class Split(NamedTuple):
+    """True for a number above ``threshold``, or a text among ``categories``; else false."""
+
+    feature: str | None = None
+    threshold: float | None = None
+    categories: tuple[str, ...] | None = None
+
+
+class Tree(NamedTuple):
+    """Split ``i`` sets bit ``i`` of the leaf number. Weights are the leaves' training weights."""
+
+    splits: tuple[Split, ...]
+    leaf_values: np.ndarray
+    leaf_weights: np.ndarray
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Trees whose leaf values add up to a margin."""
+
+    trees: Sequence[Tree] = ()
+
+    def margin(self, inputs: Mapping[str, Column]) -> Column:
+        """The margin for named inputs: doubles for numbers and text for categories."""
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def ensemble_margin(batch: pa.Array) -> pa.Array:
+            total = np.zeros(len(batch))
+            for tree, leaf in zip(trees, _leaves(trees, batch)):
+                total += tree.leaf_values.take(leaf)
+            return pa.array(total)
+
+        return ensemble_margin(F.struct(*named(inputs)))
+
+    def explanation(self, inputs: Mapping[str, Column]) -> Column:
+        """A struct of ``margin``, ``base_value`` and one exact Shapley value ``phi_`` per input.
+
+        Within a tree the contributions depend on the leaf alone, so they are worked out once per
+        leaf and each row only looks them up.
+        """
+        trees, names = self.trees, list(inputs)
+        if not all(_has_weights(tree) for tree in trees):
+            raise ValueError("explaining a tree needs one positive weight per leaf")
+        shares = [_leaf_shares(tree, names) for tree in trees]
+        fields = ["margin", "base_value", *(f"phi_{name}" for name in names)]
+
+        @F.arrow_udf(", ".join(f"{field} double" for field in fields))
+        def ensemble_explanation(batch: pa.Array) -> pa.Array:
+            totals = {field: np.zeros(len(batch)) for field in fields}
+            for by_field, leaf in zip(shares, _leaves(trees, batch)):
+                for field, by_leaf in by_field.items():
+                    totals[field] += by_leaf.take(leaf)
+            return pa.StructArray.from_arrays(list(totals.values()), fields)
+
+        return ensemble_explanation(F.struct(*named(inputs)))
+
+    def to_table(self, spark: SparkSession, model_name: str) -> DataFrame:
+        """The trees in the layout of the ``model_trees`` table."""
+        rows = [
+            (tree_id, model_name, [split._asdict() for split in splits], values, weights)
+            for tree_id, (splits, values, weights) in enumerate(self.trees, start=1)
+        ]
+        return local_table(spark, rows, SCHEMAS["model_trees"])
+
+
+def load_ensembles(saved_trees: DataFrame, *model_names: str) -> list[Ensemble]:
+    """The named models of a ``model_trees`` table. A malformed tree is refused."""
+    wanted = saved_trees.where(F.col("model_name").isin(*model_names))
+    rows = sorted(collect_bounded(wanted, MAX_SAVED_TREES, "trees"), key=lambda row: row.tree_id)
+    return [
+        Ensemble([_parse_tree(row) for row in rows if row.model_name == name])
+        for name in model_names
+    ]
+
+
+def leaf_numbers(outcomes: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
+    """The leaf of each row, given the boolean outcomes of a tree's splits."""
+    leaf = np.zeros(n_rows, np.min_scalar_type(2 ** len(outcomes) - 1))
+    for outcome in reversed(outcomes):
+        leaf += leaf
+        leaf += outcome.view(np.uint8)
+    return leaf.astype(np.intp)
+
+
+def category_places(texts: pa.Array | pa.ChunkedArray, categories: Iterable[str]) -> np.ndarray:
+    """Each text's place among ``categories``, from 1; 0 for null and for any other text."""
+    found = pc.index_in(texts, value_set=pa.array(categories, texts.type))
+    return found.fill_null(-1).to_numpy().astype(np.intp) + 1
+
+
+def _parse_tree(row: Row) -> Tree:
+    splits = tuple(_parse_split(split) for split in row.splits)
+    values = np.array(row.leaf_values, dtype=float)
+    if len(values) != 2 ** len(splits) or not np.isfinite(values).all():
+        raise ValueError(f"tree {row.tree_id} must have {2 ** len(splits)} finite leaf values")
+    return Tree(splits, values, np.array([weight or 0 for weight in row.leaf_weights], np.int64))
+
+
+def _parse_split(split: Row | None) -> Split:
+    if split is None:
+        return Split()
+    if split.categories is None:
+        return Split(split.feature, split.threshold)
+    categories = tuple(text for text in split.categories if text is not None)
+    return Split(split.feature, split.threshold, categories)
+
+
+def _has_weights(tree: Tree) -> bool:
+    return len(tree.leaf_weights) == len(tree.leaf_values) and bool((tree.leaf_weights > 0).all())
+
+
+def _leaves(trees: Sequence[Tree], batch: pa.StructArray) -> Iterator[np.ndarray]:
+    """The rows' leaves, tree by tree. Every distinct split is evaluated once."""
+    never = np.zeros(len(batch), bool)
+    outcomes = {split: never for tree in trees for split in tree.splits}
+    for field, values in zip(batch.type, batch.flatten()):
+        splits = [split for split in outcomes if split.feature == field.name]
+        if pa.types.is_floating(field.type):
+            number = values.to_numpy(zero_copy_only=False)
+            outcomes |= {s: number > s.threshold for s in splits if s.threshold is not None}
+        else:
+            known = list({text for split in splits for text in split.categories or ()})
+            place = category_places(values, known)
+            for split in splits:
+                members = set(split.categories or ())
+                outcomes[split] = np.array([False, *(text in members for text in known)]).take(place)
+    for tree in trees:
+        yield leaf_numbers([outcomes[split] for split in tree.splits], len(batch))
+
+
+def _leaf_shares(tree: Tree, features: Sequence[str]) -> dict[str, np.ndarray]:
+    """For each leaf: its value, the tree's base value and the Shapley value of each feature used.
+
+    A coalition's worth follows the row at splits on its members and averages both branches, by
+    training weight, at all others. It is built for all coalitions and leaves at once, from the
+    last split up to the first.
+    """
+    players = [name for name in features if any(split.feature == name for split in tree.splits)]
+    coalitions = np.arange(2 ** len(players))
+    n_leaves = len(tree.leaf_values)
+    worth = np.tile(tree.leaf_values, (len(coalitions), 1))
+    for level, split in reversed(list(enumerate(tree.splits))):
+        if split.feature not in players:
+            continue
+        # The axes are the outcomes of later splits, of this split and of earlier splits.
+        by_branch = (-1, 2, 2**level)
+        beneath = tree.leaf_weights.reshape(by_branch).sum(axis=0, dtype=float)
+        outsiders = coalitions[(coalitions >> players.index(split.feature)) % 2 == 0]
+        branches = worth[outsiders].reshape(len(outsiders), *by_branch)
+        averaged = (branches * (beneath / beneath.sum(axis=0))).sum(axis=2, keepdims=True)
+        worth[outsiders] = np.broadcast_to(averaged, branches.shape).reshape(-1, n_leaves)
+
+    shares = {"margin": tree.leaf_values, "base_value": worth[0]}
+    for number, name in enumerate(players):
+        without = coalitions[(coalitions >> number) % 2 == 0]
+        sizes = np.bitwise_count(without)
+        chances = np.array([1 / math.comb(len(players) - 1, size) for size in sizes]) / len(players)
+        shares[f"phi_{name}"] = chances @ (worth[without + 2**number] - worth[without])
+    return shares
