@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from lossrun.functions.numbers import or_zero
-from lossrun.runtime import materialise, shuffle_partitions, size_limit
+from lossrun.runtime import local_table, materialise, shuffle_partitions, size_limit
 
-# The smallest share of the rows that Spark's frequent-items sketch can be asked to find.
-MIN_HOT_SHARE = 1e-4
+# Pieces are small against a partition, so that hashing them to partitions evens out.
+PIECES_PER_PARTITION = 32
+SAMPLED_PER_PIECE = 16
 
 _SALT = "_salt"
 _BYTES_PER_VALUE = 8
@@ -43,24 +44,26 @@ def join_salted(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """A shuffle join in which the facts of hot keys are spread over all partitions.
+    """A shuffle join in which the facts of a hot key are cut into pieces by its share of the rows.
 
-    A key is hot if it alone would fill more than an average partition. Only the lookup rows of
-    such keys are copied. ``spread_by`` names columns that vary among the facts of one key.
+    Only the lookup rows of hot keys are copied, once per piece. ``spread_by`` names columns that
+    vary among the facts of one key.
     """
     facts = materialise(facts)
-    n_salts = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
-    hot_share = max(1 / (n_salts + 1), MIN_HOT_SHARE)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    one_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return (
-        facts.withColumn(_SALT, one_salt)
-        .join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    hot = _pieces_of_hot_keys(facts, key_hash)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    hot_keys = F.broadcast(local_table(facts.sparkSession, hot, "_hash bigint, _pieces int"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = rows.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
+        return sized.select(*rows.columns, salt.alias(_SALT))
+
+    cut = salted(facts, F.pmod(F.hash(*spread_by), pieces))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return cut.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -70,6 +73,21 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return size <= size_limit(stored.sparkSession, "broadcastBytes")
 
 
+def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> list[Row]:
+    """Hot keys and their numbers of pieces, which add up to a few per partition at most.
+
+    A sample is enough: it decides on the balance of the join, never on its result.
+    """
+    wanted = SAMPLED_PER_PIECE * PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    return (
+        facts.sample(wanted / max(facts.count(), wanted), seed=0)
+        .groupBy(key_hash)
+        .agg((F.count("*") / SAMPLED_PER_PIECE).cast("int").alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .collect()
+    )
+
+
 def _value_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return _BYTES_PER_VALUE + or_zero(F.octet_length(field.name))

@@ -20,8 +20,8 @@ from lossrun.operators.quantiles import SKETCH_ACCURACY
 
 # Quantiles kept per class for the approximate AUC; the estimate is within 0.0012 of the truth.
 AUC_SKETCH_POINTS = 1000
-# Quantiles kept for approximate percentiles; these are within 0.21 points of the truth.
-PERCENTILE_SKETCH_POINTS = 250
+# Quantiles kept for approximate percentiles; these are within 0.2 points of the truth.
+PERCENTILE_SKETCH_POINTS = 400
 
 _CLASSES = ("positives", "negatives")
 
