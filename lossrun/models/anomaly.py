@@ -15,7 +15,7 @@ from lossrun.operators.joins import join_lookup
 from lossrun.operators.neighbours import nearest_neighbours
 from lossrun.operators.quantiles import quantile_values
 from lossrun.operators.reshape import named
-from lossrun.runtime import in_parallel, materialise
+from lossrun.runtime import in_parallel, materialise, on_all_cores
 from lossrun.settings import Anomaly
 
 # Keeps the local density finite where all neighbours coincide.
@@ -35,7 +35,7 @@ def isolation_scores(
     """The ``iso_score`` of every row; all columns but the key are features."""
     points = materialise(points)
     forest = IsolationForest.fit(points, key, points.drop(key).columns, size, seed)
-    return points.select(key, forest.score().alias("iso_score"))
+    return on_all_cores(points).select(key, forest.score().alias("iso_score"))
 
 
 def local_outlier_factors(

@@ -25,14 +25,15 @@ CATEGORY_BINS = 255
 
 
 class BinSplit(NamedTuple):
-    """A split on bin numbers: true above a bin for numbers, by a mask of bins for categories."""
+    """A split on bin numbers: true above a bin for numbers, by one byte per bin for categories."""
 
     feature: int
-    rule: int | np.ndarray
+    rule: int | bytes
 
     def outcome(self, bins: np.ndarray) -> np.ndarray:
-        own = bins[self.feature]
-        return own > self.rule if isinstance(self.rule, int) else self.rule.take(own)
+        if isinstance(self.rule, int):
+            return bins[self.feature] > self.rule
+        return np.frombuffer(bins[self.feature].tobytes().translate(self.rule.ljust(256)), bool)
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,9 @@ class Binning:
     categories: dict[str, list[str]]
 
     @property
-    def starts(self) -> np.ndarray:
-        """Where each feature's bins begin in a joint histogram, and where the last ones end."""
-        cuts = [*self.borders.values(), *self.categories.values()]
-        return np.cumsum([0, *(len(values) + 1 for values in cuts)])
+    def sizes(self) -> np.ndarray:
+        """The number of bins of each feature."""
+        return np.array([len(cuts) + 1 for cuts in (self.borders | self.categories).values()])
 
     def encode(self, table: pa.Table) -> np.ndarray:
         """Bin numbers by feature and row. A missing number is below every border."""
@@ -73,12 +73,16 @@ def fit_binning(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
 
 
 class SplitSearch:
-    """Finds the one split that, applied to all leaves, lowers the penalised loss the most."""
+    """Finds the split on some ``features`` that, made in all leaves, lowers the loss the most.
 
-    def __init__(self, binning: Binning) -> None:
-        self._starts = binning.starts
-        self._sizes = np.diff(self._starts)
-        self._feature = np.repeat(np.arange(len(self._sizes)), self._sizes)
+    Their bins lie end to end in one histogram, each feature's from its entry in ``starts``.
+    """
+
+    def __init__(self, binning: Binning, features: np.ndarray) -> None:
+        self.features = features
+        self._sizes = binning.sizes[features]
+        self.starts = np.cumsum([0, *self._sizes])
+        self._feature = np.repeat(features, self._sizes)
         self._n_numeric = len(binning.borders)
 
     def best(self, histogram: np.ndarray, penalty: float) -> tuple[BinSplit | None, np.ndarray]:
@@ -86,21 +90,22 @@ class SplitSearch:
 
         ``histogram`` holds those two sums by bin and leaf.
         """
-        leaves = histogram[:, : self._starts[1]].sum(axis=1, dtype=float)
+        leaves = histogram[:, : self.starts[1]].sum(axis=1, dtype=float)
         order = self._bin_order(histogram, leaves, penalty)
         running = histogram[:, order].cumsum(axis=1, dtype=float)
-        at_ends = running[:, self._starts[1:] - 1]
+        at_ends = running[:, self.starts[1:] - 1]
         at_starts = np.concatenate([np.zeros_like(leaves[:, None]), at_ends[:, :-1]], axis=1)
         lower = running - np.repeat(at_starts, self._sizes, axis=1)
         upper = np.repeat(at_ends, self._sizes, axis=1) - running
         merits = _merit(lower, penalty) + _merit(upper, penalty)
-        merits[self._starts[1:] - 1] = -math.inf
+        merits[self.starts[1:] - 1] = -math.inf
         place = int(merits.argmax())
         if merits[place] <= _merit(leaves, penalty) * (1 + 1e-6):
             return None, leaves
 
         feature = int(self._feature[place])
-        first, end = self._starts[feature : feature + 2]
+        own = np.flatnonzero(self._feature == feature)
+        first, end = own[0], own[-1] + 1
         sides = [lower[:, place], upper[:, place]]
         if feature < self._n_numeric:
             return BinSplit(feature, int(place - first)), np.hstack(sides)
@@ -109,7 +114,7 @@ class SplitSearch:
         # Missing and unseen categories must come out false, so bin 0 decides which side is true.
         if mask[0]:
             mask, sides = ~mask, sides[::-1]
-        return BinSplit(feature, mask), np.hstack(sides)
+        return BinSplit(feature, mask.tobytes()), np.hstack(sides)
 
     def _bin_order(self, histogram: np.ndarray, leaves: np.ndarray, penalty: float) -> np.ndarray:
         """Numbers keep their order; categories line up by the effect that the leaves leave over."""

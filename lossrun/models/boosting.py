@@ -4,13 +4,14 @@ Spark ML's boosted trees offer no Poisson or pinball loss, no leaf penalty and n
 they pass over the data once per level of every tree. Here tasks sum gradient histograms over all
 rows, and the levels are pipelined: one pass deepens each of ``depth`` unfinished trees by a level,
 so every pass finishes a tree. A tree's upper splits are thus chosen a few trees early, while its
-last split and its leaf values always come from up-to-date gradients.
+last split and its leaf values always come from up-to-date gradients. Passes search random halves
+of the features in turn, which halves their cost and keeps successive trees from being alike.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -97,6 +98,7 @@ class Recipe:
     loss: Loss
     size: Boosting
     start: float | None = None
+    seed: int = 42
 
 
 class TrainingSet:
@@ -138,8 +140,7 @@ class TrainingSet:
 
     def train(self, *recipes: Recipe) -> list[BoostedModel]:
         """One model per recipe; they share their passes over the rows."""
-        search = SplitSearch(self._binning)
-        runs = [_Run(number, recipe, self._mean, search) for number, recipe in enumerate(recipes)]
+        runs = [_Run(no, recipe, self._mean, self._binning) for no, recipe in enumerate(recipes)]
         blocks = self._blocks
         try:
             while active := [run for run in runs if not run.done]:
@@ -148,7 +149,7 @@ class TrainingSet:
                     from_scratch = [run.refresh() for run in active]
                     blocks = self._blocks.map(partial(_with_margins, from_scratch))
                 requests = [run.request() for run in active]
-                sums = iter(blocks.total(partial(_measure, requests, self._binning.starts)))
+                sums = iter(blocks.total(partial(_measure, requests)))
                 for run in active:
                     run.advance(next(sums), [next(sums) for _ in run.drafts])
         finally:
@@ -186,13 +187,17 @@ class _Request(NamedTuple):
     start: float
     recent: Sequence[_BinTree]
     drafts: Sequence[tuple[BinSplit, ...]]
+    features: np.ndarray
+    starts: np.ndarray
 
 
 class _Run:
     """One model in training: finished trees, and unfinished drafts with the oldest first."""
 
-    def __init__(self, number: int, recipe: Recipe, mean: float, search: SplitSearch) -> None:
-        self.number, self.recipe, self._search = number, recipe, search
+    def __init__(self, number: int, recipe: Recipe, mean: float, binning: Binning) -> None:
+        self.number, self.recipe = number, recipe
+        self._searches = _searches(binning, recipe)
+        self._search = next(self._searches)
         self.start = recipe.loss.margin_of(mean if recipe.start is None else recipe.start)
         self.finished: list[_BinTree] = []
         self.drafts: list[tuple[BinSplit, ...]] = [()]
@@ -201,8 +206,8 @@ class _Run:
         self.done = False
 
     def request(self) -> _Request:
-        recent = self.finished[self.n_cached :]
-        return _Request(self.number, self.recipe.loss, self.start, recent, self.drafts)
+        recent, searched = self.finished[self.n_cached :], (self._search.features, self._search.starts)
+        return _Request(self.number, self.recipe.loss, self.start, recent, self.drafts, *searched)
 
     def refresh(self) -> _Request:
         """A request for the margins of all finished trees, which count as cached from now on."""
@@ -228,6 +233,16 @@ class _Run:
             step = np.clip(-gradient / (curvature + size.leaf_penalty), -limit, limit)
             self.finished.append(_BinTree(self.drafts.pop(0), size.rate * step))
         self.drafts.append(())
+        self._search = next(self._searches)
+
+
+def _searches(binning: Binning, recipe: Recipe) -> Iterator[SplitSearch]:
+    """The searches of successive passes. Shallow trees, with few chances, search all features."""
+    random, n_features = np.random.default_rng(recipe.seed), len(binning.sizes)
+    n_parts = 2 if min(recipe.size.depth, n_features) > 3 else 1
+    while True:
+        for part in np.array_split(random.permutation(n_features), n_parts):
+            yield SplitSearch(binning, np.sort(part))
 
 
 def _to_block(binning: Binning, table: pa.Table) -> Block:
@@ -257,7 +272,7 @@ def _with_margins(requests: Sequence[_Request], block: Block) -> Block:
     return {**block, "margins": {request.run: _margin(request, block) for request in requests}}
 
 
-def _measure(requests: Sequence[_Request], starts: np.ndarray, block: Block) -> list[np.ndarray]:
+def _measure(requests: Sequence[_Request], block: Block) -> list[np.ndarray]:
     """For each request: the sums that decide on stopping, then one histogram per draft."""
     fitted, aside = slice(block["n_fitted"]), slice(block["n_fitted"], None)
     bins, target, weight = block["bins"][:, fitted], block["target"], block["weight"]
@@ -268,19 +283,19 @@ def _measure(requests: Sequence[_Request], starts: np.ndarray, block: Block) ->
         gradient, curvature = request.loss.slopes(margin[fitted], target[fitted])
         # As the two parts of a complex number, both are summed by one indexed addition.
         both = weight[fitted] * (gradient + 1j * curvature)
-        sums += [_histogram(bins, starts, draft, both) for draft in request.drafts]
+        sums += [_histogram(request, draft, bins, both) for draft in request.drafts]
     return sums
 
 
 def _histogram(
-    bins: np.ndarray, starts: np.ndarray, draft: Sequence[BinSplit], both: np.ndarray
+    request: _Request, draft: Sequence[BinSplit], bins: np.ndarray, both: np.ndarray
 ) -> np.ndarray:
     """Gradient and curvature sums by bin and leaf."""
-    n_bins = starts[-1]
+    n_bins = request.starts[-1]
     cells = np.zeros(2 ** len(draft) * n_bins, complex)
     leaf_start = _leaves(draft, bins) * n_bins
-    for feature_start, feature_bins in zip(starts, bins):
-        np.add.at(cells[feature_start:], leaf_start + feature_bins, both)
+    for feature, feature_start in zip(request.features, request.starts):
+        np.add.at(cells[feature_start:], leaf_start + bins[feature], both)
     by_bin = cells.reshape(-1, n_bins).T
     return np.array([by_bin.real, by_bin.imag], dtype=np.float32, order="C")
 

@@ -97,6 +97,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a stored table before costly per-row work, if it is too small to be spread already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = rows.count() < cores * size_limit(rows.sparkSession, "rowsPerTrainingTask")
+    return rows.repartition(cores) if is_small else rows
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail rather than exhaust memory if not."""
     collected = rows.limit(limit + 1).collect()

@@ -49,7 +49,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def defined_result(data_dir: str | Path, name: str) -> pa.Table:
