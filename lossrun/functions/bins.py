@@ -65,17 +65,6 @@ def probability_bin(probability: ColumnLike, n_bins: int) -> Column:
     return F.least(F.floor(n_bins * column(probability)), F.lit(n_bins - 1)).cast("int")
 
 
-def count_at_most(sorted_values: ColumnLike, value: ColumnLike, max_length: int) -> Column:
-    """How many elements of a sorted array do not exceed ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        fits = F.get(sorted_values, found + stride - 1) <= column(value)
-        return F.when(fits, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def month_start(moment: ColumnLike) -> Column:
     """The first day of a timestamp's calendar month."""
     return F.trunc(column(moment).cast("date"), "month")

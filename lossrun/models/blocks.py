@@ -6,6 +6,7 @@ its blocks, and the partial sums are merged in a tree. Only the final sum leaves
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -90,10 +91,17 @@ def _adding_up(measure: Callable[[Any], Sums]) -> Callable:
         first = next(measured, None)
         if first is not None:
             yield _pack(reduce(_add, measured, first))
+        _exempt_libraries_from_collection()
 
     return add_up
 
 
+def _exempt_libraries_from_collection() -> None:
+    """Workers collect garbage after each task, and scanning pandas takes longer than a pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _add(these: Sums, those: Sums) -> Sums:
     return [this + that for this, that in zip(these, those, strict=True)]
 

@@ -12,7 +12,7 @@ from lossrun.functions.features import category_texts
 from lossrun.functions.numbers import or_zero
 from lossrun.operators.ordering import SLICE, SLICES_PER_PARTITION
 from lossrun.operators.reshape import long_form, named
-from lossrun.runtime import materialise, shuffle_partitions
+from lossrun.runtime import deal_out, materialise, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def ordered_target_encoding(
         place.alias("_place"),
         F.col(label).cast("bigint").alias("_positives"),
         F.lit(1).cast("bigint").alias("_rows"),
-    ).withColumn(SLICE, F.shiftright(leading_bits * n_slices, 32))
+    ).withColumn(SLICE, F.shiftright(leading_bits * n_slices, 32).cast("int"))
 
     tallies = ["_positives", "_rows"]
     per_slice = materialise(
@@ -71,7 +71,7 @@ def ordered_target_encoding(
         encodings[f"te_{name}"] = (positives + prior) / (seen + 1)
     encoded = (
         shuffled.unionByName(carries, allowMissingColumns=True)
-        .repartition(SLICE)
+        .transform(deal_out, SLICE, n_slices)
         .withColumns(encodings)
         .where(F.isnull("_carry_for"))
         .select(key, *encodings)

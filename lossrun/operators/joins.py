@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from lossrun.functions.numbers import or_zero
+from lossrun.operators.ordering import fold_marks
 from lossrun.runtime import local_table, materialise, shuffle_partitions, size_limit
 
 # Pieces are small against a partition, so that hashing them to partitions evens out.
@@ -66,6 +68,41 @@ def join_salted(
     return cut.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_as_of(
+    facts: DataFrame, steps: DataFrame, groups: Sequence[str], axis: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the struct ``step``: the row of the fact's group that is last at or below it on ``axis``.
+
+    Apart from ``groups`` the steps hold doubles. If they are measured to be few, they are
+    broadcast and the facts stay where they are; if not, both are merged into one sliced order.
+    """
+    steps = materialise(steps)
+    fields = [axis, *steps.drop(*groups, axis).columns]
+    if not fits_broadcast(steps):
+        marks = steps.select(*groups, axis, F.struct(*fields).alias("_mark"))
+        return fold_marks(facts, marks, groups, axis, spread_by, {"step": (F.max, "_mark")})
+
+    shared = facts.sparkSession.sparkContext.broadcast(
+        steps.toArrow().to_pandas().sort_values(fields)
+    )
+
+    @F.pandas_udf(steps.select(fields).schema)
+    def last_step(batch: pd.DataFrame) -> pd.DataFrame:
+        placed = batch.dropna().sort_values(axis)
+        found = pd.merge_asof(
+            placed.rename(columns={axis: "_place"}),
+            shared.value,
+            left_on="_place",
+            right_on=axis,
+            by=list(groups) or None,
+        )
+        return found.set_index(placed.index).reindex(batch.index)[fields]
+
+    # Otherwise Spark would copy the lookup into any later filter on its result.
+    looked_up_once = last_step.asNondeterministic()
+    return facts.withColumn("step", looked_up_once(F.struct(*groups, axis)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of scalars and number arrays is within the broadcast limit."""
     row_bytes = sum(map(_value_bytes, stored.schema), F.lit(_BYTES_PER_HASHED_ROW))

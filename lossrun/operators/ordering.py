@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lossrun.functions.bins import count_at_most
 from lossrun.functions.numbers import ColumnLike, column
-from lossrun.runtime import materialise, shuffle_partitions, size_limit
+from lossrun.runtime import deal_out, materialise, shuffle_partitions, size_limit
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 8
@@ -27,7 +26,8 @@ SAMPLED_KEYS_PER_SLICE = 16
 Folds = Mapping[str, tuple[Callable[[str], Column], ColumnLike]]
 
 _IS_CARRY = "_is_carry"
-_IS_POINT = "_is_point"
+_SOUGHT = "_sought"
+_TIE_BREAK = "_tie_break"
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,7 @@ class Ordered:
         return (
             rows.drop(*totals)
             .unionByName(carries, allowMissingColumns=True)
+            .transform(deal_out, SLICE, self.n_slices)
             .withColumns(
                 _over({**running, **totals}, _so_far(in_slice, [carry_first, *ascending]))
                 | _over(remaining, _so_far(in_slice, [carry_first, *descending]))
@@ -107,32 +108,50 @@ def ordered(rows: DataFrame, groups: Sequence[str], keys: Sequence[ColumnLike])
         parts = [*map(F.col, groups), *keys]
         full_key = F.struct(*(part.alias(f"part{no}") for no, part in enumerate(parts)))
         starts = _slice_starts(rows.select(full_key.alias("key")), n_rows, n_slices)
-        rows = rows.withColumn(SLICE, count_at_most(starts, full_key, n_slices - 1))
+        rows = with_count_at_most(rows, SLICE, starts, full_key, n_slices - 1)
     return Ordered(rows, groups, keys, n_rows, n_slices)
 
 
+def with_count_at_most(
+    rows: DataFrame, name: str, sorted_values: ColumnLike, value: ColumnLike, max_length: int
+) -> DataFrame:
+    """Add how many elements of a sorted array do not exceed ``value``, by binary search.
+
+    Each halving is a projection of its own, which Spark compiles. The same search as one
+    higher-order function would be interpreted, at ten times the cost.
+    """
+    rows = rows.withColumns({name: F.lit(0), _SOUGHT: column(value)})
+    for bit in reversed(range(max_length.bit_length())):
+        further = F.col(name) + 2**bit
+        fits = F.get(sorted_values, further - 1) <= F.col(_SOUGHT)
+        rows = rows.withColumn(name, F.when(fits, further).otherwise(F.col(name)))
+    return rows.drop(_SOUGHT)
+
+
 def fold_marks(
     points: DataFrame,
     marks: DataFrame,
     groups: Sequence[str],
     axis: str,
     point_id: Sequence[str],
-    at_or_below: Folds | None = None,
-    above: Folds | None = None,
+    at_or_below: Folds,
     totals: Folds | None = None,
 ) -> DataFrame:
-    """An as-of join: give every point folds over its group's marks on either side of it.
+    """Give every point folds over its group's marks: those at or below it, and all of them.
 
     Both tables hold ``groups`` and ``axis`` and share no other column. They are merged into one
     order, in which ``point_id`` spreads any number of points with the same value over slices.
     """
     mark_columns = [name for name in marks.columns if name not in points.columns]
-    merged = points.withColumn(_IS_POINT, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    # Marks have no tie-break, and nulls sort first, so they precede the points of their value.
+    merged = points.withColumn(_TIE_BREAK, F.hash(*point_id)).unionByName(
+        marks, allowMissingColumns=True
+    )
     return (
-        ordered(merged, groups, [axis, _IS_POINT, F.xxhash64(*point_id)])
-        .cumulate(at_or_below, above, totals)
-        .where(_IS_POINT)
-        .drop(_IS_POINT, SLICE, *mark_columns)
+        ordered(merged, groups, [axis, _TIE_BREAK])
+        .cumulate(running=at_or_below, totals=totals)
+        .where(F.isnotnull(_TIE_BREAK))
+        .drop(_TIE_BREAK, SLICE, *mark_columns)
     )
 
 

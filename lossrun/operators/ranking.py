@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossrun.functions.bins import count_at_most, equal_count_bin
+from lossrun.functions.bins import equal_count_bin
 from lossrun.functions.numbers import ColumnLike, at_least, column, finite, or_zero, percent
 from lossrun.functions.outcomes import checked_label, checked_probability
 from lossrun.operators.joins import join_lookup
-from lossrun.operators.ordering import fold_marks, ordered
+from lossrun.operators.ordering import fold_marks, ordered, with_count_at_most
 from lossrun.operators.quantiles import SKETCH_ACCURACY
 
 # Quantiles kept per class for the approximate AUC; the estimate is within 0.0012 of the truth.
@@ -212,11 +212,10 @@ def with_approximate_percentile(
     rows: DataFrame, summary: DataFrame, value: str, key: Sequence[str], groups: Sequence[str]
 ) -> DataFrame:
     """Add ``portfolio_pct`` from a ``percentile_summary``, without ordering the rows."""
-    passed = count_at_most("quantiles", value, PERCENTILE_SKETCH_POINTS)
-    share = percent(passed, F.lit(PERCENTILE_SKETCH_POINTS))
-    return join_lookup(rows, summary, groups, key).select(
-        *rows.columns, share.alias("portfolio_pct")
-    )
+    joined = join_lookup(rows, summary, groups, key)
+    placed = with_count_at_most(joined, "passed", "quantiles", value, PERCENTILE_SKETCH_POINTS)
+    share = percent("passed", F.lit(PERCENTILE_SKETCH_POINTS))
+    return placed.select(*rows.columns, share.alias("portfolio_pct"))
 
 
 def approximate_roc_auc(

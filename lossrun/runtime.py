@@ -104,6 +104,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def deal_out(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
+    """Shuffle evenly sized, numbered parts to the tasks in turn; hashing would pile some up."""
+    return rows.repartitionById(min(n_parts, shuffle_partitions(rows.sparkSession)), part)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail rather than exhaust memory if not."""
     collected = rows.limit(limit + 1).collect()

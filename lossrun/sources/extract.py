@@ -33,37 +33,40 @@ def parse_feed(lines: DataFrame, feed: str) -> ParsedFeed:
     it should be only becomes null.
     """
     schema = StructType.fromDDL(FEED_SCHEMAS[feed])
-    texts = [F.trim(F.get("_fields", position)) for position in range(len(schema))]
+    texts = {name: F.trim(F.get("_fields", place)) for place, name in enumerate(schema.names)}
     reason = (
         F.when(F.trim("raw_line") == "", "blank_line")
-        .when(texts[0] == "id_pol", "header")
+        .when(F.col("id_pol") == "id_pol", "header")
         .when(F.size("_fields") != len(schema), "wrong_field_count")
-        .when(~texts[0].rlike(POLICY_NUMBER), "bad_policy_number")
+        .when(~F.col("id_pol").rlike(POLICY_NUMBER), "bad_policy_number")
     )
-    judged = (
+    is_rejected = F.isnotnull("reason")
+    # Parsing is the costly part, so it is done once for all the tables that follow from it.
+    parsed = materialise(
         lines.where(F.col("feed") == feed)
         .withColumn("_fields", F.split("raw_line", ",", len(schema) + 1))
+        .withColumns(texts)
         .withColumn("reason", reason)
+        .withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
+        .select(*ORIGIN, "feed", "reason", "raw_line", *map(_typed, schema))
     )
-    values = [_typed(text, field).alias(field.name) for text, field in zip(texts, schema)]
     return ParsedFeed(
-        accepted=judged.where(F.isnull("reason")).select(*ORIGIN, *values),
-        rejected=judged.where(F.isnotnull("reason")).select(*ORIGIN, "feed", "reason", "raw_line"),
+        accepted=parsed.where(~is_rejected).select(*ORIGIN, *schema.names),
+        rejected=parsed.where(is_rejected).drop(*schema.names),
     )
 
 
 def mark_superseded(policy_lines: DataFrame) -> DataFrame:
     """Add ``superseded``: true where the same policy was sent again on a later line."""
-    policy_lines = materialise(policy_lines)
     last_lines = policy_lines.groupBy("id_pol").agg(F.max("line_id").alias("line_id"))
     # Joining on the unique line number keeps a policy that is sent very often from piling up.
     current = last_lines.select("line_id", F.lit(False).alias("superseded"))
     return policy_lines.join(current, "line_id", "left").fillna({"superseded": True})
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if field.name == "id_pol":
-        return text.try_cast(field.dataType)
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
     if isinstance(field.dataType, StringType):
-        return F.nullif(text, F.lit(""))
-    return parse_number(text).try_cast(field.dataType)
+        return F.nullif(text, F.lit("")).alias(field.name)
+    number = text if field.name == "id_pol" else parse_number(text)
+    return number.try_cast(field.dataType).alias(field.name)

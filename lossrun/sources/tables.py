@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,32 +48,39 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
-
-    Spark would fill a declared column that the files lack with nulls; here it is refused.
-    """
-    path = _table_path(data_dir, name)
-    declared = StructType.fromDDL(SCHEMAS[name])
-    stored = set(spark.read.parquet(path).columns)
-    missing = [column for column in declared.names if column not in stored]
-    if missing:
-        raise ValueError(f"table {name} lacks the columns {missing}")
-    return scan(spark, declared, path)
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return scan(spark, _checked_schema(spark, data_dir, name), _table_path(data_dir, name))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
 ) -> DataFrame:
     """Read some declared columns as a stream; files added to the table's folder are new rows."""
-    declared = StructType.fromDDL(SCHEMAS[name])
+    path = _table_path(data_dir, name)
+    declared = _checked_schema(spark, data_dir, name)
     reader = spark.readStream.schema(StructType([declared[column] for column in columns]))
     reader = reader.option("maxFilesPerTrigger", size_limit(spark, "filesPerBatch"))
-    path = _table_path(data_dir, name)
     if SharedPath(spark, path).is_folder():
         return reader.parquet(path)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
     return reader.parquet(_table_path(data_dir, f"{{{name}}}"))
 
 
+def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The declared schema. Spark would fill a column that the files lack; here it is refused."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    try:
+        stored = spark.read.parquet(_table_path(data_dir, name)).columns
+    except AnalysisException as error:
+        # A folder to which nothing has been delivered yet is an empty table.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return declared
+        raise
+    missing = [column for column in declared.names if column not in stored]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {missing}")
+    return declared
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

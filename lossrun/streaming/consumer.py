@@ -11,9 +11,12 @@ from lossrun.runtime import materialise
 from lossrun.sources.store import Store
 
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ROCKSDB_OPTIONS = {
-    _STATE_STORE_OPTION: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STATE_STORE_OPTION: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored ids would take a second lookup for each new one.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

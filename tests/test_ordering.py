@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lossrun.functions.bins import count_at_most, equal_count_bin
-from lossrun.operators.joins import fits_broadcast, join_lookup, join_salted
-from lossrun.operators.ordering import SLICE, fold_marks, ordered
+from lossrun.functions.bins import equal_count_bin
+from lossrun.operators.joins import fits_broadcast, join_as_of, join_lookup, join_salted
+from lossrun.operators.ordering import SLICE, ordered, with_count_at_most
 from lossrun.operators.quantiles import grouped_quantiles, quantile_values
 from tests.support import assert_same_rows, frame, session_options
 
@@ -48,15 +48,16 @@ def test_a_dominant_group_and_value_are_spread_over_slices(skewed, as_if_large):
     assert sizes["count"].max() < 0.05 * sizes["count"].sum()
 
 
-def test_points_get_the_marks_on_either_side(spark, either_path):
-    marks = spark.createDataFrame([("a", x, x) for x in (1.0, 3.0)], "g string, x double, m double")
-    places = [("a", 0.0), ("a", 3.0), ("b", 2.0), *[("a", 1.0)] * 30]
-    points = spark.createDataFrame(
+def test_facts_get_the_last_step_at_or_below_them(spark, either_path):
+    levels = [("a", 1.0, 10.0), ("a", 3.0, None), ("c", 0.0, 7.0)]
+    steps = spark.createDataFrame(levels, "g string, x double, level double")
+    places = [("a", 0.0), ("a", 3.0), ("b", 2.0), ("a", None), ("a", 2.5), *[("a", 1.0)] * 30]
+    facts = spark.createDataFrame(
         [(no, *place) for no, place in enumerate(places)], "id int, g string, x double"
     )
-    folded = fold_marks(points, marks, ["g"], "x", ["id"], {"lo": (F.max, "m")}, {"hi": (F.min, "m")})
-    found = [(row.lo, row.hi) for row in folded.orderBy("id").collect()]
-    assert found == [(None, 1.0), (3.0, None), (None, None), *[(1.0, 3.0)] * 30]
+    joined = join_as_of(facts, steps, ["g"], "x", ["id"]).orderBy("id").select("step.*")
+    nothing = (None, None)
+    assert joined.collect() == [nothing, (3.0, None), nothing, nothing, *[(1.0, 10.0)] * 31]
 
 
 def test_quantiles_interpolate_exactly(skewed, either_path):
@@ -97,8 +98,8 @@ def test_broadcasts_are_judged_by_bytes_not_rows(spark):
 
 def test_binary_search_counts_ties(spark):
     values = [1, 3, 3, 3, 4, 9, 9]
-    found = spark.range(11).select(count_at_most(F.lit(values), "id", len(values))).collect()
-    assert [row[0] for row in found] == list(np.searchsorted(values, range(11), side="right"))
+    found = with_count_at_most(spark.range(11), "n", F.lit(values), "id", len(values)).collect()
+    assert [row.n for row in found] == list(np.searchsorted(values, range(11), side="right"))
 
 
 def test_a_position_on_a_decile_edge_stays_in_the_lower_decile(spark):

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from lossrun.columns import CATEGORICAL_RATING
 from lossrun.sources.store import Store
@@ -124,3 +126,11 @@ def test_a_stream_without_files_yet(spark, tmp_path: Path, job, streamed):
     for name in ("policies", "claim_amounts", "model_trees"):
         write_table(tmp_path, name, [])
     assert job(spark, tmp_path).count() == 0
+
+
+def test_a_stream_refuses_a_missing_table_or_column(spark, tmp_path: Path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        monitoring.stream_calibration_drift(spark, tmp_path)
+    pq.write_table(pa.table({"score_id": [1]}), tmp_path / "model_scores.parquet")
+    with pytest.raises(ValueError, match="y_prob"):
+        monitoring.stream_calibration_drift(spark, tmp_path)
