@@ -40,8 +40,8 @@ class ProductionModels:
         margin = F.col("claim_margin")
         cal_prob = logistic(a * log_logistic(margin) - b * log_logistic(-margin) + c)
         margins = {
-            "claim_margin": self.claim.margin(_inputs()),
-            "severity": F.expm1(self.severity.margin(_inputs())),
+            "claim_margin": self.claim.margin(rating_inputs()),
+            "severity": F.expm1(self.severity.margin(rating_inputs())),
         }
         return (
             risks.withColumns(margins)
@@ -60,10 +60,12 @@ class ProductionModels:
         lanes = self.assess(concerned).select("id_pol", "cal_prob", "lane")
         return join_lookup(filings, lanes, ["id_pol"], ["filing_id"]).fillna({"lane": UNMATCHED})
 
-    def claim_explanation(self) -> Column:
-        return self.claim.explanation(_inputs())
+    def explain(self, risks: DataFrame) -> DataFrame:
+        """Add the claim ``margin``, its ``base_value`` and one contribution per rating column."""
+        explained = risks.withColumn("_parts", self.claim.explanation(rating_inputs()))
+        return explained.select(*risks.columns, "_parts.*")
 
 
-def _inputs() -> dict[str, Column]:
+def rating_inputs() -> dict[str, Column]:
     """The saved trees were grown on rating values as stored, so exposure is not floored."""
     return {name: finite(name) for name in NUMERIC_RATING} | category_texts(CATEGORICAL_RATING)

@@ -90,14 +90,19 @@ def model_comparison(
     return report.join(errors.select(*groups, "ece", "mce"), list(groups))
 
 
-def regression_errors(
-    rows: DataFrame, predicted: str, actual: str, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Per group: mean absolute, root mean squared and mean relative error of the full pairs."""
+def error_measures(predicted: str, actual: str) -> list[Column]:
+    """Aggregates of the full pairs: mean absolute, root mean squared and mean relative error."""
     error = F.abs(F.col(predicted) - F.col(actual))
-    return rows.groupBy(*groups).agg(
+    return [
         F.count(error).alias("n_policies"),
         F.avg(error).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
         F.avg(error / at_least(actual, MIN_ACTUAL)).alias("mape"),
-    )
+    ]
+
+
+def regression_errors(
+    rows: DataFrame, predicted: str, actual: str, groups: Sequence[str] = ()
+) -> DataFrame:
+    """The ``error_measures`` of each group."""
+    return rows.groupBy(*groups).agg(*error_measures(predicted, actual))

@@ -94,7 +94,15 @@ def quantile_values(
     return sketched.first()[0] or [None] * len(levels)
 
 
+def column_quantiles(
+    rows: DataFrame, values: Mapping[str, ColumnLike], levels: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """The exact quantiles of each named expression; None where it has no value."""
+    per_column = column_distributions(rows, values).groupBy("column_name")
+    found = dict(per_column.agg(F.array(*map(quantile, levels))).collect())
+    return {name: found.get(name, [None] * len(levels)) for name in values}
+
+
 def medians(rows: DataFrame, values: Mapping[str, ColumnLike]) -> dict[str, float | None]:
     """The exact median of each named expression; None where it has no value."""
-    found = column_distributions(rows, values).groupBy("column_name").agg(quantile(0.5))
-    return dict.fromkeys(values) | dict(found.collect())
+    return {name: median for name, (median,) in column_quantiles(rows, values, [0.5]).items()}

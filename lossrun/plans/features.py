@@ -60,7 +60,7 @@ def quote_feature_matrix(
     policies = read_table(spark, data_dir, "policies")
     Preparation.fit(policies, MODEL_NUMBERS, CATEGORICAL_RATING, logged=["density"]).save(saved)
     preparation = Preparation.load(saved)
-    quotes = read_table(spark, data_dir, "quote_requests").select("quote_id", *RATING).distinct()
+    quotes = inputs.quotes(spark, data_dir)
     return preparation.transform(quotes, "quote_id").select("quote_id", *preparation.outputs)
 
 

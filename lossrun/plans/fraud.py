@@ -9,6 +9,7 @@ from lossrun.functions.features import features
 from lossrun.models import anomaly
 from lossrun.operators import fraud
 from lossrun.operators.portfolio import is_claimant
+from lossrun.operators.ranking import gains_and_lift
 from lossrun.operators.reshape import named
 from lossrun.plans import inputs
 from lossrun.plans.features import anomaly_feature_matrix
@@ -86,6 +87,13 @@ def fraud_business_impact(
     return fraud.business_impact(fraud_cost_curve(spark, data_dir, settings), settings.costs)
 
 
+def fraud_gains_lift(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Show how much of the proven fraud is caught by investigating the top deciles of the score."""
+    reviews = inputs.closed_reviews(spark, data_dir)
+    gains = gains_and_lift(reviews, "filing_id", [], "fraud_prob", "is_fraud", n_bins=n_bins)
+    return gains.withColumnRenamed("cum_exposure_pct", "cum_filings_pct")
+
+
 def _claimants(spark: SparkSession, data_dir: str) -> DataFrame:
     claimants = inputs.analytical(spark, data_dir).where(is_claimant())
     return claimants.select("id_pol", "avg_severity", *NUMERIC_RATING)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.columns import RATING
 from lossrun.functions.outcomes import is_usable_score
 from lossrun.models.production import ProductionModels
 from lossrun.operators import portfolio
@@ -47,6 +48,11 @@ def scores(
     return kept.select("score_id", "model_name", "y_prob", "y_true", *extra).distinct()
 
 
+def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested quote once, with its rating values as entered."""
+    return read_table(spark, data_dir, "quote_requests").select("quote_id", *RATING).distinct()
+
+
 def closed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud reviews that have a verdict and a usable probability."""
     reviews = read_table(spark, data_dir, "fraud_reviews")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.functions.bins import FAIRNESS_AGE_BANDS
+from lossrun.functions.features import feature
 from lossrun.operators import pricing, reserving
-from lossrun.operators.portfolio import has_severity
+from lossrun.operators.portfolio import has_severity, is_claimant
 from lossrun.operators.quantiles import grouped_quantiles
 from lossrun.plans import inputs
 from lossrun.sources.tables import read_table
 
+RISK_SEGMENTS = ("penalised_driver", "young_driver", "senior_driver", "new_vehicle", "urban_area")
+
 
 def policy_pure_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every policy as predicted frequency times severity, beside its actual loss cost."""
@@ -33,6 +38,13 @@ def loss_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.loss_cost_summary(_priced_with_claims(spark, data_dir), prices)
 
 
+def segment_price_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether prices cover the losses of the high-risk segments as well as of the rest."""
+    segments = {name: feature(name) == 1 for name in RISK_SEGMENTS}
+    price = pricing.pure_premium("freq_boosted", "sev_glm")
+    return pricing.price_adequacy(_priced_with_claims(spark, data_dir), price, segments)
+
+
 def regional_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the regions by predicted pure premium, as the data behind a risk map."""
     return pricing.regional_risk_profile(_priced(spark, data_dir), "freq_boosted", "sev_glm")
@@ -87,6 +99,24 @@ def segment_reserve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserves.withColumnRenamed("n_values", "n_policies")
 
 
+def regional_reserve_provisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the best, prudent and stressed provisions for each region's reported claims.
+
+    Crossed estimates are put in order first, and claimants without a region form a row too.
+    """
+    claimants = inputs.policies(spark, data_dir).where(is_claimant())
+    estimates = read_table(spark, data_dir, "reserve_estimates")
+    return reserving.provisions(claimants.join(estimates, "id_pol", "left"), ["region_code"])
+
+
+def loss_concentration(
+    spark: SparkSession, data_dir: str, top_percents: Sequence[int] = (1, 5, 10, 25, 50, 100)
+) -> DataFrame:
+    """Show how much of the paid loss comes from the costliest few percent of the claims."""
+    claims = read_table(spark, data_dir, "claim_amounts")
+    return reserving.loss_concentration(claims, "claim_amount", top_percents)
+
+
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.with_tariffs(spark, data_dir, inputs.policies(spark, data_dir))
 

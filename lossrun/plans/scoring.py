@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrun.columns import CATEGORICAL_RATING, RATING
-from lossrun.models.production import ASSESSMENT
-from lossrun.operators.explanations import feature_importance
+from lossrun.columns import CATEGORICAL_RATING, NUMERIC_RATING, RATING
+from lossrun.models.production import ASSESSMENT, rating_inputs
+from lossrun.operators.explanations import effect_profile, feature_importance, ranked_reasons
 from lossrun.operators.ranking import value_frequencies, with_percentile
 from lossrun.plans import inputs
 from lossrun.runtime import materialise
@@ -59,12 +59,35 @@ def scenario_grid_scoring(
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every policy's claim log-odds into exact Shapley contributions of its rating columns."""
-    explanation = inputs.production_models(spark, data_dir).claim_explanation()
-    policies = read_table(spark, data_dir, "policies")
-    return policies.select("id_pol", explanation.alias("parts")).select("id_pol", "parts.*")
+    """Split each policy's claim log-odds into exact Shapley contributions of its rating columns."""
+    return _explained_policies(spark, data_dir).drop(*RATING)
 
 
 def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the rating columns by mean contribution, and break down the riskiest policy's score."""
     return feature_importance(feature_attributions(spark, data_dir), "id_pol", RATING)
+
+
+def feature_effect_profile(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """Show which values of each rating column push the claim score up or down, and by how much.
+
+    This is the data behind a beeswarm chart, taken over every policy rather than a sample.
+    """
+    values = rating_inputs()
+    numeric = {name: values[name] for name in NUMERIC_RATING}
+    categorical = {name: values[name] for name in CATEGORICAL_RATING}
+    return effect_profile(_explained_policies(spark, data_dir), numeric, categorical, n_bands)
+
+
+def quote_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every quote the reasons for its claim score, the weightiest first, for underwriters.
+
+    ``base_value`` and a quote's ten contributions add up to its ``margin``, in log-odds.
+    """
+    explained = inputs.production_models(spark, data_dir).explain(inputs.quotes(spark, data_dir))
+    return ranked_reasons(explained, ["quote_id"], rating_inputs())
+
+
+def _explained_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    policies = read_table(spark, data_dir, "policies").select("id_pol", *RATING)
+    return inputs.production_models(spark, data_dir).explain(policies)

@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.columns import CATEGORICAL_RATING, FRAUD_FLAGS, NUMERIC_RATING, RATING
-from lossrun.functions.numbers import holds
+from lossrun.functions.numbers import at_least, holds
 from lossrun.functions.outcomes import is_label
 from lossrun.models import catalog, tuning
 from lossrun.models.boosting import BoostedModel, FeatureSet
 from lossrun.models.forest import ForestModel
-from lossrun.operators.accuracy import regression_errors
+from lossrun.operators.accuracy import error_measures, regression_errors
 from lossrun.operators.joins import join_salted
 from lossrun.operators.portfolio import has_frequency, has_severity
 from lossrun.operators.ranking import classification_report
 from lossrun.operators.reserving import reserve_coverage
-from lossrun.operators.reshape import named
+from lossrun.operators.reshape import long_form, named
 from lossrun.operators.splits import (
     SPLIT,
     TEST,
@@ -28,7 +28,7 @@ from lossrun.operators.splits import (
     train_or_test,
 )
 from lossrun.plans import inputs
-from lossrun.runtime import materialise
+from lossrun.runtime import in_parallel, materialise
 from lossrun.settings import DEFAULTS, Settings
 from lossrun.sources.run_log import RunLog
 from lossrun.sources.store import Store
@@ -126,6 +126,37 @@ def boosted_severity_model(
     return scored
 
 
+def severity_model_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Compare the gamma model with boosted trees on raw and on log cost, on held-out claimants.
+
+    ``total_ratio`` is predicted over actual total cost. It shows what the lower absolute error of
+    the log target is paid with: predictions that are too low on average to price with.
+    """
+    claimants = _split_claimants(spark, data_dir, settings)
+    fits = [
+        lambda: catalog.fit_gamma_severity(claimants.where(~in_split(TEST))),
+        lambda: catalog.fit_boosted_severity(claimants, settings.boosting, log_target=False),
+        lambda: catalog.fit_boosted_severity(claimants, settings.boosting),
+    ]
+    gamma, on_raw, on_log = in_parallel(spark, fits)
+    predictions = {
+        "gamma": "gamma",
+        "boosted_raw": at_least(on_raw.prediction(), 0.0),
+        "boosted_log": on_log.prediction(),
+    }
+    test = gamma.predict(claimants.where(in_split(TEST)), "id_pol", "gamma")
+    return (
+        long_form(test, predictions, "model_name", "predicted", keep=["avg_severity"])
+        .groupBy("model_name")
+        .agg(
+            *error_measures("predicted", "avg_severity"),
+            (F.sum("predicted") / F.sum("avg_severity")).alias("total_ratio"),
+        )
+    )
+
+
 def boosted_frequency_model(
     spark: SparkSession,
     data_dir: str,

@@ -60,7 +60,37 @@ def test_contributions_add_up_and_are_summarised(spark, medium_data):
     np.testing.assert_allclose(report["top_contribution"], contributions.loc[parts["margin"].idxmax()])
 
 
+def test_effects_are_summarised_by_category_and_quantile_band(spark, awkward_data):
+    policies = pd.DataFrame(records(awkward_data, "policies"), dtype=object)
+    explained = policies.merge(frame(scoring.feature_attributions(spark, awkward_data)))
+    profile = frame(scoring.feature_effect_profile(spark, awkward_data), "category", "band_no")
+    figures = ["n_policies", "mean_contribution", "min_contribution", "max_contribution"]
+    for name in RATING:
+        if name in CATEGORICAL_RATING:
+            level = explained[name].map(str, na_action="ignore")
+        else:
+            values = explained[name].astype(float).where(np.isfinite)
+            edges = values.quantile(np.arange(1, 10) / 10)
+            level = pd.Series(np.searchsorted(edges, values)).where(values.notna())
+        by_level = explained[f"phi_{name}"].groupby(level, dropna=False)
+        expected = by_level.agg(["size", "mean", "min", "max"])
+        np.testing.assert_allclose(profile[profile["feature"] == name][figures], expected)
+
+
+def test_quotes_get_their_ranked_shapley_values_once(spark, awkward_data):
+    trees = [tree for tree in records(awkward_data, "model_trees") if tree["model_name"] == "claim"]
+    quotes = {quote["quote_id"]: quote for quote in records(awkward_data, "quote_requests")}
+    reasons = frame(scoring.quote_explanations(spark, awkward_data), "quote_id", "reason_rank")
+    assert reasons["reason_rank"].tolist() == list(range(1, 11)) * len(quotes)
+    for quote_id, own in reasons.groupby("quote_id"):
+        by_tree = [brute_force.shapley_values(tree, quotes[quote_id]) for tree in trees]
+        expected = [sum(phi.get(name, 0) for phi in by_tree) for name in own["feature"]]
+        np.testing.assert_allclose(own["contribution"], expected, atol=1e-12)
+        assert own["contribution"].abs().is_monotonic_decreasing
+
+
 def test_without_policies_or_trees(spark, empty_data, tmp_path):
+    assert scoring.feature_effect_profile(spark, empty_data).count() == 0
     assert scoring.feature_importance_report(spark, empty_data).count() == 0
     (scored,) = scoring.score_portfolio(
         spark, write_tables(tmp_path, {"policies": [{"id_pol": 1}]})

@@ -68,6 +68,15 @@ def test_boosted_severity_beats_a_constant(spark, medium_data):
         assert ((actual - predicted)[rows] ** 2).mean() < constant_error
 
 
+def test_the_log_target_trades_total_cost_for_absolute_error(spark, medium_data):
+    report = frame(training.severity_model_comparison(spark, medium_data)).set_index("model_name")
+    assert report["mae"].idxmin() == report["total_ratio"].idxmin() == "boosted_log"
+    test = frame(training.boosted_severity_model(spark, medium_data)).query("split_name == 'test'")
+    assert report["n_policies"].tolist() == [len(test)] * 3
+    error = (test["pred_severity"] - test["avg_severity"]).abs().mean()
+    assert report["mae"]["boosted_log"] == pytest.approx(error)
+
+
 def test_boosted_frequency_beats_a_constant(spark, medium_data):
     result = frame(training.boosted_frequency_model(spark, medium_data))
     assert_shares(result, TRAIN_TEST)
