@@ -40,19 +40,20 @@ class RowBlocks:
 
     @classmethod
     def pack(cls, rows: DataFrame, n_rows: int, to_block: Callable[[pa.Table], Block]) -> RowBlocks:
-        """Spread ``n_rows`` rows evenly over tasks and convert them once.
+        """Spread ``n_rows`` rows over tasks and convert them once.
 
+        Rows that fill one wave of tasks are shuffled to even those out; more need no shuffle.
         The blocks are checkpointed, so a lost executor costs a read and not the preparation.
         """
-        spark = rows.sparkSession
-        worth_starting = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
-        needed = math.ceil(n_rows / size_limit(spark, "rowsPerTrainingTask"))
-        n_tasks = max(2, worth_starting, needed)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        needed = math.ceil(n_rows / size_limit(rows.sparkSession, "rowsPerTrainingTask"))
+        n_tasks = max(2, min(cores, n_rows // MIN_TASK_ROWS), needed)
+        spread = rows.coalesce(n_tasks) if needed > cores else rows.repartition(n_tasks)
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(to_block(table)) for table in _in_blocks(batches))
 
-        return cls(checkpoint(rows.repartition(n_tasks).mapInArrow(convert, _PACKED)), n_tasks)
+        return cls(checkpoint(spread.mapInArrow(convert, _PACKED)), n_tasks)
 
     def map(self, change: Callable[[Block], Block]) -> RowBlocks:
         """Changed blocks, cached on their own."""

@@ -92,6 +92,42 @@ class Ordered:
         totals = {group_size: count} if group_size else None
         return self.cumulate(running={number: count}, totals=totals).drop(SLICE)
 
+    def binned(self, name: str, bin_at: Callable[[Column, Column], Column]) -> DataFrame:
+        """Add ``bin_at(position, group size)``, which must not fall as positions rise from 0.
+
+        Counting the slices shows that most of them lie within one bin. Their rows stay where they
+        are; only the slices that hold the edge of a bin are shuffled and sorted.
+        """
+        before, size = F.col("_before"), F.col("_size")
+        kept = [*self.rows.drop(SLICE).columns, name]
+        if self.n_slices <= shuffle_partitions(self.rows.sparkSession):
+            numbered = self.numbered("_number", "_size")
+            return numbered.withColumn(name, bin_at(F.col("_number") - 1, size)).select(kept)
+
+        # Joining on a struct lets null groups match.
+        cell = F.struct(*self.groups, SLICE).alias("_cell")
+        in_group, count = Window.partitionBy(*self.groups), F.col("count")
+        counts = self.rows.groupBy(*self.groups, SLICE).count()
+        spans = materialise(
+            counts.select(
+                cell,
+                count,
+                (F.sum(count).over(in_group.orderBy(SLICE)) - count).alias("_before"),
+                F.sum(count).over(in_group).alias("_size"),
+            )
+        )
+        lowest, highest = F.min(bin_at(before, size)), F.max(bin_at(before + count - 1, size))
+        per_slice = spans.groupBy(f"_cell.{SLICE}").agg(F.when(lowest == highest, lowest).alias(name))
+        placed = self.rows.join(F.broadcast(per_slice), SLICE)
+        number = F.row_number().over(Window.partitionBy("_cell").orderBy(*self.keys))
+        on_edges = (
+            placed.where(F.isnull(name))
+            .select("*", cell)
+            .join(spans.drop("count"), "_cell")
+            .withColumn(name, bin_at(before + number - 1, size))
+        )
+        return placed.where(F.isnotnull(name)).select(kept).unionByName(on_edges.select(kept))
+
 
 def ordered(rows: DataFrame, groups: Sequence[str], keys: Sequence[ColumnLike]) -> Ordered:
     """Prepare ``rows`` for folds in ascending order of ``keys``, nulls first, within ``groups``.
@@ -122,9 +158,9 @@ def with_count_at_most(
     """
     rows = rows.withColumns({name: F.lit(0), _SOUGHT: column(value)})
     for bit in reversed(range(max_length.bit_length())):
-        further = F.col(name) + 2**bit
-        fits = F.get(sorted_values, further - 1) <= F.col(_SOUGHT)
-        rows = rows.withColumn(name, F.when(fits, further).otherwise(F.col(name)))
+        stride = 2**bit
+        fits = F.get(sorted_values, F.col(name) + (stride - 1)) <= F.col(_SOUGHT)
+        rows = rows.withColumn(name, F.col(name) + F.when(fits, stride).otherwise(0))
     return rows.drop(_SOUGHT)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
@@ -204,17 +205,20 @@ def claim_rate_by_band(policies: DataFrame, value: str, bands: Bands, name: str)
 
 def claim_rate_by_id_range(policies: DataFrame, n_ranges: int, name: str) -> DataFrame:
     """The claim rate in equally filled ranges of policy numbers, beside the overall rate."""
-    numbered = ordered(policies.select("id_pol", "has_claim"), [], ["id_pol"]).cumulate(
-        running={"number": (F.sum, F.lit(1))},
-        totals={"all_policies": (F.sum, F.lit(1)), "all_claimants": (F.sum, "has_claim")},
-    )
-    id_range = equal_count_bin(F.col("number") - 1, "all_policies", n_ranges)
-    return numbered.groupBy(id_range.alias(name)).agg(
-        F.count("*").alias("n_policies"),
-        F.min("id_pol").alias("first_id"),
-        F.max("id_pol").alias("last_id"),
-        F.avg("has_claim").alias("claim_rate"),
-        F.max(F.col("all_claimants") / F.col("all_policies")).alias("portfolio_rate"),
+    in_order = ordered(policies.select("id_pol", "has_claim"), [], ["id_pol"])
+    all_ranges = Window.partitionBy()
+    size, claimants = F.count("*"), F.sum("has_claim")
+    portfolio_rate = F.sum(claimants).over(all_ranges) / F.sum(size).over(all_ranges)
+    return (
+        in_order.binned(name, partial(equal_count_bin, n_bins=n_ranges))
+        .groupBy(name)
+        .agg(
+            size.alias("n_policies"),
+            F.min("id_pol").alias("first_id"),
+            F.max("id_pol").alias("last_id"),
+            (claimants / size).alias("claim_rate"),
+            portfolio_rate.alias("portfolio_rate"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ those first makes ties exact and shrinks the data before anything is put in orde
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,8 +121,8 @@ def gains_and_lift(
     )
     deciles = (
         ordered(scored, groups, [-F.col("score"), key])
-        .numbered("number", "size")
-        .groupBy(*groups, equal_count_bin(F.col("number") - 1, "size", n_bins).alias("decile"))
+        .binned("decile", partial(equal_count_bin, n_bins=n_bins))
+        .groupBy(*groups, "decile")
         .agg(
             F.count("*").alias("n_scores"),
             F.sum("label").alias("n_positives"),

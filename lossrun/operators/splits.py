@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.bins import whole_division
 from lossrun.functions.numbers import ColumnLike, column
-from lossrun.operators.ordering import Ordered, ordered
-from lossrun.runtime import local_table
+from lossrun.operators.ordering import ordered
+from lossrun.runtime import local_table, materialise
 
 SPLIT = "split_name"
 TRAIN, EARLY_STOP, CALIBRATION, TEST = "train", "early_stop", "calibration", "test"
@@ -97,29 +97,36 @@ def sample_rows(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFra
 
 def sample_with_replacement(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
     """Make ``size`` independent draws (or one per row, if fewer), numbered by ``draw_no``."""
-    population = ordered(rows, [], [key])
-    n_draws = min(size, population.n_rows)
-    positions = np.random.default_rng(seed).integers(max(population.n_rows, 1), size=n_draws)
-    return rows_at(population, enumerate(positions, start=1), "draw_no")
+    rows = materialise(rows)
+    n_rows = rows.count()
+    lots = np.random.default_rng(seed).integers(max(n_rows, 1), size=(min(size, n_rows), 1))
+    return draw_lots(rows, key, lots, "draw_no", seed)
 
 
-def rows_at(population: Ordered, picks: Iterable[tuple[int, int]], tag: str) -> DataFrame:
-    """The row at each ``(tag, position)`` pick, with positions counting from 0."""
-    spark = population.rows.sparkSession
-    numbers = [(label, int(position) + 1) for label, position in picks]
-    wanted = local_table(spark, numbers, f"{tag} int, _number bigint")
-    return F.broadcast(wanted).join(population.numbered("_number"), "_number").drop("_number")
+def draw_lots(rows: DataFrame, key: str, lots: np.ndarray, tag: str, seed: int = 42) -> DataFrame:
+    """One random row per entry of the matrix ``lots``, tagged with the entry's line, from 1.
+
+    Equal entries get the same row and different ones different rows, so the matrix says how the
+    draws overlap, and only as many rows as it needs are ever picked out and numbered.
+    """
+    distinct, places = np.unique(lots, return_inverse=True)
+    lines = np.indices(lots.shape)[0]
+    wanted = zip((lines.ravel() + 1).tolist(), (places.ravel() + 1).tolist())
+    draws = local_table(rows.sparkSession, wanted, f"{tag} int, _lot int")
+    pool = sample_rows(rows, key, len(distinct), seed).withColumnRenamed("draw_no", "_lot")
+    return F.broadcast(draws).join(pool, "_lot").drop("_lot")
 
 
 def walk_forward_blocks(rows: DataFrame, order: Sequence[str], n_folds: int = 3) -> DataFrame:
     """Add ``block_no``: ``n_folds + 1`` equal blocks along ``order``, the last taking the rest."""
     if n_folds < 2:
         raise ValueError(f"walk-forward validation needs at least 2 folds, not {n_folds}")
-    in_order = ordered(rows, [], order)
-    size = in_order.n_rows // (n_folds + 1)
-    full_blocks_before = whole_division(F.col("_number") - 1, F.lit(size)) if size else F.lit(None)
-    block_no = F.least(full_blocks_before, F.lit(n_folds)) + 1
-    return in_order.numbered("_number").withColumn("block_no", block_no.cast("int")).drop("_number")
+
+    def block_no(position: Column, n_rows: Column) -> Column:
+        block_size = F.nullifzero(whole_division(n_rows, F.lit(n_folds + 1)))
+        return (F.least(whole_division(position, block_size), F.lit(n_folds)) + 1).cast("int")
+
+    return ordered(rows, [], order).binned("block_no", block_no)
 
 
 def fold_role(fold: Column | int) -> Column:

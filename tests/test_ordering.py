@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -43,6 +45,15 @@ def test_folds_equal_a_plain_window(skewed, either_path):
     assert_same_rows(folded.select(expected.columns), expected)
 
 
+@pytest.mark.parametrize("n_bins", [1, 4, 500])
+def test_bins_equal_those_of_a_plain_window(skewed, either_path, n_bins):
+    bin_at = partial(equal_count_bin, n_bins=n_bins)
+    whole = Window.partitionBy("group")
+    position = F.row_number().over(whole.orderBy("value", "id")) - 1
+    expected = skewed.withColumn("bin", bin_at(position, F.count("*").over(whole)))
+    assert_same_rows(ordered(skewed, ["group"], ["value", "id"]).binned("bin", bin_at), expected)
+
+
 def test_a_dominant_group_and_value_are_spread_over_slices(skewed, as_if_large):
     sizes = frame(ordered(skewed, ["group"], ["value", "id"]).rows.groupBy(SLICE).count())
     assert sizes["count"].max() < 0.05 * sizes["count"].sum()
