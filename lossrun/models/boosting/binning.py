@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.functions.bins import whole_division
-from lossrun.models.blocks import numbers
-from lossrun.models.trees import Split, category_places
+from lossrun.models.boosting.trees import Split, category_places
+from lossrun.models.fitting.blocks import numbers
 from lossrun.operators.quantiles import column_distributions
 from lossrun.operators.reshape import long_form
 from lossrun.runtime import in_parallel

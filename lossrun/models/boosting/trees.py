@@ -152,7 +152,8 @@ def _leaves(trees: Sequence[Tree], batch: pa.StructArray) -> Iterator[np.ndarray
             place = category_places(values, known)
             for split in splits:
                 members = set(split.categories or ())
-                outcomes[split] = np.array([False, *(text in members for text in known)]).take(place)
+                by_place = np.array([False, *(text in members for text in known)])
+                outcomes[split] = by_place.take(place)
     for tree in trees:
         yield leaf_numbers([outcomes[split] for split in tree.splits], len(batch))
 

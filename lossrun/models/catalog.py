@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lossrun.columns import CATEGORICAL_RATING, MODEL_NUMBERS, NUMERIC_RATING
 from lossrun.models.boosting import BoostedModel, FeatureSet, Recipe, TrainingSet
-from lossrun.models.classes import ClassBalance
+from lossrun.models.class_balance import ClassBalance
+from lossrun.models.fitting.losses import GammaLoss, LogLoss, PinballLoss, PoissonLoss, SquaredLoss
 from lossrun.models.linear import LinearModel, Penalty, fit_linear_models
-from lossrun.models.losses import GammaLoss, LogLoss, PinballLoss, PoissonLoss, SquaredLoss
 from lossrun.models.preparation import Preparation
 from lossrun.operators.quantiles import quantile_values
 from lossrun.operators.reserving import RESERVE_LEVELS
@@ -92,7 +92,7 @@ def fit_boosted_classifier(
     size: Boosting = DEFAULTS.boosting,
     positive_weight: float | None = None,
 ) -> BoostedModel:
-    """Boosted trees under log loss. By default the positives are weighted to balance the classes."""
+    """Boosted trees under log loss. By default the positives' weight balances the classes."""
     balance = ClassBalance.of(rows.where(in_split(TRAIN)), label).require_both()
     if positive_weight is None:
         positive_weight = balance.positive_weight

@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lossrun.models.blocks import Block, RowBlocks
-from lossrun.models.losses import Loss
+from lossrun.models.fitting.blocks import Block, RowBlocks
+from lossrun.models.fitting.losses import Loss
 
 MAX_PASSES = 200
 # A fit ends when the next step would change the margins by less than this, in root mean square.

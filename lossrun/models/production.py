@@ -11,7 +11,7 @@ from lossrun.columns import CATEGORICAL_RATING, NUMERIC_RATING
 from lossrun.functions.features import category_texts
 from lossrun.functions.numbers import finite, log_logistic, logistic
 from lossrun.functions.outcomes import UNMATCHED, lane
-from lossrun.models.trees import Ensemble, load_ensembles
+from lossrun.models.boosting.trees import Ensemble, load_ensembles
 from lossrun.operators.joins import join_lookup
 from lossrun.operators.ranking import value_frequencies
 from lossrun.settings import Lanes

@@ -117,7 +117,8 @@ class Ordered:
             )
         )
         lowest, highest = F.min(bin_at(before, size)), F.max(bin_at(before + count - 1, size))
-        per_slice = spans.groupBy(f"_cell.{SLICE}").agg(F.when(lowest == highest, lowest).alias(name))
+        only_bin = F.when(lowest == highest, lowest)
+        per_slice = spans.groupBy(f"_cell.{SLICE}").agg(only_bin.alias(name))
         placed = self.rows.join(F.broadcast(per_slice), SLICE)
         number = F.row_number().over(Window.partitionBy("_cell").orderBy(*self.keys))
         on_edges = (

@@ -7,6 +7,7 @@ A model to which a method cannot be fitted gives no rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def beta_calibration_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venn_abers_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each score a probability interval, wide where data is thin, and one probability in it."""
+    """Give each score a probability interval, wide where data is thin, and a value within it."""
     method = "venn_abers"
     calibrator = fit_calibrators(_holdout(spark, data_dir, CALIBRATION), [method])[method]
     test = _holdout(spark, data_dir, TEST).drop("y_true")
@@ -93,16 +94,15 @@ def calibrator_selection(
     preference = F.array_position(F.lit(list(methods)), F.col("method_name"))
     merit = F.when(preference > 0, F.struct("ece", preference))
     best = F.min_by("method_name", merit).over(Window.partitionBy("model_name"))
-    report = store.write(
-        "calibrator_comparison", errors.withColumn("selected", best.eqNullSafe(F.col("method_name")))
-    )
+    is_best = best.eqNullSafe(F.col("method_name"))
+    report = store.write("calibrator_comparison", errors.withColumn("selected", is_best))
 
     def selected_part(method: str) -> DataFrame:
         winners = report.where(F.col("selected") & (F.col("method_name") == method))
         return calibrators[method].table.join(winners, "model_name", "left_semi")
 
     store.child("selected_calibrators").write_all(
-        {method: lambda method=method: selected_part(method) for method in methods}
+        {method: partial(selected_part, method) for method in methods}
     )
     return report
 
@@ -124,9 +124,8 @@ def drift_recalibration(
     )
     drifted = join_lookup(scores, triggers, period, ["score_id"], "inner")
     refits = fit_calibrators(drifted, ["beta"], period)["beta"].table
-    saved = Store(spark, output_dir).write(
-        "calibrators/monthly_beta", refits.withColumn("applies_from", F.add_months("month_start", 1))
-    )
+    dated = refits.withColumn("applies_from", F.add_months("month_start", 1))
+    saved = Store(spark, output_dir).write("calibrators/monthly_beta", dated)
 
     under_previous_month = scores.withColumn("month_start", F.add_months("month_start", -1))
     effects = (

@@ -4,13 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.columns import (
-    CATEGORICAL_RATING,
-    MODEL_NUMBERS,
-    NUMERIC_RATING,
-    RATING,
-    RISK_FEATURES,
-)
+from lossrun.columns import CATEGORICAL_RATING, MODEL_NUMBERS, NUMERIC_RATING, RATING, RISK_FEATURES
 from lossrun.functions.features import features
 from lossrun.models.anomaly import anomaly_features
 from lossrun.models.catalog import fit_preparation

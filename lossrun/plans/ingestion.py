@@ -31,7 +31,8 @@ def ingest_policy_extract(
 
     No line is lost: the others are stored as superseded, or in quarantine with the reason.
     """
-    return _store_policy_feed(read_table(spark, data_dir, "extract_lines"), Store(spark, output_dir))
+    lines = read_table(spark, data_dir, "extract_lines")
+    return _store_policy_feed(lines, Store(spark, output_dir))
 
 
 def extract_to_analytical_table(

@@ -11,7 +11,7 @@ from lossrun.functions.numbers import finite
 from lossrun.operators import splits
 from lossrun.operators.portfolio import has_severity
 from lossrun.operators.reserving import RESERVE_LEVELS
-from lossrun.operators.splits import SPLIT, TEST, TRAIN
+from lossrun.operators.splits import TEST, TRAIN
 from lossrun.plans import inputs
 from lossrun.runtime import materialise
 from lossrun.sources.store import Store
@@ -38,9 +38,10 @@ def four_way_split(
     shares: Mapping[str, float] = splits.FOUR_WAY,
     seed: int = 42,
 ) -> DataFrame:
-    """Store separate policies for training, stopping, calibration and testing, at equal claim rates.
+    """Store separate policies for training, stopping, calibration and testing.
 
-    No step of building a model is then judged on rows that an earlier step has seen.
+    All four sets have the same claim rate, and no step of building a model is judged on rows that
+    an earlier step has seen.
     """
     policies = inputs.policies(spark, data_dir).select("id_pol", "has_claim")
     assignment = splits.random_split(policies, "id_pol", shares, "has_claim", seed)
@@ -50,8 +51,9 @@ def four_way_split(
 def severity_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Select the claimants with a positive cost per claim, with its log, and hold out a fifth."""
     claimants = inputs.analytical(spark, data_dir).where(has_severity())
-    costs = claimants.select("id_pol", "avg_severity", F.log1p("avg_severity").alias("log_severity"))
-    return splits.random_split(materialise(costs), "id_pol", seed=seed)
+    costs = materialise(claimants.select("id_pol", "avg_severity"))
+    logged = costs.withColumn("log_severity", F.log1p("avg_severity"))
+    return splits.random_split(logged, "id_pol", seed=seed)
 
 
 def walk_forward_blocks(spark: SparkSession, data_dir: str, n_folds: int = 3) -> DataFrame:

@@ -5,7 +5,8 @@ WITH brands AS (
     SELECT veh_brand, ln(1 + avg_severity) AS x FROM {{analytical_table}} WHERE avg_severity > -1
 ), boxes AS (
     SELECT veh_brand, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
-        quantile_cont(x, 0.75) AS q75, q25 - 1.5 * (q75 - q25) AS low, q75 + 1.5 * (q75 - q25) AS high
+        quantile_cont(x, 0.75) AS q75, q25 - 1.5 * (q75 - q25) AS low,
+        q75 + 1.5 * (q75 - q25) AS high
     FROM points GROUP BY veh_brand
 )
 SELECT veh_brand, volume_rank, count(*) AS n_claimants, q25, q50, q75,

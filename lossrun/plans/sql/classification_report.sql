@@ -11,6 +11,7 @@ SELECT model_name, count(*) AS n_scores,
     any_value(auc) AS roc_auc, 2 * roc_auc - 1 AS gini,
     avg(precision_from_here) FILTER (y_true = 1) AS avg_precision,
     avg((y_prob - y_true) ** 2) AS brier_score,
-    2 * (tp * tn - fp * fn) / nullif((tp + fp) * (fp + tn) + (tp + fn) * (fn + tn), 0) AS cohen_kappa
+    2 * (tp * tn - fp * fn) / nullif((tp + fp) * (fp + tn) + (tp + fn) * (fn + tn), 0)
+        AS cohen_kappa
 FROM cases JOIN {{rank_sum_auc}} USING (bucket)
 GROUP BY model_name

@@ -13,7 +13,8 @@ WITH placed AS (
 )
 SELECT model_name, decile, n_scores, n_positives,
     (sum(n_positives) OVER so_far)::BIGINT AS cum_positives, n_positives / n_scores AS claim_rate,
-    coalesce(claim_rate * sum(n_scores) OVER whole / nullif(sum(n_positives) OVER whole, 0), 0) AS lift,
+    coalesce(claim_rate * sum(n_scores) OVER whole / nullif(sum(n_positives) OVER whole, 0), 0)
+        AS lift,
     coalesce(100e0 * cum_positives / nullif(sum(n_positives) OVER whole, 0), 0) AS cum_capture_pct,
     100 * sum(weight) OVER so_far / nullif(sum(weight) OVER whole, 0) AS cum_exposure_pct
 FROM deciles

@@ -5,7 +5,8 @@ SELECT *, list_transform(texts, lambda text: CASE
         THEN try_cast(text AS DOUBLE) END) AS numbers
 FROM (
     SELECT line_id, feed,
-        list_transform(string_split(raw_line, ','), lambda text: nullif(trim(text, ' '), '')) AS texts
+        list_transform(string_split(raw_line, ','), lambda text: nullif(trim(text, ' '), ''))
+            AS texts
     FROM extract_lines
 )
 WHERE regexp_full_match(texts[1], '[0-9]{1,18}')

@@ -1,4 +1,5 @@
-SELECT run_name, CASE WHEN entry_name IN ('threshold', 'n_bins') THEN 'param' ELSE 'metric' END AS kind,
+SELECT run_name, CASE WHEN entry_name IN ('threshold', 'n_bins') THEN 'param' ELSE 'metric' END
+    AS kind,
     entry_name, amount
 FROM (
     SELECT model_name AS run_name, 0.5e0 AS threshold, 10e0 AS n_bins,

@@ -14,5 +14,8 @@ WITH cells AS (
         'claim_frequency'] AS listed
 )
 SELECT column_a, column_b, coalesce(n_pairs, 0) AS n_pairs, correlation
-FROM (SELECT column_a, unnest(listed) AS column_b FROM (SELECT unnest(listed) AS column_a, listed FROM names))
+FROM (
+    SELECT column_a, unnest(listed) AS column_b
+    FROM (SELECT unnest(listed) AS column_a, listed FROM names)
+)
 LEFT JOIN measured USING (column_a, column_b)

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT is_fraud, fraud_prob, unnest(['default', 'optimal']) AS choice,
-        unnest([0.5e0, (SELECT threshold FROM {{fraud_cost_curve}} ORDER BY total_cost, threshold LIMIT 1)])
+        unnest([0.5e0,
+            (SELECT threshold FROM {{fraud_cost_curve}} ORDER BY total_cost, threshold LIMIT 1)])
         AS threshold
     FROM fraud_reviews
     WHERE is_fraud IN (0, 1) AND isfinite(fraud_prob) AND fraud_prob BETWEEN 0 AND 1

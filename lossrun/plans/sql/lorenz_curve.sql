@@ -7,7 +7,8 @@ WITH points AS (
 )
 SELECT model_name, score,
     sum(n) OVER so_far / sum(n) OVER whole AS cum_policy_share,
-    coalesce(sum(claimants) OVER so_far / nullif(sum(claimants) OVER whole, 0), 0) AS cum_claimant_share,
+    coalesce(sum(claimants) OVER so_far / nullif(sum(claimants) OVER whole, 0), 0)
+        AS cum_claimant_share,
     sum(years) OVER so_far / sum(years) OVER whole AS cum_exposure_share,
     coalesce(sum(claim_years) OVER so_far / nullif(sum(claim_years) OVER whole, 0), 0)
         AS cum_claim_exposure_share

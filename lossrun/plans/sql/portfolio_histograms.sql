@@ -9,7 +9,8 @@ points (series_name, n_bins, x) AS (
     SELECT series_name, n_bins, min(x) AS lo, max(x) AS hi, count(*) AS n FROM points GROUP BY ALL
 ), counts AS (
     SELECT series_name, count(*) AS in_bin,
-        CASE WHEN hi = lo THEN 0 ELSE least(floor(n_bins * (x - lo) / (hi - lo)), n_bins - 1) END AS bin_no
+        CASE WHEN hi = lo THEN 0 ELSE least(floor(n_bins * (x - lo) / (hi - lo)), n_bins - 1) END
+            AS bin_no
     FROM points JOIN axes USING (series_name, n_bins)
     GROUP BY ALL
 ), bins AS (

@@ -1,8 +1,11 @@
 WITH scalers AS {{number_scalers}}, codes AS {{category_codes}},
-quotes AS (SELECT DISTINCT quote_id AS id_pol, 0 AS claim_nb, * EXCLUDE (quote_id) FROM quote_requests),
+quotes AS (
+    SELECT DISTINCT quote_id AS id_pol, 0 AS claim_nb, * EXCLUDE (quote_id) FROM quote_requests
+),
 densities AS (SELECT CASE WHEN density > -1 THEN density END AS density FROM {{clean_policies}}),
 logged AS (
-    SELECT ln(1 + coalesce(density, (SELECT median(density) FROM densities))) AS value FROM densities
+    SELECT ln(1 + coalesce(density, (SELECT median(density) FROM densities))) AS value
+        FROM densities
 ),
 logged_quotes AS (
     SELECT id_pol, ln(1 + coalesce(

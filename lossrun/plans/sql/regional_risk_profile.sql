@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER (ORDER BY pred_pure_premium DESC NULLS LAST, region_code)::INTEGER AS risk_rank
+SELECT *, row_number() OVER (ORDER BY pred_pure_premium DESC NULLS LAST, region_code)::INTEGER
+    AS risk_rank
 FROM (
     SELECT region_code, count(*) AS n_policies, avg(has_claim) AS actual_claim_rate,
         avg(freq_boosted) AS pred_frequency, avg(sev_glm) AS pred_severity,

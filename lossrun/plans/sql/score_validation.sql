@@ -7,5 +7,7 @@ SELECT model_name, count(*) AS n_scores, sum(copies - 1)::BIGINT AS n_repeats,
     min(y_prob) FILTER (isfinite(y_prob)) AS min_prob,
     max(y_prob) FILTER (isfinite(y_prob)) AS max_prob,
     n_null_label + n_bad_label + n_bad_prob = 0 AS passes
-FROM (SELECT score_id, model_name, y_prob, y_true, count(*) AS copies FROM model_scores GROUP BY ALL)
+FROM (
+    SELECT score_id, model_name, y_prob, y_true, count(*) AS copies FROM model_scores GROUP BY ALL
+)
 GROUP BY model_name

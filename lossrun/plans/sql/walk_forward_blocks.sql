@@ -1,6 +1,8 @@
 SELECT id_pol, block_no,
-    CASE WHEN block_no <= 1 THEN 'train' WHEN block_no = 2 THEN 'test' ELSE 'unused' END AS fold1_role,
-    CASE WHEN block_no <= 2 THEN 'train' WHEN block_no = 3 THEN 'test' ELSE 'unused' END AS fold2_role,
+    CASE WHEN block_no <= 1 THEN 'train' WHEN block_no = 2 THEN 'test' ELSE 'unused' END
+        AS fold1_role,
+    CASE WHEN block_no <= 2 THEN 'train' WHEN block_no = 3 THEN 'test' ELSE 'unused' END
+        AS fold2_role,
     CASE WHEN block_no <= 3 THEN 'train' ELSE 'test' END AS fold3_role
 FROM (
     SELECT id_pol, (1 + least(

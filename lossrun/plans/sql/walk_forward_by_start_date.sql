@@ -5,7 +5,8 @@ WITH blocks AS (
     FROM policies
     WHERE start_date IS NOT NULL
 )
-SELECT fold, count(*) FILTER (block_no <= fold) AS n_train, count(*) FILTER (block_no > fold) AS n_test,
+SELECT fold, count(*) FILTER (block_no <= fold) AS n_train,
+    count(*) FILTER (block_no > fold) AS n_test,
     max(start_date) FILTER (block_no <= fold) AS train_end,
     min(start_date) FILTER (block_no > fold) AS test_start,
     max(start_date) FILTER (block_no > fold) AS test_end,

@@ -73,7 +73,7 @@ def boosted_claim_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train the main claim classifier, boosted trees with early stopping, and score every policy."""
+    """Train the main claim classifier, boosted trees with early stopping; score every policy."""
     store = Store(spark, output_dir)
     policies = inputs.policies(spark, data_dir)
     policies = random_split(policies, "id_pol", TRAIN_STOP_TEST, "has_claim", settings.seed)
@@ -227,7 +227,7 @@ def tune_boosted_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Search the boosted claim model's settings for the best validation AUC, within a time budget."""
+    """Search the boosted claim model's settings for the best validation AUC, on a time budget."""
     policies = _tuning_policies(spark, data_dir, settings)
     features = catalog.ENGINEERED_FEATURES
     search = tuning.search_boosted(policies, "id_pol", features, "has_claim", settings)

@@ -100,7 +100,8 @@ def split_outcome(split: Mapping, risk: Mapping) -> bool:
     if value is None:
         return False
     if split["feature"] in NUMERIC_RATING:
-        return math.isfinite(value) and split["threshold"] is not None and value > split["threshold"]
+        threshold = split["threshold"]
+        return math.isfinite(value) and threshold is not None and value > threshold
     return split["feature"] in CATEGORICAL_RATING and str(value) in (split["categories"] or [])
 
 

@@ -101,7 +101,9 @@ def assert_assessed(result: pd.DataFrame, risks: list[dict], data_dir: str) -> N
     """The rows hold what walking the saved trees gives for the risks, in the same order."""
     trees = records(data_dir, "model_trees")
     expected = pd.DataFrame(brute_force.assessment(trees, risk) for risk in risks)
-    portfolio = sorted(brute_force.margin(trees, "claim", row) for row in records(data_dir, "policies"))
+    portfolio = sorted(
+        brute_force.margin(trees, "claim", row) for row in records(data_dir, "policies")
+    )
     no_riskier = np.searchsorted(portfolio, expected["claim_margin"], side="right")
     expected["portfolio_pct"] = 100 * no_riskier / len(portfolio)
     assert result["lane"].tolist() == expected.pop("lane").tolist()

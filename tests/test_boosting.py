@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lossrun.models.boosting import BoostedModel, FeatureSet, Recipe, TrainingSet
-from lossrun.models.losses import GammaLoss, LogLoss, PinballLoss, PoissonLoss, SquaredLoss
+from lossrun.models.boosting import BoostedModel, FeatureSet, Recipe, TrainingSet, training
+from lossrun.models.fitting.blocks import RowBlocks
+from lossrun.models.fitting.losses import GammaLoss, LogLoss, PinballLoss, PoissonLoss, SquaredLoss
 from lossrun.settings import Boosting
 from lossrun.sources.store import Store
 from tests import brute_force
@@ -91,7 +92,23 @@ def test_models_trained_together_equal_those_trained_alone(spark, examples):
     recipes = [Recipe(SquaredLoss(), Boosting(trees=n, depth=n // 2)) for n in (4, 9)]
     for together, recipe in zip(train(spark, examples, *recipes), recipes):
         (alone,) = train(spark, examples, recipe)
-        np.testing.assert_allclose(predict(spark, examples, together), predict(spark, examples, alone))
+        np.testing.assert_allclose(
+            predict(spark, examples, together), predict(spark, examples, alone)
+        )
+
+
+def test_losing_all_cached_blocks_between_passes_changes_nothing(spark, examples, monkeypatch):
+    recipe = Recipe(SquaredLoss(), Boosting(trees=8, depth=2))
+    monkeypatch.setattr(training, "TREES_PER_REFRESH", 3)
+    expected = predict(spark, examples, *train(spark, examples, recipe))
+    total = RowBlocks.total
+
+    def total_after_a_loss(blocks, measure):
+        spark.catalog.clearCache()
+        return total(blocks, measure)
+
+    monkeypatch.setattr(RowBlocks, "total", total_after_a_loss)
+    np.testing.assert_allclose(predict(spark, examples, *train(spark, examples, recipe)), expected)
 
 
 def test_quantiles_cover_their_level_in_every_segment(spark, examples):
@@ -110,7 +127,8 @@ def test_saving_changes_no_prediction_and_explanations_add_up(spark, examples, t
     model.save(Store(spark, tmp_path))
     unseen = examples.assign(area=examples["area"].replace("b", "never seen"))
     expected = predict(spark, unseen, model)
-    assert np.array_equal(predict(spark, unseen, BoostedModel.load(Store(spark, tmp_path))), expected)
+    loaded = BoostedModel.load(Store(spark, tmp_path))
+    assert np.array_equal(predict(spark, unseen, loaded), expected)
     parts = spark.createDataFrame(unseen).select("id", model.explanation().alias("parts"))
     parts = frame(parts.select("id", "parts.*"), "id").drop(columns=["id", "margin"])
     np.testing.assert_allclose(parts.sum(axis=1), expected)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from lossrun.models import catalog
+from lossrun.models.fitting.losses import LogLoss
 from lossrun.models.linear import LinearModel, Penalty, fit_linear_models
-from lossrun.models.losses import LogLoss
 from lossrun.plans import inputs, training
 from lossrun.sources.store import Store
 from lossrun.sql_definitions import sql_definitions
@@ -59,7 +59,9 @@ def test_logistic_model_minimises_the_balanced_ridge_loss(spark, data, tmp_path)
     ],
     ids=["gamma", "poisson"],
 )
-def test_log_link_models_minimise_their_mean_loss(spark, data, tmp_path, query, name, target, slope):
+def test_log_link_models_minimise_their_mean_loss(
+    spark, data, tmp_path, query, name, target, slope
+):
     result = frame(query(spark, data, tmp_path), "id_pol")
     in_fit = result["in_fit"].to_numpy()
     features = design(data, result["id_pol"][in_fit])
@@ -84,7 +86,9 @@ def test_lasso_meets_its_optimality_conditions(spark, small_data, as_if_large):
         used = np.flatnonzero(coefficients)[1:]
         assert abs(gradient[0]) < 1e-6
         assert np.abs(gradient).max() <= strength + 1e-6
-        np.testing.assert_allclose(gradient[used], -strength * np.sign(coefficients[used]), atol=1e-6)
+        np.testing.assert_allclose(
+            gradient[used], -strength * np.sign(coefficients[used]), atol=1e-6
+        )
     assert len(used) == 0
 
 
@@ -97,7 +101,11 @@ def test_weighing_by_exposure_balances_the_claim_count(spark, small_data):
 
 @pytest.mark.parametrize(
     "query",
-    [training.logistic_claim_model, training.gamma_severity_model, training.poisson_frequency_model],
+    [
+        training.logistic_claim_model,
+        training.gamma_severity_model,
+        training.poisson_frequency_model,
+    ],
 )
 def test_without_claims_the_predictions_are_null(spark, tmp_path, empty_data, query):
     policies = [{"id_pol": number, "claim_nb": 0, "exposure": 1.0} for number in range(3)]

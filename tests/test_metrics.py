@@ -43,7 +43,8 @@ def test_random_scores_have_no_gini(spark):
 
 
 def test_average_precision_is_not_interpolated(spark):
-    report = ranking.classification_report(scored(spark, [0, 1, 0, 1], [0.1, 0.3, 0.4, 0.8])).first()
+    rows = scored(spark, [0, 1, 0, 1], [0.1, 0.3, 0.4, 0.8])
+    report = ranking.classification_report(rows).first()
     assert report.avg_precision == pytest.approx((1 + 2 / 3) / 2)
 
 

@@ -31,10 +31,11 @@ def skewed(spark):
 def test_folds_equal_a_plain_window(skewed, either_path):
     whole = Window.partitionBy("group")
     in_order = whole.orderBy("value", "id")
+    onward = in_order.rowsBetween(0, Window.unboundedFollowing)
     expected = skewed.select(
         "id",
         F.sum("amount").over(in_order).alias("so_far"),
-        F.min("amount").over(in_order.rowsBetween(0, Window.unboundedFollowing)).alias("least_left"),
+        F.min("amount").over(onward).alias("least_left"),
         F.max("amount").over(whole).alias("most"),
     )
     folded = ordered(skewed, ["group"], ["value", "id"]).cumulate(

@@ -48,7 +48,9 @@ def test_contributions_are_shapley_values(spark, awkward_data):
 
 def test_contributions_add_up_and_are_summarised(spark, medium_data):
     parts = frame(scoring.feature_attributions(spark, medium_data), "id_pol").set_index("id_pol")
-    np.testing.assert_allclose(parts.drop(columns="margin").sum(axis=1), parts["margin"], atol=1e-12)
+    np.testing.assert_allclose(
+        parts.drop(columns="margin").sum(axis=1), parts["margin"], atol=1e-12
+    )
     report = frame(scoring.feature_importance_report(spark, medium_data), "importance_rank")
     contributions = parts["phi_" + report["feature"]]
     assert report["importance_rank"].tolist() == list(range(1, 11))
@@ -57,7 +59,9 @@ def test_contributions_add_up_and_are_summarised(spark, medium_data):
     np.testing.assert_allclose(report["min_contribution"], contributions.min())
     np.testing.assert_allclose(report["max_contribution"], contributions.max())
     assert set(report["top_id_pol"]) == {parts["margin"].idxmax()}
-    np.testing.assert_allclose(report["top_contribution"], contributions.loc[parts["margin"].idxmax()])
+    np.testing.assert_allclose(
+        report["top_contribution"], contributions.loc[parts["margin"].idxmax()]
+    )
 
 
 def test_effects_are_summarised_by_category_and_quantile_band(spark, awkward_data):

@@ -86,7 +86,9 @@ def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path: Path):
 
 def test_every_delivered_line_is_kept_superseded_or_rejected(spark, awkward_data, tmp_path):
     for _ in range(2):
-        table = frame(ingestion.extract_to_analytical_table(spark, awkward_data, tmp_path), "id_pol")
+        table = frame(
+            ingestion.extract_to_analytical_table(spark, awkward_data, tmp_path), "id_pol"
+        )
     store = Store(spark, tmp_path)
     assert table["id_pol"].tolist() == [1, 2, 3, 4, 999999999999999999]
     assert table.loc[0, ["claim_nb", "total_claim_amount", "num_claims"]].tolist() == [2, 17.5, 3]

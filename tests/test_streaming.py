@@ -67,7 +67,8 @@ def test_quotes_are_rejected_for_their_first_fault_or_assessed(spark, awkward_da
     requests = {quote["quote_id"]: quote for quote in records(awkward_data, "quote_requests")}
     result = frame(quotes.stream_quote_assessment(spark, awkward_data), "quote_id")
     assert result["quote_id"].tolist() == sorted(requests)
-    assert result["failed_column"].tolist() == [first_fault(requests[no]) for no in sorted(requests)]
+    faults = [first_fault(requests[no]) for no in sorted(requests)]
+    assert result["failed_column"].tolist() == faults
     is_valid = result["failed_column"].isna()
     assert result[~is_valid].drop(columns=["quote_id", "failed_column"]).isna().all(axis=None)
     valid = result[is_valid]

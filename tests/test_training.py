@@ -9,7 +9,7 @@ import pytest
 
 from lossrun.models.boosting import BoostedModel
 from lossrun.models.catalog import ReserveModels
-from lossrun.models.classes import MissingClassError
+from lossrun.models.class_balance import MissingClassError
 from lossrun.models.forest import ForestModel
 from lossrun.operators.reserving import RESERVE_LEVELS
 from lossrun.operators.splits import TRAIN_TEST
@@ -33,7 +33,9 @@ def assert_rivals_the_baseline(result, baseline):
     assert result["claim_prob"].between(0, 1).all()
     test = result["split_name"] == "test"
     labels = result["has_claim"][test]
-    ours, theirs = (brute_force.auc(labels, rows["claim_prob"][test]) for rows in (result, baseline))
+    ours, theirs = (
+        brute_force.auc(labels, rows["claim_prob"][test]) for rows in (result, baseline)
+    )
     assert ours >= theirs - 1 / np.sqrt(labels.sum())
 
 
@@ -46,7 +48,9 @@ def test_boosted_claim_model(spark, medium_data, baseline, tmp_path):
     assert frame(again, "id_pol")["again"].equals(result["claim_prob"])
     logged = dict(RunLog(store).read().select("entry_name", "amount").collect())
     test = result.query("split_name == 'test'")
-    assert logged["roc_auc"] == pytest.approx(brute_force.auc(test["has_claim"], test["claim_prob"]))
+    assert logged["roc_auc"] == pytest.approx(
+        brute_force.auc(test["has_claim"], test["claim_prob"])
+    )
     assert (logged["boosting.rate"], logged["trees_kept"]) == (0.088, model.n_trees)
 
 
@@ -88,7 +92,8 @@ def test_boosted_frequency_beats_a_constant(spark, medium_data):
 
     assert loss(train["pred_frequency"]) < loss(train["claim_frequency"].mean())
     claimed, years = test["claim_frequency"] > 0, test["exposure"]
-    assert brute_force.auc(claimed, test["pred_frequency"] * years) > brute_force.auc(claimed, years)
+    expected_claims = test["pred_frequency"] * years
+    assert brute_force.auc(claimed, expected_claims) > brute_force.auc(claimed, years)
 
 
 def test_reserves_cover_their_levels(spark, medium_data, tmp_path):
