@@ -15,6 +15,10 @@ from lossrun.models.fitting.losses import Loss
 
 # Classifiers stop on the AUC of the held-aside rows, counted in this many bins of the margin.
 STOPPING_BINS = 4096
+# Histograms of trees up to this deep stay within the processor's cache.
+STACKED_DEPTH = 7
+
+Draft = tuple[BinSplit, ...]
 
 
 class BinTree(NamedTuple):
@@ -35,7 +39,7 @@ class Request(NamedTuple):
     loss: Loss
     start: float
     recent: Sequence[BinTree]
-    drafts: Sequence[tuple[BinSplit, ...]]
+    drafts: Sequence[Draft]
     features: np.ndarray
     starts: np.ndarray
 
@@ -79,21 +83,46 @@ def measure(requests: Sequence[Request], block: Block) -> list[np.ndarray]:
         gradient, curvature = request.loss.slopes(margin[fitted], target[fitted])
         # As the two parts of a complex number, both are summed by one indexed addition.
         both = weight[fitted] * (gradient + 1j * curvature)
-        sums += [_histogram(request, draft, bins, both) for draft in request.drafts]
+        sums += _draft_histograms(request, bins, both)
     return sums
 
 
-def _histogram(
-    request: Request, draft: Sequence[BinSplit], bins: np.ndarray, both: np.ndarray
-) -> np.ndarray:
-    """Gradient and curvature sums by bin and leaf."""
+def _draft_histograms(request: Request, bins: np.ndarray, both: np.ndarray) -> list[np.ndarray]:
+    """For each draft, the gradient and curvature sums by bin and leaf.
+
+    Several shallow drafts are stacked into one deeper tree. Its leaves subdivide those of each of
+    them, so a single scan of the rows serves them all.
+    """
+    found = {}
+    for stack in _stacks(request.drafts):
+        stacked = _histogram(request, sum(stack, ()), bins, both)
+        # Later splits set higher bits of the leaf number, so the last draft is the first axis.
+        by_draft = stacked.reshape(*(2 ** len(draft) for draft in reversed(stack)), -1)
+        for axis, draft in enumerate(reversed(stack)):
+            by_bin = by_draft.sum(axis=tuple(set(range(len(stack))) - {axis})).T
+            found[draft] = np.array([by_bin.real, by_bin.imag], dtype=np.float32, order="C")
+    return [found[draft] for draft in request.drafts]
+
+
+def _stacks(drafts: Sequence[Draft]) -> list[list[Draft]]:
+    stacks: list[list[Draft]] = []
+    for draft in drafts:
+        with_room = [stack for stack in stacks if len(sum(stack, draft)) <= STACKED_DEPTH]
+        if with_room:
+            with_room[0].append(draft)
+        else:
+            stacks.append([draft])
+    return stacks
+
+
+def _histogram(request: Request, splits: Draft, bins: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """The sums of ``both`` by leaf and then by bin, as a flat array."""
     n_bins = request.starts[-1]
-    cells = np.zeros(2 ** len(draft) * n_bins, complex)
-    leaf_start = _leaves(draft, bins) * n_bins
+    cells = np.zeros(2 ** len(splits) * n_bins, complex)
+    leaf_start = _leaves(splits, bins) * n_bins
     for feature, feature_start in zip(request.features, request.starts):
         np.add.at(cells[feature_start:], leaf_start + bins[feature], both)
-    by_bin = cells.reshape(-1, n_bins).T
-    return np.array([by_bin.real, by_bin.imag], dtype=np.float32, order="C")
+    return cells
 
 
 def _stopping_sums(

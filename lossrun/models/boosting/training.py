@@ -4,13 +4,14 @@ Spark ML's boosted trees offer no Poisson or pinball loss, no leaf penalty and n
 they pass over the data once per level of every tree. Here tasks sum gradient histograms over all
 rows, and the levels are pipelined: one pass deepens each of ``depth`` unfinished trees by a level,
 so every pass finishes a tree. A tree's upper splits are thus chosen a few trees early, while its
-last split and its leaf values always come from up-to-date gradients. Passes search random halves
-of the features in turn, which halves their cost and keeps successive trees from being alike.
+last split and its leaf values always come from up-to-date gradients. Passes search random subsets
+of the features in turn, which lowers their cost and keeps successive trees from being alike.
 """
 
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,18 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.models.boosting import passes
-from lossrun.models.boosting.binning import Binning, BinSplit, SplitSearch, fit_binning
+from lossrun.models.boosting.binning import Binning, SplitSearch, fit_binning
 from lossrun.models.boosting.model import BoostedModel, FeatureSet
-from lossrun.models.boosting.passes import BinTree, Request
+from lossrun.models.boosting.passes import BinTree, Draft, Request
 from lossrun.models.boosting.trees import Ensemble, Tree
-from lossrun.models.fitting.blocks import RowBlocks
+from lossrun.models.fitting.blocks import RowBlocks, Sums
 from lossrun.models.fitting.losses import Loss
 from lossrun.operators.reshape import named
 from lossrun.runtime import materialise
 from lossrun.settings import Boosting
 
 # Margins are cached after this many trees; until then every pass replays the newer trees.
-TREES_PER_REFRESH = 40
+TREES_PER_REFRESH = 20
+# A refresh builds on the last one. Starting over now and then keeps the lineage short.
+REFRESHES_PER_RESTART = 6
+FEATURES_PER_PASS = 5
 
 
 @dataclass(frozen=True)
@@ -84,25 +88,24 @@ class TrainingSet:
 
     def train(self, *recipes: Recipe) -> list[BoostedModel]:
         """One model per recipe; they share their passes over the rows."""
+        return [model for _, model in self.train_until(math.inf, recipes)]
+
+    def train_until(
+        self, deadline: float, recipes: Sequence[Recipe]
+    ) -> list[tuple[Recipe, BoostedModel]]:
+        """Those of the recipes that finish before a ``time.monotonic`` deadline, with models."""
         runs = [_Run(no, recipe, self._mean, self._binning) for no, recipe in enumerate(recipes)]
-        blocks = self._blocks
+        margins = _CachedMargins(self._blocks)
         try:
-            while active := [run for run in runs if not run.done]:
-                if len(active[0].finished) - active[0].n_cached >= TREES_PER_REFRESH:
-                    self._release_margins(blocks)
-                    from_scratch = [run.refresh() for run in active]
-                    blocks = self._blocks.map(partial(passes.with_margins, from_scratch))
-                requests = [run.request() for run in active]
-                sums = iter(blocks.total(partial(passes.measure, requests)))
+            active = runs
+            while active and time.monotonic() < deadline:
+                sums = iter(margins.measure(active))
                 for run in active:
                     run.advance(next(sums), [next(sums) for _ in run.drafts])
+                active = [run for run in active if not run.done]
         finally:
-            self._release_margins(blocks)
-        return [self._model(run) for run in runs]
-
-    def _release_margins(self, blocks: RowBlocks) -> None:
-        if blocks is not self._blocks:
-            blocks.release()
+            margins.release()
+        return [(run.recipe, self._model(run)) for run in runs if run.done]
 
     def _model(self, run: _Run) -> BoostedModel:
         kept = [BinTree((), np.array([run.start])), *run.finished[: run.best_length]]
@@ -127,27 +130,21 @@ class _Run:
         self._search = next(self._searches)
         self.start = recipe.loss.margin_of(mean if recipe.start is None else recipe.start)
         self.finished: list[BinTree] = []
-        self.drafts: list[tuple[BinSplit, ...]] = [()]
-        self.n_cached = 0
+        self.drafts: list[Draft] = [()]
         self.best_length, self._best_error = 1, math.inf
         self.done = False
 
-    def request(self) -> Request:
+    def request(self, n_cached: int) -> Request:
         return Request(
             run=self.number,
             loss=self.recipe.loss,
             start=self.start,
-            recent=self.finished[self.n_cached :],
+            recent=self.finished[n_cached:],
             drafts=self.drafts,
             features=self._search.features,
             starts=self._search.starts,
         )
 
-    def refresh(self) -> Request:
-        """A request for the margins of all finished trees, which count as cached from now on."""
-        self.n_cached = len(self.finished)
-        return self.request()._replace(recent=list(self.finished))
-
     def advance(self, stopping_sums: np.ndarray, histograms: Sequence[np.ndarray]) -> None:
         """Take in a pass: stop, or deepen every draft, finish the oldest and begin a new one."""
         size, length = self.recipe.size, len(self.finished)
@@ -171,10 +168,39 @@ class _Run:
         self._search = next(self._searches)
 
 
+class _CachedMargins:
+    """The training blocks, with the margins of all but the runs' newest trees cached in them."""
+
+    def __init__(self, blocks: RowBlocks) -> None:
+        self._original = self._current = blocks
+        self._n_trees = 0
+
+    def measure(self, runs: Sequence[_Run]) -> Sums:
+        """One pass for runs that have all finished the same number of trees."""
+        previous, n_finished = self._current, len(runs[0].finished)
+        if n_finished - self._n_trees >= TREES_PER_REFRESH:
+            if n_finished % (TREES_PER_REFRESH * REFRESHES_PER_RESTART) == 0:
+                self._current, self._n_trees = self._original, 0
+            self._current = self._current.map(partial(passes.with_margins, self._requests(runs)))
+            self._n_trees = n_finished
+        try:
+            return self._current.total(partial(passes.measure, self._requests(runs)))
+        finally:
+            if previous not in (self._original, self._current):
+                previous.release()
+
+    def release(self) -> None:
+        if self._current is not self._original:
+            self._current.release()
+
+    def _requests(self, runs: Sequence[_Run]) -> list[Request]:
+        return [run.request(self._n_trees) for run in runs]
+
+
 def _searches(binning: Binning, recipe: Recipe) -> Iterator[SplitSearch]:
     """The searches of successive passes. Shallow trees, with few chances, search all features."""
     random, n_features = np.random.default_rng(recipe.seed), len(binning.sizes)
-    n_parts = 2 if min(recipe.size.depth, n_features) > 3 else 1
+    n_parts = math.ceil(n_features / FEATURES_PER_PASS) if recipe.size.depth > 3 else 1
     while True:
         for part in np.array_split(random.permutation(n_features), n_parts):
             yield SplitSearch(binning, np.sort(part))

@@ -71,7 +71,7 @@ class Anomaly:
 
 @dataclass(frozen=True)
 class Tuning:
-    """Effort spent on settings searches. No boosted trial starts after the budget is used."""
+    """Effort spent on settings searches. The budget limits the boosted search only."""
 
     boosted_trials: int = 50
     logistic_trials: int = 30

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun.models.boosting import BoostedModel, FeatureSet, Recipe, TrainingSet, training
+from lossrun.models.boosting.binning import BinSplit
+from lossrun.models.boosting.passes import Request, measure
 from lossrun.models.fitting.blocks import RowBlocks
 from lossrun.models.fitting.losses import GammaLoss, LogLoss, PinballLoss, PoissonLoss, SquaredLoss
 from lossrun.settings import Boosting
@@ -40,8 +42,8 @@ def examples() -> pd.DataFrame:
 
 def train(spark, examples, *recipes, target="target", held_aside="false") -> list[BoostedModel]:
     rows = spark.createDataFrame(examples)
-    with TrainingSet(rows, FEATURES, F.expr(target), F.expr(held_aside)) as training:
-        return training.train(*recipes)
+    with TrainingSet(rows, FEATURES, F.expr(target), F.expr(held_aside)) as training_set:
+        return training_set.train(*recipes)
 
 
 def predict(spark, examples, model) -> np.ndarray:
@@ -49,7 +51,10 @@ def predict(spark, examples, model) -> np.ndarray:
     return frame(scored, "id")["value"].to_numpy()
 
 
-def test_every_leaf_is_a_newton_step_on_current_residuals(spark, examples, either_path):
+def test_every_leaf_is_a_newton_step_on_current_residuals(
+    spark, examples, either_path, monkeypatch
+):
+    monkeypatch.setattr(training, "TREES_PER_REFRESH", 5)
     size = Boosting(trees=45, rate=0.1, depth=3, leaf_penalty=2.0)
     (model,) = train(spark, examples, Recipe(SquaredLoss(), size))
     constant, *trees = model.ensemble.trees
@@ -71,6 +76,28 @@ def test_every_leaf_is_a_newton_step_on_current_residuals(spark, examples, eithe
     assert np.abs(margin - examples["signal"]).mean() < 0.05
 
 
+def test_stacked_drafts_get_the_histograms_that_they_get_alone():
+    random, size = np.random.default_rng(4), 500
+    block = {
+        "bins": random.integers(0, 4, (3, size), np.uint8),
+        "target": random.normal(size=size),
+        "weight": random.random(size),
+        "n_fitted": 400,
+        "margins": {},
+    }
+    drafts = [
+        tuple(BinSplit(*random.integers(0, 3, 2).tolist()) for _ in range(depth))
+        for depth in (7, 6, 5, 4, 3, 2, 2, 1, 0, 0)
+    ]
+
+    def histograms(some):
+        request = Request(0, SquaredLoss(), 0.0, [], some, np.arange(3), np.arange(0, 13, 4))
+        return measure([request], block)[1:]
+
+    for draft, stacked in zip(drafts, histograms(drafts), strict=True):
+        np.testing.assert_allclose(stacked, *histograms([draft]), atol=1e-5)
+
+
 def test_a_categorical_split_is_the_best_of_all_subsets(spark, examples):
     (model,) = train(spark, examples, Recipe(SquaredLoss(), Boosting(trees=1, depth=1)))
 

@@ -37,7 +37,8 @@ def design(data_dir, fitted_ids) -> np.ndarray:
 
 def saved_coefficients(spark, folder, name) -> np.ndarray:
     model = LinearModel.load(Store(spark, folder).child(f"models/{name}"))
-    return np.array([model.coefficients[term] for term in ["intercept", *model.preparation.outputs]])
+    terms = ["intercept", *model.preparation.outputs]
+    return np.array([model.coefficients[term] for term in terms])
 
 
 def test_logistic_model_minimises_the_balanced_ridge_loss(spark, data, tmp_path):
