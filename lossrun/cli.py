@@ -38,6 +38,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the queries, or run one and show its first rows."""
     queries = available_queries()
     options = _parser(list(queries)).parse_args(arguments)
     if options.command == "list":

@@ -22,6 +22,8 @@ from lossrun.runtime import in_parallel
 NUMERIC_BINS = 32
 # The most frequent categories get a bin each. All others share bin 0 with the missing value.
 CATEGORY_BINS = 255
+# A split could single out smaller categories for their noise alone.
+MIN_CATEGORY_ROWS = 30
 
 
 class BinSplit(NamedTuple):
@@ -153,6 +155,7 @@ def _frequent_categories(rows: DataFrame, names: Sequence[str]) -> dict[str, lis
             .where(F.isnotnull("value"))
             .groupBy("column_name", "value")
             .count()
+            .where(F.col("count") >= MIN_CATEGORY_ROWS)
             .withColumn("place", F.row_number().over(by_frequency))
             .where(F.col("place") <= CATEGORY_BINS)
         )

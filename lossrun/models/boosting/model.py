@@ -29,6 +29,7 @@ class FeatureSet:
     fills: Mapping[str, float | None] = field(default_factory=dict)
 
     def inputs(self) -> dict[str, Column]:
+        """The expression of each feature: doubles for numbers and text for categories."""
         fills = {name: self.fills.get(name) for name in self.numeric}
         return filled_with(fills) | category_texts(self.categorical)
 

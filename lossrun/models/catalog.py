@@ -40,6 +40,7 @@ class ReserveModels:
     by_level: Mapping[str, BoostedModel]
 
     def predictions(self) -> dict[str, Column]:
+        """The estimate of each level, under the level's column name."""
         return {level: model.prediction() for level, model in self.by_level.items()}
 
     def save(self, store: Store) -> None:

@@ -16,12 +16,15 @@ class MissingClassError(ValueError):
 
 @dataclass(frozen=True)
 class ClassBalance:
+    """How many rows have each value of a label."""
+
     label: str
     positives: int
     negatives: int
 
     @classmethod
     def of(cls, rows: DataFrame, label: str) -> ClassBalance:
+        """Count the classes. Labels other than 0 and 1 fail the job."""
         value = checked_label(label)
         return cls(label, *rows.agg(F.count_if(value == 1), F.count_if(value == 0)).first())
 

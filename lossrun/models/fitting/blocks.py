@@ -69,7 +69,7 @@ class RowBlocks:
         while n_partials > self._partials_per_merge:
             n_partials = math.ceil(n_partials / self._partials_per_merge)
             partials = partials.repartition(n_partials).mapInArrow(_adding_up(list), _PACKED)
-        return reduce(_add, (pickle.loads(row.packed) for row in partials.collect()))
+        return reduce(_add, _unpack(partials.toArrow().to_batches()))
 
     def release(self) -> None:
         self._packed.unpersist()

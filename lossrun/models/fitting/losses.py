@@ -48,6 +48,8 @@ class Loss:
 
 
 class SquaredLoss(Loss):
+    """For a target on any scale; the margin is the predicted mean."""
+
     def values(self, margin: np.ndarray, target: np.ndarray) -> np.ndarray:
         return (margin - target) ** 2 / 2
 
@@ -71,6 +73,8 @@ class LogLoss(Loss):
 
 
 class PoissonLoss(Loss):
+    """For counts and rates, whose variance grows with their mean."""
+
     link = "log"
     max_step = 1.0
 
@@ -83,6 +87,8 @@ class PoissonLoss(Loss):
 
 
 class GammaLoss(Loss):
+    """For positive amounts, whose spread is proportional to their mean."""
+
     link = "log"
     max_step = 1.0
 

@@ -171,6 +171,7 @@ class Preparation:
         categorical: Sequence[str],
         logged: Sequence[str] = (),
     ) -> Preparation:
+        """Learn the statistics and category lists. ``logged`` numbers also take ``ln(1 + x)``."""
         fits = [
             lambda: fit_scalers(rows, numeric, logged),
             lambda: CategoryCodes.fit(rows, categorical),
@@ -184,6 +185,7 @@ class Preparation:
         return [scaler.output for scaler in self.scalers] + coded
 
     def transform(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``outputs``. ``key`` spreads the rows if long category lists are joined."""
         return self.codes.encode(rows.withColumns(standardised(self.scalers)), key)
 
     def save(self, store: Store) -> None:
@@ -207,6 +209,7 @@ class Preparation:
 
 
 def standardised(scalers: Sequence[Scaler]) -> dict[str, Column]:
+    """The scalers' expressions by output name, ready for ``withColumns``."""
     return {scaler.output: scaler.column() for scaler in scalers}
 
 

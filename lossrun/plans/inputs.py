@@ -62,4 +62,5 @@ def closed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_models(
     spark: SparkSession, data_dir: str, lanes: Lanes = Lanes()
 ) -> ProductionModels:
+    """The saved claim and severity trees, checked and ready to score."""
     return ProductionModels.load(read_table(spark, data_dir, "model_trees"), lanes)

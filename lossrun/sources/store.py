@@ -37,6 +37,7 @@ class Store:
         self.root = str(root).rstrip("/")
 
     def child(self, name: str) -> Store:
+        """The store of a subfolder."""
         return Store(self.spark, f"{self.root}/{name}")
 
     def names(self) -> list[str]:
@@ -77,6 +78,7 @@ class Store:
         return dict(zip(tables, written))
 
     def read(self, name: str) -> DataFrame:
+        """The newest complete version of a table."""
         path = self.location(name)
         description = SharedPath(self.spark, f"{path}/{MARKER}").read_text()
         return self._scan(path, StructType.fromJson(json.loads(description)))

@@ -81,6 +81,23 @@ def awkward_tables(n_policies: int = 240, seed: int = 7) -> dict[str, list[dict]
     }
 
 
+def planted_tables(n_policies: int = 2000, seed: int = 11) -> dict[str, list[dict]]:
+    """Awkward policies among which the penalised ones claim more often, dearer and falsely."""
+    make = _Maker(n_policies, seed)
+    tables = {name: [] for name in ("policies", "claim_amounts", "claim_filings", "fraud_reviews")}
+    for id_pol in make.ids:
+        policy = make.policy(id_pol)
+        is_risky = policy["bonus_malus"] == 125
+        outcome = int(make.random.random() < (0.8 if is_risky else 0.1))
+        policy["claim_nb"] = make.mostly(outcome, [None, -1], 0.02)
+        amount = make.mostly(make.random.lognormvariate(6 + 2 * is_risky, 0.3), NOT_FINITE)
+        tables["policies"].append(policy)
+        tables["claim_amounts"] += [{"id_pol": id_pol, "claim_amount": amount}] * outcome
+        tables["claim_filings"].append(dict(make.filing(id_pol), id_pol=id_pol))
+        tables["fraud_reviews"].append({"filing_id": id_pol, "is_fraud": make.mostly(outcome, [9])})
+    return tables
+
+
 class _Maker:
     def __init__(self, n_policies: int, seed: int) -> None:
         self.random = random.Random(seed)

@@ -56,10 +56,12 @@ def test_few_points_use_all_the_others(spark, n_points):
     np.testing.assert_allclose(result["lof"], brute_force.outlier_factors(points, nearest)["lof"])
 
 
-def test_approximate_neighbours_are_mostly_true_and_give_the_factors(spark, medium_data):
-    ids, points = claimant_points(medium_data)
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_approximate_neighbours_are_mostly_true_and_give_the_factors(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    ids, points = claimant_points(data_dir)
     exact = brute_force.outlier_factors(points, brute_force.neighbours(ids, points, 20))
-    result = frame(fraud.approx_local_outlier_factor(spark, medium_data), "id_pol")
+    result = frame(fraud.approx_local_outlier_factor(spark, data_dir), "id_pol")
     listed = np.searchsorted(ids, np.stack(result["neighbour_ids"]))
     assert all(len(set(others) - {row}) == 20 for row, others in enumerate(listed))
     distances = np.linalg.norm(points[:, None] - points[listed], axis=2)
