@@ -14,6 +14,9 @@ from lossrun.functions.numbers import at_least, logistic
 
 # Exponentials are capped here, so that a wild trial step cannot overflow.
 _MAX_EXPONENT = 200.0
+# The density kernel of the pinball loss is this many deviations of the log target wide.
+_KERNEL_WIDTH = 0.2
+_MIN_SPREAD = 1e-12
 
 
 def predicted_value(link: str, margin: Column) -> Column:
@@ -104,10 +107,13 @@ class GammaLoss(Loss):
 class PinballLoss(Loss):
     """Pinball loss at ``level`` for a positive target, whose quantile is ``exp(margin)``.
 
-    The loss is piecewise linear, so Newton steps use its expected curvature: the density at the
-    quantile of a log-normal target with deviation ``log_spread``. That sets the length of the
-    steps only; they come to rest where the share of covered rows equals the level. Losses are
-    stated in units of ``typical``, the overall quantile.
+    The loss is piecewise linear, so Newton steps use its expected curvature, the density of the
+    target at the estimate. Each row adds to that through a wide-tailed kernel, which keeps steps
+    short in segments of similar costs and long where all costs are far off. It sets their length
+    only; they come to rest where the share of covered rows equals the level.
+
+    Losses are in units of ``typical``, the overall quantile. Slopes are scaled so that a row's
+    curvature averages 1 for a log-normal target with deviation ``log_spread``.
     """
 
     level: float
@@ -122,11 +128,12 @@ class PinballLoss(Loss):
         return np.maximum(self.level * shortfall, (self.level - 1) * shortfall)
 
     def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        normal = NormalDist()
-        inverse_density = self.log_spread / normal.pdf(normal.inv_cdf(self.level))
+        normal, spread = NormalDist(), max(self.log_spread, _MIN_SPREAD)
         estimate = _exp(margin)
-        size = estimate / self.typical
-        return size * inverse_density * ((target <= estimate) - self.level), size
+        scale = estimate / self.typical / normal.pdf(normal.inv_cdf(self.level))
+        offset = (np.log(target) - margin) / spread
+        nearness = _KERNEL_WIDTH / (math.pi * (_KERNEL_WIDTH**2 + offset**2))
+        return scale * spread * ((target <= estimate) - self.level), scale * nearness
 
 
 def _exp(exponent: np.ndarray) -> np.ndarray:

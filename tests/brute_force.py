@@ -13,7 +13,8 @@ from lossrun.columns import CATEGORICAL_RATING, NUMERIC_RATING
 
 
 def logistic(log_odds):
-    return 1 / (1 + np.exp(-np.asarray(log_odds, dtype=float)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-np.asarray(log_odds, dtype=float)))
 
 
 def auc(labels, scores) -> float:
