@@ -34,26 +34,40 @@ UNCALIBRATED = "uncalibrated"
 def sigmoid_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct each model's probabilities with a fitted logistic curve, and save the curves."""
+    """Correct each model's probabilities with a fitted logistic curve, and save the curves.
+
+    With two parameters it needs little data, but it can mend only one shape of error.
+    """
     return _calibrate(spark, data_dir, output_dir, "sigmoid")
 
 
 def isotonic_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct each model's probabilities with the best non-decreasing map, and save the maps."""
+    """Correct each model's probabilities with the best non-decreasing map, and save the maps.
+
+    It assumes no shape, so it suits models with many held-out claims. Scores that it pools become
+    ties.
+    """
     return _calibrate(spark, data_dir, output_dir, "isotonic")
 
 
 def beta_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct each model's probabilities with the three-parameter beta map, and save the maps."""
+    """Correct each model's probabilities with the three-parameter beta map, and save the maps.
+
+    It bends the low and the high end separately and keeps the ranking, which suits the skewed
+    scores of rare claims.
+    """
     return _calibrate(spark, data_dir, output_dir, "beta")
 
 
 def beta_calibration_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the two-parameter beta maps: midpoint fixed (ab), equal shapes (am) and a = 1 (bm)."""
+    """Apply the two-parameter beta maps: midpoint fixed (ab), equal shapes (am) and a = 1 (bm).
+
+    One parameter fewer makes them steadier than the full map where calibration rows are few.
+    """
     variants = {"prob_ab": "beta_ab", "prob_am": "beta_am", "prob_bm": "beta_bm"}
     calibrators = fit_calibrators(_holdout(spark, data_dir, CALIBRATION), list(variants.values()))
     calibrated = _apply_all(calibrators, _holdout(spark, data_dir, TEST))
@@ -61,7 +75,11 @@ def beta_calibration_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venn_abers_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each score a probability interval, wide where data is thin, and a value within it."""
+    """Give each score a probability interval, wide where data is thin, and a value within it.
+
+    ``p0`` and ``p1`` are the isotonic fits that would result if the score turned out to have no
+    claim, or one.
+    """
     method = "venn_abers"
     calibrator = fit_calibrators(_holdout(spark, data_dir, CALIBRATION), [method])[method]
     test = _holdout(spark, data_dir, TEST).drop("y_true")

@@ -19,30 +19,52 @@ from lossrun.sources.tables import read_table
 
 
 def classification_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Compare the models by confusion counts, AUC, Gini, average precision, Brier and kappa."""
+    """Compare the models by confusion counts, AUC, Gini, average precision, Brier and kappa.
+
+    There is one row per model. AUC, Gini and precision judge its ranking, with tied scores kept
+    together; Brier judges its probabilities; the counts and kappa judge its decisions at
+    ``threshold``.
+    """
     scores = inputs.scores(spark, data_dir)
     return ranking.classification_report(scores, BY_MODEL, threshold=threshold)
 
 
 def approx_gini(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model's AUC to within 0.002, and its Gini, cheaply enough for monitoring."""
+    """Estimate each model's AUC to within 0.002, and its Gini, cheaply enough for monitoring.
+
+    Fixed-size sketches of both classes take the place of ordering all scores. The counts stay
+    exact.
+    """
     return ranking.approximate_roc_auc(inputs.scores(spark, data_dir), BY_MODEL)
 
 
 def decile_gains_lift(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
-    """Show how many claims each score decile of a model captures, and its lift over the mean."""
+    """Show how many claims each score decile of a model captures, and its lift over the mean.
+
+    Decile 1 holds the riskiest tenth, so the running figures tell how many claims a team finds by
+    working down the list, and how much exposure that covers.
+    """
     scores = inputs.scores(spark, data_dir, "exposure")
     return ranking.gains_and_lift(scores, "score_id", BY_MODEL, exposure="exposure", n_bins=n_bins)
 
 
 def reliability_table(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
-    """Set each model's mean probability against the observed claim rate, bin by bin."""
+    """Set each model's mean probability against the observed claim rate, bin by bin.
+
+    This is the data behind a reliability diagram: in a calibrated model the two agree in every bin.
+    Empty bins are left out.
+    """
     bins = accuracy.calibration_bins(inputs.scores(spark, data_dir), BY_MODEL, n_bins=n_bins)
     return accuracy.reliability_table(bins, BY_MODEL)
 
 
 def calibration_error(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
-    """Measure each model's expected and maximum calibration error, and mark the best model."""
+    """Measure each model's expected and maximum calibration error, and mark the best model.
+
+    Lanes and prices take probabilities at face value, so a good ranking is not enough. ``ece`` is
+    the mean gap between predicted and observed rate over the bins, weighted by size, and ``mce``
+    the widest.
+    """
     bins = accuracy.calibration_bins(inputs.scores(spark, data_dir), BY_MODEL, n_bins=n_bins)
     errors = materialise(accuracy.calibration_errors(bins, BY_MODEL))
     merit = F.struct(F.round("ece", accuracy.COMPARED_DECIMALS), "model_name")
@@ -52,7 +74,11 @@ def calibration_error(spark: SparkSession, data_dir: str, n_bins: int = 10) -> D
 
 
 def monthly_auc_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each model's AUC month by month, beside its mean, its spread and the pooled AUC."""
+    """Track each model's AUC month by month, beside its mean, its spread and the pooled AUC.
+
+    A pooled figure can hide a model that is decaying. Months follow the time of scoring, and one
+    that lacks a class has no AUC.
+    """
     scores = inputs.scores(spark, data_dir, month_start("scored_at").alias("month"))
     # Every score also counts in a null month, which pools the model's months in the same pass.
     periods = scores.withColumn("month_start", F.explode(F.array("month", F.lit(None))))
@@ -73,7 +99,10 @@ def monthly_auc_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each model's ranking and calibration per region, to find where it does badly."""
+    """Measure each model's ranking and calibration per region, to find where it does badly.
+
+    Scores take the region of their policy; those of unknown policies or regions are left out.
+    """
     groups = ["model_name", "region_code"]
     regions = read_table(spark, data_dir, "policies").select("id_pol", "region_code").dropna()
     scores = inputs.scores(spark, data_dir, "id_pol")
@@ -89,7 +118,11 @@ def model_quality_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every logged score what percentage of its model's scores is no higher."""
+    """Tell for every logged score what percentage of its model's scores is no higher.
+
+    A rank is easier to read than a small probability, and comparable between models. Equal scores
+    share one, and no outcome is needed.
+    """
     scores = _probabilities(spark, data_dir)
     frequencies = ranking.value_frequencies(scores, "y_prob", BY_MODEL)
     return ranking.with_percentile(scores, frequencies, "y_prob", ["score_id"], BY_MODEL)
@@ -98,7 +131,10 @@ def score_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_percentile_rank(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Place every score to within half a point, from a stored fixed-size summary of its model."""
+    """Place every score to within half a point, from a stored fixed-size summary of its model.
+
+    No scores are put in order, and the stored summary can place later ones too.
+    """
     scores = materialise(_probabilities(spark, data_dir))
     summary = ranking.percentile_summary(scores, "y_prob", BY_MODEL)
     saved = Store(spark, output_dir).write("score_summaries", summary)

@@ -10,56 +10,100 @@ from lossrun.plans import inputs
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline figures: size, claim rate, exposure, severity and class balance."""
+    """Give the headline figures: size, claim rate, exposure, severity and class balance.
+
+    The single row also holds ``pos_weight``, the weight at which claimants balance all other
+    policies in training.
+    """
     return profiling.headline_figures(inputs.analytical(spark, data_dir))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each numeric column by its count, mean, deviation, range and exact quartiles."""
+    """Describe each numeric column by its count, mean, deviation, range and exact quartiles.
+
+    There is one row per column of the analytical table that holds a quantity. Gaps are skipped, and
+    quartiles are interpolated between neighbouring values.
+    """
     return profiling.describe(inputs.analytical(spark, data_dir), reports.PROFILED_NUMBERS)
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numeric columns in one pass, with sketched quartiles and distinct counts."""
+    """Profile the numeric columns in one pass, with sketched quartiles and distinct counts.
+
+    It is the cheap form of ``numeric_profile`` for routine checks: counts and extremes stay exact,
+    and no value is shuffled.
+    """
     table = inputs.analytical(spark, data_dir)
     return profiling.describe_approximately(table, reports.SKETCHED_NUMBERS)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every category and claim count with its frequency, ordered as options for a form."""
+    """List every category and claim count with its frequency, ordered as options for a form.
+
+    Spellings are not merged, so stray variants of a code show up here. Percentages are of all
+    policies, including those where the column is missing.
+    """
     return profiling.value_counts(inputs.policies(spark, data_dir), reports.PROFILED_CATEGORIES)
 
 
 def portfolio_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count ages, bonus-malus levels, severities and policy numbers in equal-width bins."""
+    """Count ages, bonus-malus levels, severities and policy numbers in equal-width bins.
+
+    Every series spans its own range and lists its empty bins too. Severity is shown on the raw and
+    the log scale, since its tail flattens the raw one.
+    """
     return reports.histograms(inputs.analytical(spark, data_dir))
 
 
 def brand_severity_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot figures of log severity for the eight most common vehicle brands."""
+    """Give box-plot figures of log severity for the eight most common vehicle brands.
+
+    They show whether the cost per claim differs by brand. Whiskers end at the last value within one
+    and a half box lengths, and claimants beyond them count as outliers.
+    """
     return reports.brand_severity(inputs.analytical(spark, data_dir))
 
 
 def density_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median population density of each area code."""
+    """Give the exact median population density of each area code.
+
+    It shows how far the area code merely restates density. Only policies with a known density are
+    counted.
+    """
     return reports.density_by_area(inputs.policies(spark, data_dir))
 
 
 def claim_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank brands, areas and regions by claim rate, beside the rate of the whole portfolio."""
+    """Rank brands, areas and regions by claim rate, beside the rate of the whole portfolio.
+
+    The claim rate is the share of policies with a claim. Each row gives the size of its segment,
+    since small ones reach extreme rates by chance.
+    """
     return profiling.claim_rate_by_category(inputs.policies(spark, data_dir), reports.SEGMENTS)
 
 
 def claim_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size and claim rate of each of the six age bands."""
+    """Give the size and claim rate of each of the six age bands.
+
+    It shows the raised risk at both ends of the age range. Missing and implausible ages fall in no
+    band, but still count in the total that shares refer to.
+    """
     return reports.claim_rate_by_age(inputs.policies(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the numeric rating columns and claim targets, each pair over its complete rows."""
+    """Correlate the numeric rating columns and claim targets, each pair over its complete rows.
+
+    The matrix comes in long form, both ways round. A pair with a constant column has no
+    correlation.
+    """
     return profiling.correlations(inputs.policies(spark, data_dir), reports.CORRELATED)
 
 
 def claim_rate_by_id_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look for drift over time in the claim rate of each fifth of the policy numbers."""
+    """Look for drift over time in the claim rate of each fifth of the policy numbers.
+
+    Numbers are issued in rising order, so a trend here warns that a random split will flatter a
+    model.
+    """
     return reports.claim_rate_by_id_quintile(inputs.policies(spark, data_dir))

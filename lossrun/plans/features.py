@@ -20,7 +20,11 @@ from lossrun.sources.tables import read_table
 
 
 def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the six engineered risk features of every policy, warning if any are missing."""
+    """Derive the six engineered risk features of every policy, warning if any are missing.
+
+    They hand linear models the shapes that they cannot find themselves: the U-shaped risk of age,
+    the penalised part of bonus-malus and the long tail of density.
+    """
     policies = read_table(spark, data_dir, "policies")
     engineered = policies.select("id_pol", *named(features(RISK_FEATURES)))
     warn_if_missing(engineered, RISK_FEATURES)
@@ -30,7 +34,11 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill, standardise and encode the fifteen features of linear models; save the preparation."""
+    """Fill, standardise and encode the fifteen features of linear models; save the preparation.
+
+    Gaps take the median or the most frequent category. Numbers are scaled to mean 0 and deviation
+    1, and a category becomes its place in sorted order.
+    """
     policies = read_table(spark, data_dir, "policies")
     preparation = fit_preparation(policies)
     preparation.save(Store(spark, output_dir).child("models/linear_preparation"))
@@ -38,7 +46,10 @@ def linear_feature_matrix(
 
 
 def tree_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps in the ten rating columns, which is all that tree models need."""
+    """Fill the gaps in the ten rating columns, which is all that tree models need.
+
+    Numbers take their exact median and categories their most frequent value.
+    """
     policies = read_table(spark, data_dir, "policies")
     return fill_gaps(policies, NUMERIC_RATING, CATEGORICAL_RATING).select("id_pol", *RATING)
 
@@ -77,5 +88,9 @@ def ordered_target_encoding(
 
 
 def anomaly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise, among claimants, the nine features that the anomaly detectors compare."""
+    """Standardise, among claimants, the nine features that the anomaly detectors compare.
+
+    Distances mean something only when all features have the same scale. Policies without claims are
+    left out, so that they do not define what is normal for a claimant.
+    """
     return anomaly_features(read_table(spark, data_dir, "policies").where(is_claimant()))

@@ -20,13 +20,21 @@ FACTOR_ROUNDING = 1e-9
 
 
 def fraud_proxy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give claimants the four fraud flags and a rule-based label from exact cost percentiles."""
+    """Give claimants the four fraud flags and a rule-based label from exact cost percentiles.
+
+    The label stands in where no verdicts exist. It marks a cost per claim in the top 2.5%, in the
+    top 5% on a new vehicle, or in the top 10% on a penalised policy.
+    """
     labelled = fraud.with_proxy_label(_claimants(spark, data_dir))
     return labelled.select("id_pol", "avg_severity", *named(features(FRAUD_FLAGS)), "fraud_proxy")
 
 
 def approx_fraud_proxy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label claimants by the same rules from sketched percentiles, which are shown beside it."""
+    """Label claimants by the same rules from sketched percentiles, which are shown beside it.
+
+    It spares very large portfolios the exact percentiles; only claimants right at a limit can get
+    another label.
+    """
     limits = {"t90": "penalised_limit", "t95": "new_vehicle_limit", "t975": "extreme_limit"}
     labelled = fraud.with_proxy_label(_claimants(spark, data_dir), exact=False)
     return labelled.select("id_pol", "avg_severity", *named(limits), "fraud_proxy")
@@ -35,7 +43,10 @@ def approx_fraud_proxy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score how easily random cuts isolate each claimant, and flag the highest scores."""
+    """Score how easily random cuts isolate each claimant, and flag the highest scores.
+
+    This finds profiles that are unusual in the portfolio as a whole, without labels or amounts.
+    """
     points = anomaly_feature_matrix(spark, data_dir)
     scores = anomaly.isolation_scores(points, "id_pol", settings.anomaly, settings.seed)
     return anomaly.with_flag(scores, "iso_score", settings.anomaly.flagged_share)
@@ -44,7 +55,11 @@ def isolation_forest_scores(
 def local_outlier_factor(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find claimants who lie in sparser places than their exact nearest neighbours do."""
+    """Find claimants who lie in sparser places than their exact nearest neighbours do.
+
+    A factor near 1 is ordinary. It catches profiles that are odd only among their own kind, which
+    an isolation forest misses. The highest factors are flagged.
+    """
     points = anomaly_feature_matrix(spark, data_dir)
     factors = anomaly.local_outlier_factors(points, "id_pol", settings.anomaly.neighbours)
     share = settings.anomaly.flagged_share
@@ -57,7 +72,10 @@ def approx_local_outlier_factor(
     settings: Settings = DEFAULTS,
     reach: float = anomaly.APPROXIMATE_REACH,
 ) -> DataFrame:
-    """Score local outliers from a narrower neighbour search, and list the neighbours found."""
+    """Score local outliers from a narrower neighbour search, and list the neighbours found.
+
+    ``reach`` trades speed for the share of true neighbours; at 1 the search is exact.
+    """
     points = anomaly_feature_matrix(spark, data_dir)
     factors = anomaly.local_outlier_factors(points, "id_pol", settings.anomaly.neighbours, reach)
     return factors.drop("local_density")
@@ -66,7 +84,11 @@ def approx_local_outlier_factor(
 def combined_anomaly_score(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Blend the isolation and local outlier scores, and rank the ten most anomalous claimants."""
+    """Blend the isolation and local outlier scores, and rank the ten most anomalous claimants.
+
+    Both are scaled to the range from 0 to 1 and averaged, which gives the fraud model one feature
+    for both kinds of oddness.
+    """
     points = anomaly_feature_matrix(spark, data_dir)
     scores = anomaly.combined_anomaly_scores(points, "id_pol", settings.anomaly, settings.seed)
     return anomaly.with_top_rank(scores, "id_pol", "anomaly_score")
@@ -75,7 +97,11 @@ def combined_anomaly_score(
 def fraud_cost_curve(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give precision, recall and total cost at every alert threshold that the reviews allow."""
+    """Give precision, recall and total cost at every alert threshold that the reviews allow.
+
+    A missed fraud costs far more than a false alert, so thresholds are judged in euros. Only
+    reviews with a verdict count.
+    """
     reviews = inputs.closed_reviews(spark, data_dir)
     return fraud.cost_curve(reviews, "fraud_prob", "is_fraud", settings.costs)
 
@@ -83,12 +109,20 @@ def fraud_cost_curve(
 def fraud_business_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show what the cheapest and the default alert threshold save over investigating nothing."""
+    """Show what the cheapest and the default alert threshold save over investigating nothing.
+
+    Among equally cheap thresholds the lowest is taken. Savings are negative where alerts cost more
+    than they prevent.
+    """
     return fraud.business_impact(fraud_cost_curve(spark, data_dir, settings), settings.costs)
 
 
 def fraud_gains_lift(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
-    """Show how much of the proven fraud is caught by investigating the top deciles of the score."""
+    """Show how much of the proven fraud is caught by investigating the top deciles of the score.
+
+    It helps to size the team of investigators. ``claim_rate`` is the share of a decile's filings
+    that were fraudulent.
+    """
     reviews = inputs.closed_reviews(spark, data_dir)
     gains = gains_and_lift(reviews, "filing_id", [], "fraud_prob", "is_fraud", n_bins=n_bins)
     return gains.withColumnRenamed("cum_exposure_pct", "cum_filings_pct")

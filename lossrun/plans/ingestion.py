@@ -19,7 +19,11 @@ from lossrun.sources.tables import read_table
 def analytical_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the table that all studies share: policies with claim totals and the four targets."""
+    """Store the table that all studies share: policies with claim totals and the four targets.
+
+    There is one row per policy. The targets are whether it claimed, its claims per year, its cost
+    per claim and its loss per year. Claims that belong to no policy are left out.
+    """
     stored = Store(spark, output_dir).write("analytical_table", inputs.analytical(spark, data_dir))
     return stored.select(*ANALYTICAL)
 

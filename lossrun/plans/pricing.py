@@ -19,7 +19,11 @@ RISK_SEGMENTS = ("penalised_driver", "young_driver", "senior_driver", "new_vehic
 
 
 def policy_pure_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every policy as predicted frequency times severity, beside its actual loss cost."""
+    """Price every policy as predicted frequency times severity, beside its actual loss cost.
+
+    The pure premium is the expected loss per policy year, before expenses. Policies without a
+    usable prediction keep their row, with no price.
+    """
     return _priced_with_claims(spark, data_dir).select(
         "id_pol",
         F.col("freq_boosted").alias("pred_frequency"),
@@ -30,7 +34,11 @@ def policy_pure_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare predicted and actual loss per policy year, once for each severity model."""
+    """Compare predicted and actual loss per policy year, once for each severity model.
+
+    Policies are weighted by exposure. A ratio below 1 means that the prices would not pay for the
+    claims.
+    """
     prices = {
         "glm": pricing.pure_premium("freq_boosted", "sev_glm"),
         "boosted": pricing.pure_premium("freq_boosted", "sev_boosted"),
@@ -39,19 +47,31 @@ def loss_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_price_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether prices cover the losses of the high-risk segments as well as of the rest."""
+    """Check whether prices cover the losses of the high-risk segments as well as of the rest.
+
+    Each segment has a row for its members and one for all others. A lower ratio among members means
+    that the others subsidise them.
+    """
     segments = {name: feature(name) == 1 for name in RISK_SEGMENTS}
     price = pricing.pure_premium("freq_boosted", "sev_glm")
     return pricing.price_adequacy(_priced_with_claims(spark, data_dir), price, segments)
 
 
 def regional_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the regions by predicted pure premium, as the data behind a risk map."""
+    """Rank the regions by predicted pure premium, as the data behind a risk map.
+
+    A region's premium is its mean predicted frequency times its mean predicted severity. The
+    observed claim rate stands beside it as a check.
+    """
     return pricing.regional_risk_profile(_priced(spark, data_dir), "freq_boosted", "sev_glm")
 
 
 def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit predicted frequency for disparate impact by age and by its possible proxies."""
+    """Audit predicted frequency for disparate impact by age and by its possible proxies.
+
+    A group needs review if its mean prediction is below four fifths or above five quarters of the
+    portfolio's. Its actual claim rate shows whether experience justifies that.
+    """
     groupings = {
         "veh_brand": "veh_brand",
         "area": "area",
@@ -61,7 +81,11 @@ def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare both frequency and both severity models by absolute, squared and relative error."""
+    """Compare both frequency and both severity models by absolute, squared and relative error.
+
+    Frequency is judged on policies with real exposure, and severity on claimants with a positive
+    cost. Relative error says little for frequency, which is mostly zero.
+    """
     frequency = F.when(F.col("was_exposed"), F.col("claim_frequency"))
     severity = F.when(has_severity(), F.col("avg_severity"))
     actuals = {
@@ -74,25 +98,40 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_gini_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much better the boosted frequency model ranks claimants than the linear one."""
+    """Measure how much better the boosted frequency model ranks claimants than the linear one.
+
+    Both are judged on the policies that both predict. The lift is the gain in Gini as a percentage
+    of the linear model's.
+    """
     lift = pricing.gini_lift(_priced(spark, data_dir), "freq_glm", "freq_boosted")
     return lift.withColumnsRenamed({"gini_baseline": "gini_glm", "gini_challenger": "gini_boosted"})
 
 
 def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the Lorenz curves of both frequency models, by policy count and by exposure."""
+    """Trace the Lorenz curves of both frequency models, by policy count and by exposure.
+
+    Policies are added from the safest prediction up, equal ones together. The further the share of
+    claimants lags behind, the better the model separates risks.
+    """
     return pricing.lorenz_curves(_priced(spark, data_dir), ["freq_glm", "freq_boosted"])
 
 
 def reserve_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check how often the cost per claim stays within each reserve level; total the reserves."""
+    """Check how often the cost per claim stays within each reserve level; total the reserves.
+
+    A sound level covers about its own share of the claimants. ``n_crossed`` counts estimates that
+    lie below those of the level before.
+    """
     estimates = read_table(spark, data_dir, "reserve_estimates")
     claimants = inputs.analytical(spark, data_dir).where(has_severity())
     return reserving.reserve_coverage(claimants.join(estimates, "id_pol"))
 
 
 def segment_reserve_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build baseline reserves from the exact severity quantiles of each region and area."""
+    """Build baseline reserves from the exact severity quantiles of each region and area.
+
+    They need no model, so they are the mark that quantile models have to beat.
+    """
     segment = ["region_code", "area"]
     claimants = inputs.analytical(spark, data_dir).where(has_severity()).dropna(subset=segment)
     reserves = grouped_quantiles(claimants, segment, "avg_severity", reserving.RESERVE_LEVELS)

@@ -65,6 +65,10 @@ def prediction_alignment(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the gaps in every column of the analytical table and in the engineered features."""
+    """Count the gaps in every column of the analytical table and in the engineered features.
+
+    It tells which columns need filling before a model is fitted. NaN and infinities are gaps; empty
+    text is not.
+    """
     table = inputs.analytical(spark, data_dir).withColumns(features(RISK_FEATURES))
     return quality.missing_values(table, ANALYTICAL + RISK_FEATURES)

@@ -37,7 +37,11 @@ def policy_lane_routing(
 
 
 def lane_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how many scores of each model fall in each lane, and how often those had a claim."""
+    """Show how many scores of each model fall in each lane, and how often those had a claim.
+
+    Volumes tell how much work is settled automatically, and claim rates should rise from lane to
+    lane. Empty lanes are listed as well.
+    """
     scores = inputs.scores(spark, data_dir, where=is_probability("y_prob"))
     return routing.lane_summary(scores, BY_MODEL, lanes=settings.lanes)
 

@@ -25,7 +25,11 @@ def stratified_split(
     test_share: float = 0.2,
     seed: int = 42,
 ) -> DataFrame:
-    """Split policies into train and test, evenly within each value of a target with few values."""
+    """Split policies into train and test, evenly within each value of a target with few values.
+
+    Claims are rare, so an unstratified test set could hold too few. The shares are exact to one
+    row.
+    """
     shares = {TRAIN: 1 - test_share, TEST: test_share}
     policies = inputs.policies(spark, data_dir).select("id_pol", target)
     return splits.random_split(policies, "id_pol", shares, target, seed)
@@ -49,7 +53,10 @@ def four_way_split(
 
 
 def severity_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Select the claimants with a positive cost per claim, with its log, and hold out a fifth."""
+    """Select the claimants with a positive cost per claim, with its log, and hold out a fifth.
+
+    These are the only policies from which the size of a claim can be learnt.
+    """
     claimants = inputs.analytical(spark, data_dir).where(has_severity())
     costs = materialise(claimants.select("id_pol", "avg_severity"))
     logged = costs.withColumn("log_severity", F.log1p("avg_severity"))
@@ -57,7 +64,11 @@ def severity_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 
 def walk_forward_blocks(spark: SparkSession, data_dir: str, n_folds: int = 3) -> DataFrame:
-    """Give every policy its role in each walk-forward fold, with its number standing for time."""
+    """Give every policy its role in each walk-forward fold, with its number standing for time.
+
+    Policies are cut into equal blocks. Each fold trains on the blocks so far and tests on the next,
+    so a model is never tested on its own past.
+    """
     numbers = read_table(spark, data_dir, "policies").select("id_pol")
     roles = {f"fold{fold}_role": splits.fold_role(fold) for fold in range(1, n_folds + 1)}
     return splits.walk_forward_blocks(numbers, ["id_pol"], n_folds).withColumns(roles)
@@ -66,7 +77,11 @@ def walk_forward_blocks(spark: SparkSession, data_dir: str, n_folds: int = 3) ->
 def walk_forward_by_start_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_folds: int = 3
 ) -> DataFrame:
-    """Cut walk-forward folds on start dates; store the blocks and describe each fold's two sets."""
+    """Cut walk-forward folds on start dates; store the blocks and describe each fold's two sets.
+
+    Each row gives a fold's sizes, periods and claim rates. Policies without a start date are left
+    out, and those of one day are ordered by number.
+    """
     dated = inputs.policies(spark, data_dir).where(F.isnotnull("start_date"))
     blocks = splits.walk_forward_blocks(
         dated.select("id_pol", "start_date", "has_claim"), ["start_date", "id_pol"], n_folds
@@ -79,7 +94,10 @@ def walk_forward_by_start_date(
 def portfolio_sample(
     spark: SparkSession, data_dir: str, size: int = 5000, seed: int = 42
 ) -> DataFrame:
-    """Draw policies without replacement as the comparison group of risk charts."""
+    """Draw policies without replacement as the comparison group of risk charts.
+
+    Every policy is equally likely, and the rows are returned as stored.
+    """
     policies = read_table(spark, data_dir, "policies").select("id_pol", "claim_nb", "region_code")
     return splits.sample_rows(policies, "id_pol", size, seed)
 
@@ -87,7 +105,11 @@ def portfolio_sample(
 def reserve_band_sample(
     spark: SparkSession, data_dir: str, size: int = 300, seed: int = 0
 ) -> DataFrame:
-    """Draw reserved claimants with replacement, to chart actual cost against the reserve band."""
+    """Draw reserved claimants with replacement, to chart actual cost against the reserve band.
+
+    The band runs from the best to the stressed estimate; ``in_band`` tells whether the cost per
+    claim lies in it.
+    """
     estimates = read_table(spark, data_dir, "reserve_estimates")
     complete = estimates.withColumns({name: finite(name) for name in RESERVE_LEVELS}).dropna()
     claimants = inputs.analytical(spark, data_dir).where(has_severity())

@@ -31,7 +31,11 @@ def score_portfolio(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store every policy's claim probability, severity, expected loss, lane and portfolio rank."""
+    """Store every policy's claim probability, severity, expected loss, lane and portfolio rank.
+
+    The probability is calibrated, and the expected loss is its product with the severity.
+    ``portfolio_pct`` is the percentage of policies that are no riskier.
+    """
     models = inputs.production_models(spark, data_dir, settings.lanes)
     assessed = models.assess(read_table(spark, data_dir, "policies"))
     scored = materialise(assessed.select("id_pol", "claim_margin", "raw_prob", *ASSESSMENT))
@@ -59,12 +63,19 @@ def scenario_grid_scoring(
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each policy's claim log-odds into exact Shapley contributions of its rating columns."""
+    """Split each policy's claim log-odds into exact Shapley contributions of its rating columns.
+
+    ``base_value`` is the score of a policy about which nothing is known; with the ten ``phi_``
+    columns it adds up to ``margin``.
+    """
     return _explained_policies(spark, data_dir).drop(*RATING)
 
 
 def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the rating columns by mean contribution, and break down the riskiest policy's score."""
+    """Rank the rating columns by mean contribution, and break down the riskiest policy's score.
+
+    Contributions count by their size, whichever way they push, and are taken over every policy.
+    """
     return feature_importance(feature_attributions(spark, data_dir), "id_pol", RATING)
 
 

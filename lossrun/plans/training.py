@@ -41,7 +41,11 @@ OPEN = "open"
 def logistic_claim_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the class-balanced logistic baseline for claim occurrence and score every policy."""
+    """Fit the class-balanced logistic baseline for claim occurrence and score every policy.
+
+    It is fitted on all policies and saved with its named coefficients. Balancing makes the scores
+    overstate the true risk; calibrate them before using them as probabilities.
+    """
     policies = inputs.policies(spark, data_dir)
     model = catalog.fit_logistic_claims(policies)
     model.save(Store(spark, output_dir).child("models/logistic_claims"))
@@ -55,7 +59,11 @@ def forest_claim_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train a class-balanced random forest on four fifths of the policies and score them all."""
+    """Train a class-balanced random forest on four fifths of the policies and score them all.
+
+    It shows what interactions add to the linear baseline without any tuning. The forest is saved
+    with its feature preparation.
+    """
     policies = inputs.policies(spark, data_dir)
     policies = random_split(policies, "id_pol", TRAIN_TEST, "has_claim", settings.seed)
     train = policies.where(in_split(TRAIN))
@@ -73,7 +81,11 @@ def boosted_claim_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train the main claim classifier, boosted trees with early stopping; score every policy."""
+    """Train the main claim classifier, boosted trees with early stopping; score every policy.
+
+    A fifth of the policies is held out for the metrics that go to the run log. Stopping is decided
+    on part of the train rows, and claimants are weighted to balance the classes.
+    """
     store = Store(spark, output_dir)
     policies = inputs.policies(spark, data_dir)
     policies = random_split(policies, "id_pol", TRAIN_STOP_TEST, "has_claim", settings.seed)
@@ -90,7 +102,11 @@ def boosted_claim_model(
 def gamma_severity_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the gamma baseline for the cost per claim and predict it for every policy."""
+    """Fit the gamma baseline for the cost per claim and predict it for every policy.
+
+    It learns from the claimants with a positive cost, whom ``in_fit`` marks, and is saved with its
+    named coefficients.
+    """
     table = inputs.analytical(spark, data_dir).withColumn("in_fit", holds(has_severity()))
     model = catalog.fit_gamma_severity(materialise(table.where("in_fit")))
     model.save(Store(spark, output_dir).child("models/gamma_severity"))
@@ -101,7 +117,11 @@ def gamma_severity_model(
 def poisson_frequency_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the Poisson baseline for claims per year and predict it for every policy."""
+    """Fit the Poisson baseline for claims per year and predict it for every policy.
+
+    It learns from the policies with real exposure and a valid claim count, which ``in_fit`` marks,
+    and is saved with its named coefficients.
+    """
     policies = inputs.policies(spark, data_dir).withColumn("in_fit", has_frequency())
     model = catalog.fit_poisson_frequency(policies.where("in_fit"))
     model.save(Store(spark, output_dir).child("models/poisson_frequency"))
@@ -115,7 +135,11 @@ def boosted_severity_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train boosted trees on the log cost per claim, and store their errors on the test fifth."""
+    """Train boosted trees on the log cost per claim, and store their errors on the test fifth.
+
+    The logarithm keeps a few huge claims from dominating the fit. Predictions are in euros, for
+    claimants with a positive cost.
+    """
     store = Store(spark, output_dir)
     claimants = _split_claimants(spark, data_dir, settings)
     model = catalog.fit_boosted_severity(claimants, settings.boosting)
@@ -163,7 +187,10 @@ def boosted_frequency_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train boosted trees on claims per year under Poisson loss, and store their test errors."""
+    """Train boosted trees on claims per year under Poisson loss, and store their test errors.
+
+    It is the challenger to the Poisson baseline, on the same policies less a held-out fifth.
+    """
     store = Store(spark, output_dir)
     exposed = inputs.policies(spark, data_dir).where(has_frequency())
     exposed = random_split(exposed, "id_pol", TRAIN_STOP_TEST, seed=settings.seed)
@@ -181,7 +208,11 @@ def quantile_reserve_models(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Estimate best, prudent and stressed reserves per claimant, and store their test coverage."""
+    """Estimate best, prudent and stressed reserves per claimant, and store their test coverage.
+
+    They are the 50%, 75% and 95% quantiles of the cost per claim. Each has its own boosted model,
+    so the levels of one claimant can cross.
+    """
     store = Store(spark, output_dir)
     claimants = _split_claimants(spark, data_dir, settings)
     models = catalog.fit_reserve_models(claimants, settings.reserve_boosting)
@@ -227,7 +258,11 @@ def tune_boosted_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Search the boosted claim model's settings for the best validation AUC, on a time budget."""
+    """Search the boosted claim model's settings for the best validation AUC, on a time budget.
+
+    There is one row per finished trial. The best settings are stored with their validation
+    predictions.
+    """
     policies = _tuning_policies(spark, data_dir, settings)
     features = catalog.ENGINEERED_FEATURES
     search = tuning.search_boosted(policies, "id_pol", features, "has_claim", settings)
@@ -240,7 +275,11 @@ def tune_logistic_model(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Search the logistic claim model's penalty kind and strength for the best validation AUC."""
+    """Search the logistic claim model's penalty kind and strength for the best validation AUC.
+
+    All trials share one split and the same passes over it. The best settings are stored with their
+    validation predictions.
+    """
     policies = _tuning_policies(spark, data_dir, settings)
     preparation = catalog.fit_preparation(policies.where(in_split(TRAIN)))
     search = tuning.search_logistic(policies, "id_pol", preparation, "has_claim", settings)

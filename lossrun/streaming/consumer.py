@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,9 @@ _ROCKSDB_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's options as it starts, so streams are started one at a time.
+_starting = threading.Lock()
+
 
 def consume(
     stream: DataFrame, record_id: str, store: Store, handle: Callable[[DataFrame, int], None]
@@ -41,7 +45,7 @@ def consume(
         .option("checkpointLocation", f"{store.root}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(store.spark):
+    with _starting, _state_on_disk(store.spark):
         query = writer.start()
     query.awaitTermination()
 

@@ -27,7 +27,11 @@ def stream_route_filings(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Route each claim to a lane as it is filed, by the saved claim model's view of its policy."""
+    """Route each claim to a lane as it is filed, by the saved claim model's view of its policy.
+
+    Every filing is stored once, however late or often it arrives. One without a known policy gets
+    the lane ``unmatched``.
+    """
     store = Store(spark, output_dir).child("filing_routing")
     models = inputs.production_models(spark, data_dir, settings.lanes)
     policies = read_table(spark, data_dir, "policies")

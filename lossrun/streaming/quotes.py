@@ -39,7 +39,11 @@ def stream_quote_assessment(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Assess valid quotes with the saved models and rank them in the portfolio; reject the rest."""
+    """Assess valid quotes with the saved models and rank them in the portfolio; reject the rest.
+
+    A quote is valid if its numbers lie within the entry form's limits and the portfolio knows its
+    categories. A rejected one names the first column that fails.
+    """
     store = Store(spark, output_dir).child("quote_assessment")
     models = inputs.production_models(spark, data_dir, settings.lanes)
     policies = read_table(spark, data_dir, "policies")
