@@ -12,6 +12,13 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute location, with the scheme and authority that Spark would assume."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
@@ -41,7 +48,11 @@ class SharedPath:
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
-        if self._files.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete a file or folder. Callers pass only paths that this application has created."""
+        self._files.delete(self._path, True)

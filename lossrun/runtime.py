@@ -6,8 +6,10 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +37,7 @@ SIZE_LIMITS = {
 _setup_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
 _plain_scans: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
@@ -70,6 +73,27 @@ def _scratch_folder(spark: SparkSession) -> str:
         return _scratch_folders[parent]
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes as soon as it ends."""
+    made: list[str] = []
+    token = _scoped_paths.set(made)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in made:
+            SharedPath(spark, path).remove()
+
+
 def scan(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """Read Parquet files of a known schema."""
     rows = spark.read.schema(schema).parquet(*paths)
@@ -86,7 +110,7 @@ def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     """
     if rows in _plain_scans:
         return rows
-    path = f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return scan(read_in or rows.sparkSession, rows.schema, path)
 
@@ -131,5 +155,8 @@ def in_parallel(
 ) -> list[Any]:
     """Submit independent Spark work concurrently and return the results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in pending]
