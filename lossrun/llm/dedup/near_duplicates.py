@@ -130,7 +130,8 @@ def _sets_of_suspects(texts: DataFrame, suspects: DataFrame, similarity: Similar
 
     schema = "doc_id long, keys array<long>, load long, fingerprint binary, shingles array<long>"
     chosen = attach(texts, suspects, "suspect", "inner").select("doc_id", "text", "suspect.keys")
-    return chosen.mapInArrow(shingle, schema).where(F.size("shingles") > 0)
+    sets = chosen.dropDuplicates(["doc_id"]).mapInArrow(shingle, schema)
+    return sets.where(F.size("shingles") > 0)
 
 
 def _circles(sets: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def _links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     return (
         tiled.select("circle", "tile", "role", "label", "doc_id", "keys")
         .hint("shuffle_hash")
-        .join(sets.select("doc_id", "shingles").dropDuplicates(["doc_id"]), "doc_id")
+        .join(sets.select("doc_id", "shingles"), "doc_id")
         .groupBy("circle", "tile")
         .applyInArrow(link, "doc_id long, partner_id long")
     )
