@@ -23,14 +23,14 @@ class FMIndex:
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray) -> None:
         """Index ragged passages whose symbols are numbered from 0 without gaps."""
-        text = np.insert(symbols + 1, bounds[1:], 0)
+        text = np.insert(symbols + 1, bounds, 0)
         order, lcp = _sort_suffixes(text)
         self._size = len(text)
         self._smaller = bounds_of(np.bincount(text))
         self._transform = WaveletTree(text[order - 1])
         self._lcp = MinTree(lcp)
         self._owners, numbers = np.unique(owners, return_inverse=True)
-        self._owner_numbers = MinTree(numbers.repeat(np.diff(bounds) + 1)[order])
+        self._owner_numbers = MinTree(np.append(0, numbers.repeat(np.diff(bounds) + 1))[order])
 
     def matching_statistics(
         self, symbols: np.ndarray, bounds: np.ndarray

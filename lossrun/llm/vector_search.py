@@ -87,7 +87,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, exclude_own: bool = True
         query_ids, firsts = np.unique(block["vec_id"].to_numpy(), return_index=True)
         found = [np.zeros((3, 0), np.int64)]
         if shard.num_rows:
-            scanner, asked = _ShardScanner(shard), _as_matrix(block["vector"])[firsts]
+            scanner, asked = ShardScanner(shard), _as_matrix(block["vector"])[firsts]
             step = scanner.queries_at_once()
             for start in range(0, len(asked), step):
                 part = slice(start, start + step)
@@ -110,7 +110,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, exclude_own: bool = True
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-class _ShardScanner:
+class ShardScanner:
     """Searches one row of an approximation file."""
 
     def __init__(self, shard: pa.Table) -> None:
@@ -149,7 +149,7 @@ class _ShardScanner:
                 break
             read = unread[open_queries, start : start + READS_PER_STEP]
             excluded = np.isneginf(ceilings[open_queries[:, None], read])
-            exact = np.where(excluded, _LOWEST, self._scores(queries[open_queries], read))
+            exact = np.where(excluded, _LOWEST, self.exact_scores(queries[open_queries], read))
             all_rows = np.hstack([rows[open_queries], np.where(excluded, nothing, read)])
             all_scores = np.hstack([scores[open_queries], exact])
             top = np.lexsort((all_rows, ~all_scores))[:, :k]
@@ -158,7 +158,7 @@ class _ShardScanner:
         found = rows != nothing
         return np.stack([ids[np.nonzero(found)[0]], self.ids[rows[found]], scores[found]])
 
-    def _scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def exact_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         vectors = self.exact[rows]
         rough = np.einsum("qd,qrd->qr", queries.astype(float), vectors.astype(float))
         exact = np.einsum("qd,qrd->qr", queries, vectors)
