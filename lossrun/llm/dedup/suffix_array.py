@@ -66,7 +66,7 @@ def suffix_array(symbols: DataFrame, symbol: Sequence[str]) -> DataFrame:
         n_open, longest, most_ties = suffixes.agg(*sizes).first()
         if longest <= width:
             every = reduce(DataFrame.unionByName, settled, suffixes)
-            return every.select(*carried, "rank", "ties", "remaining", "ranks")
+            return every.select(*carried, "rank", "remaining", "ranks")
         if width == 1:
             band = whole_division("next", F.lit((n_open >> BAND_BITS) + 1))
         can_change = F.col("stretch_length") >= width
@@ -78,15 +78,18 @@ def suffix_array(symbols: DataFrame, symbol: Sequence[str]) -> DataFrame:
 
 
 def lcp_array(suffixes: DataFrame) -> DataFrame:
-    """One row per distinct suffix: the columns of its earliest place, and ``lcp``.
+    """Per distinct suffix: the columns of its earliest place, its ``ties`` (places) and ``lcp``.
 
-    That is the number of symbols which it shares with the distinct suffix before it. Two suffixes
+    The last is the number of symbols that it shares with the distinct suffix before it. Suffixes
     that agree in ``n`` of their ``ranks`` share ``2 ** (n - 1)`` symbols but not twice as many, so
     both skip those and are compared again.
     """
     others = suffixes.drop("rank", *PLACE).columns
-    earliest = suffixes.groupBy("rank").agg(F.min(F.struct(*PLACE, *others)).alias("earliest"))
-    distinct = staged(earliest.select("rank", "earliest.*"))
+    distinct = staged(
+        suffixes.groupBy("rank")
+        .agg(F.count("*").alias("ties"), F.min(F.struct(*PLACE, *others)).alias("earliest"))
+        .select("rank", "ties", "earliest.*")
+    )
     cursor = F.struct(*PLACE, "ranks")
     before = distinct.select((F.col("rank") + F.col("ties")).alias("rank"), cursor.alias("left"))
     pairs = distinct.select("rank", cursor.alias("right"), F.lit(0).alias("lcp")).join(before, "rank")
