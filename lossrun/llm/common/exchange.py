@@ -28,9 +28,10 @@ def shard_count(spark: SparkSession, load: float, load_per_shard: float) -> int:
     return max(math.ceil(load / load_per_shard), spark.sparkContext.defaultParallelism)
 
 
-def by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
+def by_shard(rows: DataFrame, n_shards: int, *order: str) -> GroupedData:
     """Group rows by their ``shard``, with a task for each; hashing would pile some up."""
-    return rows.repartitionById(n_shards, "shard").groupBy("shard")
+    dealt = rows.repartitionById(n_shards, "shard")
+    return dealt.sortWithinPartitions("shard", *order).groupBy("shard")
 
 
 def shard_of(values: np.ndarray, n_shards: int) -> np.ndarray:

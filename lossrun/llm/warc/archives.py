@@ -94,7 +94,7 @@ def write_archives(
 
     n_archives = shard_count(spark, n_bytes or 0, archive_bytes)
     shard = F.pmod(F.hash(F.substring("record", 1, _HEADER_BYTES)), n_archives)
-    dealt = by_shard(records_of(pages).withColumn("shard", shard), n_archives)
+    dealt = by_shard(records_of(pages).withColumn("shard", shard), n_archives, "page_id", "record")
     index = staged(dealt.applyInArrow(write, _INDEX))
     SharedPath(spark, f"{folder}/_SUCCESS").write_text("")
     return index
