@@ -9,156 +9,110 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions.bins import whole_division
+from lossrun.models.boosting.categories import CategoryHistory, fit_categories
 from lossrun.models.boosting.trees import Split, category_places
 from lossrun.models.fitting.blocks import numbers
-from lossrun.operators.quantiles import column_distributions
+from lossrun.operators.ordering import ordered
 from lossrun.operators.reshape import long_form
 from lossrun.runtime import in_parallel
 
-NUMERIC_BINS = 32
-# The most frequent categories get a bin each. All others share bin 0 with the missing value.
-CATEGORY_BINS = 255
-# A split could single out smaller categories for their noise alone.
-MIN_CATEGORY_ROWS = 30
-
 
 class BinSplit(NamedTuple):
-    """A split on bin numbers: true above a bin for numbers, by one byte per bin for categories."""
+    """A split that is true for the bins of a feature above ``bin_no``."""
 
     feature: int
-    rule: int | bytes
+    bin_no: int
 
     def outcome(self, bins: np.ndarray) -> np.ndarray:
-        if isinstance(self.rule, int):
-            return bins[self.feature] > self.rule
-        return np.frombuffer(bins[self.feature].tobytes().translate(self.rule.ljust(256)), bool)
+        return bins[self.feature] > self.bin_no
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Borders of the numeric features, then the binned categories of the categorical ones."""
+    """The borders of all features. Those of a categorical one apply to its mean target."""
 
     borders: dict[str, list[float]]
-    categories: dict[str, list[str]]
+    histories: dict[str, CategoryHistory]
 
     @property
-    def sizes(self) -> np.ndarray:
-        """The number of bins of each feature."""
-        return np.array([len(cuts) + 1 for cuts in (self.borders | self.categories).values()])
+    def starts(self) -> np.ndarray:
+        """Where each feature's bins begin when all lie end to end, and where the last ones end."""
+        return np.cumsum([0, *(len(borders) + 1 for borders in self.borders.values())])
 
     def encode(self, table: pa.Table) -> np.ndarray:
         """Bin numbers by feature and row. A missing number is below every border."""
         binned = [
-            np.searchsorted(borders, np.fmax(numbers(table, name), -math.inf))
+            np.searchsorted(borders, np.fmax(self._values(table, name), -math.inf))
             for name, borders in self.borders.items()
         ]
-        binned += [category_places(table[name], texts) for name, texts in self.categories.items()]
         return np.array(binned, dtype=np.uint8)
 
     def on_values(self, split: BinSplit) -> Split:
         """The same split, stated on the feature's own values."""
-        name = [*self.borders, *self.categories][split.feature]
-        if name in self.borders:
-            return Split(name, threshold=self.borders[name][split.rule])
-        members = (text for text, inside in zip(self.categories[name], split.rule[1:]) if inside)
-        return Split(name, categories=tuple(members))
+        name = list(self.borders)[split.feature]
+        return Split(name, threshold=self.borders[name][split.bin_no])
 
+    def _values(self, table: pa.Table, name: str) -> np.ndarray:
+        if name not in self.histories:
+            return numbers(table, name)
+        categories, means, _ = self.histories[name]
+        return means[table["_lot"].to_numpy(), category_places(table[name], categories)]
 
-def fit_binning(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Binning:
-    """Bins for columns of doubles and of text."""
-    fits = [lambda: _borders(rows, numeric), lambda: _frequent_categories(rows, categorical)]
-    return Binning(*in_parallel(rows.sparkSession, fits))
 
+def fit_binning(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], n_bins: int
+) -> Binning:
+    """At most ``n_bins`` bins for each column of doubles or of text, and one for missing numbers."""
+    fits = [lambda: _borders(rows, numeric, n_bins), lambda: fit_categories(rows, categorical)]
+    borders, histories = in_parallel(rows.sparkSession, fits)
+    borders |= {name: history.borders(n_bins) for name, history in histories.items()}
+    return Binning(borders, histories)
 
-class SplitSearch:
-    """Finds the split on some ``features`` that, made in all leaves, lowers the loss the most.
 
-    Their bins lie end to end in one histogram, each feature's from its entry in ``starts``.
-    """
+def best_split(
+    histogram: np.ndarray, starts: np.ndarray, penalty: float
+) -> tuple[BinSplit | None, np.ndarray]:
+    """The split on any feature that, made in all leaves, lowers the loss the most, if one does.
 
-    def __init__(self, binning: Binning, features: np.ndarray) -> None:
-        self.features = features
-        self._sizes = binning.sizes[features]
-        self.starts = np.cumsum([0, *self._sizes])
-        self._feature = np.repeat(features, self._sizes)
-        self._n_numeric = len(binning.borders)
-
-    def best(self, histogram: np.ndarray, penalty: float) -> tuple[BinSplit | None, np.ndarray]:
-        """The best split, if any helps, and the gradient and curvature sums of the leaves after it.
-
-        ``histogram`` holds those two sums by bin and leaf.
-        """
-        leaves = histogram[:, : self.starts[1]].sum(axis=1, dtype=float)
-        order = self._bin_order(histogram, leaves, penalty)
-        running = histogram[:, order].cumsum(axis=1, dtype=float)
-        at_ends = running[:, self.starts[1:] - 1]
-        at_starts = np.concatenate([np.zeros_like(leaves[:, None]), at_ends[:, :-1]], axis=1)
-        lower = running - np.repeat(at_starts, self._sizes, axis=1)
-        upper = np.repeat(at_ends, self._sizes, axis=1) - running
-        merits = _merit(lower, penalty) + _merit(upper, penalty)
-        merits[self.starts[1:] - 1] = -math.inf
-        place = int(merits.argmax())
-        if merits[place] <= _merit(leaves, penalty) * (1 + 1e-6):
-            return None, leaves
-
-        feature = int(self._feature[place])
-        own = np.flatnonzero(self._feature == feature)
-        first, end = own[0], own[-1] + 1
-        sides = [lower[:, place], upper[:, place]]
-        if feature < self._n_numeric:
-            return BinSplit(feature, int(place - first)), np.hstack(sides)
-        mask = np.zeros(end - first, bool)
-        mask[order[place + 1 : end] - first] = True
-        # Missing and unseen categories must come out false, so bin 0 decides which side is true.
-        if mask[0]:
-            mask, sides = ~mask, sides[::-1]
-        return BinSplit(feature, mask.tobytes()), np.hstack(sides)
-
-    def _bin_order(self, histogram: np.ndarray, leaves: np.ndarray, penalty: float) -> np.ndarray:
-        """Numbers keep their order; categories line up by the effect that the leaves leave over."""
-        gradient, curvature = histogram
-        left_over = gradient.sum(axis=1) - curvature @ (leaves[0] / (leaves[1] + penalty))
-        effect = left_over / (curvature.sum(axis=1) + penalty)
-        return np.lexsort((np.where(self._feature < self._n_numeric, 0, effect), self._feature))
+    ``histogram`` holds the sums of gradient and of curvature by leaf and bin. The same two sums
+    are returned for the leaves after the split.
+    """
+    lower = np.concatenate([own.cumsum(axis=2) for own in np.split(histogram, starts[1:-1], 2)], 2)
+    leaves = lower[:, :, -1]
+    upper = leaves[:, :, None] - lower
+    merits = _merit(lower, penalty) + _merit(upper, penalty)
+    place = int(merits.argmax())
+    if merits[place] <= _merit(leaves, penalty) * (1 + 1e-6):
+        return None, leaves
+    feature = int(np.searchsorted(starts, place, side="right")) - 1
+    sides = [lower[:, :, place], upper[:, :, place]]
+    return BinSplit(feature, place - int(starts[feature])), np.hstack(sides)
 
 
 def _merit(sums: np.ndarray, penalty: float) -> np.ndarray:
     gradient, curvature = sums
-    return (gradient * gradient / (curvature + penalty)).sum(axis=-1)
+    return (gradient * gradient / (curvature + penalty)).sum(axis=0)
 
 
-def _borders(rows: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
-    """Exact quantiles as borders, after one at minus infinity that sets missing values apart."""
+def _borders(rows: DataFrame, names: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """All values as borders, or exact quantiles, after one that sets missing values apart."""
     borders = {name: [-math.inf] for name in names}
     if names:
-        spread = column_distributions(rows, {name: name for name in names}).where(F.col("n") > 0)
+        values = long_form(rows, {name: name for name in names}).where(F.isnotnull("value"))
+        counts = values.groupBy("column_name", "value").count()
+        spread = ordered(counts, ["column_name"], ["value"]).cumulate(
+            running={"n_up_to": (F.sum, "count")},
+            totals={"n_total": (F.sum, "count"), "n_distinct": (F.sum, F.lit(1))},
+        )
         before, after = (
-            whole_division(NUMERIC_BINS * count, "n_total")
-            for count in (F.col("n_up_to") - F.col("n"), F.col("n_up_to"))
+            whole_division(n_bins * count, "n_total")
+            for count in (F.col("n_up_to") - F.col("count"), F.col("n_up_to"))
         )
-        closing = spread.where((before < after) & (after < NUMERIC_BINS))
-        for name, value in sorted(closing.select("column_name", "value").collect()):
+        closes_bin = ((before < after) | (F.col("n_distinct") <= n_bins)) & (after < n_bins)
+        for name, value in sorted(spread.where(closes_bin)["column_name", "value"].collect()):
             borders[name].append(value)
     return borders
-
-
-def _frequent_categories(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    categories = {name: [] for name in names}
-    if names:
-        by_frequency = Window.partitionBy("column_name").orderBy(F.desc("count"), "value")
-        frequent = (
-            long_form(rows, {name: name for name in names})
-            .where(F.isnotnull("value"))
-            .groupBy("column_name", "value")
-            .count()
-            .where(F.col("count") >= MIN_CATEGORY_ROWS)
-            .withColumn("place", F.row_number().over(by_frequency))
-            .where(F.col("place") <= CATEGORY_BINS)
-        )
-        for name, text in sorted(frequent.select("column_name", "value").collect()):
-            categories[name].append(text)
-    return categories

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column
 
 from lossrun.functions.features import category_texts
-from lossrun.models.boosting.trees import Ensemble, load_ensembles
+from lossrun.models.boosting.trees import CategoryValues, Ensemble, load_ensembles
 from lossrun.models.fitting.losses import predicted_value
 from lossrun.models.preparation import filled_with
 from lossrun.runtime import local_table
@@ -18,6 +19,7 @@ _MODEL_NAME = "boosted"
 _FEATURES_SCHEMA = (
     "link string, numeric array<string>, categorical array<string>, fills map<string, double>"
 )
+_CATEGORIES_SCHEMA = "feature string, categories array<string>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -58,15 +60,27 @@ class BoostedModel:
     def save(self, store: Store) -> None:
         used = self.features
         row = (self.link, used.numeric, used.categorical, list(used.fills.items()))
+        coded = [(name, *values) for name, values in self.ensemble.category_values.items()]
         store.write_all(
             {
-                "features": lambda: local_table(store.spark, [row], _FEATURES_SCHEMA),
+                "categories": lambda: local_table(store.spark, coded, _CATEGORIES_SCHEMA).coalesce(1),
                 "trees": lambda: self.ensemble.to_table(store.spark, _MODEL_NAME).coalesce(1),
             }
         )
+        store.write("features", local_table(store.spark, [row], _FEATURES_SCHEMA))
+
+    @staticmethod
+    def is_saved(store: Store) -> bool:
+        """The features are written last, so their presence shows that the model is complete."""
+        return store.has("features")
 
     @classmethod
     def load(cls, store: Store) -> BoostedModel:
         link, numeric, categorical, fills = store.read("features").first()
         (ensemble,) = load_ensembles(store.read("trees"), _MODEL_NAME)
-        return cls(FeatureSet(tuple(numeric), tuple(categorical), fills), ensemble, link)
+        coded = {
+            name: CategoryValues(tuple(categories), np.array(values))
+            for name, categories, values in store.read("categories").collect()
+        }
+        features = FeatureSet(tuple(numeric), tuple(categorical), fills)
+        return cls(features, Ensemble(ensemble.trees, coded), link)

@@ -13,12 +13,8 @@ from lossrun.models.boosting.trees import leaf_numbers
 from lossrun.models.fitting.blocks import Block, numbers
 from lossrun.models.fitting.losses import Loss
 
-# Classifiers stop on the AUC of the held-aside rows, counted in this many bins of the margin.
-STOPPING_BINS = 4096
-# Histograms of trees up to this deep stay within the processor's cache.
-STACKED_DEPTH = 7
-
-Draft = tuple[BinSplit, ...]
+# Terms are rounded to multiples of this, so that their sums do not depend on the order of the rows.
+_GRID = 2.0**-24
 
 
 class BinTree(NamedTuple):
@@ -31,17 +27,17 @@ class BinTree(NamedTuple):
 class Request(NamedTuple):
     """What a pass must know of one model in training.
 
-    ``recent`` are the trees since its cached margins and ``drafts`` the splits of its unfinished
-    trees. A histogram holds the bins of ``features`` end to end, each from its entry in ``starts``.
+    ``recent`` are the trees since its cached margins, and ``draft`` the splits of its unfinished
+    tree. Only the rows on one ``side`` of the newest split are summed; the other side is what
+    remains of the histogram before.
     """
 
     run: int
     loss: Loss
     start: float
     recent: Sequence[BinTree]
-    drafts: Sequence[Draft]
-    features: np.ndarray
-    starts: np.ndarray
+    draft: tuple[BinSplit, ...]
+    side: bool
 
 
 def to_block(binning: Binning, table: pa.Table) -> Block:
@@ -49,6 +45,7 @@ def to_block(binning: Binning, table: pa.Table) -> Block:
     table = table.sort_by("_held_aside")
     return {
         "bins": binning.encode(table),
+        "bin_starts": binning.starts,
         "target": numbers(table, "_target"),
         "weight": numbers(table, "_weight"),
         "n_fitted": len(table) - int(numbers(table, "_held_aside").sum()),
@@ -56,97 +53,57 @@ def to_block(binning: Binning, table: pa.Table) -> Block:
     }
 
 
-def _leaves(splits: Sequence[BinSplit], bins: np.ndarray) -> np.ndarray:
-    return leaf_numbers([split.outcome(bins) for split in splits], bins.shape[1])
-
-
-def _margin(request: Request, block: Block) -> np.ndarray:
-    margin = np.zeros(len(block["target"])) + block["margins"].get(request.run, request.start)
-    for tree in request.recent:
-        margin += tree.leaf_values.take(_leaves(tree.splits, block["bins"]))
-    return margin
-
-
 def with_margins(requests: Sequence[Request], block: Block) -> Block:
     """The block with each run's margins stored in it."""
     return {**block, "margins": {request.run: _margin(request, block) for request in requests}}
 
 
 def measure(requests: Sequence[Request], block: Block) -> list[np.ndarray]:
-    """For each request: the sums that decide on stopping, then one histogram per draft."""
-    fitted, aside = slice(block["n_fitted"]), slice(block["n_fitted"], None)
-    bins, target, weight = block["bins"][:, fitted], block["target"], block["weight"]
+    """For each request: the weight and loss of the rows held aside, then the histogram."""
+    n_fitted, target, weight = block["n_fitted"], block["target"], block["weight"]
     sums = []
     for request in requests:
-        margin = _margin(request, block)
-        sums.append(_stopping_sums(request.loss, margin[aside], target[aside], weight[aside]))
-        gradient, curvature = request.loss.slopes(margin[fitted], target[fitted])
-        # As the two parts of a complex number, both are summed by one indexed addition.
-        both = weight[fitted] * (gradient + 1j * curvature)
-        sums += _draft_histograms(request, bins, both)
+        margin, rows, aside = _margin(request, block), slice(n_fitted), slice(n_fitted, None)
+        bins = block["bins"][:, rows]
+        if request.draft:
+            rows, aside = np.flatnonzero(request.draft[-1].outcome(bins) == request.side), slice(0)
+            bins = bins.take(rows, axis=1)
+        losses = weight[aside] * request.loss.values(margin[aside], target[aside])
+        sums.append(_on_grid(np.array([weight[aside], losses])).sum(axis=1))
+        slopes = _on_grid(weight[rows] * request.loss.slopes(margin[rows], target[rows]))
+        sums.append(_histogram(request.draft[:-1], bins, block["bin_starts"], slopes))
     return sums
 
 
-def _draft_histograms(request: Request, bins: np.ndarray, both: np.ndarray) -> list[np.ndarray]:
-    """For each draft, the gradient and curvature sums by bin and leaf.
+def leaf_weights(trees: Sequence[BinTree], block: Block) -> list[np.ndarray]:
+    """The training weight in each leaf of each tree."""
+    bins, weight = block["bins"][:, : block["n_fitted"]], block["weight"][: block["n_fitted"]]
+    return [np.bincount(_leaves(splits, bins), weight, len(values)) for splits, values in trees]
 
-    Several shallow drafts are stacked into one deeper tree. Its leaves subdivide those of each of
-    them, so a single scan of the rows serves them all.
-    """
-    found = {}
-    for stack in _stacks(request.drafts):
-        stacked = _histogram(request, sum(stack, ()), bins, both)
-        # Later splits set higher bits of the leaf number, so the last draft is the first axis.
-        by_draft = stacked.reshape(*(2 ** len(draft) for draft in reversed(stack)), -1)
-        for axis, draft in enumerate(reversed(stack)):
-            by_bin = by_draft.sum(axis=tuple(set(range(len(stack))) - {axis})).T
-            found[draft] = np.array([by_bin.real, by_bin.imag], dtype=np.float32, order="C")
-    return [found[draft] for draft in request.drafts]
-
-
-def _stacks(drafts: Sequence[Draft]) -> list[list[Draft]]:
-    stacks: list[list[Draft]] = []
-    for draft in drafts:
-        with_room = [stack for stack in stacks if len(sum(stack, draft)) <= STACKED_DEPTH]
-        if with_room:
-            with_room[0].append(draft)
-        else:
-            stacks.append([draft])
-    return stacks
-
-
-def _histogram(request: Request, splits: Draft, bins: np.ndarray, both: np.ndarray) -> np.ndarray:
-    """The sums of ``both`` by leaf and then by bin, as a flat array."""
-    n_bins = request.starts[-1]
-    cells = np.zeros(2 ** len(splits) * n_bins, complex)
-    leaf_start = _leaves(splits, bins) * n_bins
-    for feature, feature_start in zip(request.features, request.starts):
-        np.add.at(cells[feature_start:], leaf_start + bins[feature], both)
-    return cells
-
-
-def _stopping_sums(
-    loss: Loss, margin: np.ndarray, target: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    """Weight and loss of the rows held aside; for a classifier also its classes by margin bin."""
-    sums = np.array([weight.sum(), weight @ loss.values(margin, target)])
-    if loss.link != "logit":
-        return sums
-    place = ((1 + margin / (1 + np.abs(margin))) / 2 * STOPPING_BINS).astype(np.intp)
-    counts = np.bincount(place + STOPPING_BINS * (target > 0), minlength=2 * STOPPING_BINS)
-    return np.concatenate([sums, counts])
 
+def _leaves(splits: Sequence[BinSplit], bins: np.ndarray) -> np.ndarray:
+    return leaf_numbers([split.outcome(bins) for split in splits], bins.shape[1])
 
-def stopping_error(sums: np.ndarray) -> float | None:
-    """One minus the AUC where it is defined, else the mean loss; None without held-aside rows."""
-    (weight, loss), (negatives, positives) = sums[:2], np.split(sums[2:], 2)
-    pairs = negatives.sum() * positives.sum()
-    if pairs:
-        return 1 - positives @ (negatives.cumsum() - negatives / 2) / pairs
-    return loss / weight if weight else None
 
+def _margin(request: Request, block: Block) -> np.ndarray:
+    margin = np.zeros(len(block["target"])) + block["margins"].get(request.run, request.start)
+    for tree in request.recent:
+        margin += tree.leaf_values.take(_leaves(tree.splits, block["bins"]))
+    return margin
 
-def leaf_weights(trees: Sequence[BinTree], block: Block) -> list[np.ndarray]:
-    """The training weight in each leaf of each tree."""
-    bins, weight = block["bins"][:, : block["n_fitted"]], block["weight"][: block["n_fitted"]]
-    return [np.bincount(_leaves(splits, bins), weight, len(values)) for splits, values in trees]
+
+def _histogram(
+    splits: Sequence[BinSplit], bins: np.ndarray, starts: np.ndarray, slopes: np.ndarray
+) -> np.ndarray:
+    """The sums of gradient and of curvature by leaf and bin."""
+    # As the two parts of a complex number, both are summed by one indexed addition.
+    both = slopes[0] + 1j * slopes[1]
+    cells = np.zeros(2 ** len(splits) * starts[-1], complex)
+    leaf_start = _leaves(splits, bins) * starts[-1]
+    for feature_bins, feature_start in zip(bins, starts):
+        np.add.at(cells[feature_start:], leaf_start + feature_bins, both)
+    return np.array([cells.real, cells.imag]).reshape(2, -1, starts[-1])
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * (1 / _GRID)) * _GRID

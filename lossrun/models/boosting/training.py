@@ -1,18 +1,14 @@
 """Data-parallel gradient boosting of symmetric trees.
 
-Spark ML's boosted trees offer no Poisson or pinball loss, no leaf penalty and no patience, and
-they pass over the data once per level of every tree. Here tasks sum gradient histograms over all
-rows, and the levels are pipelined: one pass deepens each of ``depth`` unfinished trees by a level,
-so every pass finishes a tree. A tree's upper splits are thus chosen a few trees early, while its
-last split and its leaf values always come from up-to-date gradients. Passes search random subsets
-of the features in turn, which lowers their cost and keeps successive trees from being alike.
+Spark ML's boosted trees offer no Poisson or pinball loss, no leaf penalty and no patience. Here
+tasks sum histograms of the current gradients over all rows and all features, and each such pass
+adds one level to a tree. Models that train on the same rows share their passes.
 """
 
 from __future__ import annotations
 
 import math
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,21 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.models.boosting import passes
-from lossrun.models.boosting.binning import Binning, SplitSearch, fit_binning
+from lossrun.models.boosting.binning import BinSplit, best_split, fit_binning
+from lossrun.models.boosting.categories import LOTS
 from lossrun.models.boosting.model import BoostedModel, FeatureSet
-from lossrun.models.boosting.passes import BinTree, Draft, Request
+from lossrun.models.boosting.passes import BinTree, Request
 from lossrun.models.boosting.trees import Ensemble, Tree
-from lossrun.models.fitting.blocks import RowBlocks, Sums
+from lossrun.models.fitting.blocks import RowBlocks, TaskBlocks
 from lossrun.models.fitting.losses import Loss
 from lossrun.operators.reshape import named
 from lossrun.runtime import materialise
 from lossrun.settings import Boosting
 
 # Margins are cached after this many trees; until then every pass replays the newer trees.
-TREES_PER_REFRESH = 20
-# A refresh builds on the last one. Starting over now and then keeps the lineage short.
-REFRESHES_PER_RESTART = 6
-FEATURES_PER_PASS = 5
+TREES_PER_REFRESH = 8
 
 
 @dataclass(frozen=True)
@@ -45,40 +39,46 @@ class Recipe:
     loss: Loss
     size: Boosting
     start: float | None = None
-    seed: int = 42
 
 
 class TrainingSet:
     """Binned and cached rows on which any number of models can be trained.
 
-    Rows where ``held_aside`` is true decide when to stop and are not fitted. Use it as a context
-    manager to free the cache afterwards.
+    Rows where ``held_aside`` is true decide when to stop and are not fitted. ``key`` and ``seed``
+    set the random order in which categories learn their means. With at most ``task_rows`` rows, a
+    pass is shorter than the start of a Spark job, so each ``train`` makes all its passes within
+    one task; the model is the same. Use it as a context manager to free the cache afterwards.
     """
 
     def __init__(
         self,
         rows: DataFrame,
+        key: str,
         features: FeatureSet,
         target: Column,
         held_aside: Column,
         weight: Column | None = None,
+        bins: int = Boosting.bins,
+        seed: int = 42,
+        task_rows: int = 0,
     ) -> None:
         roles = {
             "_target": target.cast("double"),
             "_weight": F.lit(1.0) if weight is None else weight.cast("double"),
             "_held_aside": held_aside,
+            "_lot": F.when(held_aside, LOTS).otherwise(F.pmod(F.hash(F.lit(seed), key), LOTS)),
         }
         examples = materialise(rows.select(*named(features.inputs() | roles)))
-        self.n_rows, self._mean = examples.agg(
+        n_rows, self._mean = examples.agg(
             F.count("*"), F.try_divide(F.sum(F.col("_weight") * F.col("_target")), F.sum("_weight"))
         ).first()
-        if not self.n_rows:
+        if not n_rows:
             raise ValueError("there are no rows to train on")
         self._features = features
         fitted = examples.where(~F.col("_held_aside"))
-        self._binning = fit_binning(fitted, features.numeric, features.categorical)
+        self._binning = fit_binning(fitted, features.numeric, features.categorical, bins)
         to_block = partial(passes.to_block, self._binning)
-        self._blocks = RowBlocks.pack(examples, self.n_rows, to_block)
+        self._blocks = RowBlocks.pack(examples, n_rows, to_block, task_rows)
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -87,28 +87,13 @@ class TrainingSet:
         self._blocks.release()
 
     def train(self, *recipes: Recipe) -> list[BoostedModel]:
-        """One model per recipe; they share their passes over the rows."""
-        return [model for _, model in self.train_until(math.inf, recipes)]
-
-    def train_until(
-        self, deadline: float, recipes: Sequence[Recipe]
-    ) -> list[tuple[Recipe, BoostedModel]]:
-        """Those of the recipes that finish before a ``time.monotonic`` deadline, with models."""
-        runs = [_Run(no, recipe, self._mean, self._binning) for no, recipe in enumerate(recipes)]
-        margins = _CachedMargins(self._blocks)
-        try:
-            active = runs
-            while active and time.monotonic() < deadline:
-                sums = iter(margins.measure(active))
-                for run in active:
-                    run.advance(next(sums), [next(sums) for _ in run.drafts])
-                active = [run for run in active if not run.done]
-        finally:
-            margins.release()
-        return [(run.recipe, self._model(run)) for run in runs if run.done]
-
-    def _model(self, run: _Run) -> BoostedModel:
-        kept = [BinTree((), np.array([run.start])), *run.finished[: run.best_length]]
+        """One model per recipe."""
+        starts = self._binning.starts
+        runs = [_Run(no, recipe, self._mean, starts) for no, recipe in enumerate(recipes)]
+        grown = self._blocks.fit(partial(_grow, runs))
+        return [self._model(trees, recipe.loss) for trees, recipe in zip(grown, recipes)]
+
+    def _model(self, kept: Sequence[BinTree], loss: Loss) -> BoostedModel:
         weights = self._blocks.total(partial(passes.leaf_weights, kept))
         trees = [
             Tree(
@@ -118,89 +103,74 @@ class TrainingSet:
             )
             for tree, weight in zip(kept, weights)
         ]
-        return BoostedModel(self._features, Ensemble(trees), run.recipe.loss.link)
+        values = {name: history.final() for name, history in self._binning.histories.items()}
+        return BoostedModel(self._features, Ensemble(trees, values), loss.link)
 
 
 class _Run:
-    """One model in training: finished trees, and unfinished drafts with the oldest first."""
-
-    def __init__(self, number: int, recipe: Recipe, mean: float, binning: Binning) -> None:
-        self.number, self.recipe = number, recipe
-        self._searches = _searches(binning, recipe)
-        self._search = next(self._searches)
-        self.start = recipe.loss.margin_of(mean if recipe.start is None else recipe.start)
-        self.finished: list[BinTree] = []
-        self.drafts: list[Draft] = [()]
-        self.best_length, self._best_error = 1, math.inf
+    """One model in training: its finished trees and the draft of the next."""
+
+    def __init__(self, number: int, recipe: Recipe, mean: float, bin_starts: np.ndarray) -> None:
+        self._number, self._recipe, self._bin_starts = number, recipe, bin_starts
+        self._start = recipe.loss.margin_of(mean if recipe.start is None else recipe.start)
+        self._finished: list[BinTree] = []
+        self._draft: tuple[BinSplit, ...] = ()
+        self._histogram, self._side = np.zeros(0), True
+        self._best_length, self._least_loss = 1, math.inf
+        self.recent: list[BinTree] = []
         self.done = False
 
-    def request(self, n_cached: int) -> Request:
-        return Request(
-            run=self.number,
-            loss=self.recipe.loss,
-            start=self.start,
-            recent=self.finished[n_cached:],
-            drafts=self.drafts,
-            features=self._search.features,
-            starts=self._search.starts,
-        )
-
-    def advance(self, stopping_sums: np.ndarray, histograms: Sequence[np.ndarray]) -> None:
-        """Take in a pass: stop, or deepen every draft, finish the oldest and begin a new one."""
-        size, length = self.recipe.size, len(self.finished)
-        error = passes.stopping_error(stopping_sums)
-        if length and (error is None or error < self._best_error):
-            self.best_length, self._best_error = length, error
-        if length >= size.trees or length - self.best_length >= size.patience:
+    def request(self) -> Request:
+        recent = tuple(self.recent)
+        return Request(self._number, self._recipe.loss, self._start, recent, self._draft, self._side)
+
+    def kept(self) -> list[BinTree]:
+        """The constant to start from, and the trees up to the least loss on the rows held aside."""
+        return [BinTree((), np.array([self._start])), *self._finished[: self._best_length]]
+
+    def advance(self, held_aside: np.ndarray, measured: np.ndarray) -> None:
+        """Take in a pass: stop, or add a split to the draft and finish it if it is complete."""
+        size = self._recipe.size
+        if self._draft:
+            sides = [self._histogram - measured, measured]
+            measured = np.concatenate(sides if self._side else sides[::-1], axis=1)
+        elif self._should_stop(*held_aside):
             self.done = True
             return
-        found = [self._search.best(histogram, size.leaf_penalty) for histogram in histograms]
-        self.drafts = [
-            draft if split is None else (*draft, split)
-            for draft, (split, _) in zip(self.drafts, found)
-        ]
-        if len(self.drafts) == size.depth:
-            gradient, curvature = found[0][1]
-            limit = self.recipe.loss.max_step
+        split, (gradient, curvature) = best_split(measured, self._bin_starts, size.leaf_penalty)
+        if split is not None:
+            self._draft, self._histogram = (*self._draft, split), measured
+            self._side = bool(2 * curvature[len(curvature) // 2 :].sum() < curvature.sum())
+        if split is None or len(self._draft) == size.depth:
+            limit = self._recipe.loss.max_step
             step = np.clip(-gradient / (curvature + size.leaf_penalty), -limit, limit)
-            self.finished.append(BinTree(self.drafts.pop(0), size.rate * step))
-        self.drafts.append(())
-        self._search = next(self._searches)
-
-
-class _CachedMargins:
-    """The training blocks, with the margins of all but the runs' newest trees cached in them."""
-
-    def __init__(self, blocks: RowBlocks) -> None:
-        self._original = self._current = blocks
-        self._n_trees = 0
-
-    def measure(self, runs: Sequence[_Run]) -> Sums:
-        """One pass for runs that have all finished the same number of trees."""
-        previous, n_finished = self._current, len(runs[0].finished)
-        if n_finished - self._n_trees >= TREES_PER_REFRESH:
-            if n_finished % (TREES_PER_REFRESH * REFRESHES_PER_RESTART) == 0:
-                self._current, self._n_trees = self._original, 0
-            self._current = self._current.map(partial(passes.with_margins, self._requests(runs)))
-            self._n_trees = n_finished
-        try:
-            return self._current.total(partial(passes.measure, self._requests(runs)))
-        finally:
-            if previous not in (self._original, self._current):
+            self._finished.append(BinTree(self._draft, size.rate * step))
+            self.recent.append(self._finished[-1])
+            self._draft = ()
+
+    def _should_stop(self, weight: float, loss: float) -> bool:
+        size, length = self._recipe.size, len(self._finished)
+        if length and (not weight or loss < self._least_loss):
+            self._best_length, self._least_loss = length, loss
+        return length >= size.trees or length - self._best_length >= size.patience
+
+
+def _grow(runs: Sequence[_Run], original: RowBlocks | TaskBlocks) -> list[list[BinTree]]:
+    """Make passes until all runs are done, and return the trees that each keeps."""
+    blocks = original
+    try:
+        while active := [run for run in runs if not run.done]:
+            previous = blocks
+            if any(len(run.recent) >= TREES_PER_REFRESH for run in active):
+                blocks = blocks.map(partial(passes.with_margins, [run.request() for run in active]))
+                for run in active:
+                    run.recent.clear()
+            sums = iter(blocks.total(partial(passes.measure, [run.request() for run in active])))
+            for run in active:
+                run.advance(next(sums), next(sums))
+            if previous not in (original, blocks):
                 previous.release()
-
-    def release(self) -> None:
-        if self._current is not self._original:
-            self._current.release()
-
-    def _requests(self, runs: Sequence[_Run]) -> list[Request]:
-        return [run.request(self._n_trees) for run in runs]
-
-
-def _searches(binning: Binning, recipe: Recipe) -> Iterator[SplitSearch]:
-    """The searches of successive passes. Shallow trees, with few chances, search all features."""
-    random, n_features = np.random.default_rng(recipe.seed), len(binning.sizes)
-    n_parts = math.ceil(n_features / FEATURES_PER_PASS) if recipe.size.depth > 3 else 1
-    while True:
-        for part in np.array_split(random.permutation(n_features), n_parts):
-            yield SplitSearch(binning, np.sort(part))
+    finally:
+        if blocks is not original:
+            blocks.release()
+    return [run.kept() for run in runs]

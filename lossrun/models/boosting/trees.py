@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -42,20 +42,31 @@ class Tree(NamedTuple):
     leaf_weights: np.ndarray
 
 
+class CategoryValues(NamedTuple):
+    """A number for each category, after the one that any other text gets."""
+
+    categories: tuple[str | None, ...]
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees whose leaf values add up to a margin."""
+    """Trees whose leaf values add up to a margin.
+
+    Splits see a feature that has ``category_values`` as those numbers rather than as text.
+    """
 
     trees: Sequence[Tree] = ()
+    category_values: Mapping[str, CategoryValues] = field(default_factory=dict)
 
     def margin(self, inputs: Mapping[str, Column]) -> Column:
         """The margin for named inputs: doubles for numbers and text for categories."""
-        trees = self.trees
+        trees, category_values = self.trees, self.category_values
 
         @F.arrow_udf("double")
         def ensemble_margin(batch: pa.Array) -> pa.Array:
             total = np.zeros(len(batch))
-            for tree, leaf in zip(trees, _leaves(trees, batch)):
+            for tree, leaf in zip(trees, _leaves(trees, category_values, batch)):
                 total += tree.leaf_values.take(leaf)
             return pa.array(total)
 
@@ -67,19 +78,19 @@ class Ensemble:
         Within a tree the contributions depend on the leaf alone, so they are worked out once per
         leaf and each row only looks them up.
         """
-        trees, names = self.trees, list(inputs)
+        trees, category_values, names = self.trees, self.category_values, list(inputs)
         if not all(_has_weights(tree) for tree in trees):
             raise ValueError("explaining a tree needs one positive weight per leaf")
         shares = [_leaf_shares(tree, names) for tree in trees]
-        fields = ["margin", "base_value", *(f"phi_{name}" for name in names)]
+        parts = ["margin", "base_value", *(f"phi_{name}" for name in names)]
 
-        @F.arrow_udf(", ".join(f"{field} double" for field in fields))
+        @F.arrow_udf(", ".join(f"{part} double" for part in parts))
         def ensemble_explanation(batch: pa.Array) -> pa.Array:
-            totals = {field: np.zeros(len(batch)) for field in fields}
-            for by_field, leaf in zip(shares, _leaves(trees, batch)):
-                for field, by_leaf in by_field.items():
-                    totals[field] += by_leaf.take(leaf)
-            return pa.StructArray.from_arrays(list(totals.values()), fields)
+            totals = {part: np.zeros(len(batch)) for part in parts}
+            for by_part, leaf in zip(shares, _leaves(trees, category_values, batch)):
+                for part, by_leaf in by_part.items():
+                    totals[part] += by_leaf.take(leaf)
+            return pa.StructArray.from_arrays(list(totals.values()), parts)
 
         return ensemble_explanation(F.struct(*named(inputs)))
 
@@ -111,8 +122,10 @@ def leaf_numbers(outcomes: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
     return leaf.astype(np.intp)
 
 
-def category_places(texts: pa.Array | pa.ChunkedArray, categories: Iterable[str]) -> np.ndarray:
-    """Each text's place among ``categories``, from 1; 0 for null and for any other text."""
+def category_places(
+    texts: pa.Array | pa.ChunkedArray, categories: Iterable[str | None]
+) -> np.ndarray:
+    """Each text's place among ``categories``, from 1; 0 for one that is not among them."""
     found = pc.index_in(texts, value_set=pa.array(categories, texts.type))
     return found.fill_null(-1).to_numpy().astype(np.intp) + 1
 
@@ -138,13 +151,17 @@ def _has_weights(tree: Tree) -> bool:
     return len(tree.leaf_weights) == len(tree.leaf_values) and bool((tree.leaf_weights > 0).all())
 
 
-def _leaves(trees: Sequence[Tree], batch: pa.StructArray) -> Iterator[np.ndarray]:
+def _leaves(
+    trees: Sequence[Tree], category_values: Mapping[str, CategoryValues], batch: pa.StructArray
+) -> Iterator[np.ndarray]:
     """The rows' leaves, tree by tree. Every distinct split is evaluated once."""
     never = np.zeros(len(batch), bool)
     outcomes = {split: never for tree in trees for split in tree.splits}
-    for field, values in zip(batch.type, batch.flatten()):
-        splits = [split for split in outcomes if split.feature == field.name]
-        if pa.types.is_floating(field.type):
+    for feature, values in zip(batch.type, batch.flatten()):
+        splits = [split for split in outcomes if split.feature == feature.name]
+        if coded := category_values.get(feature.name):
+            values = pa.array(coded.values[category_places(values, coded.categories)])
+        if pa.types.is_floating(values.type):
             number = values.to_numpy(zero_copy_only=False)
             outcomes |= {s: number > s.threshold for s in splits if s.threshold is not None}
         else:

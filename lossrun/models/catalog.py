@@ -22,7 +22,7 @@ from lossrun.models.preparation import Preparation
 from lossrun.operators.quantiles import quantile_values
 from lossrun.operators.reserving import RESERVE_LEVELS
 from lossrun.operators.splits import EARLY_STOP, TRAIN, in_split
-from lossrun.runtime import in_parallel
+from lossrun.runtime import in_parallel, size_limit
 from lossrun.settings import DEFAULTS, Boosting
 from lossrun.sources.store import Store
 
@@ -47,6 +47,10 @@ class ReserveModels:
         saves = [partial(model.save, store.child(level)) for level, model in self.by_level.items()]
         in_parallel(store.spark, saves)
 
+    @staticmethod
+    def is_saved(store: Store, levels: Iterable[str] = RESERVE_LEVELS) -> bool:
+        return all(BoostedModel.is_saved(store.child(level)) for level in levels)
+
     @classmethod
     def load(cls, store: Store, levels: Iterable[str] = RESERVE_LEVELS) -> ReserveModels:
         return cls({level: BoostedModel.load(store.child(level)) for level in levels})
@@ -92,6 +96,7 @@ def fit_boosted_classifier(
     label: str,
     size: Boosting = DEFAULTS.boosting,
     positive_weight: float | None = None,
+    seed: int = DEFAULTS.seed,
 ) -> BoostedModel:
     """Boosted trees under log loss. By default the positives' weight balances the classes."""
     balance = ClassBalance.of(rows.where(in_split(TRAIN)), label).require_both()
@@ -100,37 +105,44 @@ def fit_boosted_classifier(
     weight = F.when(F.col(label) == 1, positive_weight).otherwise(1.0)
     positives = positive_weight * balance.positives
     recipe = Recipe(LogLoss(), size, start=positives / (positives + balance.negatives))
-    with _training_set(rows, features, F.col(label), weight) as training:
+    task_rows = size_limit(rows.sparkSession, "rowsPerClassifierTask")
+    with _training_set(rows, features, F.col(label), size, seed, weight, task_rows) as training:
         return training.train(recipe)[0]
 
 
 def fit_boosted_severity(
-    claimants: DataFrame, size: Boosting = DEFAULTS.boosting, log_target: bool = True
+    claimants: DataFrame,
+    size: Boosting = DEFAULTS.boosting,
+    seed: int = DEFAULTS.seed,
+    log_target: bool = True,
 ) -> BoostedModel:
     """Boosted trees for the cost per claim under squared error.
 
     On the log scale a few huge claims cannot dominate, at the price of predicting below the mean.
     """
     target = F.log1p("avg_severity") if log_target else F.col("avg_severity")
-    with _training_set(claimants, ENGINEERED_FEATURES, target) as training:
+    with _training_set(claimants, ENGINEERED_FEATURES, target, size, seed) as training:
         model = training.train(Recipe(SquaredLoss(), size))[0]
     return BoostedModel(model.features, model.ensemble, "log1p" if log_target else model.link)
 
 
-def fit_boosted_frequency(policies: DataFrame, size: Boosting = DEFAULTS.boosting) -> BoostedModel:
+def fit_boosted_frequency(
+    policies: DataFrame, size: Boosting = DEFAULTS.boosting, seed: int = DEFAULTS.seed
+) -> BoostedModel:
     """Boosted trees for claims per year under Poisson loss."""
-    with _training_set(policies, RATING_FEATURES, F.col("claim_frequency")) as training:
+    with _training_set(policies, RATING_FEATURES, F.col("claim_frequency"), size, seed) as training:
         return training.train(Recipe(PoissonLoss(), size))[0]
 
 
 def fit_reserve_models(
     claimants: DataFrame,
     size: Boosting = DEFAULTS.reserve_boosting,
+    seed: int = DEFAULTS.seed,
     levels: Mapping[str, float] = RESERVE_LEVELS,
 ) -> ReserveModels:
     """One quantile model of the cost per claim for each reserve level, trained side by side."""
     known = claimants.where(in_split(TRAIN, EARLY_STOP))
-    with _training_set(known, RATING_FEATURES, F.col("avg_severity")) as training:
+    with _training_set(known, RATING_FEATURES, F.col("avg_severity"), size, seed) as training:
         overall = quantile_values(known, "avg_severity", list(levels.values()))
         log_spread = known.agg(F.stddev_pop(F.log("avg_severity"))).first()[0]
         recipes = [
@@ -141,7 +153,13 @@ def fit_reserve_models(
 
 
 def _training_set(
-    rows: DataFrame, features: FeatureSet, target: Column, weight: Column | None = None
+    rows: DataFrame,
+    features: FeatureSet,
+    target: Column,
+    size: Boosting,
+    seed: int,
+    weight: Column | None = None,
+    task_rows: int = 0,
 ) -> TrainingSet:
-    known = rows.where(in_split(TRAIN, EARLY_STOP))
-    return TrainingSet(known, features, target, in_split(EARLY_STOP), weight)
+    known, aside = rows.where(in_split(TRAIN, EARLY_STOP)), in_split(EARLY_STOP)
+    return TrainingSet(known, "id_pol", features, target, aside, weight, size.bins, seed, task_rows)

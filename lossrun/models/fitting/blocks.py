@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -23,6 +24,8 @@ from lossrun.runtime import checkpoint, size_limit
 # A block should fit the processor's cache, and a task should have enough rows to be worth starting.
 BLOCK_ROWS = 50_000
 MIN_TASK_ROWS = 40_000
+# Changed blocks build on the ones before. A checkpoint now and then keeps their lineage short.
+CHANGES_PER_CHECKPOINT = 4
 
 Block = dict[str, Any]
 Sums = Sequence[np.ndarray | float]
@@ -33,14 +36,16 @@ _PACKED = StructType([StructField("packed", BinaryType())])
 class RowBlocks:
     """Cached blocks. Use it as a context manager, or call ``release``, to free the cache."""
 
-    def __init__(self, packed: DataFrame, n_tasks: int) -> None:
+    def __init__(self, packed: DataFrame, n_tasks: int, n_changes: int = 0) -> None:
         self._packed = packed.persist()
-        self._n_tasks = n_tasks
+        self._n_tasks, self._n_changes = n_tasks, n_changes
         self._partials_per_merge = size_limit(packed.sparkSession, "partialsPerMerge")
 
     @classmethod
-    def pack(cls, rows: DataFrame, n_rows: int, to_block: Callable[[pa.Table], Block]) -> RowBlocks:
-        """Spread ``n_rows`` rows over tasks and convert them once.
+    def pack(
+        cls, rows: DataFrame, n_rows: int, to_block: Callable[[pa.Table], Block], task_rows: int = 0
+    ) -> RowBlocks:
+        """Spread ``n_rows`` rows over tasks, unless they are ``task_rows`` at most; convert once.
 
         Rows that fill one wave of tasks are shuffled to even those out; more need no shuffle.
         The blocks are checkpointed, so a lost executor costs a read and not the preparation.
@@ -48,6 +53,7 @@ class RowBlocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(n_rows / size_limit(rows.sparkSession, "rowsPerTrainingTask"))
         n_tasks = max(2, min(cores, n_rows // MIN_TASK_ROWS), needed)
+        n_tasks = 1 if 0 < n_rows <= task_rows else n_tasks
         spread = rows.coalesce(n_tasks) if needed > cores else rows.repartition(n_tasks)
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +67,19 @@ class RowBlocks:
         def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_pack(change(block)) for block in _unpack(batches))
 
-        return RowBlocks(self._packed.mapInArrow(change_all, _PACKED), self._n_tasks)
+        changed = self._packed.mapInArrow(change_all, _PACKED)
+        n_changes = (self._n_changes + 1) % CHANGES_PER_CHECKPOINT
+        return RowBlocks(changed if n_changes else checkpoint(changed), self._n_tasks, n_changes)
+
+    def fit(self, make_passes: Callable[[RowBlocks | TaskBlocks], Any]) -> Any:
+        """The result of ``make_passes``, which runs beside the blocks if one task holds them."""
+
+        def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _pack(make_passes(TaskBlocks(_unpack(batches))))
+
+        if self._n_tasks > 1:
+            return make_passes(self)
+        return next(_unpack(self._packed.mapInArrow(fit_in_task, _PACKED).toArrow().to_batches()))
 
     def total(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: the element-wise sum of ``measure`` over all blocks."""
@@ -81,6 +99,22 @@ class RowBlocks:
         self.release()
 
 
+class TaskBlocks:
+    """The passes of ``RowBlocks`` for the blocks within one task."""
+
+    def __init__(self, blocks: Iterable[Block]) -> None:
+        self._blocks = list(blocks)
+
+    def map(self, change: Callable[[Block], Block]) -> TaskBlocks:
+        return TaskBlocks(map(change, self._blocks))
+
+    def total(self, measure: Callable[[Block], Sums]) -> Sums:
+        return reduce(_add, map(measure, self._blocks))
+
+    def release(self) -> None:
+        self._blocks.clear()
+
+
 def numbers(table: pa.Table, name: str) -> np.ndarray:
     """A numeric column as doubles, with NaN for null."""
     return np.asarray(table[name].to_numpy(zero_copy_only=False), dtype=float)
@@ -119,7 +153,7 @@ def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pack(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"packed": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+    return pa.record_batch({"packed": [cloudpickle.dumps(value)]})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:

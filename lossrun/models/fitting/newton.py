@@ -6,7 +6,6 @@ solve. About eight passes reach the optimum to rounding, where quasi-Newton meth
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -56,8 +55,7 @@ def minimise(blocks: RowBlocks, problems: Sequence[Problem]) -> list[np.ndarray]
         sums = blocks.total(partial(_measure, trials))
         for number, search in enumerate(active):
             search.advance(*sums[4 * number : 4 * number + 4])
-    warnings.warn(f"a linear model did not converge in {MAX_PASSES} passes", stacklevel=2)
-    return [search.trial if search.done else search.best for search in searches]
+    raise ArithmeticError(f"a linear model did not converge in {MAX_PASSES} passes")
 
 
 def _measure(trials: Sequence[tuple[Problem, np.ndarray]], block: Block) -> list:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def boosted_claim_model(
     policies = inputs.policies(spark, data_dir)
     policies = random_split(policies, "id_pol", TRAIN_STOP_TEST, "has_claim", settings.seed)
     model = catalog.fit_boosted_classifier(
-        policies, catalog.ENGINEERED_FEATURES, "has_claim", settings.boosting
+        policies, catalog.ENGINEERED_FEATURES, "has_claim", settings.boosting, seed=settings.seed
     )
     model.save(store.child("models/boosted_claims"))
     scored = _scored(policies, "id_pol", "has_claim", claim_prob=model.prediction())
@@ -142,7 +144,7 @@ def boosted_severity_model(
     """
     store = Store(spark, output_dir)
     claimants = _split_claimants(spark, data_dir, settings)
-    model = catalog.fit_boosted_severity(claimants, settings.boosting)
+    model = catalog.fit_boosted_severity(claimants, settings.boosting, settings.seed)
     model.save(store.child("models/boosted_severity"))
     scored = _scored(claimants, "id_pol", "avg_severity", pred_severity=model.prediction())
     errors = regression_errors(scored.where(in_split(TEST)), "pred_severity", "avg_severity")
@@ -159,10 +161,11 @@ def severity_model_comparison(
     the log target is paid with: predictions that are too low on average to price with.
     """
     claimants = _split_claimants(spark, data_dir, settings)
+    boosted = partial(catalog.fit_boosted_severity, claimants, settings.boosting, settings.seed)
     fits = [
         lambda: catalog.fit_gamma_severity(claimants.where(~in_split(TEST))),
-        lambda: catalog.fit_boosted_severity(claimants, settings.boosting, log_target=False),
-        lambda: catalog.fit_boosted_severity(claimants, settings.boosting),
+        partial(boosted, log_target=False),
+        boosted,
     ]
     gamma, on_raw, on_log = in_parallel(spark, fits)
     predictions = {
@@ -194,7 +197,7 @@ def boosted_frequency_model(
     store = Store(spark, output_dir)
     exposed = inputs.policies(spark, data_dir).where(has_frequency())
     exposed = random_split(exposed, "id_pol", TRAIN_STOP_TEST, seed=settings.seed)
-    model = catalog.fit_boosted_frequency(exposed, settings.boosting)
+    model = catalog.fit_boosted_frequency(exposed, settings.boosting, settings.seed)
     model.save(store.child("models/boosted_frequency"))
     scored = _scored(exposed, "id_pol", "claim_frequency", pred_frequency=model.prediction())
     errors = regression_errors(scored.where(in_split(TEST)), "pred_frequency", "claim_frequency")
@@ -215,7 +218,7 @@ def quantile_reserve_models(
     """
     store = Store(spark, output_dir)
     claimants = _split_claimants(spark, data_dir, settings)
-    models = catalog.fit_reserve_models(claimants, settings.reserve_boosting)
+    models = catalog.fit_reserve_models(claimants, settings.reserve_boosting, settings.seed)
     models.save(store.child("models/reserves"))
     scored = _scored(claimants, "id_pol", "avg_severity", **models.predictions())
     store.write("reserve_test_coverage", reserve_coverage(scored.where(in_split(TEST))))
@@ -238,8 +241,9 @@ def fraud_model_on_verdicts(
     closed = random_split(
         filings.where(~is_open), "filing_id", TRAIN_STOP_TEST, "is_fraud", settings.seed
     )
+    size, weight = settings.fraud_boosting, settings.costs.fraud_weight
     model = catalog.fit_boosted_classifier(
-        closed, FILING_FEATURES, "is_fraud", settings.fraud_boosting, settings.costs.fraud_weight
+        closed, FILING_FEATURES, "is_fraud", size, weight, settings.seed
     )
     model.save(store.child("models/fraud_on_verdicts"))
     everything = closed.unionByName(filings.where(is_open).withColumn(SPLIT, F.lit(OPEN)))

@@ -27,6 +27,7 @@ SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 SIZE_LIMITS = {
     "rowsPerSlice": 50_000,
     "rowsPerTrainingTask": 2_000_000,
+    "rowsPerClassifierTask": 250_000,
     "broadcastBytes": 32 * 1024 * 1024,
     "inlineCategories": 500,
     "groupsPerFit": 2_000,

@@ -36,19 +36,26 @@ class Lanes:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Size of a boosted ensemble. ``patience`` is how many trees without gain end training."""
+    """Size of a boosted ensemble.
+
+    ``patience`` is how many trees without gain end training, and ``bins`` is how many ranges of
+    each feature the splits can tell apart.
+    """
 
     trees: int = 866
     rate: float = 0.088
     depth: int = 7
     leaf_penalty: float = 4.04
     patience: int = 50
+    bins: int = 254
 
     def __post_init__(self) -> None:
         if min(self.trees, self.rate, self.depth, self.leaf_penalty, self.patience) <= 0:
             raise ValueError(f"boosting settings must be positive: {self}")
         if self.depth > 8:
             raise ValueError(f"boosted trees are at most 8 levels deep, not {self.depth}")
+        if not 2 <= self.bins <= 255:
+            raise ValueError(f"a feature has between 2 and 255 bins, not {self.bins}")
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun.models.boosting import BoostedModel, FeatureSet, Recipe, TrainingSet, training
-from lossrun.models.boosting.binning import BinSplit
-from lossrun.models.boosting.passes import Request, measure
 from lossrun.models.fitting.blocks import RowBlocks
 from lossrun.models.fitting.losses import GammaLoss, LogLoss, PinballLoss, PoissonLoss, SquaredLoss
 from lossrun.settings import Boosting
@@ -40,10 +38,12 @@ def examples() -> pd.DataFrame:
     return rows.assign(target=rows["signal"] + random.normal(scale=0.3, size=size))
 
 
-def train(spark, examples, *recipes, target="target", held_aside="false") -> list[BoostedModel]:
+def train(
+    spark, examples, *recipes, target="target", held_aside="false", **options
+) -> list[BoostedModel]:
     rows = spark.createDataFrame(examples)
-    with TrainingSet(rows, FEATURES, F.expr(target), F.expr(held_aside)) as training_set:
-        return training_set.train(*recipes)
+    with TrainingSet(rows, "id", FEATURES, F.expr(target), F.expr(held_aside), **options) as known:
+        return known.train(*recipes)
 
 
 def predict(spark, examples, model) -> np.ndarray:
@@ -55,10 +55,11 @@ def test_every_leaf_is_a_newton_step_on_current_residuals(
     spark, examples, either_path, monkeypatch
 ):
     monkeypatch.setattr(training, "TREES_PER_REFRESH", 5)
-    size = Boosting(trees=45, rate=0.1, depth=3, leaf_penalty=2.0)
+    examples = examples[examples["area"] == "a"].reset_index(drop=True)
+    size = Boosting(trees=24, rate=0.2, depth=3, leaf_penalty=2.0)
     (model,) = train(spark, examples, Recipe(SquaredLoss(), size))
     constant, *trees = model.ensemble.trees
-    assert len(trees) == 45
+    assert len(trees) == 24
     margin = np.full(len(examples), examples["target"].mean())
     assert constant.leaf_values == pytest.approx(margin[:1])
     rows = examples.to_dict("records")
@@ -69,33 +70,55 @@ def test_every_leaf_is_a_newton_step_on_current_residuals(
         )
         counts = np.bincount(leaf, minlength=len(values))
         steps = np.bincount(leaf, examples["target"] - margin, len(values)) / (counts + 2.0)
-        np.testing.assert_allclose(values, 0.1 * steps, atol=1e-6)
+        np.testing.assert_allclose(values, 0.2 * steps, atol=1e-6)
         assert weights.tolist() == np.maximum(counts, 1).tolist()
         margin += values[leaf]
     np.testing.assert_allclose(predict(spark, examples, model), margin)
     assert np.abs(margin - examples["signal"]).mean() < 0.05
 
 
-def test_stacked_drafts_get_the_histograms_that_they_get_alone():
-    random, size = np.random.default_rng(4), 500
-    block = {
-        "bins": random.integers(0, 4, (3, size), np.uint8),
-        "target": random.normal(size=size),
-        "weight": random.random(size),
-        "n_fitted": 400,
-        "margins": {},
-    }
-    drafts = [
-        tuple(BinSplit(*random.integers(0, 3, 2).tolist()) for _ in range(depth))
-        for depth in (7, 6, 5, 4, 3, 2, 2, 1, 0, 0)
-    ]
+def test_every_split_is_the_best_of_all_features_on_current_residuals(spark, examples):
+    examples = examples[:150].assign(area="a", density=examples["density"].replace(np.inf, np.nan))
+    (model,) = train(spark, examples, Recipe(SquaredLoss(), Boosting(3, 0.5, 4, 2.0)))
+    residual = examples["target"] - examples["target"].mean()
 
-    def histograms(some):
-        request = Request(0, SquaredLoss(), 0.0, [], some, np.arange(3), np.arange(0, 13, 4))
-        return measure([request], block)[1:]
+    def merit(leaf, name, threshold):
+        cells = residual.groupby([leaf, examples[name] > threshold])
+        return (cells.sum() ** 2 / (cells.size() + 2.0)).sum()
 
-    for draft, stacked in zip(drafts, histograms(drafts), strict=True):
-        np.testing.assert_allclose(stacked, *histograms([draft]), atol=1e-5)
+    choices = [(name, cut) for name in FEATURES.numeric for cut in {-np.inf, *examples[name]}]
+    for splits, values, _ in model.ensemble.trees[1:]:
+        leaf = np.zeros(len(examples), int)
+        for level, (name, threshold, _) in enumerate(splits):
+            best = max(merit(leaf, *choice) for choice in choices)
+            assert merit(leaf, name, threshold) == pytest.approx(best)
+            leaf += (examples[name] > threshold).to_numpy() << level
+        residual -= values[leaf]
+
+
+def test_a_signal_in_the_top_percent_of_a_number_is_found(spark, examples):
+    in_tail = examples["veh_age"] > examples["veh_age"].quantile(0.99)
+    planted = examples.assign(target=10.0 * in_tail)
+    (model,) = train(spark, planted, Recipe(SquaredLoss(), Boosting(trees=6, rate=0.7, depth=1)))
+    predicted = predict(spark, planted, model)
+    assert predicted[in_tail].mean() > 8
+    assert predicted[~in_tail].mean() < 0.1
+
+
+def test_a_category_of_its_own_tells_a_row_nothing_about_its_label(spark, examples):
+    unique = examples.assign(area=examples["id"].astype(str))
+    (model,) = train(spark, unique, Recipe(SquaredLoss(), Boosting(trees=3, depth=2)))
+    assert all(split.feature != "area" for tree in model.ensemble.trees for split in tree.splits)
+
+
+def test_the_model_follows_the_seed_but_not_where_its_passes_run(spark, examples):
+    recipe = Recipe(LogLoss(), Boosting(trees=10, depth=3))
+    spread, in_task, reseeded = (
+        predict(spark, examples, *train(spark, examples, recipe, target="target > 2", **options))
+        for options in ({}, {"task_rows": 3000}, {"task_rows": 3000, "seed": 1})
+    )
+    assert np.array_equal(spread, in_task)
+    assert not np.array_equal(in_task, reseeded)
 
 
 def test_a_categorical_split_is_the_best_of_all_subsets(spark, examples):
@@ -106,7 +129,8 @@ def test_a_categorical_split_is_the_best_of_all_subsets(spark, examples):
         return (sides.var(ddof=0) * sides.size()).sum()
 
     subsets = [subset for size in (1, 2, 3, 4) for subset in itertools.combinations("abcd", size)]
-    assert model.ensemble.trees[1].splits[0].categories == min(subsets, key=spread_left)
+    predicted = predict(spark, examples, model)
+    assert set(examples["area"][predicted == predicted.max()]) == set(min(subsets, key=spread_left))
 
 
 def test_held_aside_rows_stop_training_on_noise(spark, examples):
@@ -126,7 +150,7 @@ def test_models_trained_together_equal_those_trained_alone(spark, examples):
 
 def test_losing_all_cached_blocks_between_passes_changes_nothing(spark, examples, monkeypatch):
     recipe = Recipe(SquaredLoss(), Boosting(trees=8, depth=2))
-    monkeypatch.setattr(training, "TREES_PER_REFRESH", 3)
+    monkeypatch.setattr(training, "TREES_PER_REFRESH", 1)
     expected = predict(spark, examples, *train(spark, examples, recipe))
     total = RowBlocks.total
 

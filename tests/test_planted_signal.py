@@ -68,6 +68,20 @@ def test_predictions_recover_the_planted_factor(spark, planted, query, key, pred
     assert (typical.loc[True] / typical.loc[False]).between(4, 12).all()
 
 
+def test_a_signal_among_many_small_categories_is_found(spark, tmp_path):
+    regions = np.repeat(np.arange(655), np.where(np.arange(655) < 255, 70, 60))
+    claims = np.random.default_rng(0).random(len(regions)) < np.where(regions < 455, 0.03, 0.3)
+    policies = [
+        {"id_pol": number, "claim_nb": int(claim), "region_code": f"R{region:03d}"}
+        for number, (region, claim) in enumerate(zip(regions, claims))
+    ]
+    data = write_tables(tmp_path, {"policies": policies})
+    test = frame(training.boosted_claim_model(spark, data)).query("split_name == 'test'")
+    by_region = brute_force.auc(test["has_claim"], regions[test["id_pol"]])
+    slack = 1.5 / np.sqrt(test["has_claim"].sum())
+    assert brute_force.auc(test["has_claim"], test["claim_prob"]) >= by_region - slack
+
+
 def test_fraud_reasons_are_the_shapley_values_of_the_saved_trees(
     spark, planted, tmp_path, monkeypatch
 ):
@@ -75,10 +89,14 @@ def test_fraud_reasons_are_the_shapley_values_of_the_saved_trees(
     saved = Store(spark, tmp_path).child("models/fraud")
     trees = saved.read("trees").toArrow().to_pylist()
     numeric = BoostedModel.load(saved).features.numeric
-    monkeypatch.setattr(brute_force, "NUMERIC_RATING", numeric)
+    coded = saved.read("categories").collect()
+    monkeypatch.setattr(brute_force, "NUMERIC_RATING", (*numeric, *(row.feature for row in coded)))
+    monkeypatch.setattr(brute_force, "CATEGORICAL_RATING", ())
     for _, own in reasons.groupby("id_pol"):
         values = dict(zip(own["feature"], own["feature_value"]))
         values |= {name: float(values[name]) for name in numeric}
+        for name, categories, (unseen, *means) in coded:
+            values[name] = dict(zip(categories, means)).get(values[name], unseen)
         by_tree = [brute_force.shapley_values(tree, values) for tree in trees]
         expected = [sum(phi.get(name, 0) for phi in by_tree) for name in own["feature"]]
         np.testing.assert_allclose(own["contribution"], expected, atol=1e-12)

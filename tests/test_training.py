@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from lossrun.models import tuning
 from lossrun.models.boosting import BoostedModel
 from lossrun.models.catalog import ReserveModels
 from lossrun.models.class_balance import MissingClassError
@@ -154,9 +157,18 @@ def test_a_search_reports_its_best_trial(
     assert best >= overall - 1 / np.sqrt(stored["has_claim"].sum())
 
 
-def test_a_spent_time_budget_still_finishes_the_first_trials(spark, awkward_data):
-    settings = replace(DEFAULTS, boosting=Boosting(patience=2), tuning=Tuning(budget_seconds=0))
-    assert 1 <= training.tune_boosted_model(spark, awkward_data, settings=settings).count() < 50
+@pytest.mark.parametrize(("budget", "n_started"), [(0, 1), (10.5, 11)])
+def test_no_trial_starts_after_the_deadline_and_all_that_started_finish(
+    spark, awkward_data, monkeypatch, budget, n_started
+):
+    # This clock moves on by a second whenever it is read.
+    monkeypatch.setattr(tuning, "time", SimpleNamespace(monotonic=itertools.count().__next__))
+    settings = replace(DEFAULTS, boosting=Boosting(patience=2), tuning=Tuning(14, 1, budget))
+    trials = frame(training.tune_boosted_model(spark, awkward_data, settings=settings), "trial_no")
+    unhurried = replace(settings, tuning=Tuning(14, 1, 1000))
+    every = frame(training.tune_boosted_model(spark, awkward_data, settings=unhurried), "trial_no")
+    assert len(every) == 14
+    assert trials.drop(columns="is_best").equals(every.drop(columns="is_best")[:n_started])
 
 
 @pytest.mark.parametrize(
