@@ -47,9 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     query = queries[options.query]
-    offered = {"output_dir": options.output_dir, "settings": load_settings(options.settings)}
-    accepted = inspect.signature(query).parameters
     spark = build_session(options.master)
+    settings = load_settings(spark, options.settings)
+    offered = {"output_dir": options.output_dir, "settings": settings, "every": options.every}
+    accepted = inspect.signature(query).parameters
     result = query(spark, options.data_dir, **{k: v for k, v in offered.items() if k in accepted})
     if options.output_dir:
         result = Store(spark, options.output_dir).write(f"results/{options.query}", result)
@@ -65,5 +66,6 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output-dir", help="where to store the result, reports and models")
     run.add_argument("--settings", help="a YAML or JSON file that overrides default settings")
+    run.add_argument("--every", help="keep a streaming job running, with a batch every '1 minute'")
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser

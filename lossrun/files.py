@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,7 +39,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create the file. It appears with its whole content or not at all."""
-        pending = self._path.suffix(".pending")
+        pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode("utf-8"))

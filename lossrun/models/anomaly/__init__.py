@@ -1,6 +1,6 @@
 """Unsupervised anomaly scores: isolation forests, local outlier factors and their blend."""
 
-from lossrun.models.anomaly.outlier_factor import APPROXIMATE_REACH, local_outlier_factors
+from lossrun.models.anomaly.outlier_factor import ROTATIONS, local_outlier_factors
 from lossrun.models.anomaly.scores import (
     anomaly_features,
     combined_anomaly_scores,
@@ -10,7 +10,7 @@ from lossrun.models.anomaly.scores import (
 )
 
 __all__ = [
-    "APPROXIMATE_REACH",
+    "ROTATIONS",
     "anomaly_features",
     "combined_anomaly_scores",
     "isolation_scores",

@@ -19,7 +19,9 @@ from lossrun.functions.numbers import ColumnLike, column
 from lossrun.runtime import deal_out, materialise, shuffle_partitions, size_limit
 
 SLICE = "_slice"
+# Slices grow once there are so many for each shuffle partition, but never beyond the second limit.
 SLICES_PER_PARTITION = 8
+MAX_SLICE_ROWS = 2_000_000
 SAMPLED_KEYS_PER_SLICE = 16
 
 # Output column name -> (F.sum, F.min or F.max, the value that it folds).
@@ -140,7 +142,8 @@ def ordered(rows: DataFrame, groups: Sequence[str], keys: Sequence[ColumnLike])
     rows = materialise(rows.withColumn(SLICE, F.lit(0)))
     n_rows = rows.count()
     wanted = math.ceil(n_rows / size_limit(spark, "rowsPerSlice"))
-    n_slices = max(1, min(wanted, SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    needed = n_rows // MAX_SLICE_ROWS + 1
+    n_slices = max(needed, min(wanted, SLICES_PER_PARTITION * shuffle_partitions(spark)))
     if n_slices > 1:
         parts = [*map(F.col, groups), *keys]
         full_key = F.struct(*(part.alias(f"part{no}") for no, part in enumerate(parts)))

@@ -14,7 +14,7 @@ from lossrun.functions.features import category_texts
 from lossrun.functions.numbers import ColumnLike, column, finite, or_zero, percent
 from lossrun.operators import quantiles
 from lossrun.operators.ordering import ordered
-from lossrun.operators.reshape import long_form, with_every_label
+from lossrun.operators.reshape import long_form, named, with_every_label
 from lossrun.runtime import local_table, materialise
 
 # Distinct-count sketches keep 2**14 registers, for a standard error of about 0.8%.
@@ -225,20 +225,18 @@ def claim_rate_by_id_range(policies: DataFrame, n_ranges: int, name: str) -> Dat
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over the rows that have both."""
     pairs = list(combinations_with_replacement(columns, 2))
-    cells = [
-        cell
-        for number, (a, b) in enumerate(pairs)
-        for cell in (F.lit(number), F.col(a).cast("double"), F.col(b).cast("double"))
-    ]
-    # Rounding leaves a constant column a tiny variance, so constancy is judged by the extremes.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = (
-        rows.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b"))
-        .where(F.isnotnull("a") & F.isnotnull("b"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("n_pairs"), F.when(both_vary, pearson).alias("pearson"))
-    )
+
+    def measure(number: int, names: tuple[str, str]) -> Column:
+        has_both = F.isnotnull(names[0]) & F.isnotnull(names[1])
+        a, b = (F.when(has_both, F.col(name).cast("double")) for name in names)
+        # Rounding leaves a constant column a tiny variance, so constancy is judged by the extremes.
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        figures = {"pair": F.lit(number), "n_pairs": F.count(a), "pearson": F.when(both_vary, pearson)}
+        return F.struct(*named(figures))
+
+    per_pair = F.array(*(measure(*pair) for pair in enumerate(pairs)))
+    measured = rows.agg(per_pair.alias("pairs")).select(F.inline("pairs"))
     both_orders = {(no, *names) for no, pair in enumerate(pairs) for names in (pair, pair[::-1])}
     matrix = local_table(
         rows.sparkSession, sorted(both_orders), "pair int, column_a string, column_b string"

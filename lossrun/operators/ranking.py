@@ -18,6 +18,7 @@ from lossrun.functions.outcomes import checked_label, checked_probability
 from lossrun.operators.joins import join_lookup
 from lossrun.operators.ordering import fold_marks, ordered, with_count_at_most
 from lossrun.operators.quantiles import SKETCH_ACCURACY
+from lossrun.operators.reshape import long_form
 
 # Quantiles kept per class for the approximate AUC; the estimate is within 0.0012 of the truth.
 AUC_SKETCH_POINTS = 1000
@@ -176,6 +177,37 @@ def lorenz_curve(
     return curve.select(*groups, "score", *shares)
 
 
+def lorenz_grid(curve: DataFrame, groups: Sequence[str] = (), n_steps: int = 100) -> DataFrame:
+    """Both weightings of a ``lorenz_curve``, read off at ``n_steps + 1`` evenly spaced shares.
+
+    Only the first and the last point between two grid lines can bound one, so those are all that
+    an ordinary aggregation has to keep before the grid is interpolated.
+    """
+    if n_steps < 1:
+        raise ValueError("a grid needs at least one step")
+    axes = {"policies": ("policy", "claimant"), "exposure": ("exposure", "claim_exposure")}
+    points = {
+        name: F.struct(F.col(f"cum_{x}_share").alias("x"), F.col(f"cum_{y}_share").alias("y"))
+        for name, (x, y) in axes.items()
+    }
+    x, origin = F.col("portfolio_share"), F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    before = F.coalesce(F.array_max(F.filter("ends", lambda point: point.x <= x)), origin)
+    after = F.array_min(F.filter("ends", lambda point: point.x > x))
+    between = before.y + or_zero((after.y - before.y) * (x - before.x) / (after.x - before.x))
+    at_end = F.signum(F.array_max("ends").y)
+    return (
+        long_form(curve, points, "weighting", "point", keep=groups)
+        .groupBy(*groups, "weighting", F.ceil(n_steps * F.col("point.x")))
+        .agg(F.array(F.min("point"), F.max("point")).alias("ends"))
+        .groupBy(*groups, "weighting")
+        .agg(F.flatten(F.collect_list("ends")).alias("ends"))
+        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_steps))))
+        .withColumn("portfolio_share", F.col("point_no") / n_steps)
+        .withColumn("claim_share", F.when(x < 1, F.least(between, at_end)).otherwise(at_end))
+        .drop("ends")
+    )
+
+
 def value_frequencies(rows: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """How often each value occurs: all that ``with_percentile`` needs to know of a portfolio."""
     return rows.groupBy(*groups, value).agg(F.count("*").alias("frequency"))

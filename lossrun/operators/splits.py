@@ -90,8 +90,7 @@ def split_label(
 def sample_rows(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
     """Draw ``size`` rows (or all, if fewer) without replacement, numbered by ``draw_no``."""
     hashed = _random_order(key, seed)
-    cut = _hash_cuts(rows, F.lit(0), hashed, [(0, size)]).get((0, size))
-    drawn = ordered(rows.where(_before(hashed, cut)), [], [hashed]).numbered("draw_no")
+    drawn = ordered(rows.orderBy(hashed).limit(size), [], [hashed]).numbered("draw_no")
     return drawn.select(F.col("draw_no").cast("int"), *rows.columns)
 
 

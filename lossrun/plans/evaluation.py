@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from lossrun.columns import BY_MODEL
 from lossrun.functions.bins import month_start
-from lossrun.functions.outcomes import is_probability
+from lossrun.functions.outcomes import LANES, is_probability
 from lossrun.operators import accuracy, ranking
 from lossrun.operators.joins import join_salted
-from lossrun.operators.reshape import long_form
+from lossrun.operators.reshape import named
+from lossrun.operators.routing import lane_summary
 from lossrun.plans import inputs
 from lossrun.runtime import materialise
-from lossrun.sources.run_log import RunLog
+from lossrun.settings import DEFAULTS, Settings
+from lossrun.sources.run_log import RunLog, as_entries
 from lossrun.sources.store import Store
 from lossrun.sources.tables import read_table
 
@@ -155,18 +157,51 @@ def experiment_run_log(
     scores = materialise(inputs.scores(spark, data_dir))
     runs = accuracy.model_comparison(scores, BY_MODEL, threshold=threshold, n_bins=n_bins)
     parameters = {"threshold": F.lit(float(threshold)), "n_bins": F.lit(float(n_bins))}
-    amounts = parameters | {name: F.col(name) for name in accuracy.COMPARED_METRICS}
-    entries = long_form(runs, amounts, "entry_name", "amount", keep=BY_MODEL).select(
-        F.col("model_name").alias("run_name"),
-        F.when(F.col("entry_name").isin(*parameters), "param").otherwise("metric").alias("kind"),
-        "entry_name",
-        "amount",
-    )
-    entries = materialise(entries)
+    runs = runs.withColumns(parameters)
+    entries = materialise(as_entries(runs, "model_name", parameters, accuracy.COMPARED_METRICS))
     log = RunLog(Store(spark, output_dir))
     log.record(entries)
     log.record(entries)
-    return log.read().select(entries.columns)
+    return log.read().where(log.is_own()).select("run_name", "kind", "entry_name", "amount")
+
+
+def run_history_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Log each model's evaluation quarter by quarter, and show how every figure has moved.
+
+    Each quarter is a run of its own, with its ``period`` as a text parameter. ``amount_change``
+    compares an entry with the model's run before. The last runs are recorded twice, as a retried
+    job would, which adds nothing.
+    """
+    period = F.date_format(month_start("scored_at"), "yyyy-'Q'Q").alias("period")
+    scores, run = materialise(inputs.scores(spark, data_dir, period)), ["model_name", "period"]
+    shares = {
+        f"{name.replace('-', '_')}_pct": F.max(F.when(F.col("lane") == name, F.col("pct")))
+        for name in LANES
+    }
+    lanes = lane_summary(scores, run, lanes=settings.lanes).groupBy(run).agg(*named(shares))
+    runs = accuracy.model_comparison(scores, run).join(lanes, run)
+    metrics = ["roc_auc", "brier_score", "ece", *shares]
+    entries = materialise(as_entries(runs, "model_name", ["period", "n_scores"], metrics))
+
+    log, of_model = RunLog(Store(spark, output_dir)), Window.partitionBy("run_name", "entry_name")
+    log.record(entries, "period")
+    with_last = entries.withColumn("last_period", F.max("period").over(of_model))
+    log.record(with_last.where(F.col("period") == F.col("last_period")), "period")
+    history, in_order = log.read().where(log.is_own()), of_model.orderBy("run_id")
+    return history.select(
+        F.col("run_name").alias("model_name"),
+        F.row_number().over(in_order).alias("run_no"),
+        "kind",
+        "entry_name",
+        "text_value",
+        "amount",
+        (F.col("amount") - F.lag("amount").over(in_order)).alias("amount_change"),
+    )
 
 
 def _probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

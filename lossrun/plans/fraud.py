@@ -40,6 +40,19 @@ def approx_fraud_proxy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("id_pol", "avg_severity", *named(limits), "fraud_proxy")
 
 
+def fraud_proxy_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test each proxy rule, and all together, against the investigators' verdicts on filed claims.
+
+    The limits come from the portfolio's paid claims, so the filings are a true test. ``savings``
+    is what a rule's alerts gain over investigating nothing.
+    """
+    judged = inputs.filings_with_verdicts(spark, data_dir).dropna(subset="is_fraud")
+    limited = judged.withColumns(fraud.severity_limits(_claimants(spark, data_dir)))
+    return fraud.rule_outcomes(limited, "claim_amount", "is_fraud", settings.costs)
+
+
 def isolation_forest_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -70,15 +83,16 @@ def approx_local_outlier_factor(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    reach: float = anomaly.APPROXIMATE_REACH,
+    rotations: int = anomaly.ROTATIONS,
 ) -> DataFrame:
-    """Score local outliers from a narrower neighbour search, and list the neighbours found.
+    """Score local outliers from an approximate neighbour search, and list the neighbours found.
 
-    ``reach`` trades speed for the share of true neighbours; at 1 the search is exact.
+    Each claimant is searched ``rotations`` times, whatever the size of the portfolio. More of them
+    find more of the true neighbours.
     """
     points = anomaly_feature_matrix(spark, data_dir)
-    factors = anomaly.local_outlier_factors(points, "id_pol", settings.anomaly.neighbours, reach)
-    return factors.drop("local_density")
+    k = settings.anomaly.neighbours
+    return anomaly.local_outlier_factors(points, "id_pol", k, rotations).drop("local_density")
 
 
 def combined_anomaly_score(

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.columns import RATING
-from lossrun.functions.outcomes import is_usable_score
+from lossrun.functions.outcomes import is_label, is_usable_score
 from lossrun.models.production import ProductionModels
 from lossrun.operators import portfolio
+from lossrun.operators.joins import join_salted
 from lossrun.operators.pricing import usable_prediction
 from lossrun.settings import Lanes
 from lossrun.sources.tables import read_table
@@ -59,6 +60,17 @@ def closed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.where(is_usable_score("fraud_prob", "is_fraud"))
 
 
+def filings_with_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filing of a known policy once, with its rating values and any verdict as ``is_fraud``."""
+    filings = read_table(spark, data_dir, "claim_filings")
+    filings = filings.select("filing_id", "id_pol", "claim_amount").distinct()
+    rated = read_table(spark, data_dir, "policies").select("id_pol", *RATING)
+    reviews = read_table(spark, data_dir, "fraud_reviews")
+    verdicts = reviews.where(is_label("is_fraud")).select("filing_id", "is_fraud")
+    insured = join_salted(filings, rated, ["id_pol"], ["filing_id"], "inner")
+    return insured.join(verdicts, "filing_id", "left")
+
+
 def production_models(
     spark: SparkSession, data_dir: str, lanes: Lanes = Lanes()
 ) -> ProductionModels:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.columns import BY_MODEL
 from lossrun.functions.bins import FAIRNESS_AGE_BANDS
 from lossrun.functions.features import feature
-from lossrun.operators import pricing, reserving
+from lossrun.operators import pricing, profiling, ranking, reserving
 from lossrun.operators.portfolio import has_severity, is_claimant
 from lossrun.operators.quantiles import grouped_quantiles
 from lossrun.plans import inputs
@@ -116,15 +117,31 @@ def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.lorenz_curves(_priced(spark, data_dir), ["freq_glm", "freq_boosted"])
 
 
+def lorenz_grid(spark: SparkSession, data_dir: str, n_steps: int = 100) -> DataFrame:
+    """Read both frequency models' Lorenz curves at the same evenly spaced portfolio shares.
+
+    The values are exact, on straight lines between the points of ``lorenz_curve``, and their number
+    suits a chart at any portfolio size.
+    """
+    return ranking.lorenz_grid(lorenz_curve(spark, data_dir), BY_MODEL, n_steps)
+
+
+def reserve_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the size and spread of each reserve level over the claimants with a paid cost.
+
+    Estimates count as delivered, even if negative or crossed, and quartiles are exact.
+    """
+    profile = profiling.describe(_reserved_claimants(spark, data_dir), [*reserving.RESERVE_LEVELS])
+    return profile.withColumnRenamed("column_name", "reserve_level")
+
+
 def reserve_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how often the cost per claim stays within each reserve level; total the reserves.
 
     A sound level covers about its own share of the claimants. ``n_crossed`` counts estimates that
     lie below those of the level before.
     """
-    estimates = read_table(spark, data_dir, "reserve_estimates")
-    claimants = inputs.analytical(spark, data_dir).where(has_severity())
-    return reserving.reserve_coverage(claimants.join(estimates, "id_pol"))
+    return reserving.reserve_coverage(_reserved_claimants(spark, data_dir))
 
 
 def segment_reserve_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +168,20 @@ def regional_reserve_provisions(spark: SparkSession, data_dir: str) -> DataFrame
 def loss_concentration(
     spark: SparkSession, data_dir: str, top_percents: Sequence[int] = (1, 5, 10, 25, 50, 100)
 ) -> DataFrame:
-    """Show how much of the paid loss comes from the costliest few percent of the claims."""
+    """Show how much of the paid loss comes from the costliest few percent of the claims.
+
+    It is about money paid, so unlike the loss figures by policy it also counts claims whose policy
+    is unknown.
+    """
     claims = read_table(spark, data_dir, "claim_amounts")
     return reserving.loss_concentration(claims, "claim_amount", top_percents)
 
 
+def _reserved_claimants(spark: SparkSession, data_dir: str) -> DataFrame:
+    claimants = inputs.analytical(spark, data_dir).where(has_severity())
+    return claimants.join(read_table(spark, data_dir, "reserve_estimates"), "id_pol")
+
+
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.with_tariffs(spark, data_dir, inputs.policies(spark, data_dir))
 

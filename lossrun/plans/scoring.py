@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.columns import CATEGORICAL_RATING, NUMERIC_RATING, RATING
+from lossrun.functions.numbers import percent
 from lossrun.models.production import ASSESSMENT, rating_inputs
 from lossrun.operators.explanations import effect_profile, feature_importance, ranked_reasons
+from lossrun.operators.profiling import histograms
 from lossrun.operators.ranking import value_frequencies, with_percentile
 from lossrun.plans import inputs
 from lossrun.runtime import materialise
@@ -44,6 +46,20 @@ def score_portfolio(
     return Store(spark, output_dir).write("scored_portfolio", ranked.drop("claim_margin"))
 
 
+def calibrated_risk_histogram(spark: SparkSession, data_dir: str, n_bins: int = 60) -> DataFrame:
+    """Count the policies in equal-width bins of their calibrated claim probability.
+
+    It is the backdrop against which one risk is placed. ``cum_pct`` is the percentage of policies
+    up to the end of a bin.
+    """
+    policies = read_table(spark, data_dir, "policies")
+    scored = inputs.production_models(spark, data_dir).assess(policies).select("cal_prob")
+    bins = histograms(materialise(scored), {"cal_prob": ("cal_prob", n_bins)})
+    whole, count = Window.partitionBy("series_name"), F.sum("n_values")
+    cumulated = bins.withColumn("cum_pct", percent(count.over(whole.orderBy("bin_no")), count.over(whole)))
+    return cumulated.drop("series_name").withColumnRenamed("n_values", "n_policies")
+
+
 def scenario_grid_scoring(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from lossrun.columns import CATEGORICAL_RATING, FRAUD_FLAGS, NUMERIC_RATING, RATING
 from lossrun.functions.numbers import at_least, holds
-from lossrun.functions.outcomes import is_label
 from lossrun.models import catalog, tuning
 from lossrun.models.boosting import BoostedModel, FeatureSet
 from lossrun.models.forest import ForestModel
 from lossrun.operators.accuracy import error_measures, regression_errors
-from lossrun.operators.joins import join_salted
 from lossrun.operators.portfolio import has_frequency, has_severity
 from lossrun.operators.ranking import classification_report
 from lossrun.operators.reserving import reserve_coverage
@@ -34,11 +32,14 @@ from lossrun.runtime import in_parallel, materialise
 from lossrun.settings import DEFAULTS, Settings
 from lossrun.sources.run_log import RunLog
 from lossrun.sources.store import Store
-from lossrun.sources.tables import read_table
 
 FILING_FEATURES = FeatureSet(("claim_amount", *NUMERIC_RATING, *FRAUD_FLAGS), CATEGORICAL_RATING)
 OPEN = "open"
 
+# What later jobs take up from an output folder.
+FRAUD_MODEL, FRAUD_SCORES = "models/fraud_on_verdicts", "fraud_scores"
+RESERVE_MODELS = "models/reserves"
+
 
 def logistic_claim_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -219,7 +220,7 @@ def quantile_reserve_models(
     store = Store(spark, output_dir)
     claimants = _split_claimants(spark, data_dir, settings)
     models = catalog.fit_reserve_models(claimants, settings.reserve_boosting, settings.seed)
-    models.save(store.child("models/reserves"))
+    models.save(store.child(RESERVE_MODELS))
     scored = _scored(claimants, "id_pol", "avg_severity", **models.predictions())
     store.write("reserve_test_coverage", reserve_coverage(scored.where(in_split(TEST))))
     return scored
@@ -236,7 +237,7 @@ def fraud_model_on_verdicts(
     Filings without a verdict form the ``open`` set, for which the scores are meant.
     """
     store = Store(spark, output_dir)
-    filings = _filings_with_verdicts(spark, data_dir)
+    filings = materialise(inputs.filings_with_verdicts(spark, data_dir))
     is_open = F.isnull("is_fraud")
     closed = random_split(
         filings.where(~is_open), "filing_id", TRAIN_STOP_TEST, "is_fraud", settings.seed
@@ -245,7 +246,7 @@ def fraud_model_on_verdicts(
     model = catalog.fit_boosted_classifier(
         closed, FILING_FEATURES, "is_fraud", size, weight, settings.seed
     )
-    model.save(store.child("models/fraud_on_verdicts"))
+    model.save(store.child(FRAUD_MODEL))
     everything = closed.unionByName(filings.where(is_open).withColumn(SPLIT, F.lit(OPEN)))
     scored = _scored(everything, "filing_id", "is_fraud", fraud_prob=model.prediction())
     RunLog(store).record_run(
@@ -253,7 +254,7 @@ def fraud_model_on_verdicts(
         settings.parameters("fraud_boosting", "costs"),
         _test_metrics(model, scored, "fraud_prob", "is_fraud"),
     )
-    return scored
+    return store.write(FRAUD_SCORES, scored)
 
 
 def tune_boosted_model(
@@ -270,7 +271,7 @@ def tune_boosted_model(
     policies = _tuning_policies(spark, data_dir, settings)
     features = catalog.ENGINEERED_FEATURES
     search = tuning.search_boosted(policies, "id_pol", features, "has_claim", settings)
-    return _store_search(search, Store(spark, output_dir).child("boosted_search"))
+    return search.save(Store(spark, output_dir).child("boosted_search"))
 
 
 def tune_logistic_model(
@@ -287,7 +288,7 @@ def tune_logistic_model(
     policies = _tuning_policies(spark, data_dir, settings)
     preparation = catalog.fit_preparation(policies.where(in_split(TRAIN)))
     search = tuning.search_logistic(policies, "id_pol", preparation, "has_claim", settings)
-    return _store_search(search, Store(spark, output_dir).child("logistic_search"))
+    return search.save(Store(spark, output_dir).child("logistic_search"))
 
 
 def _split_claimants(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -301,16 +302,6 @@ def _tuning_policies(spark: SparkSession, data_dir: str, settings: Settings) ->
     return random_split(policies, "id_pol", TRAIN_TEST, "has_claim", settings.seed)
 
 
-def _filings_with_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    filings = read_table(spark, data_dir, "claim_filings")
-    filings = filings.select("filing_id", "id_pol", "claim_amount").distinct()
-    policies = read_table(spark, data_dir, "policies").select("id_pol", *RATING)
-    reviews = read_table(spark, data_dir, "fraud_reviews")
-    verdicts = reviews.where(is_label("is_fraud")).select("filing_id", "is_fraud")
-    insured = join_salted(filings, policies, ["id_pol"], ["filing_id"], "inner")
-    return materialise(insured.join(verdicts, "filing_id", "left"))
-
-
 def _scored(rows: DataFrame, key: str, target: str, **predictions: Column) -> DataFrame:
     return materialise(rows.select(key, target, train_or_test(), *named(predictions)))
 
@@ -318,14 +309,3 @@ def _scored(rows: DataFrame, key: str, target: str, **predictions: Column) -> Da
 def _test_metrics(model: BoostedModel, scored: DataFrame, score: str, label: str) -> dict:
     report = classification_report(scored.where(in_split(TEST)), score=score, label=label)
     return {"trees_kept": model.n_trees, **report.first().asDict()}
-
-
-def _store_search(search: tuning.Search, store: Store) -> DataFrame:
-    stored = store.write_all(
-        {
-            "trials": lambda: search.trials.coalesce(1),
-            "best_settings": lambda: search.trials.where("is_best"),
-            "best_validation_predictions": lambda: search.best_predictions,
-        }
-    )
-    return stored["trials"]

@@ -26,6 +26,7 @@ SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 # be overridden by the session option ``spark.lossrun.<name>``.
 SIZE_LIMITS = {
     "rowsPerSlice": 50_000,
+    "rowsPerBucket": 250_000,
     "rowsPerTrainingTask": 2_000_000,
     "rowsPerClassifierTask": 250_000,
     "broadcastBytes": 32 * 1024 * 1024,
@@ -35,6 +36,9 @@ SIZE_LIMITS = {
     "filesPerBatch": 1_000,
 }
 
+# Tasks multiply beyond the shuffle partitions rather than take more parts than this.
+PARTS_PER_TASK = 8
+
 _setup_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
 _plain_scans: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -131,7 +135,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def deal_out(rows: DataFrame, part: str, n_parts: int) -> DataFrame:
     """Shuffle evenly sized, numbered parts to the tasks in turn; hashing would pile some up."""
-    return rows.repartitionById(min(n_parts, shuffle_partitions(rows.sparkSession)), part)
+    n_tasks = max(shuffle_partitions(rows.sparkSession), n_parts // PARTS_PER_TASK)
+    return rows.repartitionById(min(n_parts, n_tasks), part)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

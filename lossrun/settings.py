@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from lossrun.files import SharedPath
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Costs:
@@ -112,11 +119,18 @@ class Settings:
 DEFAULTS = Settings()
 
 
-def load_settings(path: str | Path | None = None) -> Settings:
-    """The defaults, overridden by whatever the file states. A missing file overrides nothing."""
-    if path is None or not Path(path).exists():
+def load_settings(spark: SparkSession, path: str | Path | None = None) -> Settings:
+    """The defaults, overridden by whatever a file on any of Spark's file systems states.
+
+    A missing file overrides nothing, with a warning.
+    """
+    if path is None:
+        return DEFAULTS
+    file = SharedPath(spark, f"file:{Path(path).resolve()}" if Path(path).exists() else str(path))
+    if not file.exists():
+        logger.warning("there is no settings file %s; using the defaults", path)
         return DEFAULTS
-    text = Path(path).read_text(encoding="utf-8")
+    text = file.read_text()
     overrides = json.loads(text) if Path(path).suffix == ".json" else _parse_yaml(text)
     return _override(DEFAULTS, overrides or {})
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossrun.runtime import local_table
+from lossrun.runtime import local_table, materialise, size_limit
 from lossrun.sources.store import Store
 
+_BUCKET = "key_bucket"
+
 
 class KeyedTable:
-    """A full copy plus the rows changed since, merged by key when read.
+    """A full copy, partitioned by a hash of the key, plus the rows changed since.
 
-    An upsert writes the changed rows only. After ``max_updates`` of them the next one writes a
-    full copy again, which bounds the work of a read. Keys must not be null.
+    An upsert writes the changed rows only. After ``max_updates`` of them the next one merges them
+    into one, and into the full copy only once they rival it in size. Keys must not be null.
     """
 
     def __init__(self, store: Store, keys: Sequence[str], max_updates: int = 16) -> None:
@@ -36,11 +39,22 @@ class KeyedTable:
     def read(self, schema_if_empty: str | None = None) -> DataFrame:
         """The current row of every key. Before the first upsert a schema must be given."""
         if live := self._live_parts():
-            return self._merge([self._store.read(part) for part in live])
+            return self._merge(*map(self._store.read, live))
         if schema_if_empty is None:
             raise FileNotFoundError(f"{self._store.root} holds no table yet")
         return local_table(self._store.spark, [], schema_if_empty)
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. Only their partitions are read."""
+        live = self._live_parts()
+        full, *updates = map(self._store.read, live)
+        if _BUCKET in full.columns:
+            bucket = self._bucket(n_buckets=int(live[0].split("-")[-1]))
+            touched = [number for (number,) in wanted.select(bucket).distinct().collect()]
+            full = full.where(F.col(_BUCKET).isin(touched))
+        keys = wanted.select(self._keys).distinct()
+        return self._merge(full, *updates).join(keys, self._keys, "left_semi")
+
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert or replace ``rows``, one per key. A revision that is already stored is skipped."""
         stored = self.revision
@@ -48,28 +62,54 @@ class KeyedTable:
         if revision <= stored:
             return
         live = self._live_parts()
-        if 0 < len(live) <= self._max_updates:
+        if not live:
+            self._write_full(revision, rows)
+        elif len(live) <= self._max_updates:
             self._store.write(f"{revision:09d}-update", rows)
         else:
-            parts = [self._store.read(part) for part in live]
-            self._store.write(f"{revision:09d}-full", self._merge([*parts, rows]))
+            full, *updates = map(self._store.read, live)
+            changed = materialise(self._newest([*updates, rows]))
+            if 2 * changed.count() < full.count():
+                self._store.write(f"{revision:09d}-merged", changed)
+            else:
+                self._write_full(revision, self._merge(full, changed))
+            for part in set(live) - set(self._live_parts()):
+                self._store.retire(part)
+
+    def _write_full(self, revision: int, rows: DataFrame) -> None:
+        rows = materialise(rows)
+        n_buckets = math.ceil(rows.count() / size_limit(self._store.spark, "rowsPerBucket"))
+        name = f"{revision:09d}-full-{n_buckets}"
+        if n_buckets > 1:
+            bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets)).repartition(_BUCKET)
+            self._store.write(name, bucketed, partition_by=[_BUCKET])
+        else:
+            self._store.write(name, rows)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), n_buckets)
 
     def _live_parts(self) -> list[str]:
+        """The last full copy, and what came after it from the last merge on."""
         parts = self._store.names()
-        last_full = max((part for part in parts if part.endswith("-full")), default="")
-        return [part for part in parts if part >= last_full]
+        full = max((part for part in parts if "-full" in part), default="")
+        merged = max((part for part in parts if part.endswith("-merged")), default="")
+        return [part for part in parts if part == full or part >= max(full, merged)]
 
-    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
-        full, *updates = parts
-        if not updates:
-            return full
+    def _newest(self, updates: Sequence[DataFrame]) -> DataFrame:
         numbered = (rows.withColumn("_update", F.lit(no)) for no, rows in enumerate(updates))
-        changed = reduce(DataFrame.unionByName, numbered)
         newest_first = Window.partitionBy(self._keys).orderBy(F.desc("_update"))
-        newest = (
-            changed.withColumn("_update", F.row_number().over(newest_first))
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .withColumn("_update", F.row_number().over(newest_first))
             .where(F.col("_update") == 1)
             .drop("_update")
         )
-        unchanged = full.join(changed.select(self._keys), self._keys, "left_anti")
-        return unchanged.unionByName(newest).select(full.columns)
+
+    def _merge(self, full: DataFrame, *updates: DataFrame) -> DataFrame:
+        full = full.drop(_BUCKET)
+        if not updates:
+            return full
+        changed = reduce(DataFrame.unionByName, (rows.select(self._keys) for rows in updates))
+        unchanged = full.join(changed, self._keys, "left_anti")
+        return unchanged.unionByName(self._newest(updates)).select(full.columns)

@@ -2,8 +2,10 @@
 
 Every write goes to a new numbered version of the table and ends by adding a small marker file.
 Readers see the newest marked version only. A rerun therefore replaces a table in one step, a
-half-written version is never read, and a job may replace a table that it is reading. Nothing is
-deleted: expiring superseded versions is left to the storage's retention rules.
+half-written version is never read, and a job may replace a table that it is reading.
+
+The version before is then retired. If this application wrote it, it is deleted. A version from an
+earlier application is only marked as retired, and left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from lossrun.files import SharedPath
 from lossrun.runtime import in_parallel, local_table, scan, shared_folder
 
 MARKER = "_complete.json"
+RETIRED_MARKER = "_retired"
+
+_written_here: set[str] = set()
 
 logger = logging.getLogger(__name__)
 
@@ -61,8 +66,18 @@ class Store:
         path = f"{self.root}/{name}/v{number:06d}"
         save(path)
         SharedPath(self.spark, f"{path}/{MARKER}").write_text(description)
+        _written_here.add(path)
+        self.retire(name, keep=path)
         return path
 
+    def retire(self, name: str, keep: str | None = None) -> None:
+        """Withdraw the complete versions of a table, apart from the one located at ``keep``."""
+        for path in {path for _, path in self._complete_versions(name)} - {keep}:
+            SharedPath(self.spark, f"{path}/{RETIRED_MARKER}").write_text("")
+            if path in _written_here:
+                _written_here.discard(path)
+                SharedPath(self.spark, path).remove()
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return its stored rows."""
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
@@ -89,15 +104,24 @@ class Store:
         if not self.has(part):
             self.write(part, rows)
 
-    def read_batches(self, name: str, schema: str) -> DataFrame:
+    def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
         """All complete batches of an append-only table."""
         paths = self._newest_versions(f"{name}/batch-*").values()
         return scan(self.spark, schema, *paths) if paths else local_table(self.spark, [], schema)
 
     def _newest_versions(self, pattern: str) -> dict[str, str]:
-        markers = SharedPath(self.spark, self.root).matches(f"{pattern}/v[0-9]*/{MARKER}")
-        versions = (marker.rsplit("/", 2)[:2] for marker in markers)
-        return {name: f"{self.root}/{name}/{version}" for name, version in versions}
+        return dict(self._complete_versions(pattern))
+
+    def _complete_versions(self, pattern: str) -> list[tuple[str, str]]:
+        """The name and location of each version that is complete and not retired, oldest first."""
+        marks = SharedPath(self.spark, self.root).matches(f"{pattern}/v[0-9]*/_*")
+        parts = [mark.rsplit("/", 2) for mark in marks]
+        retired = {(name, version) for name, version, mark in parts if mark == RETIRED_MARKER}
+        return [
+            (name, f"{self.root}/{name}/{version}")
+            for name, version, mark in parts
+            if mark == MARKER and (name, version) not in retired
+        ]
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         rows = scan(self.spark, schema, path)

@@ -49,28 +49,28 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return scan(spark, _checked_schema(spark, data_dir, name), _table_path(data_dir, name))
+    return scan(spark, _checked_schema(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
 ) -> DataFrame:
     """Read some declared columns as a stream; files added to the table's folder are new rows."""
-    path = _table_path(data_dir, name)
+    path = table_path(data_dir, name)
     declared = _checked_schema(spark, data_dir, name)
     reader = spark.readStream.schema(StructType([declared[column] for column in columns]))
     reader = reader.option("maxFilesPerTrigger", size_limit(spark, "filesPerBatch"))
     if SharedPath(spark, path).is_folder():
         return reader.parquet(path)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
-    return reader.parquet(_table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     """The declared schema. Spark would fill a column that the files lack; here it is refused."""
     declared = StructType.fromDDL(SCHEMAS[name])
     try:
-        stored = spark.read.parquet(_table_path(data_dir, name)).columns
+        stored = spark.read.parquet(table_path(data_dir, name)).columns
     except AnalysisException as error:
         # A folder to which nothing has been delivered yet is an empty table.
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
@@ -82,5 +82,5 @@ def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType
     return declared
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 A run works through whatever has arrived and stops. Run again on the same output folder, it takes
-up only the new files, so that scheduling it keeps its tables current.
+up only the new files, so that scheduling it keeps its tables current. Given an interval as
+``every``, a job keeps running instead and handles records as they arrive.
 """

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossrun.runtime import materialise
+from lossrun.runtime import materialise, scratch_scope
 from lossrun.sources.store import Store
 
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
@@ -25,10 +25,16 @@ _starting = threading.Lock()
 
 
 def consume(
-    stream: DataFrame, record_id: str, store: Store, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    record_id: str,
+    store: Store,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
 ) -> None:
     """Call ``handle(new_records, batch_no)`` for all that has arrived since the last run.
 
+    With an interval such as "10 seconds" as ``every``, it goes on until the stream is stopped.
+
     Records and their repeats may come arbitrarily late, so no watermark could be safe: the ids
     seen are kept as state, which is spread by id and checkpointed in ``store``. After a stop
     Spark replays the last batch under the same number, so ``handle`` must write by that number.
@@ -37,13 +43,15 @@ def consume(
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         # Landing the batch updates the state once, however often the handler reads the records,
         # and returns them to the job's own session, in which adaptive execution is on.
-        handle(materialise(batch, read_in=store.spark), batch_no)
+        with scratch_scope(store.spark):
+            handle(materialise(batch, read_in=store.spark), batch_no)
 
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.dropDuplicates([record_id])
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{store.root}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     with _starting, _state_on_disk(store.spark):
         query = writer.start()

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from lossrun.columns import CLAIM_TOTALS, TARGETS
 from lossrun.functions.numbers import finite, or_zero
+from lossrun.functions.outcomes import UNMATCHED, lane
 from lossrun.operators import portfolio
+from lossrun.operators.joins import join_lookup
 from lossrun.operators.quality import without_policy
 from lossrun.plans import inputs
-from lossrun.settings import DEFAULTS, Settings
+from lossrun.runtime import materialise
+from lossrun.settings import DEFAULTS, Lanes, Settings
 from lossrun.sources.keyed_table import KeyedTable
 from lossrun.sources.store import Store
 from lossrun.sources.tables import read_table, stream_table
@@ -26,6 +29,7 @@ def stream_route_filings(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> DataFrame:
     """Route each claim to a lane as it is filed, by the saved claim model's view of its policy.
 
@@ -33,13 +37,12 @@ def stream_route_filings(
     the lane ``unmatched``.
     """
     store = Store(spark, output_dir).child("filing_routing")
-    models = inputs.production_models(spark, data_dir, settings.lanes)
-    policies = read_table(spark, data_dir, "policies")
+    policies = _scored_policies(data_dir, store)
 
     def route(filings: DataFrame, batch_no: int) -> None:
-        store.append_batch("routed", batch_no, models.route(filings, policies))
+        store.append_batch("routed", batch_no, _in_lanes(filings, policies, settings.lanes))
 
-    consume(_filings(spark, data_dir), "filing_id", store, route)
+    consume(_filings(spark, data_dir), "filing_id", store, route, every)
     return store.read_batches("routed", ROUTED_SCHEMA)
 
 
@@ -48,20 +51,20 @@ def stream_daily_lane_load(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the number and amount of claims per filing day and lane, for planning adjusters' work.
 
     A late filing updates the day on which it was filed.
     """
     store = Store(spark, output_dir).child("lane_load")
-    models = inputs.production_models(spark, data_dir, settings.lanes)
-    policies = read_table(spark, data_dir, "policies")
+    policies = _scored_policies(data_dir, store)
     keys = ["filed_on", "lane"]
     load = KeyedTable(store.child("daily_totals"), keys)
 
     def add(filings: DataFrame, batch_no: int) -> None:
         arrived = (
-            models.route(filings, policies)
+            _in_lanes(filings, policies, settings.lanes)
             .groupBy(F.to_date("filed_at").alias("filed_on"), "lane")
             .agg(
                 F.count("*").alias("n_filings"),
@@ -71,16 +74,17 @@ def stream_daily_lane_load(
         add_to_totals(load, keys, arrived, batch_no)
 
     dated = _filings(spark, data_dir, "filed_at", "claim_amount").where(F.isnotnull("filed_at"))
-    consume(dated, "filing_id", store, add)
+    consume(dated, "filing_id", store, add, every)
     return load.read(LANE_LOAD_SCHEMA)
 
 
 def stream_claims_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Merge filed claims into the stored analytical table, keeping its totals and targets current.
 
-    Each batch writes only the policies that it concerns. Filings without a policy go to quarantine.
+    Each batch reads only the partitions, and writes only the policies, that it concerns. Filings
+    without a policy go to quarantine.
     """
     store = Store(spark, output_dir).child("claims_merge")
     table = KeyedTable(store.child("analytical_table"), ["id_pol"])
@@ -90,13 +94,29 @@ def stream_claims_merge(
         table.upsert(inputs.analytical(spark, data_dir).withColumns(wide_counters), revision=0)
 
     def merge(filings: DataFrame, batch_no: int) -> None:
-        current = table.read()
+        current = materialise(table.rows_for(filings))
         store.append_batch("quarantine", batch_no, without_policy(filings, current, "filing_id"))
         table.upsert(portfolio.with_new_claims(current, filings), revision=batch_no + 1)
 
-    consume(_filings(spark, data_dir, "filed_at", "claim_amount"), "filing_id", store, merge)
+    arriving = _filings(spark, data_dir, "filed_at", "claim_amount")
+    consume(arriving, "filing_id", store, merge, every)
     return table.read().select("id_pol", "new_filings", "claim_nb", *CLAIM_TOTALS, *TARGETS)
 
 
+def _scored_policies(data_dir: str, store: Store) -> KeyedTable:
+    """Every policy's ``cal_prob``, computed by the first run on an output folder."""
+    table = KeyedTable(store.child("scored_policies"), ["id_pol"])
+    if not table.exists():
+        models = inputs.production_models(store.spark, data_dir)
+        scored = models.assess(read_table(store.spark, data_dir, "policies"))
+        table.upsert(scored.select("id_pol", "cal_prob"))
+    return table
+
+
+def _in_lanes(filings: DataFrame, policies: KeyedTable, lanes: Lanes) -> DataFrame:
+    scored = join_lookup(filings, policies.rows_for(filings), ["id_pol"], ["filing_id"])
+    return scored.withColumn("lane", F.coalesce(lane("cal_prob", lanes), F.lit(UNMATCHED)))
+
+
 def _filings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return stream_table(spark, data_dir, "claim_filings", ["filing_id", "id_pol", *extra])

@@ -30,6 +30,7 @@ def stream_calibration_drift(
     data_dir: str,
     output_dir: str | None = None,
     limit: float = accuracy.DRIFT_LIMIT,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each model's monthly calibration error current, and raise an alert above the limit.
 
@@ -54,7 +55,8 @@ def stream_calibration_drift(
         monthly.upsert(errors.select(*period, "n_scores", "ece", "mce", alert), revision=batch_no)
 
     columns = ["score_id", "model_name", "scored_at", "y_prob", "y_true"]
-    consume(stream_table(spark, data_dir, "model_scores", columns), "score_id", store, update)
+    logged = stream_table(spark, data_dir, "model_scores", columns)
+    consume(logged, "score_id", store, update, every)
     figures = monthly.read(MONTHLY_SCHEMA)
     alerts = figures.where("recalibrate").count()
     if alerts:

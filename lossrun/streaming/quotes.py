@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.columns import CATEGORICAL_RATING, RATING
+from lossrun.functions.features import category_texts
 from lossrun.functions.numbers import holds
-from lossrun.models.preparation import UNSEEN_CODE, CategoryCodes
 from lossrun.models.production import ASSESSMENT
-from lossrun.operators.ranking import with_percentile
+from lossrun.operators.joins import join_lookup
+from lossrun.operators.reshape import long_form
 from lossrun.plans import inputs
-from lossrun.runtime import in_parallel, materialise
+from lossrun.runtime import materialise
 from lossrun.settings import DEFAULTS, Settings
+from lossrun.sources.keyed_table import KeyedTable
+from lossrun.sources.percentile_table import PercentileTable
 from lossrun.sources.store import Store
 from lossrun.sources.tables import read_table, stream_table
 from lossrun.streaming.consumer import consume
@@ -32,50 +35,59 @@ ASSESSED_SCHEMA = (
 )
 REJECTED_SCHEMA = "quote_id bigint, failed_column string"
 
+_OPTION = ("column_name", "value")
+
 
 def stream_quote_assessment(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> DataFrame:
     """Assess valid quotes with the saved models and rank them in the portfolio; reject the rest.
 
     A quote is valid if its numbers lie within the entry form's limits and the portfolio knows its
-    categories. A rejected one names the first column that fails.
+    categories. A rejected one names the first column that fails. The first run on an output folder
+    stores the portfolio's categories and distribution, in which batches only look things up.
     """
     store = Store(spark, output_dir).child("quote_assessment")
     models = inputs.production_models(spark, data_dir, settings.lanes)
-    policies = read_table(spark, data_dir, "policies")
-    known, portfolio = in_parallel(
-        spark,
-        [
-            lambda: CategoryCodes.fit(policies, CATEGORICAL_RATING),
-            lambda: materialise(models.margin_frequencies(policies)),
-        ],
-    )
+    options = KeyedTable(store.child("options"), _OPTION)
+    if not store.has("ranks"):
+        policies = read_table(spark, data_dir, "policies")
+        options.upsert(_categories(policies).distinct(), revision=0)
+        PercentileTable.write(store, "ranks", models.assess(policies), "claim_margin")
+    ranks = PercentileTable(store, "ranks")
 
     def assess(quotes: DataFrame, batch_no: int) -> None:
-        checked = with_failed_column(quotes, known)
+        checked = materialise(with_failed_column(quotes, options))
         is_valid = F.isnull("failed_column")
         store.append_batch("rejected", batch_no, checked.where(~is_valid))
         assessed = models.assess(checked.where(is_valid))
         assessed = assessed.select("quote_id", "claim_margin", *ASSESSMENT)
-        ranked = with_percentile(assessed, portfolio, "claim_margin", ["quote_id"])
+        ranked = ranks.rank(assessed, "claim_margin", ["quote_id"])
         store.append_batch("assessed", batch_no, ranked.drop("claim_margin"))
 
     requests = stream_table(spark, data_dir, "quote_requests", ["quote_id", *RATING])
-    consume(requests, "quote_id", store, assess)
+    consume(requests, "quote_id", store, assess, every)
     return store.read_batches("rejected", REJECTED_SCHEMA).unionByName(
         store.read_batches("assessed", ASSESSED_SCHEMA), allowMissingColumns=True
     )
 
 
-def with_failed_column(quotes: DataFrame, known: CategoryCodes) -> DataFrame:
+def with_failed_column(quotes: DataFrame, options: KeyedTable) -> DataFrame:
     """Add the first column that is outside the form's limits or not among its options, if any."""
     outside = [
         F.when(~holds(F.col(name).between(*limits)), name) for name, limits in FORM_LIMITS.items()
     ]
-    unknown = [F.when(F.col(f"code_{name}") == UNSEEN_CODE, name) for name in known.columns]
-    coded = known.encode(quotes, "quote_id", fill=False)
-    return coded.select(*quotes.columns, F.coalesce(*outside, *unknown).alias("failed_column"))
+    entered = _categories(quotes, "quote_id")
+    known = join_lookup(entered, options.rows_for(entered), _OPTION, ["quote_id"], "inner")
+    known = known.groupBy("quote_id").agg(F.collect_list("column_name").alias("known"))
+    unknown = [F.when(~holds(F.array_contains("known", name)), name) for name in CATEGORICAL_RATING]
+    failed = F.coalesce(*outside, *unknown).alias("failed_column")
+    return quotes.join(known, "quote_id", "left").select(*quotes.columns, failed)
+
+
+def _categories(risks: DataFrame, *keep: str) -> DataFrame:
+    return long_form(risks, category_texts(CATEGORICAL_RATING), keep=keep).dropna()

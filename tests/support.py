@@ -19,6 +19,7 @@ from tests import brute_force
 
 LARGE_DATA_LIMITS = {
     "spark.lossrun.rowsPerSlice": "7",
+    "spark.lossrun.rowsPerBucket": "50",
     "spark.lossrun.rowsPerTrainingTask": "400",
     "spark.lossrun.rowsPerClassifierTask": "0",
     "spark.lossrun.broadcastBytes": "0",

@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from lossrun.models import anomaly
 from lossrun.plans import fraud
 from lossrun.settings import Anomaly
 from tests import brute_force
-from tests.support import defined_result, frame
+from tests.support import LARGE_DATA_LIMITS, defined_result, frame, session_options
 
 
 def as_points(spark, points):
@@ -71,6 +72,16 @@ def test_approximate_neighbours_are_mostly_true_and_give_the_factors(spark, requ
     np.testing.assert_allclose(result[["k_distance", "lof"]], implied[["k_distance", "lof"]])
 
 
+def test_approximate_factors_ignore_partitions_cores_and_size_limits(spark, monkeypatch):
+    points = as_points(spark, np.random.default_rng(3).normal(size=(5000, 5)))
+    first = frame(anomaly.local_outlier_factors(points, "id", rotations=2), "id")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with session_options(spark, LARGE_DATA_LIMITS):
+        second = frame(anomaly.local_outlier_factors(points.repartition(5), "id", rotations=2), "id")
+    assert np.array_equal(np.stack(first["neighbour_ids"]), np.stack(second["neighbour_ids"]))
+    np.testing.assert_allclose(first["lof"], second["lof"])
+
+
 def test_isolation_ranks_planted_outliers_first_and_repeats(spark):
     random = np.random.default_rng(1)
     points = np.vstack([[(9, 9, 0), (-8, 9, 0)], random.normal(size=(900, 3)) * (1, 1, 0)])

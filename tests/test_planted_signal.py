@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from lossrun.jobs.fraud_triage import fraud_model_explanations
 from lossrun.jobs.risk_assessment import risk_assessment_job
@@ -16,7 +17,7 @@ from lossrun.settings import DEFAULTS, Anomaly, Boosting, Forest
 from lossrun.sources.store import Store
 from tests import brute_force
 from tests.made_up_tables import planted_tables, write_tables
-from tests.support import frame, records
+from tests.support import LARGE_DATA_LIMITS, frame, records, session_options
 
 SMALL = Boosting(trees=15, rate=0.3, depth=2)
 SETTINGS = replace(
@@ -68,6 +69,15 @@ def test_predictions_recover_the_planted_factor(spark, planted, query, key, pred
     assert (typical.loc[True] / typical.loc[False]).between(4, 12).all()
 
 
+def test_the_forest_ignores_row_order_cores_and_size_limits(spark, planted, tmp_path, monkeypatch):
+    first = frame(training.forest_claim_model(spark, planted, settings=SETTINGS), "id_pol")
+    reversed_rows = write_tables(tmp_path, {"policies": planted_tables()["policies"][::-1]})
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with session_options(spark, LARGE_DATA_LIMITS):
+        second = frame(training.forest_claim_model(spark, reversed_rows, settings=SETTINGS), "id_pol")
+    np.testing.assert_allclose(first["claim_prob"], second["claim_prob"])
+
+
 def test_a_signal_among_many_small_categories_is_found(spark, tmp_path):
     regions = np.repeat(np.arange(655), np.where(np.arange(655) < 255, 70, 60))
     claims = np.random.default_rng(0).random(len(regions)) < np.where(regions < 455, 0.03, 0.3)

@@ -28,10 +28,14 @@ def test_scenarios_cover_every_complete_profile(spark, awkward_data, either_path
     policies = pd.DataFrame(records(awkward_data, "policies"))
     profiles = policies[list(CATEGORICAL_RATING)].dropna().drop_duplicates()
     assert len(result.drop_duplicates(["scenario", *CATEGORICAL_RATING])) == 4 * len(profiles)
-    risks = [
-        dict(zip(scoring.SCENARIO_COLUMNS, scoring.SCENARIOS[row["scenario"]]), **row)
-        for row in result.to_dict("records")
-    ]
+    names = ("driv_age", "veh_age", "bonus_malus", "exposure", "density")
+    presets = {
+        "low_risk": (45, 8, 80, 1.0, 250),
+        "young_driver": (22, 2, 115, 0.5, 3000),
+        "senior_driver": (76, 6, 95, 0.8, 400),
+        "high_risk": (24, 1, 150, 1.0, 9000),
+    }
+    risks = [dict(zip(names, presets[row["scenario"]]), **row) for row in result.to_dict("records")]
     assert_assessed(result, risks, awkward_data)
 
 

@@ -9,11 +9,11 @@ from lossrun.settings import DEFAULTS, Costs, load_settings
 from lossrun.sources.store import Store
 
 
-def test_a_missing_or_empty_file_gives_the_defaults(tmp_path):
+def test_a_missing_or_empty_file_gives_the_defaults(spark, tmp_path):
     assert DEFAULTS.costs == Costs(missed_fraud=5000, false_alert=150)
-    assert load_settings() == load_settings(tmp_path / "absent.yaml") == DEFAULTS
+    assert load_settings(spark) == load_settings(spark, tmp_path / "absent.yaml") == DEFAULTS
     (tmp_path / "empty.yaml").write_text("costs:\n")
-    assert load_settings(tmp_path / "empty.yaml") == DEFAULTS
+    assert load_settings(spark, tmp_path / "empty.yaml") == DEFAULTS
 
 
 @pytest.mark.parametrize(
@@ -23,18 +23,18 @@ def test_a_missing_or_empty_file_gives_the_defaults(tmp_path):
         ("own.json", '{"costs": {"false_alert": 90}, "fraud_boosting": {"depth": 3}}'),
     ],
 )
-def test_a_file_overrides_only_what_it_states(tmp_path, name, text):
+def test_a_file_overrides_only_what_it_states(spark, tmp_path, name, text):
     (tmp_path / name).write_text(text)
-    settings = load_settings(tmp_path / name)
+    settings = load_settings(spark, (tmp_path / name).as_uri())
     assert settings.costs == Costs(missed_fraud=5000, false_alert=90)
     assert (settings.fraud_boosting.depth, settings.fraud_boosting.trees) == (3, 500)
 
 
 @pytest.mark.parametrize("text", ["cost: {}", "lanes: {review_from: 0.9}", "boosting: {depth: 9}"])
-def test_misspelt_or_impossible_settings_are_refused(tmp_path, text):
+def test_misspelt_or_impossible_settings_are_refused(spark, tmp_path, text):
     (tmp_path / "own.yaml").write_text(text)
     with pytest.raises(ValueError):
-        load_settings(tmp_path / "own.yaml")
+        load_settings(spark, tmp_path / "own.yaml")
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

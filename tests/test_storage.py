@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,17 +51,59 @@ def test_upserts_win_in_order_across_compactions_and_ignore_replays(spark, tmp_p
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
-def test_recording_a_run_again_adds_nothing_and_spares_other_runs(spark, tmp_path):
-    log = RunLog(Store(spark, tmp_path))
-    log.record_run("first", {"depth": 7}, {"auc": None})
-    log.record_run("second", {"depth": 5}, {"auc": 0.6})
-    before = set(log.read().collect())
-    log.record_run("first", {"depth": 7}, {"auc": None})
-    assert set(log.read().collect()) == before
-    log.record_run("first", {"depth": 7}, {"auc": 0.7})
-    (changed,) = set(log.read().collect()) - before
-    assert changed[:4] == ("first", "metric", "auc", 0.7)
-    assert log.read().count() == 4
+def test_small_updates_spare_the_full_copy_and_lookups_read_few_partitions(
+    spark, tmp_path, as_if_large, capsys
+):
+    store = Store(spark, tmp_path)
+    table = KeyedTable(store, ["id"], max_updates=2)
+    for revision, size in enumerate([1000, 5, 4, 3, 2, 1]):
+        table.upsert(spark.range(size).withColumn("value", F.lit(revision)))
+    assert store.names() == ["000000000-full-20", "000000005-merged"]
+    found = table.rows_for(spark.createDataFrame([(0,), (3,), (77,), (-1,), (None,)], "id long"))
+    assert dict(found.collect()) == {0: 5, 3: 2, 77: 0}
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[key_bucket\S* IN \(\d+(,\d+){,4}\)", capsys.readouterr().out)
+    assert table.read().count() == 1000
+
+
+def test_a_rerun_leaves_one_copy_and_deletes_only_what_this_application_wrote(spark, tmp_path):
+    store = Store(spark, tmp_path / "own")
+    for size in (1, 2):
+        store.write("numbers", spark.range(size))
+    assert [path.name for path in (tmp_path / "own/numbers").iterdir()] == ["v000002"]
+    inherited = shutil.copytree(tmp_path / "own", tmp_path / "inherited")
+    assert Store(spark, inherited).write("numbers", spark.range(3)).count() == 3
+    assert [path.parent.name for path in inherited.glob("numbers/*/_retired")] == ["v000002"]
+    assert any(inherited.glob("numbers/v000002/*.parquet"))
+
+
+def test_a_new_run_is_appended_and_a_retry_adds_nothing(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    first = RunLog(store)
+    first.record_run("claims", {"depth": 2, "loss": "log"}, {"auc": None})
+    before = set(first.read().collect())
+    RunLog(store, first.execution).record_run("claims", {"depth": 2, "loss": "log"}, {"auc": None})
+    assert set(first.read().collect()) == before
+    RunLog(store).record_run("claims", {"depth": 3}, {"auc": 0.7})
+    after = set(first.read().collect())
+    assert before < after
+    assert len({row.run_id for row in after}) == 2
+    assert {row[2:5] for row in after} == {
+        ("depth", 2, None),
+        ("loss", None, "log"),
+        ("auc", None, None),
+        ("depth", 3, None),
+        ("auc", 0.7, None),
+    }
+
+
+def test_a_scope_removes_its_scratch_tables_and_no_others(spark):
+    outside = runtime.materialise(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.in_parallel(spark, [lambda: runtime.materialise(spark.range(3))])
+        files = inside.inputFiles()
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert outside.count() == 3
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

@@ -13,11 +13,20 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from lossrun.columns import CATEGORICAL_RATING
 from lossrun.sources.store import Store
+from lossrun.sources.tables import stream_table
 from lossrun.streaming import filings, monitoring, quotes
+from lossrun.streaming.consumer import consume
 from tests import brute_force
 from tests.made_up_tables import awkward_tables, write_table
 from tests.support import assert_assessed, assert_same_rows, frame, records
 
+FORM_LIMITS = {
+    "driv_age": (18, 100),
+    "veh_age": (0, 30),
+    "bonus_malus": (50, 350),
+    "exposure": (0, 1),
+    "density": (1, 30_000),
+}
 JOBS = [
     (filings.stream_route_filings, "claim_filings"),
     (filings.stream_daily_lane_load, "claim_filings"),
@@ -56,7 +65,7 @@ def test_quotes_are_rejected_for_their_first_fault_or_assessed(spark, awkward_da
     policies = records(awkward_data, "policies")
 
     def first_fault(quote):
-        for name, (low, high) in quotes.FORM_LIMITS.items():
+        for name, (low, high) in FORM_LIMITS.items():
             if quote[name] is None or not low <= quote[name] <= high:
                 return name
         for name in CATEGORICAL_RATING:
@@ -90,6 +99,8 @@ def test_batches_and_a_stop_after_every_write_change_nothing(
 
     write_table(tmp_path, streamed, arriving[1::3] + arriving[:30], part="second")
     write_table(tmp_path, streamed, arriving[2::3], part="third")
+    # Later batches must get by on what the first run has stored of the portfolio.
+    write_table(tmp_path, "policies", [])
     write, stops = Store.write, []
 
     def write_and_stop(store, name, *arguments, **options):
@@ -109,6 +120,21 @@ def test_batches_and_a_stop_after_every_write_change_nothing(
     assert_same_rows(result, expected)
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
+    write_table(tmp_path, "claim_filings", [{"filing_id": 1}], part="first")
+    stream, batches = stream_table(spark, tmp_path, "claim_filings", ["filing_id"]), []
+
+    def handle(batch, batch_no):
+        batches.append([row.filing_id for row in batch.collect()])
+        if batch_no:
+            raise RuntimeError("stopped by the test")
+        write_table(tmp_path, "claim_filings", [{"filing_id": 1}, {"filing_id": 2}], part="second")
+
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        consume(stream, "filing_id", Store(spark, tmp_path / "output"), handle, every="1 second")
+    assert batches == [[1], [2]]
+
+
 def test_unusable_records_are_kept_in_quarantine(spark, awkward_data, tmp_path):
     store = Store(spark, tmp_path)
     merged = frame(filings.stream_claims_merge(spark, awkward_data, tmp_path))
