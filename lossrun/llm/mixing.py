@@ -25,7 +25,7 @@ Weights = Callable[[DataFrame], DataFrame]
 STRETCH_BITS = 12
 
 # Each draw fills what the previous one left open, from the documents that still fit.
-DRAWS = 3
+DRAWS = 2
 
 _SOURCE_KEY = "source_key"
 
@@ -94,8 +94,10 @@ def plan_mix(
         _SOURCE_KEY, "source_size", "target", epochs.alias("epochs")
     )
     plan = join_lookup(sized, targets, [_SOURCE_KEY], ["doc_id"]).withColumn("drawn", F.lit(False))
-    for draw in range(1, DRAWS + 1):
-        plan = _draw(staged(plan), F.xxhash64("doc_id", F.lit(seed)), is_last=draw == DRAWS)
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    for _ in range(DRAWS):
+        plan = _draw(_with_room(plan), lot)
+    plan = _draw_closest(_with_room(plan), lot)
     copies = (F.col("epochs") + F.col("drawn").cast("int")).cast("int").alias("copies")
     return plan.select("doc_id", "source", "size", "source_size", "target", copies)
 
@@ -114,21 +116,21 @@ def mix_sources(
     )
 
 
-def _draw(plan: DataFrame, lot: Column, is_last: bool) -> DataFrame:
-    """Mark more documents as ``drawn``, in the order of ``lot``, while their source has room.
+def _with_room(plan: DataFrame) -> DataFrame:
+    """Add the ``room`` that the documents drawn so far leave of their source's fraction."""
+    plan = staged(plan.drop("room"))
+    fraction = F.max(F.col("target") - F.col("epochs") * F.col("source_size"))
+    room = fraction - or_zero(F.sum(F.when(F.col("drawn"), F.col("size"))))
+    rooms = plan.groupBy(_SOURCE_KEY).agg(room.alias("room"))
+    return join_lookup(plan, rooms, [_SOURCE_KEY], ["doc_id"])
 
-    The last draw also takes a document that overshoots by less than it would leave open.
-    """
+
+def _draw(plan: DataFrame, lot: Column) -> DataFrame:
+    """Mark more documents as ``drawn``, in the order of ``lot``, while their source has room."""
     size, drawn = F.col("size"), F.col("drawn")
-    fraction = F.max(F.col("target") - F.col("epochs") * F.col("source_size"))
-    rooms = plan.groupBy(_SOURCE_KEY).agg(
-        (fraction - or_zero(F.sum(F.when(drawn, size)))).alias("room")
-    )
-    needed = size / 2 if is_last else size
-    eligible = ~drawn & (size > 0) & (needed <= F.col("room"))
-    rows = join_lookup(plan, rooms, [_SOURCE_KEY], ["doc_id"]).withColumns(
-        {"offered": or_zero(F.when(eligible, size)), "stretch": F.shiftright(lot, 64 - STRETCH_BITS)}
-    )
+    eligible = ~drawn & size.between(1, F.col("room"))
+    rows = plan.withColumn("offered", or_zero(F.when(eligible, size)))
+    rows = rows.withColumn("stretch", F.shiftright(lot, 64 - STRETCH_BITS))
 
     stretch = [_SOURCE_KEY, "stretch"]
     earlier = Window.partitionBy(_SOURCE_KEY).orderBy("stretch")
@@ -142,6 +144,18 @@ def _draw(plan: DataFrame, lot: Column, is_last: bool) -> DataFrame:
     before = F.col("start") + F.sum("offered").over(within) - F.col("offered")
     return (
         rows.join(starts.hint("shuffle_hash"), stretch, "left")
-        .withColumn("drawn", drawn | (eligible & (before + needed <= F.col("room"))))
+        .withColumn("drawn", drawn | (eligible & (before + size <= F.col("room"))))
         .select(plan.columns)
     )
+
+
+def _draw_closest(plan: DataFrame, lot: Column) -> DataFrame:
+    """Mark in each source the one more document that brings it nearest to its target, if any."""
+    miss = F.abs(F.col("room") - F.col("size"))
+    closest = (
+        plan.where(~F.col("drawn") & (miss < F.col("room")))
+        .groupBy(_SOURCE_KEY)
+        .agg(F.min_by("doc_id", F.struct(miss, lot)).alias("closest"))
+    )
+    chosen = F.col("drawn") | F.col("doc_id").eqNullSafe(F.col("closest"))
+    return join_lookup(plan, closest, [_SOURCE_KEY], ["doc_id"]).withColumn("drawn", chosen)
