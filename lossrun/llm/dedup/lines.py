@@ -30,6 +30,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> D
         raise ValueError("min_lines must be at least 1")
     suffixes = suffix_array(_line_ids(docs), ["line_hash", "line_check"])
     intervals = lcp_intervals(lcp_array(suffixes), [1, min_lines])
+    long_run = F.col("length") >= min_lines
+    intervals = intervals.withColumn("length", F.when(long_run, F.col("length")).otherwise(1))
     by_rank = intervals.groupBy("rank").agg(F.collect_list(F.struct("*")).alias("intervals"))
 
     def is_later_copy(interval: Column) -> Column:
