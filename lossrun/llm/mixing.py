@@ -8,6 +8,7 @@ Each source then gives its whole epochs and a seeded sample of whole documents f
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,6 @@ Weights = Callable[[DataFrame], DataFrame]
 # The seeded order of a source is cut into 2**12 stretches, so that no task sorts a whole source.
 STRETCH_BITS = 12
 
-# Each draw fills what the previous one left open, from the documents that still fit.
-DRAWS = 2
-
 _SOURCE_KEY = "source_key"
 
 
@@ -95,9 +93,10 @@ def plan_mix(
     )
     plan = join_lookup(sized, targets, [_SOURCE_KEY], ["doc_id"]).withColumn("drawn", F.lit(False))
     lot = F.xxhash64("doc_id", F.lit(seed))
-    for _ in range(DRAWS):
-        plan = _draw(_with_room(plan), lot)
-    plan = _draw_closest(_with_room(plan), lot)
+    # A long document can end a draw early, so a second one goes on without it. What still remains
+    # open is closed by overshooting with one document and handing back others.
+    for step in (_draw, _draw, partial(_move_closest, overshoot=True), _draw, _move_closest):
+        plan = step(_with_room(plan), lot)
     copies = (F.col("epochs") + F.col("drawn").cast("int")).cast("int").alias("copies")
     return plan.select("doc_id", "source", "size", "source_size", "target", copies)
 
@@ -126,9 +125,9 @@ def _with_room(plan: DataFrame) -> DataFrame:
 
 
 def _draw(plan: DataFrame, lot: Column) -> DataFrame:
-    """Mark more documents as ``drawn``, in the order of ``lot``, while their source has room."""
-    size, drawn = F.col("size"), F.col("drawn")
-    eligible = ~drawn & size.between(1, F.col("room"))
+    """In the order of ``lot``, draw documents while there is room, or hand back those in excess."""
+    size, gap = F.col("size"), F.abs("room")
+    eligible = _can_move() & (size <= gap)
     rows = plan.withColumn("offered", or_zero(F.when(eligible, size)))
     rows = rows.withColumn("stretch", F.shiftright(lot, 64 - STRETCH_BITS))
 
@@ -144,18 +143,26 @@ def _draw(plan: DataFrame, lot: Column) -> DataFrame:
     before = F.col("start") + F.sum("offered").over(within) - F.col("offered")
     return (
         rows.join(starts.hint("shuffle_hash"), stretch, "left")
-        .withColumn("drawn", drawn | (eligible & (before + size <= F.col("room"))))
+        .withColumn("drawn", F.col("drawn") != (eligible & (before + size <= gap)))
         .select(plan.columns)
     )
 
 
-def _draw_closest(plan: DataFrame, lot: Column) -> DataFrame:
-    """Mark in each source the one more document that brings it nearest to its target, if any."""
-    miss = F.abs(F.col("room") - F.col("size"))
+def _move_closest(plan: DataFrame, lot: Column, overshoot: bool = False) -> DataFrame:
+    """Draw or hand back the document whose size is nearest to its source's gap, if that helps.
+
+    With ``overshoot`` it is moved wherever a word or more is open, even if the gap grows.
+    """
+    gap = F.abs("room")
+    miss = F.abs(gap - F.col("size"))
     closest = (
-        plan.where(~F.col("drawn") & (miss < F.col("room")))
+        plan.where(_can_move() & (gap >= 1 if overshoot else miss < gap))
         .groupBy(_SOURCE_KEY)
         .agg(F.min_by("doc_id", F.struct(miss, lot)).alias("closest"))
     )
-    chosen = F.col("drawn") | F.col("doc_id").eqNullSafe(F.col("closest"))
-    return join_lookup(plan, closest, [_SOURCE_KEY], ["doc_id"]).withColumn("drawn", chosen)
+    moved = F.col("drawn") != F.col("doc_id").eqNullSafe(F.col("closest"))
+    return join_lookup(plan, closest, [_SOURCE_KEY], ["doc_id"]).withColumn("drawn", moved)[plan.columns]
+
+
+def _can_move() -> Column:
+    return (F.col("size") > 0) & (F.col("drawn") == (F.col("room") < 0))
