@@ -25,8 +25,9 @@ def brute_force(texts: dict, min_lines: int, min_chars: int) -> dict:
         for start, (_, first) in enumerate(filled):
             for length in {min_lines, 1 if len(first) >= min_chars else min_lines}:
                 numbers, run = zip(*filled[start : start + length])
-                if len(run) == length:
-                    deleted |= set(numbers) if run in seen else set()
+                if len(run) == length and run in seen:
+                    deleted.update(range(numbers[0], numbers[-1] + 1))
+                elif len(run) == length:
                     seen.add(run)
         kept = "\n".join(line for no, line in enumerate(lines) if no not in deleted)
         result[doc_id] = (text and kept, len(deleted))
