@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.functions.bins import whole_division
-from lossrun.models.boosting.categories import CategoryHistory, fit_categories
+from lossrun.models.boosting.categories import CategoryMeans, fit_categories
 from lossrun.models.boosting.trees import Split, category_places
 from lossrun.models.fitting.blocks import numbers
 from lossrun.operators.ordering import ordered
@@ -36,7 +36,7 @@ class Binning:
     """The borders of all features. Those of a categorical one apply to its mean target."""
 
     borders: dict[str, list[float]]
-    histories: dict[str, CategoryHistory]
+    category_means: dict[str, CategoryMeans]
 
     @property
     def starts(self) -> np.ndarray:
@@ -57,9 +57,9 @@ class Binning:
         return Split(name, threshold=self.borders[name][split.bin_no])
 
     def _values(self, table: pa.Table, name: str) -> np.ndarray:
-        if name not in self.histories:
+        if name not in self.category_means:
             return numbers(table, name)
-        categories, means, _ = self.histories[name]
+        categories, means, _ = self.category_means[name]
         return means[table["_lot"].to_numpy(), category_places(table[name], categories)]
 
 
@@ -68,9 +68,9 @@ def fit_binning(
 ) -> Binning:
     """At most ``n_bins`` bins for each column of doubles or of text, and one for missing numbers."""
     fits = [lambda: _borders(rows, numeric, n_bins), lambda: fit_categories(rows, categorical)]
-    borders, histories = in_parallel(rows.sparkSession, fits)
-    borders |= {name: history.borders(n_bins) for name, history in histories.items()}
-    return Binning(borders, histories)
+    borders, category_means = in_parallel(rows.sparkSession, fits)
+    borders |= {name: means.borders(n_bins) for name, means in category_means.items()}
+    return Binning(borders, category_means)
 
 
 def best_split(

@@ -1,7 +1,7 @@
 """Categories as numbers: the smoothed mean target of each, kept free of a row's own label.
 
-Rows are dealt at random into a sequence of *lots*. While fitting, a row sees its category's mean
-over the earlier lots only. All other rows, and all later scoring, see the mean over all lots.
+Rows are dealt at random into *lots*. While fitting, a row sees its category's mean over the other
+lots only. Rows that are not fitted, and all later scoring, see the mean over all lots.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ PRIOR_ROWS = 20
 MAX_CELLS = 4_000_000
 
 
-class CategoryHistory(NamedTuple):
-    """``means[lot, place]`` covers the lots before; place 0 stands for any unseen category."""
+class CategoryMeans(NamedTuple):
+    """``means[lot, place]`` covers all other lots; place 0 stands for any unseen category."""
 
     categories: tuple[str | None, ...]
     means: np.ndarray
@@ -44,8 +44,8 @@ class CategoryHistory(NamedTuple):
         return borders.tolist()
 
 
-def fit_categories(rows: DataFrame, names: Sequence[str]) -> dict[str, CategoryHistory]:
-    """The history of every category, null included, from rows with a ``_lot`` and a ``_target``.
+def fit_categories(rows: DataFrame, names: Sequence[str]) -> dict[str, CategoryMeans]:
+    """The means of every category, null included, from rows with a ``_lot`` and a ``_target``.
 
     Targets are averaged on a logarithmic scale, so that one huge amount cannot decide a mean.
     """
@@ -59,15 +59,15 @@ def fit_categories(rows: DataFrame, names: Sequence[str]) -> dict[str, CategoryH
     table = cells.limit(MAX_CELLS + 1).toArrow()
     if len(table) > MAX_CELLS:
         raise ValueError(f"the columns {list(names)} have too many categories for one model")
-    histories = {}
+    category_means = {}
     for name in names:
         own = table.filter(pc.equal(table["column_name"], name))
         categories = tuple(own["value"].unique().sort().to_pylist())
         totals = np.zeros((2, LOTS + 1, len(categories) + 1))
         places = category_places(own["value"], categories)
-        totals[:, own["_lot"].to_numpy() + 1, places] = own["count"], own["sum"]
-        counts, sums = totals.cumsum(axis=1)
+        totals[:, own["_lot"].to_numpy(), places] = own["count"], own["sum"]
+        counts, sums = totals.sum(axis=1, keepdims=True) - totals
         overall = sums[LOTS].sum() / max(counts[LOTS].sum(), 1)
         means = (sums + PRIOR_ROWS * overall) / (counts + PRIOR_ROWS)
-        histories[name] = CategoryHistory(categories, means, counts[LOTS])
-    return histories
+        category_means[name] = CategoryMeans(categories, means, counts[LOTS])
+    return category_means

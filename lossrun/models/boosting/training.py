@@ -45,7 +45,7 @@ class TrainingSet:
     """Binned and cached rows on which any number of models can be trained.
 
     Rows where ``held_aside`` is true decide when to stop and are not fitted. ``key`` and ``seed``
-    set the random order in which categories learn their means. With at most ``task_rows`` rows, a
+    deal the rows to the lots from which categories get means. With at most ``task_rows`` rows, a
     pass is shorter than the start of a Spark job, so each ``train`` makes all its passes within
     one task; the model is the same. Use it as a context manager to free the cache afterwards.
     """
@@ -103,7 +103,7 @@ class TrainingSet:
             )
             for tree, weight in zip(kept, weights)
         ]
-        values = {name: history.final() for name, history in self._binning.histories.items()}
+        values = {name: means.final() for name, means in self._binning.category_means.items()}
         return BoostedModel(self._features, Ensemble(trees, values), loss.link)
 
 
