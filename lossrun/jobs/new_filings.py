@@ -93,7 +93,8 @@ def filing_triage_job(
         for route in ROUTES:
             triage.append_batch(f"queues/{route}", batch_no, triaged.where(F.col("route") == route))
 
-    consume(stream_table(spark, data_dir, "claim_filings", _FILING), "filing_id", triage, queue, every)
+    arriving = stream_table(spark, data_dir, "claim_filings", _FILING)
+    consume(arriving, "filing_id", triage, queue, every)
     queues = (triage.read_batches(f"queues/{route}", TRIAGED_SCHEMA) for route in ROUTES)
     return reduce(DataFrame.unionByName, queues)
 

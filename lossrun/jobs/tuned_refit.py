@@ -42,7 +42,7 @@ def tuned_refit_job(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Search the claim model's settings, refit with the best, and report the gain over the defaults.
+    """Search the claim model's settings, refit with the best and report the gain on the default.
 
     The search fits on the train policies and validates on the early-stop ones. Both refits, without
     class weights, also learn from the calibration policies. Only the final AUCs use the test set.
@@ -69,7 +69,8 @@ def tuned_refit_job(
     predictions = {f"p_{name}": model.prediction() for name, model in models.items()}
     scored = materialise(policies.select("id_pol", "has_claim", SPLIT, *named(predictions)))
 
-    test = long_form(scored.where(in_split(TEST)), dict(zip(sizes, predictions)), keep=["has_claim"])
+    by_model = dict(zip(sizes, predictions))
+    test = long_form(scored.where(in_split(TEST)), by_model, keep=["has_claim"])
     aucs = {}
     for row in classification_report(test, ["column_name"], "value", "has_claim").collect():
         metrics = row.asDict()

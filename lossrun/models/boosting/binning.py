@@ -66,7 +66,7 @@ class Binning:
 def fit_binning(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], n_bins: int
 ) -> Binning:
-    """At most ``n_bins`` bins for each column of doubles or of text, and one for missing numbers."""
+    """At most ``n_bins`` bins per column of doubles or of text, and one for missing numbers."""
     fits = [lambda: _borders(rows, numeric, n_bins), lambda: fit_categories(rows, categorical)]
     borders, category_means = in_parallel(rows.sparkSession, fits)
     borders |= {name: means.borders(n_bins) for name, means in category_means.items()}

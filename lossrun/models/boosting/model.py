@@ -61,9 +61,10 @@ class BoostedModel:
         used = self.features
         row = (self.link, used.numeric, used.categorical, list(used.fills.items()))
         coded = [(name, *values) for name, values in self.ensemble.category_values.items()]
+        categories = local_table(store.spark, coded, _CATEGORIES_SCHEMA)
         store.write_all(
             {
-                "categories": lambda: local_table(store.spark, coded, _CATEGORIES_SCHEMA).coalesce(1),
+                "categories": lambda: categories.coalesce(1),
                 "trees": lambda: self.ensemble.to_table(store.spark, _MODEL_NAME).coalesce(1),
             }
         )

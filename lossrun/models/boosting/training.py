@@ -121,8 +121,8 @@ class _Run:
         self.done = False
 
     def request(self) -> Request:
-        recent = tuple(self.recent)
-        return Request(self._number, self._recipe.loss, self._start, recent, self._draft, self._side)
+        loss, recent = self._recipe.loss, tuple(self.recent)
+        return Request(self._number, loss, self._start, recent, self._draft, self._side)
 
     def kept(self) -> list[BinTree]:
         """The constant to start from, and the trees up to the least loss on the rows held aside."""

@@ -232,8 +232,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         # Rounding leaves a constant column a tiny variance, so constancy is judged by the extremes.
         both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
         pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-        figures = {"pair": F.lit(number), "n_pairs": F.count(a), "pearson": F.when(both_vary, pearson)}
-        return F.struct(*named(figures))
+        figures = {"n_pairs": F.count(a), "pearson": F.when(both_vary, pearson)}
+        return F.struct(F.lit(number).alias("pair"), *named(figures))
 
     per_pair = F.array(*(measure(*pair) for pair in enumerate(pairs)))
     measured = rows.agg(per_pair.alias("pairs")).select(F.inline("pairs"))

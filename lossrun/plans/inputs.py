@@ -61,7 +61,7 @@ def closed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filings_with_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filing of a known policy once, with its rating values and any verdict as ``is_fraud``."""
+    """Each filing of a known policy once, with rating values and any verdict as ``is_fraud``."""
     filings = read_table(spark, data_dir, "claim_filings")
     filings = filings.select("filing_id", "id_pol", "claim_amount").distinct()
     rated = read_table(spark, data_dir, "policies").select("id_pol", *RATING)

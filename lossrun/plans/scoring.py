@@ -56,8 +56,9 @@ def calibrated_risk_histogram(spark: SparkSession, data_dir: str, n_bins: int =
     scored = inputs.production_models(spark, data_dir).assess(policies).select("cal_prob")
     bins = histograms(materialise(scored), {"cal_prob": ("cal_prob", n_bins)})
     whole, count = Window.partitionBy("series_name"), F.sum("n_values")
-    cumulated = bins.withColumn("cum_pct", percent(count.over(whole.orderBy("bin_no")), count.over(whole)))
-    return cumulated.drop("series_name").withColumnRenamed("n_values", "n_policies")
+    cum_pct = percent(count.over(whole.orderBy("bin_no")), count.over(whole))
+    bins = bins.withColumn("cum_pct", cum_pct).drop("series_name")
+    return bins.withColumnRenamed("n_values", "n_policies")
 
 
 def scenario_grid_scoring(

@@ -77,7 +77,8 @@ def test_approximate_factors_ignore_partitions_cores_and_size_limits(spark, monk
     first = frame(anomaly.local_outlier_factors(points, "id", rotations=2), "id")
     monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
     with session_options(spark, LARGE_DATA_LIMITS):
-        second = frame(anomaly.local_outlier_factors(points.repartition(5), "id", rotations=2), "id")
+        dealt = points.repartition(5)
+        second = frame(anomaly.local_outlier_factors(dealt, "id", rotations=2), "id")
     assert np.array_equal(np.stack(first["neighbour_ids"]), np.stack(second["neighbour_ids"]))
     np.testing.assert_allclose(first["lof"], second["lof"])
 

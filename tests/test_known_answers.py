@@ -26,7 +26,9 @@ def tiny(spark, tmp_path_factory) -> str:
             (3, 1, 1.0, "south", 30.0, 50.0),
             (4, 0, 0.5, "south", 30.0, 50.0),
         ),
-        "claim_amounts": table("id_pol claim_amount", (1, 600.0), (1, 200.0), (3, 100.0), (9, 100.0)),
+        "claim_amounts": table(
+            "id_pol claim_amount", (1, 600.0), (1, 200.0), (3, 100.0), (9, 100.0)
+        ),
         "tariff_predictions": table(
             "id_pol freq_boosted sev_glm",
             (1, 0.4, 1000.0),
@@ -34,7 +36,9 @@ def tiny(spark, tmp_path_factory) -> str:
             (3, 0.1, 1000.0),
             (4, 0.1, 2000.0),
         ),
-        "reserve_estimates": table("id_pol p50 p75 p95", (1, 300.0, 200.0, 900.0), (3, -5.0, 1.0, 2.0)),
+        "reserve_estimates": table(
+            "id_pol p50 p75 p95", (1, 300.0, 200.0, 900.0), (3, -5.0, 1.0, 2.0)
+        ),
         "model_scores": table(
             "score_id model_name scored_at y_prob y_true",
             (1, "m", winter, 0.05, 0),

@@ -71,10 +71,10 @@ def test_predictions_recover_the_planted_factor(spark, planted, query, key, pred
 
 def test_the_forest_ignores_row_order_cores_and_size_limits(spark, planted, tmp_path, monkeypatch):
     first = frame(training.forest_claim_model(spark, planted, settings=SETTINGS), "id_pol")
-    reversed_rows = write_tables(tmp_path, {"policies": planted_tables()["policies"][::-1]})
+    backwards = write_tables(tmp_path, {"policies": planted_tables()["policies"][::-1]})
     monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
     with session_options(spark, LARGE_DATA_LIMITS):
-        second = frame(training.forest_claim_model(spark, reversed_rows, settings=SETTINGS), "id_pol")
+        second = frame(training.forest_claim_model(spark, backwards, settings=SETTINGS), "id_pol")
     np.testing.assert_allclose(first["claim_prob"], second["claim_prob"])
 
 

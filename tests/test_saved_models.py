@@ -90,12 +90,13 @@ def test_filings_are_routed_by_both_scores_and_later_ones_need_no_training(
     assert second.loc[-2].dropna().to_dict() == {"lane": "unmatched", "route": "unmatched"}
 
 
-def test_filings_get_the_sorted_reserves_of_their_policy(spark, awkward_data, tmp_path, monkeypatch):
+def test_filings_get_their_policys_sorted_reserves(spark, awkward_data, tmp_path, monkeypatch):
     levels = ["p50", "p75", "p95"]
     trained = frame(training.quantile_reserve_models(spark, awkward_data, tmp_path, SETTINGS))
     monkeypatch.delattr(TrainingSet, "train")
     reserved = frame(filing_reserve_job(spark, awkward_data, tmp_path, SETTINGS))
-    assert len(reserved) == len({row["filing_id"] for row in records(awkward_data, "claim_filings")})
+    filed = {row["filing_id"] for row in records(awkward_data, "claim_filings")}
+    assert sorted(reserved["filing_id"]) == sorted(filed)
     is_known = reserved["id_pol"].isin([row["id_pol"] for row in records(awkward_data, "policies")])
     assert np.isfinite(reserved[levels]).all(axis=1).equals(is_known)
     of_claimants = reserved[reserved["id_pol"].isin(trained["id_pol"])]
@@ -103,12 +104,14 @@ def test_filings_get_the_sorted_reserves_of_their_policy(spark, awkward_data, tm
     np.testing.assert_allclose(of_claimants[levels], np.sort(expected, axis=1))
     coverage = frame(Store(spark, tmp_path).read("filing_reserve_coverage"), "reserve_level")
     paid = reserved[is_known & (reserved["claim_amount"] > 0)]
-    np.testing.assert_allclose(coverage["coverage"], paid[levels].ge(paid["claim_amount"], 0).mean())
+    covered = paid[levels].ge(paid["claim_amount"], axis=0)
+    np.testing.assert_allclose(coverage["coverage"], covered.mean())
     np.testing.assert_allclose(coverage["total_reserve"], reserved[levels].sum())
 
 
 def test_the_refit_uses_the_best_trial_and_reports_its_gain(spark, planted, tmp_path):
-    result, store = frame(tuned_refit_job(spark, planted, tmp_path, SETTINGS)), Store(spark, tmp_path)
+    result = frame(tuned_refit_job(spark, planted, tmp_path, SETTINGS))
+    store = Store(spark, tmp_path)
     for _, one_class in result.groupby("has_claim"):
         assert_shares(one_class, FOUR_WAY)
     trials = frame(store.read("refit_search/trials"), "trial_no")

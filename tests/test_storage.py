@@ -62,7 +62,8 @@ def test_small_updates_spare_the_full_copy_and_lookups_read_few_partitions(
     found = table.rows_for(spark.createDataFrame([(0,), (3,), (77,), (-1,), (None,)], "id long"))
     assert dict(found.collect()) == {0: 5, 3: 2, 77: 0}
     found.explain("formatted")
-    assert re.search(r"PartitionFilters: \[key_bucket\S* IN \(\d+(,\d+){,4}\)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[key_bucket\S* IN \(\d+(,\d+){,4}\)", plan)
     assert table.read().count() == 1000
 
 
