@@ -74,9 +74,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY)
 
     of_originals = components.withColumnRenamed("doc_id", "original")
     grouped = join_lookup(copies["doc_id", "original"], of_originals, ["original"], ["doc_id"])
-    return screened.join(grouped, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "original", "doc_id").alias("component_id")
-    )
+    component = F.coalesce("component_id", "original", "doc_id").alias("component_id")
+    return screened.join(grouped, "doc_id", "left").select("doc_id", "n_shingles", component)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:

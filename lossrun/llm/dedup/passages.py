@@ -62,7 +62,8 @@ def span_texts(batch: pa.RecordBatch) -> pa.StringArray:
     starts, ends = _word_spans(batch, words)
     offsets, data = np.append(words.starts, len(words.data)), words.data.data
     spans = zip(offsets[starts].tolist(), offsets[ends].tolist())
-    return pa.array([data[low:high].tobytes() for low, high in spans], pa.binary()).view(pa.string())
+    cut = pa.array([data[low:high].tobytes() for low, high in spans], pa.binary())
+    return cut.view(pa.string())
 
 
 def without_spans(batch: pa.RecordBatch) -> pa.StructArray:

@@ -89,7 +89,8 @@ def dedup_substrings(docs: DataFrame, window: int = 50, counts_as: str | None =
     if counts_as:
         changes[counts_as] = own.dropFields("text")
     given = F.struct("text", own.starts.alias("starts"), own.sizes.alias("sizes"))
-    return attach(docs, lists, name).withColumn(name, shorten(given)).withColumns(changes).drop(name)
+    shortened = attach(docs, lists, name).withColumn(name, shorten(given))
+    return shortened.withColumns(changes).drop(name)
 
 
 def _shared_passages(
@@ -146,14 +147,9 @@ def _search(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
 
     n_words = passages.agg(F.sum("size")).first()[0] or 0
     n_shards = shard_count(texts.sparkSession, n_words, WORDS_PER_SHARD)
-    dealt = (
-        _with_spans(texts, passages, *_PASSAGE, "is_source", "is_copy")
-        .mapInArrow(
-            cut,
-            "doc_id long, key long, fingerprint long, is_source boolean, is_copy boolean, text string",
-        )
-        .withColumn("shard", F.pmod("key", n_shards).cast("int"))
-    )
+    spans = _with_spans(texts, passages, *_PASSAGE, "is_source", "is_copy")
+    labelled = spans.select(F.inline("labels"), "text").schema
+    dealt = spans.mapInArrow(cut, labelled).withColumn("shard", F.pmod("key", n_shards).cast("int"))
     schema = "key long, fingerprint long, offset long, length long, source_doc_id long"
     return staged(by_shard(dealt, n_shards).applyInArrow(search, schema))
 

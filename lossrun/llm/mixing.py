@@ -161,7 +161,8 @@ def _move_closest(plan: DataFrame, lot: Column, overshoot: bool = False) -> Data
         .agg(F.min_by("doc_id", F.struct(miss, lot)).alias("closest"))
     )
     moved = F.col("drawn") != F.col("doc_id").eqNullSafe(F.col("closest"))
-    return join_lookup(plan, closest, [_SOURCE_KEY], ["doc_id"]).withColumn("drawn", moved)[plan.columns]
+    marked = join_lookup(plan, closest, [_SOURCE_KEY], ["doc_id"])
+    return marked.withColumn("drawn", moved).select(plan.columns)
 
 
 def _can_move() -> Column:

@@ -89,7 +89,7 @@ def pack_documents(
 def assemble_sequences(
     docs: DataFrame, layout: DataFrame, form: SequenceFormat = DEFAULT_FORMAT
 ) -> DataFrame:
-    """The sequences of a layout: ``sequence_id``, ``ids``, and per piece ``doc_ids``, ``offsets``."""
+    """A layout's sequences: ``sequence_id``, ``ids``, and by piece ``doc_ids`` and ``offsets``."""
     key = F.struct(*_PIECE_KEY).alias("key")
     pieces = cut_documents(docs, form, with_ids=True).select(key, "ids").dropDuplicates(["key"])
     placed = layout.select(key, "doc_id", "sequence_id", "offset").join(pieces, "key")

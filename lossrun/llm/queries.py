@@ -41,10 +41,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict, and its fertility as a mean over the vocabularies."""
-    means = (
-        (F.aggregate(name, F.lit(0.0), lambda total, value: total + value) / F.size(name)).alias(name)
-        for name in MEASURES
-    )
+    means = [_mean(name).alias(name) for name in MEASURES]
     reasons = F.array_join("reasons", ",").alias("reasons")
     verdicts = judge_quality(read_corpus_table(spark, data_dir))
     return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "script", *means, reasons)
@@ -115,5 +112,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def _mean(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, value: total + value) / F.size(numbers)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds == fold).alias("held_out")

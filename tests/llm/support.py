@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "One  two",
-    "café au lait 世界 \U0001f600 \x00 \x1c\x85 İSTANBUL",
+    "café\u00a0au\u2003lait 世界 \U0001f600 \x00 \x1c\x85 İSTANBUL",
     "x" * 70_000,
     "trailing space \n",
 ]

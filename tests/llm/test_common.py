@@ -19,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, made_up_words, words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aBÉ \t\n\x00 ", max_size=40)), st.booleans())
+@given(st.lists(st.none() | st.text("aBÉ \t\n\x00\u00a0", max_size=40)), st.booleans())
 def test_words_and_their_hashes_follow_the_pattern(texts, fold):
     expected = [words_of(text, fold) for text in texts]
     words = Words(pa.array(["sliced off", *texts], pa.string())[1:], fold)
@@ -31,7 +31,8 @@ def test_words_and_their_hashes_follow_the_pattern(texts, fold):
 
 
 def test_different_words_and_windows_hash_differently():
-    made_up = made_up_words(random.Random(0), 50_000, "ab") + ["abcdefgh12345678", "12345678abcdefgh"]
+    made_up = made_up_words(random.Random(0), 50_000, "ab")
+    made_up += ["abcdefgh12345678", "12345678abcdefgh"]
     hashes = Words(pa.array([" ".join(made_up)])).hashes()
     windows = RollingHash(hashes).of(np.arange(len(made_up) - 2), 3)
     assert len(set(hashes.tolist())) == len(set(made_up))

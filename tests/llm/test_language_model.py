@@ -61,7 +61,8 @@ class PlainModel:
         ngrams = self.ngrams(text)
         assert row.n_tokens == len(ngrams)
         assert row.n_known == sum(ngram[-1:] in self.counts for ngram in ngrams)
-        assert row.base_score == pytest.approx(sum(math.log10(self.unigram(n)) for n in ngrams), 1e-9)
+        base_score = sum(math.log10(self.unigram(ngram)) for ngram in ngrams)
+        assert row.base_score == pytest.approx(base_score, rel=1e-9)
         score = sum(math.log10(self.probability(ngram)) for ngram in ngrams)
         assert abs(row.score - score) <= len(ngrams) / 256 + 1e-9
 

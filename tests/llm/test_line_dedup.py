@@ -72,9 +72,8 @@ def test_deletion_equals_brute_force_on_odd_rows(spark):
 
     expected = brute_force(texts, 3, 20) | {None: (made_up[3], 0)}
     assert result.columns == [*docs.columns, "n_deleted"]
-    assert Counter((row.doc_id, row.text, row.n_deleted, row.deleted) for row in result.collect()) == (
-        Counter((doc_id, *expected[doc_id], "deleted") for doc_id, _ in rows)
-    )
+    found = Counter(map(tuple, result["doc_id", "text", "n_deleted", "deleted"].collect()))
+    assert found == Counter((doc_id, *expected[doc_id], "deleted") for doc_id, _ in rows)
 
 
 def test_runs_are_maximal_and_name_their_source(spark):

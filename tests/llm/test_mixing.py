@@ -17,14 +17,15 @@ from tests.support import frame, records
 @pytest.mark.parametrize(
     "budget, expected",
     [
-        (0.02, {"Z": 10, "a": 4, "￿": 2, "\U0001f600": 0, None: 4}),
-        (1.5, {"Z": 20, "a": 200, "￿": 500, "\U0001f600": 0, None: 780}),
-        (3.0, {"Z": 20, "a": 200, "￿": 1000, "\U0001f600": 0, None: 780}),
+        (0.02, {"Z": 10, "a": 4, "\uffff": 2, "\U0001f600": 0, None: 4}),
+        (1.5, {"Z": 20, "a": 200, "\uffff": 500, "\U0001f600": 0, None: 780}),
+        (3.0, {"Z": 20, "a": 200, "\uffff": 1000, "\U0001f600": 0, None: 780}),
     ],
 )
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, budget, expected):
-    sizes = [(None, 390), ("a", 100), ("\U0001f600", 0), ("￿", 500), ("Z", 10)]
-    sources = cyclic_weights([5, 2, 1])(local_table(spark, sizes, "source string, source_size long"))
+    sizes = [(None, 390), ("a", 100), ("\U0001f600", 0), ("\uffff", 500), ("Z", 10)]
+    weigh = cyclic_weights([5, 2, 1])
+    sources = weigh(local_table(spark, sizes, "source string, source_size long"))
     targets = {row.source: row.target for row in water_fill(sources, budget, 2).collect()}
     assert targets == pytest.approx(expected)
 

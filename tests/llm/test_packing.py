@@ -25,7 +25,7 @@ from lossrun.runtime import local_table
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, with_clashing_columns
 from tests.support import records
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　'.1é世", "  ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'.,1é世", "  ", "the", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -129,7 +129,7 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
     layout = pack_documents(docs, form, Evolution(pool_items=25)).cache()
     pieces = layout.collect()
     assert_laid_out(pieces, rows, 64)
-    sequences = {row.sequence_id: row.ids for row in assemble_sequences(docs, layout, form).collect()}
+    sequences = dict(assemble_sequences(docs, layout, form)["sequence_id", "ids"].collect())
     layout.unpersist()
     ids = {doc_id: plain_ids(text) for doc_id, text in rows}
     for piece in pieces:

@@ -95,7 +95,8 @@ def test_each_language_has_its_own_bands_and_copies_do_not_move_them(spark):
 def test_filtering_keeps_columns_and_repeated_rows(spark):
     chance = random.Random(2)
     good = " ".join(made_up_words(chance, 50))
-    rows = [*enumerate(ODD_TEXTS), (20, good), (20, good), (21, good.rpartition(" ")[0]), (None, "")]
+    short = good.rpartition(" ")[0]
+    rows = [*enumerate(ODD_TEXTS), (20, good), (20, good), (21, short), (None, "")]
     docs = with_clashing_columns(documents(spark, rows), "kept", "dropped", "script", "n_words")
     kept = filter_quality(docs)
     assert kept.columns == docs.columns

@@ -92,9 +92,8 @@ def test_removal_equals_brute_force_on_odd_rows(spark, monkeypatch, window, pass
     expected = brute_force(texts, window) | {None: brute_force({0: made_up[-1]}, window)[0]}
     assert result.columns == [*docs.columns, "counts"]
     found = result.collect()
-    assert Counter((row.doc_id, tuple(words_of(row.text)), *row.counts) for row in found) == Counter(
-        (doc_id, *expected[doc_id]) for doc_id, _ in rows
-    )
+    digests = Counter((row.doc_id, tuple(words_of(row.text)), *row.counts) for row in found)
+    assert digests == Counter((doc_id, *expected[doc_id]) for doc_id, _ in rows)
     assert all(row.text == dict(rows)[row.doc_id] for row in found if not row.counts.n_removed)
 
 

@@ -26,7 +26,8 @@ def test_search_equals_brute_force_on_odd_rows(spark, monkeypatch, bits, k):
     usable += [usable[0]] * 300 + [[0.0] * 6, [], [1.0], [4e6 + 0.3] * 6, [-4e6] * 6]
     unusable = [None, [1.0, None], [math.nan] * 6, [math.inf] * 6]
     vectors = vectors_of(spark, [*enumerate(usable + unusable), (7, usable[7]), (None, usable[1])])
-    found = top_k(approximation_file(vectors, bits), vectors.where("vec_id % 7 = 0 OR vec_id > 899"), k)
+    index = approximation_file(vectors, bits)
+    found = top_k(index, vectors.where("vec_id % 7 = 0 OR vec_id > 899"), k)
 
     exact = [[math.floor(256 * x) for x in vector] for vector in usable]
     expected = []

@@ -28,7 +28,7 @@ PAGES = [
     *((no, f"http://example.org/{no}", text) for no, text in enumerate(ODD_TEXTS)),
     *((no, None, "é" * 50) for no in (22, 21, 23, 23, None)),
     *((no, "", "s" * 99) for no in (30, 31)),
-    (40, "http://example.org/a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
+    (40, "http://example.org/a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1"),
     (41, "http://example.org/long", " ".join(made_up_words(random.Random(0), 700_000))),
 ]
 
@@ -41,7 +41,8 @@ def archives(spark, tmp_path_factory) -> tuple[Path, list]:
 
 
 def test_every_payload_comes_back(spark, archives):
-    rows = resolve_revisits(read_archives(spark, str(archives[0])), ["page_id", "payload"]).collect()
+    stored = read_archives(spark, str(archives[0]))
+    rows = resolve_revisits(stored, ["page_id", "payload"]).collect()
     assert Counter((row.page_id, bytes((row.original or row).payload)) for row in rows) == Counter(
         (page_id, (html or "").encode()) for page_id, _, html in PAGES
     )
