@@ -103,7 +103,9 @@ def records_with_shared_keys(
         records = select(pick(records, order))
         return pa.table(_grouped("doc_id", records.pop("doc_id"), records))
 
-    sent = docs.mapInArrow(send, f"{parcel}, settled array<boolean>, marker array<boolean>")
+    # Routes depend on the portions, so a task that is run again must see the same order of rows.
+    in_order = docs.sortWithinPartitions("doc_id")
+    sent = in_order.mapInArrow(send, f"{parcel}, settled array<boolean>, marker array<boolean>")
     kept = by_shard(sent, n_shards).applyInArrow(test, parcel)
     return by_shard(kept, n_shards).applyInArrow(gather, f"doc_id long, {lists}")
 
