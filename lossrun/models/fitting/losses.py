@@ -112,8 +112,10 @@ class PinballLoss(Loss):
     short in segments of similar costs and long where all costs are far off. It sets their length
     only; they come to rest where the share of covered rows equals the level.
 
-    Losses are in units of ``typical``, the overall quantile. Slopes are scaled so that a row's
-    curvature averages 1 for a log-normal target with deviation ``log_spread``.
+    Losses are in units of ``typical``, the overall quantile. Slopes are those of the same loss on
+    the log scale, which has the same quantiles but gives cheap segments as much say as costly ones.
+    They are scaled so that a row's curvature averages 1 for a log-normal target with deviation
+    ``log_spread``.
     """
 
     level: float
@@ -129,11 +131,10 @@ class PinballLoss(Loss):
 
     def slopes(self, margin: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         normal, spread = NormalDist(), max(self.log_spread, _MIN_SPREAD)
-        estimate = _exp(margin)
-        scale = estimate / self.typical / normal.pdf(normal.inv_cdf(self.level))
+        scale = 1 / normal.pdf(normal.inv_cdf(self.level))
         offset = (np.log(target) - margin) / spread
         nearness = _KERNEL_WIDTH / (math.pi * (_KERNEL_WIDTH**2 + offset**2))
-        return scale * spread * ((target <= estimate) - self.level), scale * nearness
+        return scale * spread * ((target <= _exp(margin)) - self.level), scale * nearness
 
 
 def _exp(exponent: np.ndarray) -> np.ndarray:
