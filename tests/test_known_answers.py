@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 import pytest
 
-from lossrun.plans import evaluation, pricing, scoring
+from lossrun.plans import evaluation, features, pricing, scoring
 from tests.made_up_tables import write_tables
 
 
@@ -81,6 +82,14 @@ def test_young_drivers_are_predicted_twice_the_mean_frequency(spark, tiny):
     assert sorted(row.impact_ratio for row in audit) == pytest.approx([2 / 3, 2])
 
 
+def test_a_policy_is_encoded_by_the_earlier_ones_of_its_region(spark, tiny):
+    rows = features.ordered_target_encoding(spark, tiny).collect()
+    encoded = {row.id_pol: row.te_region_code for row in rows}
+    for pair in ((1, 2), (3, 4)):
+        first, second = sorted(pair, key=lambda no: hashlib.md5(f"{no}:42".encode()).hexdigest())
+        assert (encoded[first], encoded[second]) == (0.5, 0.75 if first in (1, 3) else 0.25)
+
+
 def test_tied_predictions_form_one_line_of_the_lorenz_grid(spark, tiny):
     grid = sorted(pricing.lorenz_grid(spark, tiny, 8).where("weighting = 'policies'").collect())
     expected = [0, 0.125, 0.25, 0.375, 0.5, 0.5, 0.5, 0.75, 1]

@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 
-from lossrun.jobs.fraud_triage import fraud_model_explanations
+from lossrun.jobs.fraud_triage import fraud_model_explanations, fraud_triage_job
+from lossrun.jobs.process_analytics import process_analytics_job
 from lossrun.jobs.risk_assessment import risk_assessment_job
 from lossrun.models.boosting import BoostedModel
-from lossrun.plans import training
+from lossrun.plans import inputs, training
 from lossrun.settings import DEFAULTS, Anomaly, Boosting, Forest
 from lossrun.sources.store import Store
 from tests import brute_force
@@ -69,6 +70,29 @@ def test_predictions_recover_the_planted_factor(spark, planted, query, key, pred
     assert (typical.loc[True] / typical.loc[False]).between(4, 12).all()
 
 
+def test_the_fraud_study_ranks_its_test_positives_first(spark, tmp_path):
+    data = write_tables(tmp_path, planted_tables(25_000))
+    test = held_out(spark, data, fraud_triage_job)
+    assert test["fraud_proxy"].sum() >= 100
+    assert brute_force.auc(test["fraud_proxy"], test["fraud_prob"]) > 0.6
+
+
+def test_the_pricing_study_beats_every_constant_on_its_test_rows(spark, planted):
+    priced = frame(process_analytics_job(spark, planted, settings=SETTINGS), "id_pol")
+    table = frame(inputs.analytical(spark, planted), "id_pol")
+    tested = priced["sev_split"] == "test"
+    cost = table["avg_severity"][tested]
+    for name, level in {"p50": 0.5, "p75": 0.75, "p95": 0.95}.items():
+        constant_loss = brute_force.pinball(cost, cost.quantile(level), level)
+        assert brute_force.pinball(cost, priced[name][tested], level) < constant_loss
+        coverage = (cost <= priced[name][tested]).mean()
+        assert coverage == pytest.approx(level, abs=0.03 + 2 / np.sqrt(len(cost)))
+    tested = priced["freq_split"] == "test"
+    claimed, years = table["has_claim"][tested], table["exposure"][tested]
+    expected_claims = priced["pred_frequency"][tested] * years
+    assert brute_force.auc(claimed, expected_claims) > brute_force.auc(claimed, years)
+
+
 def test_the_forest_ignores_row_order_cores_and_size_limits(spark, planted, tmp_path, monkeypatch):
     first = frame(training.forest_claim_model(spark, planted, settings=SETTINGS), "id_pol")
     backwards = write_tables(tmp_path, {"policies": planted_tables()["policies"][::-1]})
