@@ -48,7 +48,7 @@ def portions(stream: Iterable[Records], size: int = RECORDS_PER_PORTION) -> Iter
     n_held = 0
     for records in stream:
         held.append(records)
-        n_held += len(next(iter(records.values())))
+        n_held += next(iter(records.values())).shape[-1]
         if n_held >= size:
             joined, held, n_held = _concatenate(held), [], 0
             yield joined
@@ -56,6 +56,15 @@ def portions(stream: Iterable[Records], size: int = RECORDS_PER_PORTION) -> Iter
         yield _concatenate(held)
 
 
+def to_parcels(records: Records, shards: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(shards, kind="stable")
+    return _grouped("shard", shards[order].astype(np.int32), pick(records, order))
+
+
+def from_parcels(parcels: pa.Table) -> Records:
+    return {name: from_lists(parcels[name])[0] for name in parcels.column_names if name != "shard"}
+
+
 def records_with_shared_keys(
     docs: DataFrame,
     extract: Callable[[pa.RecordBatch], Records],
@@ -89,16 +98,16 @@ def records_with_shared_keys(
             sent = {name: np.append(records[name], records[name][markers]) for name in names}
             sent["settled"] = np.append(repeated | (keys < 0), np.zeros(len(markers), bool))
             sent["marker"] = np.arange(len(sent["key"])) >= len(keys)
-            yield _parcels(sent, shard_of(np.append(routes, keys[markers]), n_shards))
+            yield to_parcels(sent, shard_of(np.append(routes, keys[markers]), n_shards))
 
     def test(parcels: pa.Table) -> pa.Table:
-        records = _unpack(parcels)
+        records = from_parcels(parcels)
         kept = (records.pop("settled") | _is_repeated(records["key"])) & ~records.pop("marker")
         records = pick(records, kept)
-        return pa.table(_parcels(records, shard_of(records["doc_id"], n_shards)))
+        return pa.table(to_parcels(records, shard_of(records["doc_id"], n_shards)))
 
     def gather(parcels: pa.Table) -> pa.Table:
-        records = _unpack(parcels)
+        records = from_parcels(parcels)
         order = np.lexsort((records["key"].view(np.uint64), records["doc_id"]))
         records = select(pick(records, order))
         return pa.table(_grouped("doc_id", records.pop("doc_id"), records))
@@ -115,19 +124,10 @@ def _is_repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def _concatenate(batches: list[Records]) -> Records:
-    return {name: np.concatenate([batch[name] for batch in batches]) for name in batches[0]}
+    return {name: np.hstack([batch[name] for batch in batches]) for name in batches[0]}
 
 
 def _grouped(name: str, sorted_keys: np.ndarray, records: Records) -> pa.RecordBatch:
     bounds = run_bounds(sorted_keys)
     lists = {field: to_lists(values, bounds) for field, values in records.items()}
     return pa.record_batch({name: sorted_keys[bounds[:-1]], **lists})
-
-
-def _parcels(records: Records, shards: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(shards, kind="stable")
-    return _grouped("shard", shards[order].astype(np.int32), pick(records, order))
-
-
-def _unpack(parcels: pa.Table) -> Records:
-    return {name: from_lists(parcels[name])[0] for name in parcels.column_names if name != "shard"}

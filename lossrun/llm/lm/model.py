@@ -11,14 +11,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.files import SharedPath
+from lossrun.functions.bins import whole_division
 from lossrun.llm.common.arrays import row_sums, run_bounds
-from lossrun.llm.common.exchange import Records, portions, shard_of
+from lossrun.llm.common.exchange import (
+    Records,
+    by_shard,
+    from_parcels,
+    pick,
+    portions,
+    shard_count,
+    shard_of,
+    to_parcels,
+)
 from lossrun.llm.common.task_files import create, open_file
-from lossrun.llm.common.words import doc_id, slices
+from lossrun.llm.common.words import doc_id, slices, text_bytes
 from lossrun.llm.lm import parcels
 from lossrun.llm.lm.lexicon import BOUNDARY, STEPS_PER_DECADE, Lexicon
 from lossrun.llm.lm.trie import Trie
@@ -28,6 +38,9 @@ LEXICON_FILE = "lexicon.npz"
 # Unigram scores are summed as multiples of one over this number, so that their order is immaterial.
 _BASE_STEPS = 2**32
 
+_SUMS = ("doc_id", "n_ends", "n_tokens", "n_unknown", "base", "steps")
+_TEXT_BYTES_PER_GROUP = 16 * 1024 * 1024
+
 
 def shard_file(location: str, shard: int) -> str:
     return f"{location}/shard-{shard:06d}.trie"
@@ -60,38 +73,38 @@ class NgramModel:
         give one row, and rows without an id give none.
         """
         shared, location = self.shared_arrays, self.location
+        texts = docs.select(doc_id(), "text").dropna(subset="doc_id")
+        n_groups = shard_count(docs.sparkSession, text_bytes(texts), _TEXT_BYTES_PER_GROUP)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon = Lexicon(shared.value)
-            return parcels.to_parcels(_questions(lexicon, batch) for batch in slices(batches))
+            return parcels.compress(_questions(lexicon, batch) for batch in slices(batches))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon = Lexicon(shared.value)
-            for shard, stream in parcels.from_parcels(batches):
+            for shard, stream in parcels.decompress(batches):
                 trie = _open_trie(shard_file(location, shard)) if lexicon.n_tokens else None
                 for questions in portions(stream):
-                    yield _answers(lexicon, trie, questions)
+                    sums = _sums_by_document(_answers(lexicon, trie, questions))
+                    yield to_parcels(sums, shard_of(sums["doc_id"], n_groups))
 
-        def per_copy(name: str) -> Column:
-            return F.sum(name) / F.sum("n_ends")
+        def add_up(partial_sums: pa.Table) -> pa.Table:
+            sums = from_parcels(partial_sums)
+            return pa.table(_sums_by_document(pick(sums, np.argsort(sums["doc_id"]))))
 
         # Rebalancing splits a shard that gets many questions among several tasks.
-        return (
-            docs.select(doc_id(), "text")
-            .dropna(subset="doc_id")
-            .mapInArrow(ask, parcels.SCHEMA)
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(
-                answer, "doc_id long, n_ends long, n_tokens long, n_known long, base long, steps long"
-            )
-            .groupBy("doc_id")
-            .agg(
-                per_copy("n_tokens").cast("long").alias("n_tokens"),
-                per_copy("n_known").cast("long").alias("n_known"),
-                (per_copy("base") / _BASE_STEPS).alias("base_score"),
-                (per_copy("steps") / STEPS_PER_DECADE).alias("score"),
-            )
+        questions = texts.mapInArrow(ask, parcels.SCHEMA).hint("rebalance", "shard")
+        lists = ", ".join(f"{name} array<long>" for name in _SUMS)
+        answers = questions.sortWithinPartitions("shard").mapInArrow(answer, f"shard int, {lists}")
+        totals = ", ".join(f"{name} long" for name in _SUMS)
+        sums = by_shard(answers, n_groups).applyInArrow(add_up, totals)
+        n_copies = F.col("n_ends")
+        return sums.select(
+            "doc_id",
+            whole_division("n_tokens", n_copies).alias("n_tokens"),
+            whole_division(F.col("n_tokens") - F.col("n_unknown"), n_copies).alias("n_known"),
+            (F.col("base") / n_copies / _BASE_STEPS).alias("base_score"),
+            (F.col("steps") / n_copies / STEPS_PER_DECADE).alias("score"),
         )
 
 
@@ -108,25 +121,29 @@ def _questions(lexicon: Lexicon, batch: pa.RecordBatch) -> Records:
     # The lexicon alone knows an n-gram that is hot as a whole, so any shard can take it.
     anywhere = hot_counts[-1] > 0
     shards[anywhere] = shard_of(doc_ids[anywhere], lexicon.n_shards)
-    return {"shard": shards, "words": ngrams.T, "doc_id": doc_ids}
+    return {"shard": shards, "ngrams": ngrams, "doc_id": doc_ids}
 
 
-def _answers(lexicon: Lexicon, trie: Trie | None, questions: Records) -> pa.RecordBatch:
-    ngrams = np.ascontiguousarray(questions["words"].T)
+def _answers(lexicon: Lexicon, trie: Trie | None, questions: Records) -> Records:
+    ngrams = questions["ngrams"]
     depths, values, counts = trie.look_up(ngrams) if trie else np.zeros((3, ngrams.shape[1]), int)
     hot_counts = lexicon.route(ngrams)[1]
     beyond_trie = np.flatnonzero(depths <= np.count_nonzero(hot_counts, axis=0))
     values[beyond_trie] = lexicon.values(ngrams[:, beyond_trie], hot_counts[:, beyond_trie])
     counts = np.maximum(counts, hot_counts[0])
     base = np.rint(_BASE_STEPS * np.log10(lexicon.unigram_probability(counts))).astype(np.int64)
-    bounds = run_bounds(questions["doc_id"])
-    return pa.record_batch(
-        {
-            "doc_id": questions["doc_id"][bounds[:-1]],
-            "n_ends": row_sums(ngrams[0] == BOUNDARY, bounds),
-            "n_tokens": np.diff(bounds),
-            "n_known": row_sums(counts > 0, bounds),
-            "base": row_sums(base, bounds),
-            "steps": row_sums(values, bounds),
-        }
-    )
+    return {
+        "doc_id": questions["doc_id"],
+        "n_ends": ngrams[0] == BOUNDARY,
+        "n_tokens": np.ones(len(counts), bool),
+        "n_unknown": counts == 0,
+        "base": base,
+        "steps": values,
+    }
+
+
+def _sums_by_document(terms: Records) -> Records:
+    """Add up each run of records that have the same ``doc_id``."""
+    ids = terms.pop("doc_id")
+    bounds = run_bounds(ids)
+    return {"doc_id": ids[bounds[:-1]]} | {name: row_sums(terms[name], bounds) for name in terms}

@@ -10,42 +10,43 @@ import pyarrow as pa
 import zstandard
 
 from lossrun.llm.common.arrays import run_bounds
-from lossrun.llm.common.exchange import Records, pick, portions
+from lossrun.llm.common.exchange import Records, portions
 from lossrun.llm.lm.lexicon import FIRST_RARE_CODE
 
 SCHEMA = "shard int, planes array<binary>, rare_codes binary, doc_ids binary"
 
-_PLANES_PER_WORD = 3
+_PLANE_SHIFTS = (0, 8, 16)
 
 
-def to_parcels(stream: Iterable[Records]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SCHEMA`` from records with a ``shard``, a row of ``words`` and a ``doc_id``.
+def compress(stream: Iterable[Records]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``SCHEMA`` from records with a ``shard``, a column of ``ngrams`` and a ``doc_id``.
 
     The first, second and third bytes of the ranks are each compressed apart, as they differ much
     in entropy. Rare words, whose hashes do not compress, leave a mark there and follow as they are.
     """
-    compress = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=1).compress
     for records in portions(stream):
-        records = pick(records, np.argsort(records["shard"], kind="stable"))
+        order = np.argsort(records["shard"], kind="stable")
+        shards, ids = records["shard"][order], records["doc_id"][order]
+        ngrams = records["ngrams"].take(order, 1)
+        ranks = np.minimum(ngrams, FIRST_RARE_CODE).astype(np.uint32)
+        planes = np.vstack([(ranks >> shift).astype(np.uint8) for shift in _PLANE_SHIFTS])
         rows = []
-        for start, end in pairwise(run_bounds(records["shard"]).tolist()):
-            words, doc_ids = records["words"][start:end], records["doc_id"][start:end]
-            ranks = np.minimum(words, FIRST_RARE_CODE).astype("<u4", order="C").view(np.uint8)
-            planes = ranks.reshape(len(words), -1, 4)[..., :_PLANES_PER_WORD].reshape(len(words), -1)
-            runs = run_bounds(doc_ids)
-            steps = np.stack([np.diff(doc_ids[runs[:-1]], prepend=0), np.diff(runs)])
+        for start, end in pairwise(run_bounds(shards).tolist()):
+            own, runs = ngrams[:, start:end], run_bounds(ids[start:end])
+            steps = np.stack([np.diff(ids[start + runs[:-1]], prepend=0), np.diff(runs)])
             rows.append(
                 (
-                    records["shard"][start].astype(np.int32),
-                    [compress(plane.tobytes()) for plane in planes.T],
-                    words[words >= FIRST_RARE_CODE].tobytes(),
-                    compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes()),
+                    shards[start].astype(np.int32),
+                    [squeeze(plane[start:end]) for plane in planes],
+                    own[own >= FIRST_RARE_CODE].tobytes(),
+                    squeeze(steps.view(np.uint8).reshape(-1, 8).T.copy()),
                 )
             )
         yield pa.record_batch(list(zip(*rows)), ["shard", "planes", "rare_codes", "doc_ids"])
 
 
-def from_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Records]]]:
+def decompress(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Records]]]:
     """The shards of parcels that are sorted by shard, each with the stream of its records."""
     parcels = (parcel for batch in batches for parcel in batch.to_struct_array())
     for shard, own in groupby(parcels, lambda parcel: parcel["shard"].as_py()):
@@ -53,12 +54,11 @@ def from_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Itera
 
 
 def _opened(parcel: dict) -> Records:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = np.stack([np.frombuffer(decompress(plane), np.uint8) for plane in parcel["planes"]])
-    ranks = np.zeros((planes.shape[1], len(planes) // _PLANES_PER_WORD, 8), np.uint8)
-    ranks[..., :_PLANES_PER_WORD] = planes.T.reshape(len(ranks), -1, _PLANES_PER_WORD)
-    words = ranks.view("<i8")[..., 0]
-    words[words == FIRST_RARE_CODE] = np.frombuffer(parcel["rare_codes"], np.int64)
-    by_byte = np.frombuffer(decompress(parcel["doc_ids"]), np.uint8).reshape(8, -1)
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = np.stack([np.frombuffer(expand(plane), np.uint8) for plane in parcel["planes"]])
+    by_place = np.split(planes.astype(np.uint32), len(_PLANE_SHIFTS))
+    ngrams = sum(own << shift for own, shift in zip(by_place, _PLANE_SHIFTS)).astype(np.int64)
+    ngrams[ngrams == FIRST_RARE_CODE] = np.frombuffer(parcel["rare_codes"], np.int64)
+    by_byte = np.frombuffer(expand(parcel["doc_ids"]), np.uint8).reshape(8, -1)
     steps, lengths = by_byte.T.copy().view(np.int64).reshape(2, -1)
-    return {"words": words, "doc_id": np.cumsum(steps).repeat(lengths)}
+    return {"ngrams": ngrams, "doc_id": np.cumsum(steps).repeat(lengths)}

@@ -7,12 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.files import SharedPath
-from lossrun.llm.common.exchange import Records, portions, shard_count
+from lossrun.llm.common.exchange import Records, by_shard, portions, shard_count
 from lossrun.llm.common.joins import staged
 from lossrun.llm.common.task_files import create
 from lossrun.llm.common.words import slices, text_bytes
@@ -44,7 +43,7 @@ def train_ngram_model(
     order: int = 3,
     folder: str | None = None,
     frequent_words: int = 2**19,
-    ngrams_per_shard: int = 600_000,
+    ngrams_per_shard: int = 900_000,
 ) -> NgramModel:
     """Learn from the ``text`` of every row, repeated ones included; no n-gram is pruned.
 
@@ -144,22 +143,25 @@ def _write_tries(texts: DataFrame, model: NgramModel) -> None:
             ngrams, _ = lexicon.ngrams(batch["text"])
             shards, hot_counts = lexicon.route(ngrams)
             sent = np.flatnonzero(hot_counts[-1] == 0)
-            return {"shard": shards[sent], "words": ngrams.T[sent], "doc_id": np.zeros_like(sent)}
+            return {"shard": shards[sent], "ngrams": ngrams.take(sent, 1), "doc_id": 0 * sent}
 
-        return parcels.to_parcels(map(routed, slices(batches)))
+        return parcels.compress(map(routed, slices(batches)))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(rows: pa.Table) -> pa.Table:
         lexicon = Lexicon(shared.value)
 
         def valuation(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
             return lexicon.values(ngrams, np.maximum(counts, lexicon.route(ngrams)[1]))
 
-        shard, trie = TaskContext.get().partitionId(), np.zeros(0, np.uint64)
-        for _, stream in parcels.from_parcels(batches):
-            trie = build_trie(np.hstack([records["words"].T for records in stream]), valuation)
-        with create(shard_file(location, shard)) as file:
+        trie = np.zeros(0, np.uint64)
+        for _, stream in parcels.decompress(rows.drop_null().to_batches()):
+            trie = build_trie(np.hstack([records["ngrams"] for records in stream]), valuation)
+        with create(shard_file(location, rows["shard"][0].as_py())) as file:
             file.write(trie)
-        yield pa.record_batch({"n_bytes": [trie.nbytes]})
+        return pa.table({"n_bytes": [trie.nbytes]})
 
-    sent = texts.mapInArrow(send, parcels.SCHEMA).repartitionById(model.n_shards, "shard")
-    staged(sent.mapInArrow(build, "n_bytes long"))
+    # A row without a parcel makes sure that every shard gets its file.
+    every_shard = texts.sparkSession.range(model.n_shards).select(F.col("id").cast("int"))
+    sent = texts.mapInArrow(send, parcels.SCHEMA)
+    sent = sent.unionByName(every_shard.toDF("shard"), allowMissingColumns=True)
+    staged(by_shard(sent, model.n_shards).applyInArrow(build, "n_bytes long"))
