@@ -31,19 +31,19 @@ def build_trie(ngrams: np.ndarray, valuation: Valuation) -> np.ndarray:
     numbers, codes = _numbered(ngrams)
     is_rare = codes >= FIRST_RARE_CODE
     sections = [EliasFano.encode(codes[~is_rare]), EliasFano.encode(codes[is_rare])]
-    numbers = numbers[:, _lexicographic_order(numbers)]
+    numbers = numbers.take(_lexicographic_order(numbers), 1)
     counts = np.zeros((0, 1), np.int32)
     for depth, (firsts, parents, _) in enumerate(_levels(numbers), 1):
-        words, n_children = numbers[depth - 1, firsts], np.bincount(parents)
+        words, n_children = numbers[depth - 1].take(firsts), np.bincount(parents)
         pointers = bounds_of(n_children)
         offsets = bounds_of(words[pointers[1:] - 1] + 1)
-        counts = np.vstack([counts[:, parents], np.diff(firsts, append=numbers.shape[1])])
+        counts = np.vstack([counts.take(parents, 1), np.diff(firsts, append=numbers.shape[1])])
         if depth == 1:
             sections.append(EliasFano.encode(bounds_of(counts[0])))
         sections += [
             EliasFano.encode(pointers),
             EliasFano.encode(np.append(0, offsets[parents] + words + 1)),
-            PackedIntegers.encode(valuation(codes[numbers[:depth, firsts]], counts)),
+            PackedIntegers.encode(valuation(codes.take(numbers[:depth].take(firsts, 1)), counts)),
         ]
     directory = bounds_of(np.array([len(sections), *map(len, sections[:-1])]))[1:]
     return np.concatenate([directory.view(np.uint64), *sections])
@@ -69,20 +69,20 @@ class Trie:
         numbers, codes = _numbered(ngrams)
         known_words = self._word_numbers(codes)
         order = _lexicographic_order(numbers)
-        numbers = numbers[:, order]
+        numbers = numbers.take(order, 1)
         nodes, answers = np.zeros(1, np.int64), np.zeros((3, 1), np.int32)
         for depth, (firsts, parents, groups) in enumerate(_levels(numbers)):
             pointers, labels, values = self._levels[depth]
-            words = known_words[numbers[depth, firsts]]
-            nodes, answers = _children(pointers, labels, nodes, parents, words), answers[:, parents]
-            found = np.flatnonzero(nodes != _ABSENT)
-            answers[0, found], answers[1, found] = depth + 1, values.at(nodes[found])
+            words = known_words.take(numbers[depth].take(firsts))
+            nodes = _children(pointers, labels, nodes, parents, words)
+            answers, found = answers.take(parents, 1), np.flatnonzero(nodes != _ABSENT)
+            answers[0][found], answers[1][found] = depth + 1, values.at(nodes[found])
             if depth == 0:
                 below = self._cumulative_counts
-                answers[2, found] = below.at(nodes[found] + 1) - below.at(nodes[found])
+                answers[2][found] = below.at(nodes[found] + 1) - below.at(nodes[found])
         answer_of = np.empty_like(groups)
         answer_of[order] = groups
-        return answers[:, answer_of]
+        return answers.take(answer_of, 1)
 
     def _word_numbers(self, codes: np.ndarray) -> np.ndarray:
         """The numbers that this shard gave to ascending word codes."""
@@ -94,7 +94,11 @@ class Trie:
 
 
 def _children(
-    pointers: EliasFano, labels: EliasFano, nodes: np.ndarray, parents: np.ndarray, words: np.ndarray
+    pointers: EliasFano,
+    labels: EliasFano,
+    nodes: np.ndarray,
+    parents: np.ndarray,
+    words: np.ndarray,
 ) -> np.ndarray:
     """The child of ``nodes[parents]`` by each word: a successor search relative to the context."""
     offsets, ends = np.zeros((2, len(nodes)), np.int64)
@@ -104,8 +108,9 @@ def _children(
     asked = np.flatnonzero(present[parents] & (words != _ABSENT))
     # The labels begin with an extra 0, so a node's label is at its number plus one.
     positions, is_equal = labels.successor(offsets[parents[asked]] + words[asked] + 1)
+    is_child = is_equal & (positions <= ends[parents[asked]])
     children = np.full(len(words), _ABSENT)
-    children[asked] = np.where(is_equal & (positions <= ends[parents[asked]]), positions - 1, _ABSENT)
+    children[asked] = np.where(is_child, positions - 1, _ABSENT)
     return children
 
 
