@@ -30,17 +30,18 @@ class QualityRules:
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in
     repeated windows of three words. A band reaches ``fence`` interquartile ranges beyond the
-    quartiles, and at least ``min_margin`` times the median beyond them (for the byte-fallback
-    share: ``min_fallback_margin``). It takes ``min_band_texts`` distinct texts to fit one.
+    quartiles, but at least ``min_margin`` times the median for characters per token, and at least
+    ``min_share_margin`` for the two measures that lie between 0 and 1. It takes ``min_band_texts``
+    distinct texts to fit one.
     """
 
     vocabularies: tuple[str, ...] = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
     vocabulary_dir: str | None = None
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
+    fence: float = 2.0
     min_margin: float = 0.2
-    min_fallback_margin: float = 0.05
+    min_share_margin: float = 0.05
     min_band_texts: int = 20
 
 
@@ -106,8 +107,8 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     )
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
     measure = F.col("measure")
-    least = F.when(measure == "fallback_share", rules.min_fallback_margin)
-    margin = F.greatest(rules.fence * (upper - lower), rules.min_margin * median, least)
+    least = F.when(measure == "chars_per_token", rules.min_margin * median)
+    margin = F.greatest(rules.fence * (upper - lower), least.otherwise(rules.min_share_margin))
     # Neither a lack of raw bytes nor a wealth of different tokens speaks against a text.
     low = F.when(measure == "fallback_share", 0.0).otherwise(lower - margin)
     high = F.when(measure == "token_entropy", 1.0).otherwise(upper + margin)
