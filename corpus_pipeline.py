@@ -1,6 +1,8 @@
 """From raw documents to the layout of packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they are
+given, whatever their names. Texts of any length are processed whole, ties go to the smaller
+``doc_id``, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,28 +21,47 @@ from lossrun.llm.queries import MIX, read_corpus_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or tokenises unlike its language."""
+    """Drop what is too short, too repetitive or tokenises unlike its language.
+
+    Null and empty texts go. A null ``lang`` is judged by its script, repeated rows stay or go
+    together, and a row without an id passes.
+    """
     return filter_quality(docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that are left without a word."""
+    """Delete later copies of runs of lines, and drop the documents that are left without a word.
+
+    Null and empty texts therefore go. Repeated rows get the same text, a row without an id keeps
+    all its lines, and ``n_chars`` is counted anew.
+    """
     shortened = dedup_lines(docs).where(F.col("text").rlike(WORD))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of documents linked by a Jaccard index of 0.8 on five-word shingles."""
+    """Keep the earliest of documents linked by a Jaccard index of 0.8 on five-word shingles.
+
+    Null and empty texts and rows without an id are similar to nothing and stay. Repeated rows stay
+    or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share; repeats keep their id."""
+    """Repeat or leave out documents so that each source has its share; repeats keep their id.
+
+    The null source is a source of its own and a null text has no words. Repeated rows are drawn
+    together, and rows without an id are left out.
+    """
     return mix_sources(docs, **MIX)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of at most 1024 tokens."""
+    """Place every piece of every row, repeats included, in a sequence of at most 1024 tokens.
+
+    A null or empty text is one end token, and a row without an id is packed like any other.
+    """
     return pack_documents(docs)
 
 

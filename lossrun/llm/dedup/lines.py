@@ -70,6 +70,9 @@ def dedup_lines(
     Blank lines within a run go with it; all else stays byte for byte. A document that is one
     repeat throughout keeps an empty text, and a null text stays null. ``count_as`` names a column
     to add, with the number of deleted lines.
+
+    Rows that share an id get the same text, and a row without an id is left alone. Other columns
+    are kept, texts may be of any length, and an empty table stays empty.
     """
     lines_of_run = F.sequence("first_line", "last_line")
     deletions = (

@@ -55,7 +55,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY)
     The component is the smallest id that can be reached over pairs of similar texts; no such pair
     is missed. The letters A to Z are folded, and shingles are compared by 64-bit hashes. A text
     without words, or a null one, has no shingles and is similar to nothing. Rows that share an id
-    give one row, and rows without an id give none.
+    give one row, and rows without an id give none. Other columns are ignored, texts may be of any
+    length, and an empty table gives no rows.
     """
     texts = docs.select(doc_id(), "text").dropna(subset="doc_id")
     screened = staged(_screen(texts, similarity))

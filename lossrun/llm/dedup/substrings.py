@@ -72,6 +72,9 @@ def dedup_substrings(docs: DataFrame, window: int = 50, counts_as: str | None =
     Spans are found on the input, not on what is left. A removed word takes the white space after
     it along, all else stays byte for byte, and a null text stays null. ``counts_as`` names a column
     to add: a struct of the input's ``n_words`` and the ``n_removed`` among them.
+
+    Rows that share an id get the same text, and a row without an id is left alone. Other columns
+    are kept, texts may be of any length, and an empty table stays empty.
     """
 
     @F.arrow_udf("text string, n_words long, n_removed long")

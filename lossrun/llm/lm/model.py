@@ -70,7 +70,8 @@ class NgramModel:
 
         ``score`` is the log10 probability of the whole text, its end included, and ``base_score``
         is that under the unigram level alone. A null text is the end alone. Rows that share an id
-        give one row, and rows without an id give none.
+        give one row, and rows without an id give none. Other columns are ignored, texts may be of
+        any length, and an empty table gives no rows.
         """
         shared, location = self.shared_arrays, self.location
         texts = docs.select(doc_id(), "text").dropna(subset="doc_id")

@@ -80,7 +80,7 @@ def plan_mix(
 
     The null source is a source like any other, and a null text has size 0. Repeated rows count as
     one document and give one row, and rows without an id are left out. The result depends on the
-    rows and the seed only.
+    rows and the seed only. Other columns are ignored, and an empty table gives no rows.
     """
     source = F.col("source").cast("string").alias("source")
     sized = docs.select(doc_id(), source, word_count(valid_text()).alias("size"))

@@ -81,7 +81,8 @@ def pack_documents(
     """The layout of the sequences: ``cut_documents`` with a ``sequence_id`` and an ``offset``.
 
     Offsets within a sequence start at 0 and leave no gaps. A null or empty text is the end id
-    alone. Every row is packed, also if it has no id or is repeated, as after mixing.
+    alone. Every row is packed, also if it has no id or is repeated, as after mixing. Other columns
+    are ignored, texts may be of any length, and an empty table gives no rows.
     """
     return pack_items(cut_documents(docs, form), _PIECE_KEY, form.capacity, evolution)
 

@@ -126,7 +126,8 @@ def judge_quality(
     a script. ``bands`` may come from ``fit_bands`` on a trusted corpus; by default they are fitted
     on ``docs``. A document whose language is null or has no bands is held to those of its script,
     and to none if these are missing too. Null and empty texts fail the base rules. Each row is
-    judged by itself, also if it is repeated or has no id.
+    judged by itself, also if it is repeated or has no id. Other columns are ignored, texts may be
+    of any length, and an empty table gives no rows.
     """
     measured = staged(measure_quality(docs, rules))
     bands = staged(fit_bands(measured, rules) if bands is None else bands)

@@ -78,7 +78,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, exclude_own: bool = True
     Queries are fixed-point vectors as well. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``, with ties going to the smaller id and fewer rows if there are fewer vectors.
     With ``exclude_own``, a query does not find the vector of its own id. Shorter vectors count as
-    padded with zeros, repeated queries are answered once, and scores saturate at 64 bits.
+    padded with zeros, repeated queries are answered once, and scores saturate at 64 bits. Without
+    vectors or queries there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

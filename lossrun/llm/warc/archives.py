@@ -51,6 +51,7 @@ def write_archives(
 
     Every row gives one record, repeated rows included. A null ``html`` is an empty payload, a
     missing ``url`` is written as ``about:blank``, and a page without an id is always a response.
+    Other columns are ignored, pages may be of any length, and an empty table gives no files.
     A file's name and content follow from the pages, so a retried task only replaces its own file.
     """
     spark, target = pages.sparkSession, SharedPath(pages.sparkSession, folder)
