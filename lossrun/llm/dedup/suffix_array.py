@@ -57,11 +57,8 @@ def suffix_array(symbols: DataFrame, symbol: Sequence[str]) -> DataFrame:
     settled, width = [], 1
     while True:
         following = F.when(F.col("remaining") > width, F.lead("rank", width).over(in_document))
-        suffixes = staged(
-            suffixes.withColumns(
-                {"ranks": F.array_append("ranks", F.col("rank")), "next": F.nvl(following, F.lit(-1))}
-            )
-        )
+        suffixes = suffixes.withColumn("next", F.nvl(following, F.lit(-1)))
+        suffixes = staged(suffixes.withColumn("ranks", F.array_append("ranks", F.col("rank"))))
         sizes = (F.count("*"), or_zero(F.max("stretch_length")), F.max("ties"))
         n_open, longest, most_ties = suffixes.agg(*sizes).first()
         if longest <= width:
@@ -72,8 +69,11 @@ def suffix_array(symbols: DataFrame, symbol: Sequence[str]) -> DataFrame:
         can_change = F.col("stretch_length") >= width
         settled.append(suffixes.where(~can_change))
         large_from = max(LARGE_BUCKET, n_open // shuffle_partitions(symbols.sparkSession))
-        is_large = (F.col("ties") > large_from) & F.lit(most_ties > large_from)
-        suffixes = _refine(suffixes.where(can_change), is_large, band)
+        open_suffixes, is_large = suffixes.where(can_change), F.col("ties") > large_from
+        suffixes = _refine_small(open_suffixes.where(~is_large))
+        if most_ties > large_from:
+            large = _refine_large(open_suffixes.where(is_large), ["next"], band)
+            suffixes = suffixes.unionByName(large)
         width *= 2
 
 
@@ -82,7 +82,7 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
 
     The last is the number of symbols that it shares with the distinct suffix before it. Suffixes
     that agree in ``n`` of their ``ranks`` share ``2 ** (n - 1)`` symbols but not twice as many, so
-    both skip those and are compared again.
+    only the symbols in between have to be compared.
     """
     others = suffixes.drop("rank", *PLACE).columns
     distinct = staged(
@@ -90,22 +90,25 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("ties"), F.min(F.struct(*PLACE, *others)).alias("earliest"))
         .select("rank", "ties", "earliest.*")
     )
-    cursor = F.struct(*PLACE, "ranks")
-    before = distinct.select((F.col("rank") + F.col("ties")).alias("rank"), cursor.alias("left"))
-    pairs = distinct.select("rank", cursor.alias("right"), F.lit(0).alias("lcp")).join(before, "rank")
-
-    same_ranks = F.zip_with("left.ranks", "right.ranks", lambda left, right: left == right)
-    n_same = or_zero(F.array_size(F.filter(same_ranks, lambda same: same)))
-    skip = F.floor(F.pow(2, n_same - 1)).cast("int")
-    measured = []
-    while True:
-        pairs = staged(pairs.withColumns({"skip": skip, "lcp": F.col("lcp") + skip}))
-        measured.append(pairs.where(F.col("skip") <= 1).select("rank", "lcp"))
-        pairs = pairs.where(F.col("skip") > 1)
-        if not pairs.count():
-            lcps = reduce(DataFrame.unionByName, measured).where(F.col("lcp") > 0)
-            return distinct.join(lcps, "rank", "left").fillna({"lcp": 0})
-        pairs = _skip_ahead(pairs, suffixes)
+    before = distinct.select(
+        (F.col("rank") + F.col("ties")).alias("rank"), F.struct(*PLACE, "ranks").alias("other")
+    )
+    same_ranks = F.zip_with("ranks", "other.ranks", lambda own, other: own == other)
+    n_same = F.array_size(F.filter(same_ranks, lambda same: same))
+    pairs = staged(
+        distinct.join(before, "rank")
+        .where(n_same > 0)
+        .select(
+            "rank",
+            *PLACE,
+            F.col("other.doc_id").alias("other_doc_id"),
+            (F.col("other.pos") - F.col("pos")).alias("shift"),
+            F.pow(2, n_same - 1).cast("int").alias("lcp"),
+        )
+    )
+    is_exact = F.col("lcp") == 1
+    lcps = pairs.where(is_exact)["rank", "lcp"].union(_extended(pairs.where(~is_exact), suffixes))
+    return distinct.join(lcps, "rank", "left").fillna({"lcp": 0})
 
 
 def lcp_intervals(lcps: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -126,7 +129,8 @@ def lcp_intervals(lcps: DataFrame, depths: Sequence[int]) -> DataFrame:
     )
     opening = F.max(F.when(F.col("lcp") < F.col("depth"), F.col("rank")))
     # An interval may span blocks. The table that carries its start has a bounded number of rows.
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("depth").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         rows.groupBy("depth", "block")
         .agg(opening.alias("carry"))
@@ -148,16 +152,15 @@ def lcp_intervals(lcps: DataFrame, depths: Sequence[int]) -> DataFrame:
     )
 
 
-def _refine(suffixes: DataFrame, is_large: Column, band: Column) -> DataFrame:
+def _refine_small(suffixes: DataFrame) -> DataFrame:
     """Order every bucket of equal ``rank`` by ``next``, and count the ``ties`` that remain."""
     in_bucket = Window.partitionBy("rank").orderBy("next")
-    small = suffixes.where(~is_large).withColumns(
+    return suffixes.withColumns(
         {
             "rank": F.col("rank") + F.rank().over(in_bucket) - 1,
             "ties": F.count("*").over(_peers(in_bucket)),
         }
     )
-    return small.unionByName(_refine_large(suffixes.where(is_large), ["next"], band))
 
 
 def _refine_large(
@@ -190,15 +193,35 @@ def _refine_large(
     return moved.withColumn("rank", F.col("rank") + F.col("smaller")).drop(SALT, "smaller")
 
 
-def _skip_ahead(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Move both cursors of each pair on by ``skip``; one that leaves its stretch has no ranks."""
-    cursors = pairs.select("rank", "lcp", "skip", F.inline(F.array("left", "right")))
-    moved = cursors.drop("ranks").withColumn("pos", F.col("pos") + F.col("skip"))
-    both = F.collect_list(F.struct(*PLACE, "ranks"))
+def _extended(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The exact ``lcp`` of pairs of suffixes for which it is known to within a factor of two.
+
+    Pairs on one diagonal of two documents end at the same mismatches, so each place on a diagonal
+    is compared once. That keeps the work near linear even for long copies.
+    """
+    diagonal = ["doc_id", "other_doc_id", "shift"]
+    along, pos = Window.partitionBy(diagonal), F.col("pos")
+    first, last = pos + F.col("lcp"), pos + 2 * F.col("lcp") - 1
+    compared = F.max(last).over(along.orderBy(first).rowsBetween(Window.unboundedPreceding, -1))
+    probes = (
+        pairs.withColumn("fresh", F.greatest(first, compared + 1))
+        .where(F.col("fresh") <= last)
+        .select(*diagonal, F.explode(F.sequence("fresh", last)).alias("at"))
+    )
+    at = F.col("at")
+    both_places = F.stack(F.lit(2), "doc_id", at, "other_doc_id", at + F.col("shift"))
+    symbols = suffixes.select(*PLACE, F.col("ranks")[0]).toDF("probed_doc", "probed_pos", "symbol")
+    probed = probes.select("*", both_places.alias("probed_doc", "probed_pos")).join(
+        symbols, ["probed_doc", "probed_pos"], "left"
+    )
+    differ = (F.count("symbol") < 2) | (F.min("symbol") != F.max("symbol"))
+    mismatches = probed.groupBy(*diagonal, "at").agg(F.when(differ, at).alias("end")).dropna()
+    next_mismatch = F.min("end").over(along.orderBy(at.desc()))
     return (
-        moved.join(suffixes.select(*PLACE, "ranks"), list(PLACE), "left")
-        .groupBy("rank", "lcp")
-        .agg(both[0].alias("left"), both[1].alias("right"))
+        pairs.withColumn("at", first)
+        .unionByName(mismatches, allowMissingColumns=True)
+        .select("rank", (next_mismatch - pos).alias("lcp"))
+        .dropna()
     )
 
 
