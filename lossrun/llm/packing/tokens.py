@@ -21,8 +21,9 @@ _CHUNKS_PER_CALL = 256
 class DocumentTokenizer:
     """Tokenises without adding special tokens; their spellings in a text are ordinary text.
 
-    A byte-level vocabulary never merges across the last white space before a word. Its texts are
-    therefore cut at these places, and each distinct chunk is tokenised once.
+    A byte-level vocabulary never merges across the last white space before a word, nor from a
+    letter into punctuation. Its texts are therefore cut at these places, and each distinct chunk
+    is tokenised once.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,7 +45,7 @@ class DocumentTokenizer:
         data, text_bounds = raw_bytes(texts)
         is_cut = _safe_cuts(data)
         is_cut[text_bounds[text_bounds > 0] - 1] = False
-        is_cut[text_bounds] = True
+        is_cut[text_bounds] = is_cut[_stops_after_letters(data)] = True
         cuts = np.flatnonzero(is_cut)
         [(ids, chunk_bounds)] = self._cache.encode(to_texts(data, cuts))
         return ids, chunk_bounds[np.searchsorted(cuts, text_bounds)]
@@ -82,3 +83,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(is_white(data[:-1]))
     is_cut[spaces] = opens_word[data[spaces + 1]]
     return is_cut
+
+
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return stops[data[stops - 1] - ord("a") <= ord("z") - ord("a")]
