@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Callable, Sequence
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 
 from lossrun.llm.common.arrays import bounds_of, ranges
 
@@ -16,6 +19,9 @@ from lossrun.llm.common.arrays import bounds_of, ranges
 Tokens = tuple[np.ndarray, np.ndarray]
 Encoder = Callable[[pa.StringArray], Tokens]
 
+# The pattern by which GPT-2 style vocabularies split text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # The cache starts afresh once its words take up so many bytes.
 CACHE_BYTES = 16 * 1024 * 1024
 
@@ -27,6 +33,14 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def load_ranks(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int]]:
+    """The tokeniser for a ``.tiktoken`` file, and the rank of each token."""
+    lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
+    model = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return model, ranks
+
+
 def as_tokens(encoded: Sequence[Sequence[int]]) -> Tokens:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     return np.fromiter(chain.from_iterable(encoded), np.int32), bounds_of(sizes)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lossrun.llm.common.token_cache import TokenCache, Tokens, as_tokens
+from lossrun.llm.common.token_cache import TokenCache, Tokens, as_tokens, load_ranks
 from lossrun.llm.common.words import is_white, raw_bytes, to_texts
 
 # The bytes with which Unicode's white space beyond ASCII begins in UTF-8.
@@ -17,13 +18,17 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 _CHUNKS_PER_CALL = 256
 
+# Short text in characters that all versions of Unicode classify alike.
+_PLAIN_TEXT = re.compile(r"[\x00-\u024f]{0,16384}")
+
 
 class DocumentTokenizer:
     """Tokenises without adding special tokens; their spellings in a text are ordinary text.
 
     A byte-level vocabulary never merges across the last white space before a word, nor from a
     letter into punctuation. Its texts are therefore cut at these places, and each distinct chunk
-    is tokenised once.
+    is tokenised once. If the same vocabulary lies beside it as a ``.tiktoken`` file, that faster
+    library merges the plain chunks, to the same ids.
     """
 
     def __init__(self, path: str) -> None:
@@ -34,6 +39,9 @@ class DocumentTokenizer:
         self._model.no_padding()
         self._model.encode_special_tokens = True
         self._cache = TokenCache([self._encode_chunks]) if self._splits_at_words() else None
+        ranks_path = f"{os.path.splitext(path)[0]}.tiktoken"
+        has_ranks = self._cache is not None and os.path.exists(ranks_path)
+        self._by_ranks = load_ranks(ranks_path)[0] if has_ranks else None
         spellings = self._model.get_vocab()
         self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
         self._token_bytes[list(spellings.values())] = list(map(len, spellings))
@@ -61,10 +69,12 @@ class DocumentTokenizer:
         )
 
     def _encode_whole(self, texts: pa.Array) -> Tokens:
-        encode = self._model.encode_batch_fast
-        return as_tokens(
-            [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
-        )
+        return as_tokens([self._ids(text) for text in texts.to_pylist()])
+
+    def _ids(self, text: str) -> list[int]:
+        if self._by_ranks and _PLAIN_TEXT.fullmatch(text):
+            return self._by_ranks.encode_ordinary(text)
+        return self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_chunks(self, chunks: pa.StringArray) -> Tokens:
         """Tokenise many chunks per call, wherever a chunk begins with a safe cut of its own."""

@@ -5,24 +5,19 @@ Each word is tokenised as it would be after a single space, so layout does not c
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 
 from lossrun.llm.common.arrays import owners_of, ranges, row_sums
-from lossrun.llm.common.token_cache import TokenCache, Tokens, as_tokens
+from lossrun.llm.common.token_cache import TokenCache, Tokens, as_tokens, load_ranks
 from lossrun.llm.common.words import Words
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
-# The pattern by which GPT-2 style vocabularies split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Entropy is taken over windows of about so many tokens, so that it does not drift with length.
 ENTROPY_WINDOW = 256
 
@@ -92,9 +87,7 @@ def _load_pieces(path: str) -> tuple[Callable[[str], list[int]], np.ndarray]:
 
 
 def _load_ranks(path: str) -> tuple[Callable[[str], list[int]], np.ndarray]:
-    lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
-    model = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model, ranks = load_ranks(path)
     is_fallback = np.zeros(max(ranks.values()) + 1, bool)
     is_fallback[list(ranks.values())] = [
         token.decode(errors="ignore").encode() != token for token in ranks
