@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from lossrun.functions.numbers import or_zero
 from lossrun.operators.ordering import fold_marks
-from lossrun.runtime import local_table, materialise, shuffle_partitions, size_limit
+from lossrun.runtime import materialise, shuffle_partitions, size_limit
 
 # Pieces are small against a partition, so that hashing them to partitions evens out.
 PIECES_PER_PARTITION = 32
@@ -54,9 +54,10 @@ def join_salted(
     facts = materialise(facts)
     key_hash = F.xxhash64(*keys)
     hot = _pieces_of_hot_keys(facts, key_hash)
-    if not hot:
+    if hot.isEmpty():
         return facts.join(lookup, list(keys), how)
-    hot_keys = F.broadcast(local_table(facts.sparkSession, hot, "_hash bigint, _pieces int"))
+    # Both sides must see the same pieces, so the sample behind them is not drawn twice.
+    hot_keys = F.broadcast(materialise(hot))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -110,7 +111,7 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return size <= size_limit(stored.sparkSession, "broadcastBytes")
 
 
-def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> list[Row]:
+def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     """Hot keys and their numbers of pieces, which add up to a few per partition at most.
 
     A sample is enough: it decides on the balance of the join, never on its result.
@@ -118,10 +119,9 @@ def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> list[Row]:
     wanted = SAMPLED_PER_PIECE * PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     return (
         facts.sample(wanted / max(facts.count(), wanted), seed=0)
-        .groupBy(key_hash)
-        .agg((F.count("*") / SAMPLED_PER_PIECE).cast("int").alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .collect()
+        .groupBy(key_hash.alias("_hash"))
+        .agg((F.count("*") / SAMPLED_PER_PIECE).cast("int").alias("_pieces"))
+        .where(F.col("_pieces") > 1)
     )
 
 
