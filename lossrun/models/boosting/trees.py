@@ -22,8 +22,9 @@ from lossrun.operators.reshape import named
 from lossrun.runtime import collect_bounded, local_table
 from lossrun.sources.tables import SCHEMAS
 
-# Saved trees travel to every task, so their number is checked when they are loaded.
+# Saved trees travel to every task, so their number and size are checked before they are loaded.
 MAX_SAVED_TREES = 100_000
+MAX_SAVED_BYTES = 256 * 1024 * 1024
 
 
 class Split(NamedTuple):
@@ -104,8 +105,10 @@ class Ensemble:
 
 
 def load_ensembles(saved_trees: DataFrame, *model_names: str) -> list[Ensemble]:
-    """The named models of a ``model_trees`` table. A malformed tree is refused."""
+    """The named models of a ``model_trees`` table. Malformed or oversized trees are refused."""
     wanted = saved_trees.where(F.col("model_name").isin(*model_names))
+    if _saved_bytes(wanted) > MAX_SAVED_BYTES:
+        raise ValueError(f"expected at most {MAX_SAVED_BYTES:,} bytes of trees")
     rows = sorted(collect_bounded(wanted, MAX_SAVED_TREES, "trees"), key=lambda row: row.tree_id)
     return [
         Ensemble([_parse_tree(row) for row in rows if row.model_name == name])
@@ -130,6 +133,12 @@ def category_places(
     return found.fill_null(-1).to_numpy().astype(np.intp) + 1
 
 
+def _saved_bytes(saved_trees: DataFrame) -> int:
+    leaves = [8 * F.array_size(name) for name in ("leaf_values", "leaf_weights")]
+    totals = saved_trees.agg(*map(F.sum, [*leaves, F.octet_length(F.to_json("splits"))])).first()
+    return sum(total or 0 for total in totals)
+
+
 def _parse_tree(row: Row) -> Tree:
     splits = tuple(_parse_split(split) for split in row.splits)
     values = np.array(row.leaf_values, dtype=float)

@@ -123,6 +123,15 @@ def test_a_malformed_tree_fails_the_job(spark, tmp_path, values, weights, query)
         query(spark, write_tables(tmp_path, {"model_trees": [tree]}))
 
 
+def test_trees_too_large_for_the_tasks_fail_the_job(spark, tmp_path, monkeypatch):
+    split = {"feature": "region_code", "categories": [f"R{number}" for number in range(1000)]}
+    tree = {"tree_id": 1, "model_name": "claim", "splits": [split]}
+    tree |= {"leaf_values": [0.1, 0.2], "leaf_weights": [1, 1]}
+    monkeypatch.setattr("lossrun.models.boosting.trees.MAX_SAVED_BYTES", 4000)
+    with pytest.raises(ValueError, match="4,000 bytes"):
+        scoring.score_portfolio(spark, write_tables(tmp_path, {"model_trees": [tree]}))
+
+
 def test_only_filings_high_on_both_scores_reach_specialists(
     spark, awkward_data, tmp_path, either_path
 ):
