@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from lossrun.jobs.process_analytics import process_analytics_job
 from lossrun.models import catalog
 from lossrun.models.fitting.losses import LogLoss
 from lossrun.models.linear import LinearModel, Penalty, fit_linear_models
 from lossrun.plans import inputs, training
+from lossrun.settings import DEFAULTS, Boosting
 from lossrun.sources.store import Store
 from lossrun.sql_definitions import sql_definitions
 from tests import brute_force
@@ -74,6 +78,22 @@ def test_log_link_models_minimise_their_mean_loss(
     assert np.abs(gradient + 0.5 * np.r_[0, coefficients[1:]]).max() < 1e-9
 
 
+def test_the_pricing_study_prices_with_the_gamma_optimum_of_its_train_rows(
+    spark, medium_data, tmp_path
+):
+    stump = Boosting(trees=1, depth=1)
+    settings = replace(DEFAULTS, boosting=stump, reserve_boosting=stump)
+    priced = frame(process_analytics_job(spark, medium_data, tmp_path, settings), "id_pol")
+    trained = (priced["sev_split"] == "train").to_numpy()
+    features = design(medium_data, priced["id_pol"][trained])
+    coefficients = saved_coefficients(spark, tmp_path, "sev_glm")
+    predicted = np.exp(features @ coefficients)
+    np.testing.assert_allclose(priced["pred_severity"], predicted)
+    cost = frame(defined_result(medium_data, "analytical_table"), "id_pol")["avg_severity"]
+    gradient = (1 - cost.to_numpy() / predicted)[trained] @ features[trained] / trained.sum()
+    assert np.abs(gradient + 0.5 * np.r_[0, coefficients[1:]]).max() < 1e-9
+
+
 def test_lasso_meets_its_optimality_conditions(spark, small_data, as_if_large):
     policies = inputs.policies(spark, small_data)
     preparation, strengths = catalog.fit_preparation(policies), [0.01, 3.0, 20.0, 1e4]
