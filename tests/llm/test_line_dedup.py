@@ -84,6 +84,16 @@ def test_runs_are_maximal_and_name_their_source(spark):
     ]
 
 
+def test_a_line_in_every_document_is_deleted_without_leaving_the_jvm(spark, monkeypatch):
+    footer = "a made-up footer of some length"
+    docs = documents(spark, [(no, f"own {no}\n{footer}") for no in range(300)])
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    for way_out in ("mapInArrow", "mapInPandas", "toArrow", "toPandas", "rdd"):
+        monkeypatch.setattr(type(docs), way_out, None)
+    expected = {no: f"own {no}" for no in range(1, 300)} | {0: f"own 0\n{footer}"}
+    assert dict(dedup_lines(docs)["doc_id", "text"].collect()) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, []).withColumn("extra", F.lit(1))).collect() == []
 
