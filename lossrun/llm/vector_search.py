@@ -5,21 +5,27 @@ edges bound a vector's score, so a search scans the small approximations, and th
 vectors in the order of their bounds until no unread vector can enter the top k (Weber, Schek and
 Blott, "A quantitative analysis and performance study for similarity-search methods", 1998).
 
-Vectors are in fixed point, so that scores are exact integers and ties are real ties.
+Only the approximations are shuffled. The exact vectors stay in a file per shard, of which a search
+reads the pages that it needs. Vectors are in fixed point, so that scores are exact integers and
+ties are real ties.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossrun.files import SharedPath
+from lossrun.llm.common import task_files
 from lossrun.llm.common.arrays import from_lists, owners_of, ranges, to_lists
 from lossrun.llm.common.exchange import by_shard, shard_count
 from lossrun.llm.common.joins import staged
+from lossrun.runtime import scratch_path
 
 # A task sets one shard of the file against one block of queries; both hold about so many numbers.
 COMPONENTS_PER_BLOCK = 1_000_000
@@ -27,8 +33,9 @@ COMPONENTS_PER_BLOCK = 1_000_000
 # Bounds are computed for so many pairs of a query and a vector at a time.
 BOUNDS_AT_ONCE = 2_000_000
 
-# Exact vectors are read in steps of so many for each query.
+# Exact vectors are read in steps of so many for each query, and fetched in pages of so many bytes.
 READS_PER_STEP = 32
+PAGE_BYTES = 8192
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -46,14 +53,17 @@ def fixed_point(rows: DataFrame, scale: float, id_column: str, vector_column: st
     )
 
 
-def approximation_file(vectors: DataFrame, bits: int = 6) -> DataFrame:
+def approximation_file(vectors: DataFrame, bits: int = 6, folder: str | None = None) -> DataFrame:
     """Index all fixed-point vectors, with ``2 ** bits`` equally filled cells per dimension.
 
-    Each row is one shard: its ids, the cells' edges, a byte per component and the exact vectors.
-    Rows that share an id are indexed once.
+    Each row is one shard: its ids, the cells' edges, a byte per component and the location of its
+    exact vectors. These go to a new folder below ``folder``; without one, they last as long as the
+    application. Rows that share an id are indexed once.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be between 1 and 8")
+    spark = vectors.sparkSession
+    location = f"{SharedPath(spark, folder or scratch_path(spark)).uri()}/{uuid.uuid4().hex}"
 
     def approximate(rows: pa.Table) -> pa.Table:
         ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
@@ -62,14 +72,18 @@ def approximation_file(vectors: DataFrame, bits: int = 6) -> DataFrame:
         cells = np.zeros(exact.shape, np.uint8)
         for axis in range(exact.shape[1]):
             cells[:, axis] = np.searchsorted(edges[1:-1, axis], exact[:, axis], side="right")
-        numbers = {"ids": ids, "edges": edges.ravel(), "exact": exact.ravel()}
+        exact_file = f"{location}/{rows['shard'][0].as_py():06d}.vectors"
+        with task_files.create(exact_file) as stream:
+            stream.write(exact.astype("<i8").tobytes())
+        numbers = {"ids": ids, "edges": edges.ravel()}
         lists = {name: to_lists(flat, np.array([0, len(flat)])) for name, flat in numbers.items()}
-        return pa.table({"shard": rows["shard"][:1], "cells": [cells.tobytes()], **lists})
+        shard = {"shard": rows["shard"][:1], "cells": [cells.tobytes()]}
+        return pa.table(shard | lists | {"exact_file": [exact_file]})
 
-    n_shards = shard_count(vectors.sparkSession, _component_count(vectors), COMPONENTS_PER_BLOCK)
+    n_shards = shard_count(spark, _component_count(vectors), COMPONENTS_PER_BLOCK)
     dealt = vectors.select("vec_id", "vector", _part_of("vec_id", n_shards).alias("shard"))
-    schema = "shard int, cells binary, ids array<long>, edges array<long>, exact array<long>"
-    return by_shard(dealt, n_shards).applyInArrow(approximate, schema)
+    schema = "shard int, cells binary, ids array<long>, edges array<long>, exact_file string"
+    return staged(by_shard(dealt, n_shards).applyInArrow(approximate, schema))
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int, exclude_own: bool = True) -> DataFrame:
@@ -111,22 +125,44 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, exclude_own: bool = True
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class ExactVectors:
+    """The vectors in a shard's file. A page is fetched when one of its rows is first asked for."""
+
+    def __init__(self, location: str, n_vectors: int, width: int) -> None:
+        self._location, self._row_bytes = location, 8 * width
+        self._vectors = np.empty((n_vectors, width), np.int64)
+        self._page_rows = math.ceil(PAGE_BYTES / max(1, self._row_bytes))
+        self.fetched = np.zeros(math.ceil(n_vectors / self._page_rows), bool)
+
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        pages = rows // self._page_rows
+        missing = np.unique(pages[~self.fetched[pages]])
+        if len(missing) and self._row_bytes:
+            with task_files.open_file(self._location) as file:
+                for run in np.split(missing, np.flatnonzero(np.diff(missing) > 1) + 1):
+                    first = int(run[0]) * self._page_rows
+                    part = self._vectors[first : first + len(run) * self._page_rows]
+                    stored = file.read_at(part.nbytes, first * self._row_bytes)
+                    part[:] = np.frombuffer(stored, "<i8").reshape(part.shape)
+            self.fetched[missing] = True
+        return self._vectors[rows]
+
+
 class ShardScanner:
     """Searches one row of an approximation file."""
 
     def __init__(self, shard: pa.Table) -> None:
         self.ids = from_lists(shard["ids"])[0]
-        exact = from_lists(shard["exact"])[0]
-        self.width = len(exact) // len(self.ids)
-        self.exact = exact.reshape(len(self.ids), self.width)
-        cells = np.frombuffer(shard["cells"][0].as_buffer(), np.uint8).reshape(self.exact.shape)
+        cells = np.frombuffer(shard["cells"][0].as_buffer(), np.uint8)
+        self.width = len(cells) // len(self.ids)
+        self.exact = ExactVectors(shard["exact_file"][0].as_py(), len(self.ids), self.width)
+        cells = cells.reshape(len(self.ids), self.width)
         edges = from_lists(shard["edges"])[0].astype(np.float64)
         lower_edges = cells.astype(np.int64) * self.width + np.arange(self.width)
-        self.low, self.high = edges[lower_edges], edges[lower_edges + self.width]
+        low, high = edges[lower_edges], edges[lower_edges + self.width]
         # Widening the cells a little keeps the bounds true in spite of rounding.
-        margin = (self.width + 2) * np.finfo(float).eps * np.maximum(-self.low, self.high)
-        self.low -= margin
-        self.high += margin
+        margin = (self.width + 4) * np.finfo(float).eps * np.maximum(-low, high)
+        self.middle, self.radius = (low + high) / 2, (high - low) / 2 + margin
 
     def queries_at_once(self) -> int:
         return max(1, BOUNDS_AT_ONCE // max(len(self.ids), READS_PER_STEP * self.width))
@@ -134,15 +170,16 @@ class ShardScanner:
     def best(self, ids: np.ndarray, queries: np.ndarray, k: int, exclude_own: bool) -> np.ndarray:
         """Three rows: the query, the vector and the score of each query's ``k`` best."""
         queries = np.pad(queries, ((0, 0), (0, self.width)))[:, : self.width]
-        ceilings = np.maximum(queries, 0.0) @ self.high.T + np.minimum(queries, 0.0) @ self.low.T
+        estimates, slack = queries @ self.middle.T, np.abs(queries.astype(float)) @ self.radius.T
         if exclude_own:
-            ceilings[ids[:, None] == self.ids] = -np.inf
-        unread = np.argsort(-ceilings, axis=1)
+            estimates[ids[:, None] == self.ids] = -np.inf
+        ceilings = estimates + slack
+        unread = _candidates(estimates - slack, ceilings, k)
 
         nothing = len(self.ids)
         rows, scores = np.full((len(ids), k), nothing), np.full((len(ids), k), _LOWEST)
         open_queries = np.arange(len(ids))
-        for start in range(0, len(self.ids), READS_PER_STEP):
+        for start in range(0, unread.shape[1], READS_PER_STEP):
             next_ceiling = ceilings[open_queries, unread[open_queries, start]]
             can_enter = np.maximum(next_ceiling, _LOWEST) >= scores[open_queries, -1]
             open_queries = open_queries[can_enter]
@@ -160,12 +197,21 @@ class ShardScanner:
         return np.stack([ids[np.nonzero(found)[0]], self.ids[rows[found]], scores[found]])
 
     def exact_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        vectors = self.exact[rows]
+        vectors = self.exact.take(rows)
         rough = np.einsum("qd,qrd->qr", queries.astype(float), vectors.astype(float))
         exact = np.einsum("qd,qrd->qr", queries, vectors)
         return np.select([rough >= _HIGHEST, rough <= _LOWEST], [_HIGHEST, _LOWEST], exact)
 
 
+def _candidates(floors: np.ndarray, ceilings: np.ndarray, k: int) -> np.ndarray:
+    """Each query's rows by falling ceiling, as far as any reaches its ``k``-th highest floor."""
+    kth = -min(k, floors.shape[1])
+    assured = np.minimum(np.partition(floors, kth, axis=1)[:, [kth]], _HIGHEST)
+    n_candidates = np.count_nonzero(np.maximum(ceilings, _LOWEST) >= assured, axis=1).max()
+    rows = np.argpartition(ceilings, -n_candidates, axis=1)[:, -n_candidates:]
+    return np.take_along_axis(rows, np.argsort(-np.take_along_axis(ceilings, rows, 1), axis=1), 1)
+
+
 def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     components, bounds = from_lists(vectors)
     lengths = np.diff(bounds)

@@ -49,10 +49,28 @@ def test_bounds_spare_most_exact_vectors(spark, monkeypatch):
         return exact_scores(asked, rows)
 
     monkeypatch.setattr(scanner, "exact_scores", counted)
-    scanner.best(scanner.ids[:20], scanner.exact[:20], 5, exclude_own=True)
+    scanner.best(scanner.ids[:20], scanner.exact.take(np.arange(20)), 5, exclude_own=True)
     assert sum(reads) < 0.25 * 20 * len(scanner.ids)
 
 
+def test_a_query_fetches_few_pages_of_a_saved_index(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_search, "PAGE_BYTES", 512)
+    embeddings = np.random.default_rng(0).normal(0, 0.2, (16_000, 16))
+    index = approximation_file(vectors_of(spark, enumerate(embeddings.tolist())), 6, str(tmp_path))
+    assert len(list(tmp_path.glob("*/*.vectors"))) == index.count()
+    scanner = vector_search.ShardScanner(index.toArrow()[:1])
+    exact = np.floor(256 * embeddings).astype(np.int64)
+    _, _, scores = scanner.best(np.array([0]), exact[:1], 5, exclude_own=False)
+    assert scores.tolist() == sorted(exact[scanner.ids] @ exact[0], reverse=True)[:5]
+    assert 0 < scanner.exact.fetched.mean() < 0.5
+
+
+def test_vectors_without_components_tie_at_zero(spark):
+    vectors = vectors_of(spark, [(number, []) for number in range(4)])
+    found = top_k(approximation_file(vectors), vectors.where("vec_id = 1"), 2)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 0), (1, 2, 2, 0)]
+
+
 def test_scores_saturate_and_tiny_tables_give_what_there_is(spark):
     vectors = vectors_of(spark, [(0, [1e30, 1e30]), (1, [1e30, 1.0]), (2, [-1e30, 0.0])])
     index, asked = approximation_file(vectors), vectors.where("vec_id = 0")
