@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from lossrun.llm.common.arrays import from_lists, mix, run_bounds, to_lists
+from lossrun.llm.common.memory import releasing, releasing_by_group
 from lossrun.llm.common.words import slices
 
 Records = dict[str, np.ndarray]
@@ -114,9 +115,11 @@ def records_with_shared_keys(
 
     # Routes depend on the portions, so a task that is run again must see the same order of rows.
     in_order = docs.sortWithinPartitions("doc_id")
-    sent = in_order.mapInArrow(send, f"{parcel}, settled array<boolean>, marker array<boolean>")
-    kept = by_shard(sent, n_shards).applyInArrow(test, parcel)
-    return by_shard(kept, n_shards).applyInArrow(gather, f"doc_id long, {lists}")
+    marked_parcel = f"{parcel}, settled array<boolean>, marker array<boolean>"
+    sent = in_order.mapInArrow(releasing(send), marked_parcel)
+    kept = by_shard(sent, n_shards).applyInArrow(releasing_by_group(test), parcel)
+    by_document = by_shard(kept, n_shards)
+    return by_document.applyInArrow(releasing_by_group(gather), f"doc_id long, {lists}")
 
 
 def _is_repeated(keys: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ class TokenCache:
         if self._words.nbytes > CACHE_BYTES:
             self._clear()
         distinct = words.dictionary_encode()
-        entries = pc.index_in(distinct.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        entries = self._entries(distinct.dictionary)
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._words) + np.arange(len(unseen))
         if len(unseen):
@@ -71,6 +71,13 @@ class TokenCache:
             found.append((ids[ranges(starts, sizes)], bounds_of(sizes)))
         return found
 
+    def _entries(self, distinct: pa.StringArray) -> np.ndarray:
+        """Each word's place in the cache, or -1. Only the few words sought are put in a table."""
+        places = pc.index_in(self._words, distinct)
+        entries = np.full(len(distinct), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        return entries
+
     def _clear(self) -> None:
         self._words = pa.array([], pa.string())
         self._tokens = [as_tokens([]) for _ in self._encoders]

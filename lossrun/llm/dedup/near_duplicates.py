@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lossrun.llm.common.arrays import from_lists, ranges, run_bounds, to_lists
 from lossrun.llm.common.exchange import Records, pick, records_with_shared_keys
 from lossrun.llm.common.joins import attach, staged, with_group_totals, without
+from lossrun.llm.common.memory import releasing, releasing_by_group
 from lossrun.llm.common.words import doc_id, slices, text_bytes
 from lossrun.llm.dedup.components import connected_components
 from lossrun.llm.dedup.sketches import (
@@ -130,7 +131,7 @@ def _sets_of_suspects(texts: DataFrame, suspects: DataFrame, similarity: Similar
 
     schema = "doc_id long, keys array<long>, load long, fingerprint binary, shingles array<long>"
     chosen = attach(texts, suspects, "suspect", "inner").select("doc_id", "text", "suspect.keys")
-    sets = chosen.dropDuplicates(["doc_id"]).mapInArrow(shingle, schema)
+    sets = chosen.dropDuplicates(["doc_id"]).mapInArrow(releasing(shingle), schema)
     return sets.where(F.size("shingles") > 0)
 
 
@@ -206,5 +207,5 @@ def _links(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         .hint("shuffle_hash")
         .join(sets.select("doc_id", "shingles"), "doc_id")
         .groupBy("circle", "tile")
-        .applyInArrow(link, "doc_id long, partner_id long")
+        .applyInArrow(releasing_by_group(link), "doc_id long, partner_id long")
     )

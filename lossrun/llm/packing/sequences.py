@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.llm.common.arrays import bounds_of, owners_of, ranges, to_lists
+from lossrun.llm.common.memory import releasing
 from lossrun.llm.common.token_cache import vocabulary_path
 from lossrun.llm.common.words import doc_id, slices, valid_text
 from lossrun.llm.packing.islands import DEFAULT_EVOLUTION, Evolution, pack_items
@@ -70,7 +71,7 @@ def cut_documents(
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     texts = docs.select(doc_id(), valid_text())
-    return texts.mapInArrow(cut, f"{schema}, ids array<int>" if with_ids else schema)
+    return texts.mapInArrow(releasing(cut), f"{schema}, ids array<int>" if with_ids else schema)
 
 
 def pack_documents(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lossrun.llm.common.arrays import to_lists
 from lossrun.llm.common.joins import staged, without
+from lossrun.llm.common.memory import releasing
 from lossrun.llm.common.token_cache import vocabulary_path
 from lossrun.llm.common.words import Words, doc_id, slices, valid_text
 from lossrun.llm.quality.fertility import MEASURES, FertilityMeter
@@ -75,7 +76,7 @@ def measure_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Dat
         *(f"{name} array<double>" for name in MEASURES),
     ]
     texts = docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), lang, valid_text())
-    return texts.mapInArrow(measure, ", ".join(fields))
+    return texts.mapInArrow(releasing(measure), ", ".join(fields))
 
 
 def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
