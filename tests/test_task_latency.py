@@ -24,3 +24,18 @@ def test_the_code_of_a_pass_is_pickled_once_per_fit(spark, monkeypatch):
         (model,) = known.train(Recipe(SquaredLoss(), Boosting(trees=2, depth=2)))
     assert model.n_trees == 2
     assert pickled == [passes.measure, passes.choose]
+
+
+def test_the_loss_is_pickled_once_per_fit(spark, monkeypatch):
+    reduce, pickled = cloudpickle.Pickler.reducer_override, []
+
+    def counting(pickler, value):
+        if value is SquaredLoss:
+            pickled.append(value)
+        return reduce(pickler, value)
+
+    rows, features = spark.range(500).withColumn("density", F.rand(1)), FeatureSet(["density"], [])
+    with TrainingSet(rows, "id", features, F.col("density"), F.lit(False)) as known:
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", counting)
+        known.train(Recipe(SquaredLoss(), Boosting(trees=2, depth=2)))
+    assert pickled == [SquaredLoss]
