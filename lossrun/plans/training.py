@@ -292,7 +292,7 @@ def tune_logistic_model(
 
 
 def _split_claimants(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    claimants = inputs.analytical(spark, data_dir).where(has_severity())
+    claimants = inputs.claimants(spark, data_dir).where(has_severity())
     stored = materialise(claimants.select("id_pol", "avg_severity", *RATING))
     return random_split(stored, "id_pol", TRAIN_STOP_TEST, seed=settings.seed)
 
