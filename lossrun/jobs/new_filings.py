@@ -14,7 +14,7 @@ from lossrun.models.boosting import BoostedModel
 from lossrun.models.catalog import ReserveModels
 from lossrun.models.serving import ClaimModel, split_portfolio
 from lossrun.operators import fraud, reserving
-from lossrun.operators.joins import join_lookup
+from lossrun.operators.joins import join_lookup, join_salted
 from lossrun.operators.routing import two_score_route
 from lossrun.operators.splits import SPLIT, TEST, in_split
 from lossrun.plans import inputs, training
@@ -120,12 +120,13 @@ def filing_reserve_job(
     filings = read_table(spark, data_dir, "claim_filings").select(*_FILING)
     filings = materialise(filings.withColumn("claim_amount", finite("claim_amount")).distinct())
     concerned = read_table(spark, data_dir, "policies").join(
-        filings.select("id_pol").distinct(), "id_pol", "left_semi"
+        filings.select("id_pol").distinct().hint("merge"), "id_pol", "left_semi"
     )
     estimates = concerned.select(
         "id_pol", *(at_least(predictions[level], 0.0).alias(level) for level in levels)
     )
-    reserved = join_lookup(filings, reserving.uncrossed(estimates), ["id_pol"], ["filing_id"])
+    estimates = materialise(reserving.uncrossed(estimates))
+    reserved = join_salted(filings, estimates, ["id_pol"], ["filing_id"], always_merge=True)
     reserved = store.write("filing_reserves", reserved.select(*_FILING, *levels))
     paid = reserved.withColumn("paid", F.when(F.col("claim_amount") > 0, F.col("claim_amount")))
     coverage = reserving.reserve_coverage(paid, "paid").withColumnRenamed("n_policies", "n_filings")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from lossrun.jobs.new_filings import filing_reserve_job
 from lossrun.operators.portfolio import is_claimant
 from lossrun.plans import inputs
+from lossrun.settings import Boosting, Settings
 
 
 def broadcasts(rows: DataFrame) -> bool:
@@ -17,3 +19,18 @@ def test_claim_totals_are_not_broadcast_to_the_claimants(spark, awkward_data):
     expected = inputs.analytical(spark, awkward_data).where(is_claimant())
     assert sorted(map(str, claimants.collect())) == sorted(map(str, expected.collect()))
     assert not broadcasts(claimants)
+
+
+def test_training_and_setting_reserves_broadcasts_no_table(spark, awkward_data, monkeypatch):
+    write, broadcasting = DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        broadcasting.append(broadcasts(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    # Hot keys are few and meant to be broadcast, so none is counted as hot here.
+    monkeypatch.setattr("lossrun.operators.joins.SAMPLED_PER_PIECE", 10**6)
+    settings = Settings(reserve_boosting=Boosting(trees=1, depth=1))
+    filing_reserve_job(spark, awkward_data, settings=settings)
+    assert broadcasting and not any(broadcasting)
